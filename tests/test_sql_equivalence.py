@@ -1,0 +1,14 @@
+"""Every job that SQL can express returns what its SQL statement returns."""
+
+import pytest
+
+from tallyworks.catalog import all_jobs, equivalent_sql
+from tests.helpers import assert_matches_sql
+
+JOBS_WITH_SQL = [pytest.param(job, id=name) for name, job in all_jobs().items() if equivalent_sql(job)]
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_SQL)
+def test_on_sample_tables(spark, data_root, job):
+    data_dir = data_root / "sf0.01"
+    assert_matches_sql(job(spark, str(data_dir)), equivalent_sql(job), data_dir)
