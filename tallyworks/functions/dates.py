@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import ColumnOrName, as_column, first_match
+from tallyworks.functions.columns import ColumnOrName, as_column, decode, first_match
 
 # The ways a date may be typed in a feed: Spark date pattern and the exact shape of its text.
 TYPED_DATE_LAYOUTS = {
@@ -99,7 +99,7 @@ def weekday_number(time: ColumnOrName) -> Column:
 
 def weekday_name(number: ColumnOrName) -> Column:
     """The English name of a `weekday_number`."""
-    return F.element_at(F.lit(list(WEEKDAY_NAMES)), as_column(number))
+    return decode(number, dict(enumerate(WEEKDAY_NAMES, start=1)))
 
 
 def iso_year(time: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ They go through Hadoop, so they work on whatever storage the session can read.
 """
 
 import hashlib
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,10 +32,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or []]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.create(hadoop_path).close()
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(bytearray(text, "utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

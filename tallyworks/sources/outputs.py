@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -58,15 +59,30 @@ class OutputFolder:
             writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
         else:
             writer = frame.write
-        writer = writer.format("parquet").mode("overwrite")
-        writer = writer.options(path=self.path(name), partitionOverwriteMode="static")
-        database = self.spark.conf.get(DATABASE_SETTING, None)
-        if database:
-            writer.saveAsTable(f"{database}.{name}")
-        else:
-            writer.save()
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
+        self._enter_in_catalog(name, frame.schema, partition_by)
         return self.read_table(name, frame.schema)
 
+    def write_period(self, name: str, frame: DataFrame, partition_by: str, period: date) -> DataFrame:
+        """Replace one period of a partitioned table, leave the others alone, and return its stored rows."""
+        in_period = F.col(partition_by) == period
+        rows = frame.where(in_period).drop(partition_by)
+        rows.write.mode("overwrite").parquet(self.path(f"{name}/{partition_by}={period.isoformat()}"))
+        self._enter_in_catalog(name, frame.schema, partition_by)
+        return self.read_table(name, frame.schema).where(in_period)
+
+    def _enter_in_catalog(self, name: str, schema: StructType, partition_by: str | None) -> None:
+        database = self.spark.conf.get(DATABASE_SETTING, None)
+        if not database:
+            return
+        table, location = f"{database}.{name}", self.path(name).replace("'", "\\'")
+        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION '{location}'")
+        if partition_by:
+            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(table)
+
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Replace the folder `<name>.csv`. Its files have a header and keep the frame's row order."""
         nested = [column for column, kind in frame.dtypes if kind.startswith(("array", "struct"))]
