@@ -17,6 +17,7 @@ MIN_SAMPLE_SIZE = 30
 
 # Beyond this, df / (df + t^2) is too close to 1 for a double, and the normalising transform is exact.
 _LARGE_DEGREES_OF_FREEDOM = 1e6
+_ROUNDING_NOISE = 1e-12
 
 
 class Sample(NamedTuple):
@@ -71,3 +72,16 @@ def welch_t(a: Sample, b: Sample) -> tuple[Column, Column]:
     statistic = (a.mean - b.mean) / F.sqrt(error_a + error_b)
     degrees_of_freedom = 1 / (F.pow(share_a, 2) / (a.size - 1) + F.pow(1 - share_a, 2) / (b.size - 1))
     return F.when(testable, statistic), F.when(testable, degrees_of_freedom)
+
+
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Aggregate: Pearson's coefficient of two non-null columns; null if either is constant.
+
+    Values that differ only by rounding noise count as constant. Spark's `corr` would correlate the
+    noise, and fails outright on a column without any.
+    """
+
+    def varies(value: ColumnOrName) -> Column:
+        return F.max(value) - F.min(value) > _ROUNDING_NOISE * F.max(F.abs(value))
+
+    return F.when(varies(x) & varies(y), F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y)))

@@ -1,5 +1,6 @@
 """Finding split payments, double postings and alerts that lead nowhere."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ class StructuringRule:
 
     lowest_amount: int = 9000
     reporting_limit: int = 10000
-    channels: tuple[str, ...] = ("Cash", "NEFT")
+    channels: Sequence[str] = ("Cash", "NEFT")
     days: int = 7
     min_count: int = 4
 

@@ -11,16 +11,24 @@ from tallyworks.functions.dates import month_number, parse_month_label
 from tallyworks.functions.numeric import or_zero, percent
 from tallyworks.operators.reshape import whole_report
 
-# The sales programs and their weights in the score.
-PROGRAM_WEIGHTS = {"retention": 0.30, "migration": 0.15, "rider": 0.20, "ci": 0.20, "referral": 0.15}
 
-# The incentive slabs from the lowest up: name, first score and payout.
+@dataclass(frozen=True)
+class Slab:
+    """A step of the incentive scale: the score at which it starts and what it pays."""
+
+    name: str
+    from_score: float
+    payout: int
+
+
+# The standard scheme: each sales program's weight in the score, and the slabs from the lowest up.
+PROGRAM_WEIGHTS = {"retention": 0.30, "migration": 0.15, "rider": 0.20, "ci": 0.20, "referral": 0.15}
 SLABS = (
-    ("No Incentive", 0, 0),
-    ("Bronze", 60, 2000),
-    ("Silver", 70, 5000),
-    ("Gold", 80, 8000),
-    ("Platinum", 90, 12000),
+    Slab("No Incentive", 0, 0),
+    Slab("Bronze", 60, 2000),
+    Slab("Silver", 70, 5000),
+    Slab("Gold", 80, 8000),
+    Slab("Platinum", 90, 12000),
 )
 
 
@@ -36,7 +44,7 @@ class IncentivePlan:
 
     weights: Mapping[str, float] = field(default_factory=PROGRAM_WEIGHTS.copy)
     cap: float = 1.3
-    slabs: Sequence[tuple[str, float, int]] = SLABS
+    slabs: Sequence[Slab] = SLABS
 
     def capped_achievement(self, program: str) -> Column:
         """`achievement` as it counts towards a payout."""
@@ -52,10 +60,10 @@ def score_advisors(results: DataFrame, plan: IncentivePlan = IncentivePlan()) ->
     percents = {f"{program}_pct": 100 * plan.capped_achievement(program) for program in plan.weights}
     # Rounding to six places first removes floating-point noise that could tip a score across a slab edge.
     score = F.round(F.round(plan.score(plan.capped_achievement), 6), 1)
-    (lowest_name, _, lowest_payout), *higher = plan.slabs
+    lowest, *higher = plan.slabs
     awards = {
-        "slab": band("score", lowest_name, {edge: name for name, edge, _ in higher}),
-        "incentive_amount": band("score", lowest_payout, {edge: payout for _, edge, payout in higher}),
+        "slab": band("score", lowest.name, {slab.from_score: slab.name for slab in higher}),
+        "incentive_amount": band("score", lowest.payout, {slab.from_score: slab.payout for slab in higher}),
     }
     return results.distinct().withColumns({**percents, "score": score}).withColumns(awards)
 
@@ -67,7 +75,7 @@ def with_month_start(frame: DataFrame) -> DataFrame:
 
 def payout_trend(results: DataFrame, plan: IncentivePlan = IncentivePlan()) -> DataFrame:
     """Per month: advisors in each slab, the top slab's share, the bill and its change from the month before."""
-    slab_columns = {name.lower().replace(" ", "_"): name for name, _, _ in plan.slabs}
+    slab_columns = {slab.name.lower().replace(" ", "_"): slab.name for slab in plan.slabs}
     top_slab = list(slab_columns)[-1]
     months = (
         score_advisors(results, plan)

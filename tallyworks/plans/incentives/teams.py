@@ -109,7 +109,7 @@ def team_vs_peers(results: DataFrame, employees: DataFrame, plan: IncentivePlan
 
 def area_summary(scored: DataFrame, plan: IncentivePlan = IncentivePlan()) -> DataFrame:
     """Per area manager, over all months: mean score, total payout and how often the top slab was reached."""
-    top_slab, _, _ = plan.slabs[-1]
+    top_slab = plan.slabs[-1].name
     advisors = scored.groupBy("area_manager_id", "advisor_id").agg(
         F.count("*").alias("months"),
         F.count_if(F.col("slab") == top_slab).alias("top_months"),

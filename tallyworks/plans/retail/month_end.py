@@ -1,0 +1,103 @@
+"""The month-end product report. Revenue here is before discount, and a line belongs to its order's month."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyworks.functions.columns import sums
+from tallyworks.functions.dates import month_start
+from tallyworks.functions.numeric import percent, ratio
+from tallyworks.operators.distribution import describe
+from tallyworks.operators.lookup import lookup
+
+AMOUNTS = ("quantity", "revenue", "discount")
+
+
+def products_per_order(lines: DataFrame, orders: DataFrame, products: DataFrame, month: date | None) -> DataFrame:
+    """One row per dated order and known product, for the month that starts on `month` or for all months."""
+    ordered_at = F.col("o_orderdate")
+    if month:
+        start, end = (F.add_months(F.lit(month), step).cast("timestamp_ntz") for step in (0, 1))
+        orders = orders.where((ordered_at >= start) & (ordered_at < end))
+    order_months = orders.where(ordered_at.isNotNull()).select(
+        F.col("o_orderkey").alias("order_id"), month_start(ordered_at).alias("month_start")
+    )
+    sold = (
+        lookup(lines, order_months, ["order_id"], spread_by="product_id", how="inner")
+        .withColumnRenamed("gross", "revenue")
+        .groupBy("month_start", "order_id", "product_id")
+        .agg(*sums(*AMOUNTS))
+    )
+    placement = products.select("product_id", "category", "segment")
+    return lookup(sold, placement, ["product_id"], spread_by="order_id", how="inner", sample_from=lines)
+
+
+def product_totals(sold: DataFrame) -> DataFrame:
+    """Each product's amounts in each month, and the number of `orders` that held it."""
+    keys = ["month_start", "product_id", "category", "segment"]
+    return sold.groupBy(*keys).agg(*sums(*AMOUNTS), F.count("*").alias("orders"))
+
+
+def transaction_figures(sold: DataFrame) -> DataFrame:
+    """Per month: the number of orders, their mean width and discount, and exact quartiles of their revenue."""
+    orders = sold.groupBy("month_start", "order_id").agg(*sums("revenue", "discount"), F.count("*").alias("products"))
+    quartiles = {"p25_revenue": 0.25, "median_revenue": 0.5, "p75_revenue": 0.75}
+    totals = {"products": F.sum("products"), "discount": F.sum("discount")}
+    return describe(orders, ["month_start"], "revenue", quartiles, totals).select(
+        "month_start",
+        F.col("count").alias("transactions"),
+        ratio("products", "count").alias("avg_distinct_products"),
+        *quartiles,
+        ratio("discount", "count").alias("avg_discount"),
+    )
+
+
+def group_totals(products: DataFrame) -> DataFrame:
+    """`product_totals` added up per segment and per category; `grain` says which."""
+    category = ["month_start", "category"]
+    grain = F.when(F.grouping("segment") == 1, "category").otherwise("segment")
+    groups = products.groupingSets([[*category, "segment"], category], *category, "segment")
+    return groups.agg(grain.alias("grain"), *sums(*AMOUNTS))
+
+
+def best_sellers(products: DataFrame, count: int = 3) -> DataFrame:
+    """Each month's products with the most revenue. Spark drops all but each task's best before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("revenue"), "product_id"))
+    return products.select("month_start", place.alias("place"), "product_id", "revenue").where(F.col("place") <= count)
+
+
+def product_report(products: DataFrame, transactions: DataFrame) -> DataFrame:
+    """`product_totals` with revenue shares, penetration and best-seller flags.
+
+    A category may hold a large share of the products, so its totals are worked out on one row per
+    segment and joined back, not in a window over the products.
+    """
+    # As a struct, a segment matches itself even where its name or its category is null.
+    placed = products.withColumn("shelf", F.struct("month_start", "category", "segment"))
+    category, month = Window.partitionBy("month_start", "shelf.category"), Window.partitionBy("month_start")
+    segments = (
+        placed.groupBy("month_start", "shelf")
+        .agg(F.sum("revenue").alias("segment_revenue"), F.max("quantity").alias("segment_best"))
+        .join(transactions.select("month_start", "transactions"), "month_start")
+        .withColumns(
+            {
+                "month_revenue": F.sum("segment_revenue").over(month),
+                "category_revenue": F.sum("segment_revenue").over(category),
+                "category_best": F.max("segment_best").over(category),
+            }
+        )
+    )
+    return lookup(placed, segments.drop("month_start"), ["shelf"], spread_by="product_id").select(
+        "month_start",
+        "product_id",
+        "category",
+        "segment",
+        *AMOUNTS,
+        percent("revenue", "segment_revenue").alias("product_share_pct"),
+        percent("segment_revenue", "category_revenue").alias("segment_share_pct"),
+        percent("category_revenue", "month_revenue").alias("category_share_pct"),
+        percent("orders", "transactions").alias("penetration_pct"),
+        (F.col("quantity") == F.col("segment_best")).alias("top_in_segment"),
+        (F.col("quantity") == F.col("category_best")).alias("top_in_category"),
+    )

@@ -3,11 +3,12 @@
 A data folder holds each table as `<name>.parquet` or `<name>.csv`, either one file or a folder of files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
 from tallyworks.sources.schemas import Table
@@ -54,6 +55,14 @@ def _from_text(text: Column, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
+def read_existing(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    """The rows in those of the Parquet folders that exist; none if nothing has been written yet."""
+    present = [path for path in paths if files.exists(spark, path)]
+    if not present:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*present).select(*schema.names)
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

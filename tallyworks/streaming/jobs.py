@@ -1 +1,91 @@
-"""Streaming jobs."""
+"""Streaming jobs. Each reads the files that have arrived since its last run and returns its table.
+
+Progress and state live in `output_dir`: pass the same folder again to resume. Without one, the run is
+a one-off in a new scratch folder. With `poll_seconds`, a job keeps running and waits for more files.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyworks.plans.compliance.detectors import StructuringRule
+from tallyworks.plans.fraud.rates import daily_totals
+from tallyworks.plans.subscriptions.lifecycle import current_plans
+from tallyworks.sources.readers import read_stream
+from tallyworks.sources.schemas import BANK_TRANSACTIONS, SUBSCRIPTIONS, UPI_TRANSACTIONS
+from tallyworks.sources.workspace import scratch_folder
+from tallyworks.streaming import monitors, retry_alerts
+from tallyworks.streaming.upsert_table import UpsertTable
+
+
+def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return f"{output_dir or scratch_folder(spark)}/{name}"
+
+
+def _run(changes: DataFrame, sink: Callable[[DataFrame, int], None], folder: str, poll_seconds: int | None) -> None:
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    writer = changes.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
+    writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
+
+
+def _maintain_table(
+    changes: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str, poll_seconds: int | None
+) -> DataFrame:
+    table = UpsertTable(changes.sparkSession, f"{folder}/table", changes.schema, merge)
+    _run(changes, table.upsert, folder, poll_seconds)
+    return table.read()
+
+
+def stream_daily_fraud_rate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep each day's payments, frauds and fraud rate up to date."""
+    changes = daily_totals(read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch))
+    folder = _job_folder(spark, output_dir, "daily_fraud_rate")
+    return _maintain_table(changes, monitors.merge_daily_totals, folder, poll_seconds)
+
+
+def stream_current_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep each subscriber's current plan up to date. A late, older change never replaces a newer one."""
+    changes = current_plans(read_stream(spark, data_dir, SUBSCRIPTIONS, files_per_batch))
+    folder = _job_folder(spark, output_dir, "current_plan")
+    return _maintain_table(changes, monitors.merge_current_plans, folder, poll_seconds)
+
+
+def stream_structuring_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+    rule: StructuringRule = StructuringRule(),
+) -> DataFrame:
+    """Keep one alert for each customer who splits payments to stay under the reporting limit."""
+    changes = monitors.structuring_spans(read_stream(spark, data_dir, BANK_TRANSACTIONS, files_per_batch), rule)
+    folder = _job_folder(spark, output_dir, "structuring_alerts")
+    return _maintain_table(changes, monitors.merge_structuring_alerts, folder, poll_seconds)
+
+
+def stream_retry_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Write one alert for each success that quickly follows a failure to the same receiver."""
+    folder = _job_folder(spark, output_dir, "retry_alerts")
+    alerts = retry_alerts.RetryAlerts(spark, folder)
+    attempts = retry_alerts.attempts(read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch))
+    _run(attempts, alerts.add_batch, folder, poll_seconds)
+    return alerts.read()
