@@ -38,8 +38,9 @@ def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
 
 
 def decode(code: ColumnOrName, labels: Mapping[Any, Any], otherwise: Any = None) -> Column:
-    """Translate a code through a short list of labels."""
-    return first_match(((as_column(code) == key, label) for key, label in labels.items()), otherwise)
+    """Translate a code through a short list of labels. The code is evaluated once, not once per label."""
+    table = F.create_map(*(F.lit(item) for pair in labels.items() for item in pair))
+    return F.coalesce(F.try_element_at(table, as_column(code)), F.lit(otherwise))
 
 
 def band(value: ColumnOrName, lowest: Any, starting_at: Mapping[float, Any]) -> Column:

@@ -1,6 +1,7 @@
 """Cleaning of hand-typed text: placeholders for "no value", units, lists and label spellings."""
 
 from collections.abc import Collection, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tallyworks.functions.columns import ColumnOrName, as_column, decode, first_
 # What people type when there is no value, in lower case.
 PLACEHOLDERS = ("", "null", "nan")
 
+_TRIMMED_ENTRY = "[^, ](?:[^,]*[^, ])?"
+
 
 def has_text(text: ColumnOrName) -> Column:
     """False for null, empty or all-space text, true otherwise."""
@@ -29,13 +32,13 @@ def value_or_null(text: ColumnOrName) -> Column:
 def first_number(text: ColumnOrName) -> Column:
     """The first unsigned number in a text such as '7.2km' or 'about 18 mins', else null."""
     digits = F.regexp_extract(text, r"[0-9]+(?:\.[0-9]+)?", 0)
-    return F.nullif(digits, F.lit("")).cast("double")
+    return F.when(digits != "", digits).cast("double")
 
 
 def list_entries(text: ColumnOrName) -> Column:
     """The trimmed, lower-case entries of a comma-separated list. Repeats stay, placeholders go."""
-    entries = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), ","), lambda entry: F.trim(entry))
-    return F.filter(entries, lambda entry: ~entry.isin(*PLACEHOLDERS))
+    entries = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TRIMMED_ENTRY), 0)
+    return reduce(F.array_remove, filter(None, PLACEHOLDERS), entries)
 
 
 def sorted_list(entries: ColumnOrName) -> Column:

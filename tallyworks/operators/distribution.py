@@ -14,35 +14,36 @@ from tallyworks.functions.columns import named, sums
 from tallyworks.functions.numeric import money_ratio, or_zero, ratio
 from tallyworks.operators.lookup import lookup
 
-# A slice spans a thousandth of its values' magnitude: all amounts up to ten billion fit in 23,000.
-_SLICES_PER_LOG_UNIT = 1000
+# A slice spans a hundredth of its values' magnitude: all amounts up to ten billion fit in 2,300.
+_SLICES_PER_LOG_UNIT = 100
 
 
-def _value_steps(
-    frame: DataFrame, keys: Sequence[str], value: str, totals: Mapping[str, Column]
-) -> DataFrame:
+def _value_steps(frame: DataFrame, keys: Sequence[str], value: str, totals: Mapping[str, Column]) -> DataFrame:
     """One row per group and distinct value, which `_weight` rows hold and `_below` rows lie under."""
     number = F.col("_value").cast("double")
     slice_no = or_zero(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_LOG_UNIT))
+    # As a struct, a group matches itself in the join even where its keys are null.
+    slice_key = {"_slice": slice_no, "_group": F.struct(*keys)}
     steps = (
         frame.groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count(value).alias("_weight"), *named(totals))
-        .withColumn("_slice", F.struct(*keys, slice_no.alias("_number")))
+        .withColumns(slice_key)
+        .repartition(*slice_key)
     )
 
-    group = Window.partitionBy(*(F.col("_slice")[key] for key in keys))
+    group = Window.partitionBy("_group")
     slices = (
-        steps.groupBy("_slice")
+        steps.groupBy(*slice_key)
         .agg(F.sum("_weight").alias("rows"), F.sum(number * F.col("_weight")).alias("total"))
         .select(
-            "_slice",
-            (F.sum("rows").over(group.orderBy("_slice._number")) - F.col("rows")).alias("_offset"),
+            *slice_key,
+            (F.sum("rows").over(group.orderBy("_slice")) - F.col("rows")).alias("_offset"),
             F.sum("rows").over(group).alias("_group_rows"),
             ratio(F.sum("total").over(group), F.sum("rows").over(group)).alias("_group_mean"),
         )
     )
-    running = F.sum("_weight").over(Window.partitionBy("_slice").orderBy("_value"))
-    return steps.join(slices, "_slice").withColumn("_below", F.col("_offset") + running - F.col("_weight"))
+    running = F.sum("_weight").over(Window.partitionBy(*slice_key).orderBy("_value"))
+    return steps.join(slices, list(slice_key)).withColumn("_below", F.col("_offset") + running - F.col("_weight"))
 
 
 def _percentile(fraction: float) -> Column:
@@ -67,7 +68,7 @@ def describe(
 
     Returns the keys; `count`, `mean`, `stddev` (of the sample), `min` and `max`; one linearly
     interpolated percentile per entry of `percentiles`; and the `totals`, which are further counts or
-    sums over all of the group's rows.
+    sums over all of the group's rows. With totals, the frame is read twice.
     """
     totals = totals or {}
     weight, number = F.col("_weight"), F.col("_value")
@@ -80,7 +81,8 @@ def describe(
         "max": F.max(number).cast("double"),
         **{name: _percentile(fraction) for name, fraction in percentiles.items()},
     }
-    return _value_steps(frame, keys, value, totals).groupBy(*keys).agg(*named(statistics), *sums(*totals))
+    groups = _value_steps(frame, keys, value, totals).groupBy(*(F.col("_group")[key].alias(key) for key in keys))
+    return groups.agg(*named(statistics), *sums(*totals))
 
 
 def with_overall_rank(frame: DataFrame, value: str, name: str, row_id: str) -> DataFrame:

@@ -24,6 +24,12 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_blank_row(frame: DataFrame, **labels: object) -> DataFrame:
+    """Add a row that is null but for its labels, so that a total appears even if nothing falls under it."""
+    blank = frame.sparkSession.range(0, 1, numPartitions=1).select(*named({k: F.lit(v) for k, v in labels.items()}))
+    return stack(frame, blank)
+
+
 def top(frame: DataFrame, count: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first `count` rows, numbered from 1 in `place`. Each task passes on only its own best."""
     best = frame.orderBy(*order).limit(count)

@@ -1,6 +1,8 @@
 """Looking along a key's history of events when one key may own much of the table.
 
 A window over the key would sort such a history in one task. These operators cut it into hours.
+Their windows start with a number, not with the key: Spark sorts by the first eight bytes of the first
+column, and text ids tend to agree in those.
 """
 
 from collections.abc import Sequence
@@ -19,12 +21,12 @@ def with_next(events: DataFrame, key: str, time: str, tie_break: str, columns: S
     last event of each hour, which links the hours however far apart they are.
     """
     following = F.lead(F.struct(*columns))
-    within_hour = Window.partitionBy(key, "_hour").orderBy(time, tie_break)
+    within_hour = Window.partitionBy("_hour", key).orderBy(time, tie_break)
     linked = events.withColumn("_hour", hour_number(time)).withColumns(
         {"next": following.over(within_hour), "_place": F.row_number().over(within_hour)}
     )
-    is_inner = (F.col("_place") > 1) & F.col("next").isNotNull()
-    across_hours = Window.partitionBy(key, F.when(is_inner, F.col("_hour"))).orderBy(time, tie_break)
+    hour_if_inner = F.when((F.col("_place") > 1) & F.col("next").isNotNull(), F.col("_hour"))
+    across_hours = Window.partitionBy(F.xxhash64(key, hour_if_inner), key, hour_if_inner).orderBy(time, tie_break)
     return linked.withColumn("next", F.coalesce("next", following.over(across_hours))).drop("_hour", "_place")
 
 
@@ -44,9 +46,7 @@ def with_recent_trigger(
     """
     own_hour = hour_number(time)
     last_hour = F.when(trigger, hour_number(F.col(time) + seconds(within_seconds))).otherwise(own_hour)
-    earlier = (
-        Window.partitionBy(*keys, "_hour").orderBy(time, tie_break).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy("_hour", *keys).orderBy(time, tie_break).rowsBetween(Window.unboundedPreceding, -1)
     latest_trigger = F.max(F.when(trigger, F.col(time))).over(earlier)
     return (
         events.withColumn("_hour", F.explode(F.sequence(own_hour, last_hour)))

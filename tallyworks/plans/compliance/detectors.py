@@ -30,9 +30,12 @@ class StructuringRule:
 
 def structuring(feed: DataFrame, rule: StructuringRule = StructuringRule()) -> DataFrame:
     """Each customer and day that ends a span in which the rule is met. The window sees daily totals."""
+    # The first report decides whether a transaction qualifies; the many that do not travel as bare ids.
+    marked = feed.withColumn("payment", F.when(rule.qualifies(), F.struct("customer_id", "booked_on", "amount")))
     days = (
-        ledger.transactions(feed, "customer_id", "booked_on", "amount", "channel")
-        .where(rule.qualifies())
+        ledger.transactions(marked, "payment")
+        .where(F.col("payment").isNotNull())
+        .select("payment.*")
         .groupBy("customer_id", "booked_on")
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
     )
@@ -49,7 +52,7 @@ def structuring(feed: DataFrame, rule: StructuringRule = StructuringRule()) -> D
 
 def double_postings(feed: DataFrame) -> DataFrame:
     """Transactions that share customer, day and amount with another; all but the lowest id are surplus."""
-    posting = ["customer_id", "booked_on", "amount"]
+    posting = ["amount", "booked_on", "customer_id"]
     booked = ledger.customer_transactions(feed, "booked_on", "amount").where(F.col("amount").isNotNull())
     groups = (
         booked.groupBy(*posting)
@@ -57,9 +60,8 @@ def double_postings(feed: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     members = lookup(booked, groups, posting, spread_by="transaction_id", how="inner", sample_from=feed)
-    is_surplus = F.col("transaction_id") != F.col("kept_transaction_id")
-    return members.select(
-        "transaction_id", *posting, "group_size", "kept_transaction_id", is_surplus.alias("is_surplus")
+    return members.select(*booked.columns, "group_size", "kept_transaction_id").withColumn(
+        "is_surplus", F.col("transaction_id") != F.col("kept_transaction_id")
     )
 
 

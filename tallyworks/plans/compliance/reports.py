@@ -16,7 +16,7 @@ from tallyworks.functions.dates import (
     week_since,
 )
 from tallyworks.functions.numeric import or_zero, percent, percent_change, ratio
-from tallyworks.operators.reshape import fill_grid, fill_periods, stack, whole_report
+from tallyworks.operators.reshape import fill_grid, fill_periods, stack, whole_report, with_blank_row
 from tallyworks.plans.accounts import ledger
 
 RESOLUTION_DEADLINE_DAYS = 7
@@ -102,5 +102,5 @@ def alert_scorecard(alerts: DataFrame) -> DataFrame:
     with_totals = cells.cube("alert_type", "month").agg(
         (F.grouping("alert_type") == 1).alias("all_types"), *sums(*counts)
     )
-    period = F.coalesce(month_text("month"), F.lit("Total"))
-    return fill_grid(with_totals.withColumn("period", period).drop("month"), ["all_types", "alert_type"], "period")
+    periods = with_totals.withColumn("period", F.coalesce(month_text("month"), F.lit("Total"))).drop("month")
+    return fill_grid(with_blank_row(periods, all_types=True, period="Total"), ["all_types", "alert_type"], "period")

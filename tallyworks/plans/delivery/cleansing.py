@@ -1,5 +1,7 @@
 """From hand-typed delivery records to typed columns. Unreadable values become null and never fail a run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tallyworks.functions.dates import minutes_between, parse_wall_time
 from tallyworks.functions.numeric import or_zero, ratio
 from tallyworks.functions.text import first_number, value_or_null
 
+PORTION_FIELDS = ("dish", "price", "recipe", "exclusions", "extras")
+
 
 def clean_deliveries(orders: DataFrame) -> DataFrame:
     """One typed row per order, still with its `dishes`. An order counts as delivered if it covered a distance."""
@@ -25,24 +29,21 @@ def clean_deliveries(orders: DataFrame) -> DataFrame:
     return typed.withColumns(
         {
             "delivered": holds(F.col("distance_km") > 0),
-            "portions": or_zero(F.array_size("dishes")),
+            # Measuring one narrow field of the list spares reading the others.
+            "portions": or_zero(F.array_size("dishes.price")),
             "wait_minutes": minutes_between("order_time", "pickup_at"),
             "speed_kmh": ratio(60 * F.col("distance_km"), "duration_min"),
         }
     )
 
 
-def clean_portions(deliveries: DataFrame) -> DataFrame:
-    """One row per portion of the cleaned deliveries, numbered from 1, with real nulls where nothing was changed."""
-    listed = deliveries.select("order_id", "customer_id", "delivered", F.posexplode("dishes").alias("position", "item"))
-    return listed.select(
-        "order_id",
-        (F.col("position") + 1).alias("portion_no"),
-        "customer_id",
-        "delivered",
-        "item.dish",
-        "item.price",
-        "item.recipe",
-        value_or_null("item.exclusions").alias("exclusions"),
-        value_or_null("item.extras").alias("extras"),
-    )
+def clean_portions(deliveries: DataFrame, fields: Sequence[str] = PORTION_FIELDS) -> DataFrame:
+    """One row per portion of the cleaned deliveries, numbered from 1, with real nulls where nothing was changed.
+
+    Name the `fields` that you need: Spark does not prune the fields of a list that it explodes.
+    """
+    items = F.arrays_zip(*(f"dishes.{field}" for field in fields))
+    listed = deliveries.select("order_id", "customer_id", "delivered", F.posexplode(items).alias("position", "item"))
+    portion_no = (F.col("position") + 1).alias("portion_no")
+    portions = listed.select("order_id", portion_no, "customer_id", "delivered", "item.*")
+    return portions.withColumns({name: value_or_null(name) for name in ("exclusions", "extras") if name in fields})

@@ -16,8 +16,8 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_deliveries(read_table(spark, data_dir, DELIVERY_ORDERS))
 
 
-def _portions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_portions(_deliveries(spark, data_dir))
+def _portions(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return clean_portions(_deliveries(spark, data_dir), fields)
 
 
 def delivery_orders_cleanse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,27 +54,27 @@ def delivery_margin(spark: SparkSession, data_dir: str, cost_per_km: float = 0.3
 
 def delivery_dish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many portions of each dish were ordered and delivered."""
-    return kitchen.dish_counts(_portions(spark, data_dir))
+    return kitchen.dish_counts(_portions(spark, data_dir, "dish"))
 
 
 def delivery_customer_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many portions of each dish every customer ordered and received."""
-    return kitchen.dish_counts(_portions(spark, data_dir), by=["customer_id"])
+    return kitchen.dish_counts(_portions(spark, data_dir, "dish"), by=["customer_id"])
 
 
 def kitchen_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard ingredients of each dish, as its orders record them."""
-    return kitchen.recipes(_portions(spark, data_dir))
+    return kitchen.recipes(_portions(spark, data_dir, "dish", "recipe"))
 
 
 def kitchen_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable order line and ingredient list for every portion."""
-    return kitchen.order_lines(_portions(spark, data_dir))
+    return kitchen.order_lines(_portions(spark, data_dir, "dish", *kitchen.LISTS))
 
 
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ingredients customers add or refuse, and how much of each was delivered."""
-    return kitchen.ingredient_usage(_portions(spark, data_dir))
+    return kitchen.ingredient_usage(_portions(spark, data_dir, *kitchen.LISTS))
 
 
 def platform_comparison(

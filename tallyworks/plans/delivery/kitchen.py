@@ -66,8 +66,10 @@ def order_lines(portions: DataFrame) -> DataFrame:
         quantity = F.array_size("served") - F.array_size(F.array_remove("served", ingredient))
         return F.when(quantity > 1, F.concat(quantity.cast("string"), F.lit("x"), ingredient)).otherwise(ingredient)
 
-    ingredients = F.transform(F.sort_array(F.array_distinct("served")), with_quantity)
-    return _with_ingredients(portions.where(F.col("dish").isNotNull())).select(
+    parsed = _with_ingredients(portions.where(F.col("dish").isNotNull()))
+    any_twice = F.array_size("names") < F.array_size("served")
+    ingredients = F.when(any_twice, F.transform("names", with_quantity)).otherwise(F.col("names"))
+    return parsed.withColumn("names", F.sort_array(F.array_distinct("served"))).select(
         "order_id",
         "portion_no",
         F.concat_ws(" - ", "dish", changes("Exclude", "exclusions"), changes("Extra", "extras")).alias("order_item"),

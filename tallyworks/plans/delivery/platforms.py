@@ -51,4 +51,5 @@ def dish_mix(orders: DataFrame) -> DataFrame:
     portions = orders.select("platform", F.explode("dishes.dish").alias("dish")).where(F.col("dish").isNotNull())
     counted = portions.groupBy("platform", "dish").agg(F.count("*").alias("portions"))
     share = percent("portions", F.sum("portions").over(Window.partitionBy("platform")))
-    return fill_grid(counted, ["dish"], across="platform").select("platform", "dish", "portions", share.alias("share_pct"))
+    grid = fill_grid(counted, ["dish"], across="platform")
+    return grid.select("platform", "dish", "portions", share.alias("share_pct"))

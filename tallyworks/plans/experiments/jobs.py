@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.experiments import effect_model, significance, warehouse
 from tallyworks.plans.experiments.significance import ALPHA
+from tallyworks.plans.experiments.warehouse import Warehouse
 from tallyworks.sources.outputs import OutputFolder, side_by_side
 from tallyworks.sources.readers import locate, read_table
 from tallyworks.sources.schemas import AB_EVENTS
@@ -28,15 +29,15 @@ VERDICT_COLUMNS = (
 )
 
 
-def _write_results(stored: warehouse.Warehouse, folder: OutputFolder, alpha: float) -> DataFrame:
+def _write_results(stored: Warehouse, folder: OutputFolder, alpha: float, prefix: str = "experiment") -> DataFrame:
     tested = significance.compare_arms(stored.events, ["experiment_id"], alpha)
     results = checkpoint(warehouse.current_names(stored.summary).join(tested, "experiment_id"))
-    in_order = results.orderBy("experiment_id")
-    folder.publish(csv={"experiment_results": in_order, "experiment_evidence": significance.evidence_matrix(in_order)})
+    evidence = significance.evidence_matrix(results)
+    folder.publish(csv={f"{prefix}_results": results.orderBy("experiment_id"), f"{prefix}_evidence": evidence})
     return results
 
 
-def _write_readout(stored: warehouse.Warehouse, folder: OutputFolder, alpha: float) -> DataFrame:
+def _write_readout(stored: Warehouse, folder: OutputFolder, alpha: float) -> DataFrame:
     readout = checkpoint(significance.monthly_readout(stored.events, alpha))
     folder.write_csv("experiment_monthly_readout", readout.orderBy("exposure_month"))
     return readout
@@ -57,14 +58,16 @@ def ab_significance_results(
 ) -> DataFrame:
     """A verdict and an action for every experiment in the warehouse, or for the one named.
 
-    The results file also has each experiment's name, arm rates, relative lift and confidence.
+    The results file also has each experiment's name, arm rates, relative lift and confidence. A run for
+    one experiment writes files of its own and leaves the master results alone.
     """
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     stored = warehouse.open_or_load(locate(spark, data_dir, AB_EVENTS), folder)
-    if experiment_id is not None:
-        chosen = F.col("experiment_id") == experiment_id
-        stored = warehouse.Warehouse(stored.events.where(chosen), stored.summary.where(chosen))
-    return _write_results(stored, folder, alpha).select(*VERDICT_COLUMNS)
+    if experiment_id is None:
+        return _write_results(stored, folder, alpha).select(*VERDICT_COLUMNS)
+    chosen = F.col("experiment_id") == experiment_id
+    selection = Warehouse(stored.events.where(chosen), stored.summary.where(chosen))
+    return _write_results(selection, folder, alpha, prefix="selected_experiment").select(*VERDICT_COLUMNS)
 
 
 def ab_monthly_readout(

@@ -63,7 +63,8 @@ def compare_arms(events: DataFrame, keys: Sequence[str], alpha: float = ALPHA) -
     def chi_square(hits: str) -> Column:
         return chi_square_2x2(treatment[hits], treatment["size"], control[hits], control["size"])
 
-    t_revenue, df_revenue = welch_t(*(Sample(arm["size"], arm["mean"], arm["variance"]) for arm in (treatment, control)))
+    revenues = (Sample(arm["size"], arm["mean"], arm["variance"]) for arm in (treatment, control))
+    t_revenue, df_revenue = welch_t(*revenues)
     measures = {
         "n_control": control["size"],
         "n_treatment": treatment["size"],

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import sums
 from tallyworks.functions.numeric import or_zero, ratio
 from tallyworks.sources import files
-from tallyworks.sources.outputs import OutputFolder
+from tallyworks.sources.outputs import OutputFolder, side_by_side
 from tallyworks.sources.readers import read_path, refuse_nulls
 from tallyworks.sources.schemas import AB_EVENTS
 
@@ -60,16 +60,21 @@ def load(source: str, folder: OutputFolder) -> Warehouse:
     The manifest is written last. It describes the source and the stored files, so it fits neither a
     load that was stopped halfway nor a source that has changed since.
     """
-    exposures = refuse_nulls(read_path(folder.spark, source, AB_EVENTS))
-    loaded, read_back = Observation(), Observation()
-    counted = exposures.observe(loaded, F.count("*").alias("exposures"))
-    events = _publish(EVENTS_TABLE, folder.write_table(EVENTS_TABLE, counted, "experiment_id"))
-    summary = _publish(SUMMARY_TABLE, folder.write_table(SUMMARY_TABLE, monthly_summary(events), "experiment_id"))
-
-    check = arm_totals(summary).observe(read_back, or_zero(F.sum("n_users")).alias("exposures"))
-    folder.write_table(CHECK_TABLE, check)
-    if read_back.get != loaded.get:
-        raise RuntimeError(f"loaded {loaded.get} into {folder.root} but read back {read_back.get}")
+    exposures = read_path(folder.spark, source, AB_EVENTS)
+    events = _publish(EVENTS_TABLE, folder.write_table(EVENTS_TABLE, refuse_nulls(exposures), "experiment_id"))
+    summary = _publish(
+        SUMMARY_TABLE,
+        folder.write_table(SUMMARY_TABLE, monthly_summary(events), "experiment_id", small_partitions=True),
+    )
+
+    _, loaded, read_back = side_by_side(
+        folder.spark,
+        lambda: folder.write_table(CHECK_TABLE, arm_totals(summary)),
+        exposures.count,
+        lambda: summary.agg(or_zero(F.sum("n_users"))).first()[0],
+    )
+    if read_back != loaded:
+        raise RuntimeError(f"{source} has {loaded} exposures, but {read_back} were read back from {folder.root}")
     files.write_text(folder.spark, folder.path(MANIFEST), _describe_load(source, folder))
     return Warehouse(events, summary)
 

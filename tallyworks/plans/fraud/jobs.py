@@ -52,7 +52,7 @@ def fraud_new_receiver_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_city_pairs(spark: SparkSession, data_dir: str, min_payments: int = 20, count: int = 20) -> DataFrame:
-    """The riskiest routes between cities, among those with enough payments to judge."""
+    """The riskiest routes between cities, among those with enough payments."""
     return rates.city_pairs(_payments(spark, data_dir), min_payments, count)
 
 

@@ -24,9 +24,8 @@ def incentive_payout_run(
     """Each advisor's monthly score, slab and payout. Writes the facts and their dimensions as CSV for BI tools."""
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     scored = folder.write_table("incentive_facts", _scored(spark, data_dir, plan))
-    folder.publish(
-        csv={"incentive_facts": scored, "incentive_months": payouts.month_dimension(scored), **teams.dimensions(scored)}
-    )
+    star = {"facts": scored, "months": payouts.month_dimension(scored), **teams.dimensions(scored)}
+    folder.publish(csv={f"incentive_{name}": table for name, table in star.items()})
     return scored.select(
         "advisor_id", "month_year", "score", "slab", "incentive_amount", "team_lead_id", "area_manager_id"
     )

@@ -31,7 +31,7 @@ def dimensions(scored: DataFrame) -> dict[str, DataFrame]:
         .groupBy("area_manager_id")
         .agg(F.count("*").alias("teams"), *sums("advisors"))
     )
-    return {"incentive_advisors": advisors, "incentive_team_leads": team_leads, "incentive_area_managers": area_managers}
+    return {"advisors": advisors, "team_leads": team_leads, "area_managers": area_managers}
 
 
 def hierarchy_measures(results: DataFrame, employees: DataFrame, plan: IncentivePlan = IncentivePlan()) -> DataFrame:

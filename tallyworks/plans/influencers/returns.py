@@ -7,7 +7,7 @@ from tallyworks.functions.columns import band, named
 from tallyworks.functions.numeric import money_percent, money_ratio, money_total, percent
 from tallyworks.functions.stats import correlation
 from tallyworks.operators.distribution import with_overall_rank
-from tallyworks.operators.reshape import stack, top
+from tallyworks.operators.reshape import stack, top, with_blank_row
 from tallyworks.plans.web.events import AD_CLICK, AD_IMPRESSION, EVENT_KEY, PURCHASE, is_event
 
 # The lowest return, in percent, that earns each recommendation. Anything below is 'DROP'.
@@ -83,7 +83,7 @@ def portfolio(totals: DataFrame) -> DataFrame:
         ["spend", "revenue", "conversions"], ["platform", "tier", "all"], "dimension", "label"
     )
     measures = {
-        "influencers": F.count("*"),
+        "influencers": F.count("spend"),
         "spend": money_total("spend"),
         "revenue": money_total("revenue"),
         "portfolio_roi_pct": money_percent(money_total("revenue") - money_total("spend"), money_total("spend")),
@@ -91,7 +91,7 @@ def portfolio(totals: DataFrame) -> DataFrame:
         "avg_romi": F.avg(money_ratio("revenue", "spend")),
         "avg_cpa": F.avg(money_ratio("spend", "conversions")),
     }
-    return labelled.groupBy("dimension", "label").agg(*named(measures))
+    return with_blank_row(labelled, dimension="all", label="all").groupBy("dimension", "label").agg(*named(measures))
 
 
 def engagement_link(metrics: DataFrame) -> DataFrame:

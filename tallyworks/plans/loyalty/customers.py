@@ -96,7 +96,8 @@ def membership_split(
         nearest_dish(days_in > 0).alias("first_dish_after"),
         F.sum(F.when(earns_points, points)).alias("member_points"),
     )
-    return members.join(purchases, "customer_id", "left").fillna(0, ["portions_before", "spend_before", "member_points"])
+    all_members = members.join(purchases, "customer_id", "left")
+    return all_members.fillna(0, ["portions_before", "spend_before", "member_points"])
 
 
 def member_ranking(orders: DataFrame, members: DataFrame) -> DataFrame:

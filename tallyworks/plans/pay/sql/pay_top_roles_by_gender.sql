@@ -3,7 +3,8 @@ WITH staff AS (
 ), compared AS (
     SELECT * FROM staff WHERE gender IN ('Male', 'Female') AND job_role IS NOT NULL
 ), roles AS (
-    SELECT job_role, (row_number() OVER (ORDER BY sum(100 * pay)::DOUBLE / (100 * count(*)) DESC, job_role))::INT AS place
+    SELECT job_role,
+           (row_number() OVER (ORDER BY sum(100 * pay)::DOUBLE / (100 * count(*)) DESC, job_role))::INT AS place
     FROM compared
     GROUP BY job_role
 )

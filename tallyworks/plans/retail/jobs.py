@@ -41,22 +41,24 @@ def retail_monthly_report(
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     first_day = month.replace(day=1) if month else None
 
-    def store(name: str, frame: DataFrame) -> DataFrame:
+    def store(name: str, frame: DataFrame, small_partitions: bool = True) -> DataFrame:
         if first_day:
             return folder.write_period(name, frame, "month_start", first_day)
-        return folder.write_table(name, frame, "month_start")
+        return folder.write_table(name, frame, "month_start", small_partitions)
 
     orders = read_table(spark, data_dir, ORDERS)
     sold = stage(month_end.products_per_order(_lines(spark, data_dir), orders, _products(spark, data_dir), first_day))
-    products, transactions = side_by_side(
-        spark, lambda: stage(month_end.product_totals(sold)), lambda: stage(month_end.transaction_figures(sold))
+    products = stage(month_end.product_totals(sold))
+    segments, quartiles = side_by_side(
+        spark, lambda: stage(month_end.segment_totals(products)), lambda: stage(month_end.order_quartiles(sold))
     )
+    by_product = month_end.product_report(products, segments, quartiles)
     report, *_ = side_by_side(
         spark,
-        lambda: store("retail_product_report", month_end.product_report(products, transactions)),
-        lambda: store("retail_group_totals", month_end.group_totals(products)),
+        lambda: store("retail_product_report", by_product, small_partitions=False),
+        lambda: store("retail_group_totals", month_end.group_totals(segments)),
         lambda: store("retail_best_sellers", month_end.best_sellers(products)),
-        lambda: store("retail_transaction_figures", transactions),
+        lambda: store("retail_transaction_figures", month_end.transaction_figures(quartiles, segments)),
     )
     return report
 

@@ -12,6 +12,8 @@ from tallyworks.operators.distribution import describe
 from tallyworks.operators.lookup import lookup
 
 AMOUNTS = ("quantity", "revenue", "discount")
+SEGMENT = ("month_start", "category", "segment")
+REVENUE_QUARTILES = {"p25_revenue": 0.25, "median_revenue": 0.5, "p75_revenue": 0.75}
 
 
 def products_per_order(lines: DataFrame, orders: DataFrame, products: DataFrame, month: date | None) -> DataFrame:
@@ -39,56 +41,60 @@ def product_totals(sold: DataFrame) -> DataFrame:
     return sold.groupBy(*keys).agg(*sums(*AMOUNTS), F.count("*").alias("orders"))
 
 
-def transaction_figures(sold: DataFrame) -> DataFrame:
-    """Per month: the number of orders, their mean width and discount, and exact quartiles of their revenue."""
-    orders = sold.groupBy("month_start", "order_id").agg(*sums("revenue", "discount"), F.count("*").alias("products"))
-    quartiles = {"p25_revenue": 0.25, "median_revenue": 0.5, "p75_revenue": 0.75}
-    totals = {"products": F.sum("products"), "discount": F.sum("discount")}
-    return describe(orders, ["month_start"], "revenue", quartiles, totals).select(
-        "month_start",
-        F.col("count").alias("transactions"),
-        ratio("products", "count").alias("avg_distinct_products"),
-        *quartiles,
-        ratio("discount", "count").alias("avg_discount"),
-    )
+def order_quartiles(sold: DataFrame) -> DataFrame:
+    """Per month: the number of orders, as `transactions`, and exact quartiles of their revenue."""
+    orders = sold.groupBy("month_start", "order_id").agg(*sums("revenue"))
+    months = describe(orders, ["month_start"], "revenue", REVENUE_QUARTILES)
+    return months.select("month_start", F.col("count").alias("transactions"), *REVENUE_QUARTILES)
+
+
+def segment_totals(products: DataFrame) -> DataFrame:
+    """`product_totals` added up per month and segment, with the highest quantity of any one product."""
+    return products.groupBy(*SEGMENT).agg(*sums(*AMOUNTS, "orders"), F.max("quantity").alias("best_quantity"))
 
 
-def group_totals(products: DataFrame) -> DataFrame:
-    """`product_totals` added up per segment and per category; `grain` says which."""
-    category = ["month_start", "category"]
+def group_totals(segments: DataFrame) -> DataFrame:
+    """The amounts of each segment and of each category; `grain` says which."""
     grain = F.when(F.grouping("segment") == 1, "category").otherwise("segment")
-    groups = products.groupingSets([[*category, "segment"], category], *category, "segment")
+    groups = segments.groupingSets([SEGMENT, ("month_start", "category")], *SEGMENT)
     return groups.agg(grain.alias("grain"), *sums(*AMOUNTS))
 
 
+def transaction_figures(quartiles: DataFrame, segments: DataFrame) -> DataFrame:
+    """`order_quartiles` with the mean number of different products and the mean discount per order."""
+    months = segments.groupBy("month_start").agg(*sums("orders", "discount"))
+    return quartiles.join(months, "month_start").select(
+        *quartiles.columns,
+        ratio("orders", "transactions").alias("avg_distinct_products"),
+        ratio("discount", "transactions").alias("avg_discount"),
+    )
+
+
 def best_sellers(products: DataFrame, count: int = 3) -> DataFrame:
     """Each month's products with the most revenue. Spark drops all but each task's best before the shuffle."""
     place = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("revenue"), "product_id"))
     return products.select("month_start", place.alias("place"), "product_id", "revenue").where(F.col("place") <= count)
 
 
-def product_report(products: DataFrame, transactions: DataFrame) -> DataFrame:
+def product_report(products: DataFrame, segments: DataFrame, quartiles: DataFrame) -> DataFrame:
     """`product_totals` with revenue shares, penetration and best-seller flags.
 
     A category may hold a large share of the products, so its totals are worked out on one row per
     segment and joined back, not in a window over the products.
     """
     # As a struct, a segment matches itself even where its name or its category is null.
-    placed = products.withColumn("shelf", F.struct("month_start", "category", "segment"))
-    category, month = Window.partitionBy("month_start", "shelf.category"), Window.partitionBy("month_start")
-    segments = (
-        placed.groupBy("month_start", "shelf")
-        .agg(F.sum("revenue").alias("segment_revenue"), F.max("quantity").alias("segment_best"))
-        .join(transactions.select("month_start", "transactions"), "month_start")
-        .withColumns(
-            {
-                "month_revenue": F.sum("segment_revenue").over(month),
-                "category_revenue": F.sum("segment_revenue").over(category),
-                "category_best": F.max("segment_best").over(category),
-            }
-        )
+    shelf = F.struct(*SEGMENT).alias("shelf")
+    category, month = Window.partitionBy("month_start", "category"), Window.partitionBy("month_start")
+    context = segments.select(
+        shelf,
+        F.col("revenue").alias("segment_revenue"),
+        F.col("best_quantity").alias("segment_best"),
+        F.sum("revenue").over(month).alias("month_revenue"),
+        F.sum("revenue").over(category).alias("category_revenue"),
+        F.max("best_quantity").over(category).alias("category_best"),
     )
-    return lookup(placed, segments.drop("month_start"), ["shelf"], spread_by="product_id").select(
+    counted = lookup(products, quartiles, ["month_start"], spread_by="product_id")
+    return lookup(counted.select("*", shelf), context, ["shelf"], spread_by="product_id").select(
         "month_start",
         "product_id",
         "category",

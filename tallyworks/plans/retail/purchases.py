@@ -7,7 +7,8 @@ from tallyworks.functions.numeric import is_finite, money_ratio, or_zero, percen
 from tallyworks.operators.baskets import top_triples
 from tallyworks.operators.distribution import describe
 from tallyworks.operators.lookup import lookup
-from tallyworks.operators.reshape import whole_report
+from tallyworks.operators.reshape import whole_report, with_blank_row
+from tallyworks.plans.retail.month_end import REVENUE_QUARTILES
 
 
 def transaction_summary(orders: DataFrame, members: DataFrame) -> DataFrame:
@@ -24,21 +25,21 @@ def transaction_summary(orders: DataFrame, members: DataFrame) -> DataFrame:
     grouped = lookup(purchases, members, ["customer_id"], spread_by="order_id").withColumn(
         "buyer_group", F.explode(F.array(buyer_group, F.lit("all")))
     )
-    quartiles = {"p25_revenue": 0.25, "median_revenue": 0.5, "p75_revenue": 0.75}
+    grouped = with_blank_row(grouped, buyer_group="all")
     totals = {
-        "transactions": F.count("*"),
+        "transactions": F.count("products"),
         "products": F.sum("products"),
         "discount": F.sum("discount_amount"),
         "discounts": F.count("discount_amount"),
     }
-    return describe(grouped, ["buyer_group"], "order_value", quartiles, totals).select(
+    return describe(grouped, ["buyer_group"], "order_value", REVENUE_QUARTILES, totals).select(
         "buyer_group",
         "transactions",
         percent("transactions", F.max("transactions").over(whole_report())).alias("share_pct"),
         ratio("products", "transactions").alias("avg_distinct_products"),
         F.col("mean").alias("avg_revenue"),
         money_ratio("discount", "discounts").alias("avg_discount"),
-        *quartiles,
+        *REVENUE_QUARTILES,
     )
 
 

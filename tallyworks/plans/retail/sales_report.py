@@ -11,15 +11,15 @@ from tallyworks.operators.reshape import stack
 
 UNKNOWN = "unknown"
 
-# Sections that list a measure for every label of a dimension.
-_LISTINGS = {
-    "total_revenue": ("all", "revenue"),
-    "total_units": ("all", "units"),
-    "avg_discount": ("all", "avg_discount"),
-    "category_revenue": ("category", "revenue"),
-    "category_units": ("category", "units"),
-    "month_revenue": ("month", "revenue"),
-}
+# Sections that list a measure for every label of a dimension: section, dimension, measure.
+_LISTINGS = (
+    ("total_revenue", "all", "revenue"),
+    ("total_units", "all", "units"),
+    ("avg_discount", "all", "avg_discount"),
+    ("category_revenue", "category", "revenue"),
+    ("category_units", "category", "units"),
+    ("month_revenue", "month", "revenue"),
+)
 
 
 def sales_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -45,11 +45,10 @@ def sales_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def report_figures(totals: DataFrame, top_count: int = 5) -> DataFrame:
     """`sales_totals` laid out as the report: a `value` per `section` and `label`."""
-    listed = (
-        F.when(F.col("dimension") == dimension, F.struct(F.lit(section).alias("section"), F.col(measure).alias("value")))
-        for section, (dimension, measure) in _LISTINGS.items()
-    )
-    listings = totals.select("label", F.inline(F.array_compact(F.array(*listed))))
+
+    def listed(section: str, dimension: str, measure: str) -> Column:
+        figure = F.struct(F.lit(section).alias("section"), "label", F.col(measure).alias("value"))
+        return F.when(F.col("dimension") == dimension, figure)
 
     def leaders(section: str, rows: DataFrame, measure: str, count: int, lowest: bool = False) -> DataFrame:
         # Rounded, so that equal values tie whatever the order in which their parts were added.
@@ -60,7 +59,7 @@ def report_figures(totals: DataFrame, top_count: int = 5) -> DataFrame:
     products = totals.where(F.col("dimension") == "product")
     months = totals.where((F.col("dimension") == "month") & (F.col("label") != UNKNOWN))
     return stack(
-        listings.select("section", "label", "value"),
+        totals.select(F.inline(F.array_compact(F.array(*(listed(*listing) for listing in _LISTINGS))))),
         leaders("top_product", products, "revenue", top_count),
         leaders("top_discount", products, "avg_discount", top_count),
         leaders("best_month", months, "revenue", 1),

@@ -75,7 +75,8 @@ def predict_out_of_fold(reviews: DataFrame) -> DataFrame:
     )
 
     # Each word is counted once per phrase length; dividing by that keeps the confidence from saturating.
-    scored = evidence.withColumns({name: or_zero(name) / LONGEST_PHRASE + or_zero(f"{name}_prior") for name in SENTIMENTS})
+    scores = {name: or_zero(name) / LONGEST_PHRASE + or_zero(f"{name}_prior") for name in SENTIMENTS}
+    scored = evidence.withColumns(scores)
     best = F.greatest(*SENTIMENTS)
     predicted = F.coalesce(*(F.when(F.col(sentiment) == best, sentiment) for sentiment in reversed(SENTIMENTS)))
     confidence = 1 / sum(F.exp(F.col(sentiment) - best) for sentiment in SENTIMENTS)

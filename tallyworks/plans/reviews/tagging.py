@@ -49,7 +49,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
     sentiment, theme = (F.lower(F.btrim(fields[index], F.lit(string.whitespace))) for index in (1, 2))
     last = F.max_by(F.struct(sentiment.alias("sentiment"), theme.alias("theme")), F.struct("reply_no", "line_no"))
-    return tags.groupBy(F.col("digits").cast("bigint").alias("review_id")).agg(last.alias("tag")).select("review_id", "tag.*")
+    review_id = F.col("digits").cast("bigint").alias("review_id")
+    return tags.groupBy(review_id).agg(last.alias("tag")).select("review_id", "tag.*")
 
 
 def tag_from_replies(reviews: DataFrame, replies: DataFrame) -> DataFrame:

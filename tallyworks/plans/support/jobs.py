@@ -29,7 +29,10 @@ def ticket_agent_health(
     if agent_id is not None:
         return tickets.agent_health(totals.where(F.col("agent_id") == agent_id), employees)
     totals = checkpoint(totals)
-    tables = {"ticket_agent_health": tickets.agent_health(totals, employees), "ticket_headlines": tickets.summary(totals)}
+    tables = {
+        "ticket_agent_health": tickets.agent_health(totals, employees),
+        "ticket_headlines": tickets.summary(totals),
+    }
     return OutputFolder.for_data(spark, data_dir, output_dir).publish(tables)["ticket_agent_health"]
 
 

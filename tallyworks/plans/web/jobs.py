@@ -12,6 +12,7 @@ from tallyworks.plans.web.visits import Campaign
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import WEB_EVENTS
+from tallyworks.sources.workspace import stage
 
 # The campaign calendar that applies when a job is given none.
 CAMPAIGNS = (
@@ -37,7 +38,8 @@ def web_campaign_uplift(spark: SparkSession, data_dir: str, campaigns: Sequence[
 def web_traffic_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the site's traffic per month and overall. Also stores the three most viewed pages."""
     events = read_table(spark, data_dir, WEB_EVENTS)
-    tables = {"web_traffic_metrics": visits.traffic(events), "web_top_pages": visits.top_pages(events)}
+    totals = stage(visits.visit_totals(events).drop("cart"))
+    tables = {"web_traffic_metrics": visits.traffic(events, totals), "web_top_pages": visits.top_pages(events)}
     return OutputFolder.for_data(spark, data_dir, output_dir).publish(tables)["web_traffic_metrics"]
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import first_match, holds, named, sums
 from tallyworks.functions.dates import month_start, month_text
-from tallyworks.functions.numeric import or_zero, percent, ratio
-from tallyworks.operators.reshape import top
+from tallyworks.functions.numeric import percent, ratio
+from tallyworks.operators.reshape import stack, top, with_blank_row
 from tallyworks.plans.web.events import AD_CLICK, AD_IMPRESSION, CART_ADD, EVENT_KEY, PAGE_VIEW, PURCHASE, is_event
 
 EVENT_COUNTS = {
@@ -31,7 +31,7 @@ class Campaign:
     end: date
 
 
-def _visits(events: DataFrame) -> DataFrame:
+def visit_totals(events: DataFrame) -> DataFrame:
     """One row per visit, counting repeated events once.
 
     Each run of 64 sequence numbers becomes one bit mask per event type. Setting a bit twice changes
@@ -40,12 +40,12 @@ def _visits(events: DataFrame) -> DataFrame:
     """
     run_no = F.shiftright("sequence_number", 6)
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("sequence_number", F.lit(64)))
-    counts = {name: or_zero(F.bit_count(F.bit_or(F.when(is_event(kind), own_bit)))) for name, kind in EVENT_COUNTS.items()}
+    masks = {name: F.bit_or(F.when(is_event(kind), own_bit).otherwise(0)) for name, kind in EVENT_COUNTS.items()}
     in_cart = is_event(CART_ADD) & F.col("product_id").isNotNull() & F.col("page_name").isNotNull()
     runs = events.groupBy("visit_id", run_no).agg(
         F.min("user_id").alias("user_id"),
         F.min("event_time").alias("visit_start"),
-        *named(counts),
+        *(F.bit_count(mask).alias(name) for name, mask in masks.items()),
         F.bool_or(holds(is_event(PAGE_VIEW) & (F.col("page_name") == "Checkout"))).alias("saw_checkout"),
         F.collect_set(F.when(in_cart, F.struct("sequence_number", "page_name"))).alias("cart"),
     )
@@ -62,7 +62,7 @@ def visit_summary(events: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame
     """Each visit with its counts, its cart in order, and the first listed campaign that ran when it started."""
     day = F.to_date("visit_start")
     campaign = first_match((day.between(campaign.start, campaign.end), campaign.name) for campaign in campaigns)
-    return _visits(events).select(
+    return visit_totals(events).select(
         "visit_id",
         "user_id",
         "visit_start",
@@ -101,9 +101,12 @@ def campaign_uplift(visits: DataFrame) -> DataFrame:
     )
 
 
-def traffic(events: DataFrame) -> DataFrame:
-    """Visits, users, events, purchase rate and checkout abandonment per month of the visit's start, and 'all'."""
-    visits = _visits(events).withColumn("month", month_start("visit_start"))
+def traffic(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """Visits, users, events, purchase rate and checkout abandonment per month of the visit's start, and 'all'.
+
+    `totals` are the `visit_totals` of the events.
+    """
+    visits = totals.withColumn("month", month_start("visit_start"))
     bought = F.col("purchases") > 0
     activity = visits.rollup("month").agg(
         F.count("*").alias("visits"),
@@ -120,17 +123,10 @@ def traffic(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"), F.avg("cookies").alias("cookies_per_user"))
     )
 
-    period = F.coalesce(month_text("month"), F.lit("all"))
-    periods = activity.withColumn("period", period).join(audience.withColumn("period", period), "period", "left")
-    return periods.select(
-        "period",
-        "visits",
-        or_zero("users").alias("users"),
-        "cookies_per_user",
-        *EVENT_COUNTS,
-        "purchase_visit_pct",
-        "checkout_abandon_pct",
-    )
+    period = F.coalesce(month_text("month"), F.lit("all")).alias("period")
+    columns = ["visits", "users", "cookies_per_user", *EVENT_COUNTS, "purchase_visit_pct", "checkout_abandon_pct"]
+    periods = with_blank_row(stack(activity, audience), month=None).groupBy(period).agg(*sums(*columns))
+    return periods.fillna(0, ["visits", "users", *EVENT_COUNTS])
 
 
 def top_pages(events: DataFrame, count: int = 3) -> DataFrame:

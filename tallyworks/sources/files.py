@@ -46,6 +46,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
+def discard_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of a file's or folder's place, age, size and file count. It changes when data arrives."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -22,6 +22,7 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
@@ -52,13 +53,21 @@ class OutputFolder:
         stored.createOrReplaceTempView(name)
         return stored
 
-    def write_table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a Parquet table and return its stored rows."""
-        if partition_by:
-            # Rebalancing gives small partitions one file each and splits a hot one between tasks.
-            writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
+    def write_table(
+        self, name: str, frame: DataFrame, partition_by: str | None = None, small_partitions: bool = False
+    ) -> DataFrame:
+        """Replace a Parquet table and return its stored rows.
+
+        A partitioned table gets one file per small partition, and a hot partition is split between tasks.
+        Say `small_partitions` for a summary: it would otherwise have all its files written by one task.
+        """
+        if not partition_by:
             writer = frame.write
+        elif small_partitions:
+            tasks = self.spark.sparkContext.defaultParallelism
+            writer = frame.repartition(tasks, partition_by).write.partitionBy(partition_by)
+        else:
+            writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         self._enter_in_catalog(name, frame.schema, partition_by)
         return self.read_table(name, frame.schema)

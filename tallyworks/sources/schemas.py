@@ -8,8 +8,8 @@ from dataclasses import dataclass
 class Table:
     """An input table: its name in the data folder and the Spark type of each column.
 
-    `multiline` marks tables whose text may hold line breaks. Their CSV files cannot be split
-    between tasks, so large feeds should arrive as many files.
+    `multiline` marks tables with hand-typed text, which may hold line breaks. Their CSV files cannot
+    be split between tasks, so large feeds should arrive as many files.
     """
 
     name: str
@@ -162,6 +162,7 @@ DELIVERY_ORDERS = Table(
         "cancellation": "string",
         "dishes": "array<struct<dish:string,price:int,recipe:string,exclusions:string,extras:string>>",
     },
+    multiline=True,
 )
 
 # One present or former employee.

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,7 +43,9 @@ def stage(frame: DataFrame) -> DataFrame:
     """Write a large intermediate result as Parquet and read it back.
 
     Unlike a checkpoint, the copy is compressed, is read by column and tells later joins its true size.
+    It lasts until the application ends.
     """
     path = scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.mode("errorifexists").parquet(path)
+    files.discard_on_exit(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -43,8 +43,9 @@ class RetryAlerts:
         fresh = _alerts_among(arrived.unionByName(nearby)).join(_alerts_among(nearby), "transaction_id", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.path}/alerts/batch_id={batch_id}")
 
-        by_time = arrived.withColumn("month", month_start("day")).repartitionByRange("txn_time", "transaction_id")
-        writer = by_time.sortWithinPartitions("month", "batch_id", "txn_time").write.partitionBy("month", "batch_id")
+        # In time order, so that later lookups can skip row groups by day.
+        in_order = arrived.withColumn("month", month_start("day")).sortWithinPartitions("month", "batch_id", "day")
+        writer = in_order.write.partitionBy("month", "batch_id")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/history")
 
     def _history_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:

@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tallyworks.operators import lookup
 from tallyworks.session import build_session
+from tests.awkward_tables import awkward_tables
+from tests.helpers import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -26,4 +31,31 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    """The folder with the sample tables in three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_rows() -> dict[str, list[dict]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, awkward_rows, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Make small tables take the paths meant for large ones: no broadcast, and salt for any repeated key."""
+    monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(lookup, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(lookup, "MAX_HOT_KEYS", 10)
+    monkeypatch.setattr(lookup, "SALTS", 64)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

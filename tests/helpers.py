@@ -1,11 +1,17 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyworks.sources import schemas
 from tallyworks.sources.schemas import Table
@@ -13,6 +19,46 @@ from tallyworks.sources.schemas import Table
 ALL_TABLES = [table for table in vars(schemas).values() if isinstance(table, Table)]
 
 
+def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
+    """The rows with a table's declared schema; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(table.ddl)))
+
+
+def frame_of(spark: SparkSession, table: Table, rows: list[dict], **shared) -> DataFrame:
+    """An input table from partial rows. `shared` holds values for every row."""
+    return spark.createDataFrame(arrow_table(table, [{**shared, **row} for row in rows]), table.ddl)
+
+
+def write_tables(data_dir: Path, rows_by_table: dict[str, list[dict]]) -> str:
+    """Fill a data folder. Tables that are not given are written empty."""
+    data_dir.mkdir(exist_ok=True)
+    for table in ALL_TABLES:
+        pq.write_table(arrow_table(table, rows_by_table.get(table.name, [])), data_dir / f"{table.name}.parquet")
+    return str(data_dir)
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or sorted tuples of several; nulls come first."""
+    rows = frame.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
+
+
+def read_csv_output(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV output, in file order, read without Spark."""
+    records = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change SQL settings for the length of a block."""
@@ -29,7 +75,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
-def run_sql(statement: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
+def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -38,7 +84,7 @@ def run_sql(statement: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     columns, expected = run_sql(statement, data_dir)
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
