@@ -1,7 +1,7 @@
 """The most frequent combinations of three items, exact for baskets of any size.
 
 An ordinary basket is expanded into its triples inside one task and counted before the shuffle. A
-basket with very many lines would make that cubic, so such baskets are set aside. They are asked only
+basket with very many items would make that cubic, so such baskets are set aside. They are asked only
 about triples that could still reach the top, which is decided by bounds that never lose a winner.
 """
 
@@ -11,29 +11,36 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numeric import or_zero
 from tallyworks.operators.lookup import lookup
 from tallyworks.operators.reshape import top
-from tallyworks.sources.workspace import stage
+from tallyworks.sources.workspace import stage, stage_all
 
 TRIPLE = ("item_a", "item_b", "item_c")
-ORDINARY_LINES = 32
+ORDINARY_SIZE = 64
+PROBED_ITEMS = 32
 
 
-def top_triples(lines: DataFrame, count: int, ordinary_lines: int = ORDINARY_LINES) -> DataFrame:
+def top_triples(lines: DataFrame, count: int, ordinary_size: int = ORDINARY_SIZE) -> DataFrame:
     """The `count` triples held by the most baskets: `TRIPLE` in ascending order, `baskets` and `place`.
 
     `lines` has the non-null columns `basket` and `item`; repeats change nothing. Ties go to the lower
-    triple. `ordinary_lines` only chooses the method for a basket and has no effect on the result.
+    triple. `ordinary_size` only chooses the method for a basket and has no effect on the result.
     """
-    oversized = stage(lines.groupBy("basket").count().where(F.col("count") > ordinary_lines).select("basket"))
+    oversized = _baskets_above(lines, ordinary_size)
+    if not oversized.isEmpty():
+        # Removing repeats takes a shuffle, which is only worth it if they may be what makes a basket large.
+        lines = stage(lines.distinct())
+        oversized = _baskets_above(lines, ordinary_size)
     if oversized.isEmpty():
         counted = _count_in_place(lines)
     else:
-        items = stage(lines.distinct())
-        ordinary = stage(_count_in_place(lookup(items, oversized, ["basket"], "item", how="left_anti")))
-        large = stage(lookup(items, oversized, ["basket"], "item", how="left_semi"))
-        counted = _add_large_baskets(ordinary, large, count)
+        ordinary, large = (lookup(lines, oversized, ["basket"], "item", how) for how in ("left_anti", "left_semi"))
+        counted = _add_large_baskets(*stage_all(_count_in_place(ordinary), large), count)
     return top(counted, count, [F.desc("baskets"), *TRIPLE])
 
 
+def _baskets_above(lines: DataFrame, size: int) -> DataFrame:
+    return stage(lines.groupBy("basket").count().where(F.col("count") > size).select("basket"))
+
+
 def _count_in_place(lines: DataFrame) -> DataFrame:
     """Count all triples of baskets that are known to be small."""
     chosen = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
@@ -45,15 +52,22 @@ def _count_in_place(lines: DataFrame) -> DataFrame:
 
 def _add_large_baskets(ordinary: DataFrame, large: DataFrame, count: int) -> DataFrame:
     """Counts over all baskets that are exact for every triple that can be among the best `count`."""
-    leaders = ordinary.orderBy(F.desc("baskets")).select("baskets").take(count)
-    bar = leaders[-1].baskets if len(leaders) == count else 1
     support = stage(large.groupBy("item").agg(F.count("*").alias("support")))
+    # Counts over a part of the data are lower bounds, so either part's last place is a bar that winners reach.
+    commonest = support.orderBy(F.desc("support"), "item").limit(PROBED_ITEMS)
+    probe = _count_in_place(large.join(F.broadcast(commonest), "item", "left_semi"))
+    bar = max(_last_place(ordinary, count), _last_place(probe, count))
     candidates = _recount_contenders(ordinary, large, support, bar).unionByName(
         _count_large_only(large, support.where(F.col("support") >= bar), bar, count)
     )
     return candidates.groupBy(*TRIPLE).agg(F.max("baskets").alias("baskets"))
 
 
+def _last_place(counted: DataFrame, count: int) -> int:
+    leaders = counted.orderBy(F.desc("baskets")).select("baskets").take(count)
+    return leaders[-1].baskets if len(leaders) == count else 1
+
+
 def _recount_contenders(ordinary: DataFrame, large: DataFrame, support: DataFrame, bar: int) -> DataFrame:
     """Full counts of triples from ordinary baskets. A triple gains at most its rarest item's large baskets."""
     bounded = ordinary

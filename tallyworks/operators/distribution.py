@@ -69,6 +69,9 @@ def describe(
     Returns the keys; `count`, `mean`, `stddev` (of the sample), `min` and `max`; one linearly
     interpolated percentile per entry of `percentiles`; and the `totals`, which are further counts or
     sums over all of the group's rows. With totals, the frame is read twice.
+
+    The value becomes a shuffle key. Stage the frame first if a retried task could compute it
+    differently, as with a sum of doubles.
     """
     totals = totals or {}
     weight, number = F.col("_weight"), F.col("_value")

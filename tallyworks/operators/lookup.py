@@ -45,7 +45,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    hot = [] if fits_broadcast(dimension) else hot_key_hashes(sample_from or facts, keys)
+    hot = [] if fits_broadcast(dimension) else hot_key_hashes(facts if sample_from is None else sample_from, keys)
     if not hot:
         return facts.join(dimension, list(keys), how)
 

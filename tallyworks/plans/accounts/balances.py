@@ -60,21 +60,22 @@ def balance_transitions(flows: DataFrame, margin_pct: int = 5) -> DataFrame:
     return balances.agg(F.count("*").alias("customers"), *named(shares))
 
 
-def monthly_activity(feed: DataFrame) -> DataFrame:
-    """Per month: totals by transaction type, what a depositor typically pays in, and active customers."""
+def activity(feed: DataFrame, by_month: bool) -> DataFrame:
+    """Totals by transaction type, what a depositor typically pays in, and active customers; monthly or overall."""
+    periods = {"month_start": month_start("booked_on")} if by_month else {}
     kinds = (*CREDITS, *DEBITS)
     amount_of = {kind: F.when(F.col("txn_type") == kind, F.col("amount")) for kind in kinds}
     counts = {f"{kind}s": F.count_if(F.col("txn_type") == kind) for kind in kinds}
     amounts = {f"{kind}_amount": F.sum(amount_of[kind]) for kind in kinds}
-    customer_months = (
+    customers = (
         ledger.transactions(feed, "customer_id", "booked_on", "txn_type", "amount")
-        .groupBy(month_start("booked_on").alias("month_start"), "customer_id")
+        .groupBy(*named(periods), "customer_id")
         .agg(*named(counts), *named(amounts), decimal_mean(amount_of["deposit"]).alias("mean_deposit"))
     )
 
     depositor = has_text("customer_id") & (F.col("deposits") > 0)
     active = depositor & (F.col("deposits") > 1) & (F.col("purchases") + F.col("withdrawals") > 0)
-    return customer_months.groupBy("month_start").agg(
+    return customers.groupBy(*periods).agg(
         *sums(*counts),
         *(money_total(name).alias(name) for name in amounts),
         F.count_if(depositor).alias("depositors"),

@@ -24,7 +24,12 @@ def account_balance_transitions(spark: SparkSession, data_dir: str, margin_pct:
 
 def account_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposits, purchases, withdrawals and active customers month by month."""
-    return balances.monthly_activity(read_table(spark, data_dir, BANK_TRANSACTIONS))
+    return balances.activity(read_table(spark, data_dir, BANK_TRANSACTIONS), by_month=True)
+
+
+def account_overall_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per transaction type and the typical depositor over the whole history."""
+    return balances.activity(read_table(spark, data_dir, BANK_TRANSACTIONS), by_month=False)
 
 
 def node_reallocation_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tallyworks.plans.influencers.jobs import influencer_roi_ranking
 from tallyworks.plans.retail.jobs import sales_business_report
 from tallyworks.plans.reviews.jobs import review_sentiment_report
 from tallyworks.sources.language_model import LanguageModel, configured_model
-from tallyworks.sources.outputs import OutputFolder, side_by_side
+from tallyworks.sources.outputs import OutputFolder
+from tallyworks.sources.workspace import side_by_side
 
 
 def weekly_narrative_reports(
@@ -26,12 +27,12 @@ def weekly_narrative_reports(
     The briefings are filed under the week of `run_date` (today by default); a rerun replaces that week.
     Without a model, here or in the session's settings, fixed sentences are filled with the figures.
     """
+    folder = OutputFolder.for_data(spark, data_dir, output_dir)
     sources = (sales_business_report, review_sentiment_report, influencer_roi_ranking)
-    reports = side_by_side(spark, *(partial(job, spark, data_dir, output_dir) for job in sources))
+    reports = side_by_side(spark, *(partial(job, spark, data_dir, folder.root) for job in sources))
     briefings = narratives.write_briefings(narratives.briefing_figures(*reports), model or configured_model(spark))
 
     day = run_date or date.today()
     monday = day - timedelta(days=day.weekday())
-    folder = OutputFolder.for_data(spark, data_dir, output_dir)
     filed = folder.write_period("weekly_briefings", briefings.withColumn("week", F.lit(monday)), "week", monday)
     return filed.drop("week")

@@ -64,7 +64,7 @@ def write_briefings(figures: DataFrame, model: LanguageModel | None) -> DataFram
 
     Without a model, or where the model fails with an `error`, the narrative is made from fixed sentences.
     """
-    amount = F.format_number("value", 1)
+    amount = F.regexp_replace(F.format_number("value", 1), r"\.0$", "")
     figure = F.when(F.col("label") == "all", amount).otherwise(F.format_string("%s (%s)", "label", amount))
     entry = F.struct(-F.abs("value"), "label", figure.alias("figure"))
     heading = decode("section", {name: section.heading for name, section in SECTIONS.items()})

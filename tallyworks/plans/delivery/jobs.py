@@ -27,6 +27,11 @@ def delivery_orders_cleanse(spark: SparkSession, data_dir: str, output_dir: str
     return OutputFolder.for_data(spark, data_dir, output_dir).publish(tables)["clean_deliveries"]
 
 
+def delivery_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the whole delivery business, and how far apart its fastest and slowest deliveries lie."""
+    return operations.overview(_deliveries(spark, data_dir))
+
+
 def delivery_runner_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliable and how fast each courier is."""
     return operations.runner_metrics(_deliveries(spark, data_dir))

@@ -24,6 +24,21 @@ def _sum_over(values: ColumnOrName, measure: Callable[[Column], Column]) -> Colu
     return or_zero(F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + measure(value)))
 
 
+def overview(deliveries: DataFrame) -> DataFrame:
+    """One row: orders and portions, how many arrived, the largest delivery and the span of delivery times."""
+    duration = _if_delivered("duration_min")
+    return deliveries.agg(
+        F.count("*").alias("orders"),
+        or_zero(F.sum("portions")).alias("portions_ordered"),
+        F.count_if("delivered").alias("delivered"),
+        F.count("cancellation").alias("cancelled"),
+        F.max(_if_delivered("portions")).alias("largest_delivery"),
+        F.min(duration).alias("shortest_minutes"),
+        F.max(duration).alias("longest_minutes"),
+        (F.max(duration) - F.min(duration)).alias("duration_range"),
+    )
+
+
 def runner_metrics(deliveries: DataFrame) -> DataFrame:
     """Per courier: success rate, and waiting time, distance, duration and speed of delivered orders."""
     wait = _if_delivered(F.when(F.col("wait_minutes") > MIN_WAIT_MINUTES, F.col("wait_minutes")))

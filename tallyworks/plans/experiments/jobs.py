@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyworks.plans.experiments import effect_model, significance, warehouse
 from tallyworks.plans.experiments.significance import ALPHA
 from tallyworks.plans.experiments.warehouse import Warehouse
-from tallyworks.sources.outputs import OutputFolder, side_by_side
+from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import locate, read_table
 from tallyworks.sources.schemas import AB_EVENTS
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.sources.workspace import checkpoint, side_by_side
 
 VERDICT_COLUMNS = (
     "experiment_id",

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import sums
 from tallyworks.functions.numeric import or_zero, ratio
 from tallyworks.sources import files
-from tallyworks.sources.outputs import OutputFolder, side_by_side
+from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_path, refuse_nulls
 from tallyworks.sources.schemas import AB_EVENTS
+from tallyworks.sources.workspace import side_by_side
 
 EVENTS_TABLE = "experiment_events"
 SUMMARY_TABLE = "experiment_monthly_summary"

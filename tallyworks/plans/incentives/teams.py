@@ -8,6 +8,7 @@ from tallyworks.functions.dates import month_number
 from tallyworks.functions.numeric import percent, percent_change, ratio
 from tallyworks.operators.lookup import lookup
 from tallyworks.plans.incentives.payouts import IncentivePlan, achievement, with_month_start
+from tallyworks.sources.workspace import stage
 
 
 def with_leaders(facts: DataFrame, employees: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def team_vs_peers(results: DataFrame, employees: DataFrame, plan: IncentivePlan
 
     team_pct = ratio("points", "advisors")
     peer_pct = ratio(F.col("all_points") - F.col("points"), F.col("all_advisors") - F.col("advisors"))
-    return teams.join(everyone, ["month_year", "program"]).select(
+    return lookup(teams, stage(everyone), ["month_year", "program"], spread_by="team_lead_id").select(
         "team_lead_id",
         "month_year",
         "program",

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.quality import audit
 from tallyworks.plans.quality.validation import FLAGS, RECORD_KEY, validate
-from tallyworks.sources.outputs import OutputFolder, side_by_side
+from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import BANK_TRANSACTIONS, RISK_PROFILES
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.sources.workspace import checkpoint, side_by_side
 
 
 def _run_validation(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:

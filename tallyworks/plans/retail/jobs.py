@@ -3,24 +3,38 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.plans.retail import month_end, purchases, sales_report
-from tallyworks.plans.retail.lines import catalogue, priced_lines
+from tallyworks.plans.retail.lines import catalogue, complete_lines, priced_lines
 from tallyworks.plans.subscriptions.lifecycle import join_dates
-from tallyworks.sources.outputs import OutputFolder, side_by_side
+from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import DELIVERY_ORDERS, LINEITEM, ORDERS, PART, SUBSCRIPTIONS
-from tallyworks.sources.workspace import checkpoint, stage
+from tallyworks.sources.workspace import checkpoint, side_by_side, stage, stage_all
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priced_lines(read_table(spark, data_dir, LINEITEM))
+    return complete_lines(read_table(spark, data_dir, LINEITEM))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue(read_table(spark, data_dir, PART))
 
 
+def _sold(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
+    orders = read_table(spark, data_dir, ORDERS)
+    return month_end.products_per_order(_lines(spark, data_dir), orders, _products(spark, data_dir), month)
+
+
+def _report_inputs(sold: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product totals, segment totals and order quartiles. Each is used several times, so each is staged."""
+    sold = stage(sold)
+    products, orders = stage_all(month_end.product_totals(sold), month_end.order_revenues(sold))
+    segments, quartiles = stage_all(month_end.segment_totals(products), month_end.order_quartiles(orders))
+    return products, segments, quartiles
+
+
 def sales_business_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_count: int = 5
 ) -> DataFrame:
@@ -46,12 +60,7 @@ def retail_monthly_report(
             return folder.write_period(name, frame, "month_start", first_day)
         return folder.write_table(name, frame, "month_start", small_partitions)
 
-    orders = read_table(spark, data_dir, ORDERS)
-    sold = stage(month_end.products_per_order(_lines(spark, data_dir), orders, _products(spark, data_dir), first_day))
-    products = stage(month_end.product_totals(sold))
-    segments, quartiles = side_by_side(
-        spark, lambda: stage(month_end.segment_totals(products)), lambda: stage(month_end.order_quartiles(sold))
-    )
+    products, segments, quartiles = _report_inputs(_sold(spark, data_dir, first_day))
     by_product = month_end.product_report(products, segments, quartiles)
     report, *_ = side_by_side(
         spark,
@@ -63,6 +72,12 @@ def retail_monthly_report(
     return report
 
 
+def retail_product_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product report over the whole history, taken as a single period."""
+    one_period = _sold(spark, data_dir).withColumn("month_start", F.lit("all"))
+    return month_end.product_report(*_report_inputs(one_period)).drop("month_start")
+
+
 def retail_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical delivery order of members and of everyone else."""
     members = join_dates(read_table(spark, data_dir, SUBSCRIPTIONS))
@@ -76,4 +91,5 @@ def retail_basket_triples(spark: SparkSession, data_dir: str, count: int = 10) -
 
 def discount_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether deeper discounts go with more revenue, category by category."""
-    return sales_report.discount_correlation(_lines(spark, data_dir), _products(spark, data_dir))
+    lines = priced_lines(read_table(spark, data_dir, LINEITEM))
+    return sales_report.discount_correlation(lines, _products(spark, data_dir))

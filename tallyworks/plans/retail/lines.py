@@ -7,8 +7,8 @@ from tallyworks.functions.numeric import is_finite
 
 
 def priced_lines(lineitem: DataFrame) -> DataFrame:
-    """The order lines whose quantity, price and discount are all ordinary numbers."""
-    usable = lineitem.where(is_finite("l_quantity") & is_finite("l_extendedprice") & is_finite("l_discount"))
+    """The order lines whose price and discount are ordinary numbers."""
+    usable = lineitem.where(is_finite("l_extendedprice") & is_finite("l_discount"))
     return usable.select(
         F.col("l_orderkey").alias("order_id"),
         F.col("l_partkey").alias("product_id"),
@@ -21,6 +21,11 @@ def priced_lines(lineitem: DataFrame) -> DataFrame:
     )
 
 
+def complete_lines(lineitem: DataFrame) -> DataFrame:
+    """The `priced_lines` that also have a usable quantity, for reports that count units."""
+    return priced_lines(lineitem).where(is_finite("quantity"))
+
+
 def catalogue(part: DataFrame) -> DataFrame:
     """Each product with its name, its category and its segment within that category."""
     return part.select(

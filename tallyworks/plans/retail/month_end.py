@@ -41,9 +41,13 @@ def product_totals(sold: DataFrame) -> DataFrame:
     return sold.groupBy(*keys).agg(*sums(*AMOUNTS), F.count("*").alias("orders"))
 
 
-def order_quartiles(sold: DataFrame) -> DataFrame:
-    """Per month: the number of orders, as `transactions`, and exact quartiles of their revenue."""
-    orders = sold.groupBy("month_start", "order_id").agg(*sums("revenue"))
+def order_revenues(sold: DataFrame) -> DataFrame:
+    """The month and the revenue of each order."""
+    return sold.groupBy("month_start", "order_id").agg(*sums("revenue")).drop("order_id")
+
+
+def order_quartiles(orders: DataFrame) -> DataFrame:
+    """From `order_revenues`: each month's number of orders, as `transactions`, and exact revenue quartiles."""
     months = describe(orders, ["month_start"], "revenue", REVENUE_QUARTILES)
     return months.select("month_start", F.col("count").alias("transactions"), *REVENUE_QUARTILES)
 

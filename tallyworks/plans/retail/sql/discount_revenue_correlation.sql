@@ -2,7 +2,7 @@ WITH sold AS (
     SELECT p_type, avg(100 * l_discount) AS discount, sum(l_extendedprice * (1 - l_discount)) AS revenue
     FROM lineitem
     JOIN part ON p_partkey = l_partkey
-    WHERE isfinite(l_quantity) AND isfinite(l_extendedprice) AND isfinite(l_discount)
+    WHERE isfinite(l_extendedprice) AND isfinite(l_discount)
     GROUP BY p_partkey, p_type
 )
 SELECT p_type AS category,

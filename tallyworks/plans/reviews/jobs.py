@@ -1,7 +1,6 @@
 """Review jobs over the product reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyworks.plans.reviews import classification, report, sentiment_model, tagging
 from tallyworks.sources.language_model import LanguageModel, configured_model
@@ -54,7 +53,7 @@ def review_llm_classification(
     settings, hand labels and keywords stand in for it.
     """
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
-    earlier = read_existing(spark, [folder.path("review_replies")], StructType.fromDDL(classification.REPLIES_SCHEMA))
+    earlier = read_existing(spark, [folder.path("review_replies")], classification.REPLIES_SCHEMA)
     reviews = read_table(spark, data_dir, PRODUCT_REVIEWS)
     replies = classification.classify(reviews, model or configured_model(spark), earlier, batch_size, parallel_requests)
     # Staged first, because the new table is computed from the one that it replaces.

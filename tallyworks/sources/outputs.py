@@ -1,19 +1,16 @@
 """Writing a job's results. Each output is a named subfolder that a rerun replaces."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.files import short_digest
-from tallyworks.sources.workspace import shared_folder
+from tallyworks.sources.workspace import shared_folder, side_by_side
 
 DATABASE_SETTING = "spark.tallyworks.database"
 
@@ -109,10 +106,3 @@ class OutputFolder:
             *(partial(self.write_csv, name, frame) for name, frame in csv.items()),
         )
         return dict(zip(tables, results))
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit Spark actions together, so that small ones do not leave the cluster idle in turn."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from tallyworks.sources import files
 from tallyworks.sources.schemas import Table
 
+# A stream works off a backlog in batches of this size, so that results appear and progress is kept on the way.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 # Standard CSV with doubled quotes. The unusable null marker keeps "" (empty text) apart from no value.
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "nullValue": "\0"}
 
@@ -55,8 +58,10 @@ def _from_text(text: Column, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
-def read_existing(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+def read_existing(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
     """The rows in those of the Parquet folders that exist; none if nothing has been written yet."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     present = [path for path in paths if files.exists(spark, path)]
     if not present:
         return spark.createDataFrame([], schema).limit(0)
@@ -72,6 +77,8 @@ def read_stream(
     reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a folder or a pattern; a pattern also covers a table that is a single file.
     pattern = f"{folder}/{{{name}}}"
     if name.endswith(".csv"):

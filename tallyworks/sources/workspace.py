@@ -2,7 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources import files
@@ -49,3 +54,15 @@ def stage(frame: DataFrame) -> DataFrame:
     frame.write.mode("errorifexists").parquet(path)
     files.discard_on_exit(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """`stage` independent frames side by side."""
+    return side_by_side(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit Spark actions together, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -15,25 +15,12 @@ from tallyworks.sources.readers import read_stream
 from tallyworks.sources.schemas import BANK_TRANSACTIONS, SUBSCRIPTIONS, UPI_TRANSACTIONS
 from tallyworks.sources.workspace import scratch_folder
 from tallyworks.streaming import monitors, retry_alerts
-from tallyworks.streaming.upsert_table import UpsertTable
 
 
-def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return f"{output_dir or scratch_folder(spark)}/{name}"
-
-
-def _run(changes: DataFrame, sink: Callable[[DataFrame, int], None], folder: str, poll_seconds: int | None) -> None:
+def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], table_path: str, poll_seconds: int | None) -> None:
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
-
-
-def _maintain_table(
-    changes: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str, poll_seconds: int | None
-) -> DataFrame:
-    table = UpsertTable(changes.sparkSession, f"{folder}/table", changes.schema, merge)
-    _run(changes, table.upsert, folder, poll_seconds)
-    return table.read()
+    writer = rows.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
+    writer.option("checkpointLocation", f"{table_path}/_progress").start().awaitTermination()
 
 
 def stream_daily_fraud_rate(
@@ -44,9 +31,10 @@ def stream_daily_fraud_rate(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each day's payments, frauds and fraud rate up to date."""
-    changes = daily_totals(read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch))
-    folder = _job_folder(spark, output_dir, "daily_fraud_rate")
-    return _maintain_table(changes, monitors.merge_daily_totals, folder, poll_seconds)
+    table = monitors.daily_fraud_table(spark, output_dir or scratch_folder(spark))
+    payments = read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch)
+    _run(daily_totals(payments), table.upsert, table.path, poll_seconds)
+    return table.read()
 
 
 def stream_current_plan(
@@ -57,9 +45,11 @@ def stream_current_plan(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each subscriber's current plan up to date. A late, older change never replaces a newer one."""
-    changes = current_plans(read_stream(spark, data_dir, SUBSCRIPTIONS, files_per_batch))
-    folder = _job_folder(spark, output_dir, "current_plan")
-    return _maintain_table(changes, monitors.merge_current_plans, folder, poll_seconds)
+    table = monitors.current_plan_table(spark, output_dir or scratch_folder(spark))
+    starts = read_stream(spark, data_dir, SUBSCRIPTIONS, files_per_batch)
+    # The table's merge rule already remembers every customer, so the stream itself keeps no state.
+    _run(starts, lambda batch, batch_id: table.upsert(current_plans(batch), batch_id), table.path, poll_seconds)
+    return table.read()
 
 
 def stream_structuring_alerts(
@@ -71,9 +61,10 @@ def stream_structuring_alerts(
     rule: StructuringRule = StructuringRule(),
 ) -> DataFrame:
     """Keep one alert for each customer who splits payments to stay under the reporting limit."""
-    changes = monitors.structuring_spans(read_stream(spark, data_dir, BANK_TRANSACTIONS, files_per_batch), rule)
-    folder = _job_folder(spark, output_dir, "structuring_alerts")
-    return _maintain_table(changes, monitors.merge_structuring_alerts, folder, poll_seconds)
+    table = monitors.structuring_table(spark, output_dir or scratch_folder(spark))
+    feed = read_stream(spark, data_dir, BANK_TRANSACTIONS, files_per_batch)
+    _run(monitors.structuring_spans(feed, rule), table.upsert, table.path, poll_seconds)
+    return table.read()
 
 
 def stream_retry_alerts(
@@ -84,8 +75,7 @@ def stream_retry_alerts(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Write one alert for each success that quickly follows a failure to the same receiver."""
-    folder = _job_folder(spark, output_dir, "retry_alerts")
-    alerts = retry_alerts.RetryAlerts(spark, folder)
-    attempts = retry_alerts.attempts(read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch))
-    _run(attempts, alerts.add_batch, folder, poll_seconds)
+    alerts = retry_alerts.RetryAlerts(spark, f"{output_dir or scratch_folder(spark)}/retry_alerts")
+    payments = read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch)
+    _run(retry_alerts.attempts(payments), alerts.add_batch, alerts.path, poll_seconds)
     return alerts.read()

@@ -1,35 +1,62 @@
-"""Stateful monitors: for each, the stream of changed rows and the rule that merges them into its table.
+"""The monitor tables and the rules that merge a batch into them.
 
-None of them uses a watermark, because a row must count however late it arrives. Their state is
-aggregated instead: one entry per day, per customer, or per suspicious payment.
+Open one with a job's output folder and call `read` to see it while the job runs. No monitor uses a
+watermark, because a row must count however late it arrives.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.compliance.detectors import StructuringRule
+from tallyworks.streaming.upsert_table import UpsertTable
 
 
-def merge_daily_totals(versions: DataFrame) -> DataFrame:
-    """A day's count only grows, so its current row is the one with the most payments."""
-    latest = F.max_by(F.struct(*versions.columns), "transactions")
-    return versions.groupBy("txn_date").agg(latest.alias("day")).select("day.*")
+def daily_fraud_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """One row per day. Its count only grows, so the current version is the one with the most payments."""
 
+    def merge(versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*versions.columns), "transactions")
+        return versions.groupBy("txn_date").agg(latest.alias("day")).select("day.*")
 
-def merge_current_plans(versions: DataFrame) -> DataFrame:
-    """The latest plan and the earliest start that any version of a customer's row has seen."""
-    customers = versions.groupBy("customer_id").agg(
-        F.max(F.struct("plan_since", "plan_code", "churned")).alias("latest"), F.min("first_start").alias("first_start")
-    )
-    return customers.select("customer_id", "latest.plan_code", "latest.plan_since", "first_start", "latest.churned")
+    schema = "txn_date date, transactions bigint, frauds bigint, fraud_amount decimal(22,2), fraud_rate_pct double"
+    return UpsertTable(spark, f"{output_dir}/daily_fraud_rate", schema, merge)
+
+
+def current_plan_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """One row per customer, with the latest plan and the earliest start that any version has seen."""
+
+    def merge(versions: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("plan_since", "plan_code", "churned"))
+        return versions.groupBy("customer_id").agg(
+            latest["plan_code"].alias("plan_code"),
+            latest["plan_since"].alias("plan_since"),
+            F.min("first_start").alias("first_start"),
+            latest["churned"].alias("churned"),
+        )
+
+    schema = "customer_id bigint, plan_code int, plan_since date, first_start date, churned boolean"
+    return UpsertTable(spark, f"{output_dir}/current_plan", schema, merge)
+
+
+def structuring_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """One alert per customer. Late rows can only move its day earlier and its count higher."""
+
+    def merge(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("customer_id").agg(
+            F.min("first_alert_day").alias("first_alert_day"), F.max("peak_count").alias("peak_count")
+        )
+
+    schema = "customer_id string, first_alert_day date, peak_count bigint"
+    return UpsertTable(spark, f"{output_dir}/structuring_alerts", schema, merge)
 
 
 def structuring_spans(feed: DataFrame, rule: StructuringRule) -> DataFrame:
-    """A candidate alert for every span of days that meets the rule, again whenever its count rises.
+    """A row for `structuring_table` for every span of days that meets the rule, again whenever its count rises.
 
-    Each payment is counted into every span that holds it, once however often it is sent.
+    Each payment is counted into every span that holds it, once however often it is sent. The stream's
+    state therefore grows with the suspicious payments, not with the feed.
     """
-    span_ends = F.transform(F.sequence(F.lit(0), F.lit(rule.days - 1)), lambda days: F.date_add("booked_on", days))
+    span_ends = F.array(*(F.date_add("booked_on", days) for days in range(rule.days)))
     return (
         feed.where(rule.qualifies())
         .select("customer_id", "transaction_id", F.explode(span_ends).alias("span_end"))
@@ -38,10 +65,3 @@ def structuring_spans(feed: DataFrame, rule: StructuringRule) -> DataFrame:
         .agg(F.count("*").alias("peak_count"))
         .where(F.col("peak_count") >= rule.min_count)
     )
-
-
-def merge_structuring_alerts(candidates: DataFrame) -> DataFrame:
-    """One alert per customer. Late rows can only move its day earlier and its count higher."""
-    return candidates.groupBy("customer_id").agg(
-        F.min("first_alert_day").alias("first_alert_day"), F.max("peak_count").alias("peak_count")
-    )

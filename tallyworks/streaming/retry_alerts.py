@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyworks.functions.dates import hour_number, month_start, seconds
 from tallyworks.plans.fraud.rules import RETRY_SECONDS, with_quick_retry
@@ -68,5 +67,5 @@ class RetryAlerts:
 
     def read(self) -> DataFrame:
         """All alerts so far, one per successful payment."""
-        schema = StructType.fromDDL(", ".join(f"{name} {UPI_TRANSACTIONS.columns[name]}" for name in ALERT_COLUMNS))
+        schema = ", ".join(f"{name} {UPI_TRANSACTIONS.columns[name]}" for name in ALERT_COLUMNS)
         return read_existing(self.spark, [f"{self.path}/alerts"], schema)

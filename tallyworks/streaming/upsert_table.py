@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
 from tallyworks.sources.readers import read_existing
@@ -23,7 +22,7 @@ class UpsertTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: str
     merge: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
 

@@ -33,7 +33,7 @@ def test_top_triples_match_enumeration(spark, small_baskets, large_baskets, item
     rng = random.Random(items)
     sizes = [rng.randint(1, 6) for _ in range(small_baskets)] + [rng.randint(7, 70) for _ in range(large_baskets)]
     baskets = [rng.choices(range(items), k=size) for size in sizes]
-    assert ranked_by_spark(spark, baskets, 10, ordinary_lines=6) == ranked_by_hand(baskets, 10)
+    assert ranked_by_spark(spark, baskets, 10, ordinary_size=6) == ranked_by_hand(baskets, 10)
 
 
 def test_a_basket_with_a_trillion_triples_counts_in_full(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.plans.delivery.jobs import delivery_orders_cleanse, kitchen_order_lines, platform_comparison
 from tallyworks.plans.loyalty.jobs import loyalty_customer_profile, loyalty_membership_split
-from tallyworks.plans.retail.jobs import retail_monthly_report
+from tallyworks.plans.retail.jobs import discount_revenue_correlation, retail_monthly_report
 from tallyworks.plans.retail.product_tree import product_details
 from tallyworks.plans.sales.impact import same_week_earlier
 from tallyworks.plans.subscriptions.jobs import subscription_kpis
@@ -103,3 +103,9 @@ def test_a_product_tree_is_flattened_level_by_level(spark):
         ("p1", 13, 7, "Navy", 3, "Jeans", 1, "Women"),
         ("p2", 5, 8, "Lost", 99, None, None, None),
     ]
+
+
+def test_a_line_without_a_quantity_still_counts_towards_the_discount_correlation(spark, tmp_path):
+    lines = [{"l_partkey": key, "l_extendedprice": 100.0, "l_discount": key / 4} for key in (1, 2)]
+    data_dir = write_tables(tmp_path, {"lineitem": lines, "part": [{"p_partkey": 1}, {"p_partkey": 2}]})
+    assert tuple(discount_revenue_correlation(spark, data_dir).first()) == (None, 2, 37.5, 125.0, pytest.approx(-1))

@@ -107,7 +107,7 @@ def test_briefings_quote_the_figures_and_are_filed_by_week(spark, data_root, tmp
     offline = weekly_narrative_reports(spark, *folders, run_date=date(2026, 1, 7)).orderBy("topic").collect()
     revenue = spark.table("sales_business_report").where("section = 'total_revenue'").first().value
     assert [(row.topic, row.author) for row in offline] == [(t, OFFLINE) for t in ("influencers", "reviews", "sales")]
-    assert f"Net revenue: {revenue:,.1f}" in offline[2].narrative
+    assert f"Net revenue: {revenue:,.1f}".removesuffix(".0") in offline[2].narrative
     assert all("## Recommendations\n\n- " in row.narrative for row in offline)
 
     written = weekly_narrative_reports(spark, *folders, writer, date(2026, 1, 12)).orderBy("topic").collect()

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyworks.sources.outputs import DATABASE_SETTING, OutputFolder, side_by_side
-from tallyworks.sources.workspace import shared_folder, stage
+from tallyworks.sources.outputs import DATABASE_SETTING, OutputFolder
+from tallyworks.sources.workspace import shared_folder, side_by_side, stage
 from tests.helpers import session_settings, values
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)

@@ -1,7 +1,9 @@
 """Streaming jobs end up with the batch result, whatever the arrival order, batch size and stops."""
 
 import random
-from datetime import datetime
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.catalog import equivalent_sql
 from tallyworks.sources.schemas import BANK_TRANSACTIONS, SUBSCRIPTIONS, UPI_TRANSACTIONS, Table
-from tallyworks.streaming import jobs
+from tallyworks.streaming import jobs, monitors
 from tallyworks.streaming.retry_alerts import RetryAlerts
 from tallyworks.streaming.upsert_table import UpsertTable
 from tests.helpers import arrow_table, assert_matches_sql, values
@@ -27,7 +29,9 @@ MONITORS = [
 def arrive(data_dir: Path, table: Table, rows: list[dict]) -> None:
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    pq.write_table(arrow_table(table, rows), folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(("job", "table", "sink", "write"), MONITORS)
@@ -65,13 +69,38 @@ def test_a_failure_that_arrives_later_from_the_month_before_raises_one_alert(spa
         ("irrelevant", "Pending", datetime(2024, 1, 31, 23, 59)),
         ("second failure", "Failed", datetime(2024, 2, 1, 0, 0)),
     ]
-    for name, status, time in attempts:
-        row = {"transaction_id": name, "transaction_status": status, "txn_time": time}
+    for name, status, txn_time in attempts:
+        row = {"transaction_id": name, "transaction_status": status, "txn_time": txn_time}
         arrive(tmp_path, UPI_TRANSACTIONS, [{**row, "sender_id": "s", "receiver_id": "r"}])
         alerts = jobs.stream_retry_alerts(spark, str(tmp_path), str(tmp_path / "out"))
         assert values(alerts, "transaction_id") == ([] if name == "success" else ["success"])
 
 
+def test_a_polling_job_updates_its_table_while_it_runs(spark, tmp_path):
+    table = monitors.current_plan_table(spark, str(tmp_path / "out"))
+
+    def change_plan(plan: int) -> None:
+        arrive(tmp_path, SUBSCRIPTIONS, [{"customer_id": 1, "plan_code": plan, "start_date": date(2020, 1, 1 + plan)}])
+
+    def wait_for_plan(plan: int) -> None:
+        deadline = time.monotonic() + 60
+        while values(table.read(), "plan_code") != [plan]:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    change_plan(0)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_current_plan, spark, str(tmp_path), str(tmp_path / "out"), poll_seconds=1)
+        try:
+            wait_for_plan(0)
+            change_plan(3)
+            wait_for_plan(3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1
+
+
 def test_csv_files_can_be_streamed(spark, tmp_path):
     (tmp_path / "subscriptions.csv").write_text("customer_id,plan_code,start_date\n1,4,2020-05-01\n1,0,2020-01-01\n")
     assert values(jobs.stream_current_plan(spark, str(tmp_path)), "plan_code", "churned") == [(4, True)]
