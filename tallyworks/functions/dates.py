@@ -62,9 +62,10 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double") / 60
 
 
-def hour_number(time: ColumnOrName) -> Column:
-    """Wall-clock hours since 1970, for cutting a long history into slices."""
-    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+def time_slot(time: ColumnOrName, slot_seconds: int) -> Column:
+    """The number of the slot that a wall-clock time falls into, with slots counted from the year 1."""
+    elapsed = as_column(time) - F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.floor(elapsed.cast("bigint") / slot_seconds)
 
 
 def month_number(day: ColumnOrName) -> Column:

@@ -1,8 +1,7 @@
-"""Looking along a key's history of events when one key may own much of the table.
+"""Looking along a key's history of events when one key, even within one second, may own much of the table.
 
-A window over the key would sort such a history in one task. These operators cut it into hours.
-Their windows start with a number, not with the key: Spark sorts by the first eight bytes of the first
-column, and text ids tend to agree in those.
+A window over the key would sort that history in one task. In both operators, `time` and `tie_break`
+are never null and together put a key's events in a strict order.
 """
 
 from collections.abc import Sequence
@@ -11,23 +10,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import holds
-from tallyworks.functions.dates import hour_number, seconds
+from tallyworks.functions.dates import seconds, time_slot
+from tallyworks.operators.lookup import fits_broadcast, lookup
+from tallyworks.sources.workspace import checkpoint
+
+MAX_CUTS_PER_TASK = 15
 
 
 def with_next(events: DataFrame, key: str, time: str, tie_break: str, columns: Sequence[str]) -> DataFrame:
     """Add the struct `next` with the `columns` of the key's following event; null for its last.
 
-    The first window links the events within each hour. The second brings together only the first and
-    last event of each hour, which links the hours however far apart they are.
+    A small random sample of the events cuts the histories into slices, so a key gets as many slices as
+    its size calls for. Each slice is linked on its own. The event that follows a slice's last is the
+    sampled one at which the next slice starts, so no second pass is needed.
     """
     following = F.lead(F.struct(*columns))
-    within_hour = Window.partitionBy("_hour", key).orderBy(time, tie_break)
-    linked = events.withColumn("_hour", hour_number(time)).withColumns(
-        {"next": following.over(within_hour), "_place": F.row_number().over(within_hour)}
-    )
-    hour_if_inner = F.when((F.col("_place") > 1) & F.col("next").isNotNull(), F.col("_hour"))
-    across_hours = Window.partitionBy(F.xxhash64(key, hour_if_inner), key, hour_if_inner).orderBy(time, tie_break)
-    return linked.withColumn("next", F.coalesce("next", following.over(across_hours))).drop("_hour", "_place")
+    if fits_broadcast(events):
+        return events.withColumn("next", following.over(Window.partitionBy(key).orderBy(time, tie_break)))
+
+    position = F.struct(key, time, tie_break)
+    max_cuts = MAX_CUTS_PER_TASK * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = _sorted_sample(events.select(position.alias("position"), F.struct(*columns).alias("event")), max_cuts)
+
+    # A binary search for the number of cuts at or before each event.
+    sliced = events.withColumn("_slice", F.lit(0))
+    for power in reversed(range(max_cuts.bit_length())):
+        further = F.col("_slice") + 2**power
+        reached = F.get(cuts, further - 1)["position"] <= position
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+
+    # Spark sorts by the first eight bytes of the first column. A hash differs there; text ids often do not.
+    within_slice = Window.partitionBy(F.xxhash64(key, "_slice"), key, "_slice").orderBy(time, tie_break)
+    next_cut = F.get(cuts, "_slice")
+    across_cut = F.when(next_cut["position"][key].eqNullSafe(F.col(key)), next_cut["event"])
+    return sliced.withColumn("next", F.coalesce(following.over(within_slice), across_cut)).drop("_slice")
+
+
+def _sorted_sample(frame: DataFrame, limit: int) -> Column:
+    """About half of `limit` random rows as one sorted array. It is drawn once, so retried tasks see the same."""
+    sample = frame.sample(limit / max(2 * frame.count(), limit), seed=0).limit(limit)
+    return checkpoint(sample.agg(F.sort_array(F.collect_list(F.struct(*frame.columns))))).scalar()
 
 
 def with_recent_trigger(
@@ -39,18 +61,22 @@ def with_recent_trigger(
     within_seconds: int,
     name: str,
 ) -> DataFrame:
-    """Add a flag: did a `trigger` event with the same keys come less than `within_seconds` earlier?
+    """Add a flag: did a `trigger` event with the same non-null keys come less than `within_seconds` earlier?
 
-    A trigger is also copied into the later hours that it reaches, so each hour is decided alone,
-    in one shuffle and without pairing events.
+    Time is cut into slots of that length. An event then needs to know only two triggers, the first of
+    its own slot and the last of the slot before, so triggers are aggregated and never paired with events.
     """
-    own_hour = hour_number(time)
-    last_hour = F.when(trigger, hour_number(F.col(time) + seconds(within_seconds))).otherwise(own_hour)
-    earlier = Window.partitionBy("_hour", *keys).orderBy(time, tie_break).rowsBetween(Window.unboundedPreceding, -1)
-    latest_trigger = F.max(F.when(trigger, F.col(time))).over(earlier)
-    return (
-        events.withColumn("_hour", F.explode(F.sequence(own_hour, last_hour)))
-        .withColumn(name, holds(F.col(time) - latest_trigger < seconds(within_seconds)))
-        .where(F.col("_hour") == own_hour)
-        .drop("_hour")
+    position, slot = F.struct(time, tie_break), time_slot(time, within_seconds)
+    in_own_slot = F.col("_slots_later") == 0
+    triggers = (
+        events.where(trigger)
+        .select(*keys, time, tie_break, F.posexplode(F.array(slot, slot + 1)).alias("_slots_later", "_slot"))
+        .groupBy("_slot", *keys)
+        .agg(
+            F.min(F.when(in_own_slot, position)).alias("_first_in_slot"),
+            F.max(F.when(~in_own_slot, F.col(time))).alias("_last_before_slot"),
+        )
     )
+    recent = (F.col("_first_in_slot") < position) | (F.col(time) - F.col("_last_before_slot") < seconds(within_seconds))
+    joined = lookup(events.withColumn("_slot", slot), triggers, ["_slot", *keys], spread_by=tie_break)
+    return joined.select(*events.columns, holds(recent).alias(name))

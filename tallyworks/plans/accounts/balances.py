@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import first_match, named, sums
+from tallyworks.functions.columns import first_match, named
 from tallyworks.functions.dates import month_from_number, month_number, month_start
 from tallyworks.functions.numeric import MONEY_TOTAL, decimal_mean, money_total, or_zero, percent
 from tallyworks.functions.text import has_text
@@ -76,7 +76,7 @@ def activity(feed: DataFrame, by_month: bool) -> DataFrame:
     depositor = has_text("customer_id") & (F.col("deposits") > 0)
     active = depositor & (F.col("deposits") > 1) & (F.col("purchases") + F.col("withdrawals") > 0)
     return customers.groupBy(*periods).agg(
-        *sums(*counts),
+        *(or_zero(F.sum(name)).alias(name) for name in counts),
         *(money_total(name).alias(name) for name in amounts),
         F.count_if(depositor).alias("depositors"),
         F.avg(F.when(depositor, F.col("deposits"))).alias("avg_deposit_count"),

@@ -36,7 +36,7 @@ def with_quick_retry(payments: DataFrame, within_seconds: int = RETRY_SECONDS) -
         keys=["sender_id", "receiver_id"],
         time="txn_time",
         tie_break="transaction_id",
-        trigger=(status == "Failed") & F.col("receiver_id").isNotNull(),
+        trigger=status == "Failed",
         within_seconds=within_seconds,
         name="quick_retry",
     )

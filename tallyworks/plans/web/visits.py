@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import first_match, holds, named, sums
 from tallyworks.functions.dates import month_start, month_text
 from tallyworks.functions.numeric import percent, ratio
+from tallyworks.operators.lookup import lookup
 from tallyworks.operators.reshape import stack, top, with_blank_row
 from tallyworks.plans.web.events import AD_CLICK, AD_IMPRESSION, CART_ADD, EVENT_KEY, PAGE_VIEW, PURCHASE, is_event
 
@@ -116,7 +117,7 @@ def traffic(events: DataFrame, totals: DataFrame) -> DataFrame:
     )
     signed_in = events.where(F.col("user_id").isNotNull()).select("visit_id", "user_id", "cookie_id").distinct()
     audience = (
-        signed_in.join(visits.select("visit_id", "month"), "visit_id")
+        lookup(signed_in, visits.select("visit_id", "month"), ["visit_id"], "cookie_id", "inner", sample_from=events)
         .groupingSets([["month", "user_id"], ["user_id"]], "month", "user_id")
         .agg(F.count_distinct("cookie_id").alias("cookies"))
         .groupBy("month")

@@ -5,6 +5,7 @@ a one-off in a new scratch folder. With `poll_seconds`, a job keeps running and
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from tallyworks.plans.subscriptions.lifecycle import current_plans
 from tallyworks.sources.readers import read_stream
 from tallyworks.sources.schemas import BANK_TRANSACTIONS, SUBSCRIPTIONS, UPI_TRANSACTIONS
 from tallyworks.sources.workspace import scratch_folder
-from tallyworks.streaming import monitors, retry_alerts
+from tallyworks.streaming import monitors, retry_alerts, structuring_alerts
 
 
 def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], table_path: str, poll_seconds: int | None) -> None:
@@ -63,7 +64,8 @@ def stream_structuring_alerts(
     """Keep one alert for each customer who splits payments to stay under the reporting limit."""
     table = monitors.structuring_table(spark, output_dir or scratch_folder(spark))
     feed = read_stream(spark, data_dir, BANK_TRANSACTIONS, files_per_batch)
-    _run(monitors.structuring_spans(feed, rule), table.upsert, table.path, poll_seconds)
+    payments = structuring_alerts.suspicious_payments(feed, rule)
+    _run(payments, partial(structuring_alerts.add_batch, table, rule), table.path, poll_seconds)
     return table.read()
 
 
@@ -75,7 +77,7 @@ def stream_retry_alerts(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Write one alert for each success that quickly follows a failure to the same receiver."""
-    alerts = retry_alerts.RetryAlerts(spark, f"{output_dir or scratch_folder(spark)}/retry_alerts")
+    alerts = retry_alerts.RetryAlerts(spark, output_dir or scratch_folder(spark))
     payments = read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch)
     _run(retry_alerts.attempts(payments), alerts.add_batch, alerts.path, poll_seconds)
     return alerts.read()

@@ -7,7 +7,6 @@ watermark, because a row must count however late it arrives.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.compliance.detectors import StructuringRule
 from tallyworks.streaming.upsert_table import UpsertTable
 
 
@@ -48,20 +47,3 @@ def structuring_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
     schema = "customer_id string, first_alert_day date, peak_count bigint"
     return UpsertTable(spark, f"{output_dir}/structuring_alerts", schema, merge)
-
-
-def structuring_spans(feed: DataFrame, rule: StructuringRule) -> DataFrame:
-    """A row for `structuring_table` for every span of days that meets the rule, again whenever its count rises.
-
-    Each payment is counted into every span that holds it, once however often it is sent. The stream's
-    state therefore grows with the suspicious payments, not with the feed.
-    """
-    span_ends = F.array(*(F.date_add("booked_on", days) for days in range(rule.days)))
-    return (
-        feed.where(rule.qualifies())
-        .select("customer_id", "transaction_id", F.explode(span_ends).alias("span_end"))
-        .dropDuplicates()
-        .groupBy("customer_id", F.col("span_end").alias("first_alert_day"))
-        .agg(F.count("*").alias("peak_count"))
-        .where(F.col("peak_count") >= rule.min_count)
-    )

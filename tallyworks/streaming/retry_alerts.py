@@ -1,18 +1,15 @@
-"""Quick-retry alerts on a stream in which the failure may arrive any time before or after the success.
-
-Every attempt has to be remembered for good, which is too much for executor state. Attempts go to a
-Parquet history instead, and a batch looks up only the days and the pairs of people that it touches.
-"""
+"""Quick-retry alerts on a stream in which the failure may arrive any time before or after the success."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import hour_number, month_start, seconds
-from tallyworks.plans.fraud.rules import RETRY_SECONDS, with_quick_retry
+from tallyworks.operators.lookup import lookup
+from tallyworks.plans.fraud.rules import with_quick_retry
 from tallyworks.sources.readers import read_existing
 from tallyworks.sources.schemas import UPI_TRANSACTIONS
+from tallyworks.streaming.history import History
 
 ALERT_COLUMNS = ("transaction_id", "sender_id", "receiver_id", "txn_time", "amount")
 
@@ -29,41 +26,25 @@ def _alerts_among(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RetryAlerts:
-    """The attempt history and the alerts under one folder. A replayed batch rewrites its own part of both."""
+    """The alerts and the history of attempts in a job's output folder. A replayed batch rewrites its own part."""
 
     spark: SparkSession
-    path: str
+    output_dir: str
+
+    @property
+    def path(self) -> str:
+        """The monitor's own folder."""
+        return f"{self.output_dir}/retry_alerts"
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write the alerts that a batch of `attempts` completes, and remember it. Fits `foreachBatch`."""
-        arrived = batch.withColumns({"day": F.to_date("txn_time"), "batch_id": F.lit(batch_id).cast("bigint")})
-        nearby = self._history_near(arrived, batch_id)
+        history, pair = History(f"{self.path}/history", "txn_time"), ["sender_id", "receiver_id"]
+        touched = batch.select(*pair).distinct()
+        earlier = lookup(history.near(batch, batch_id, days=1), touched, pair, "transaction_id", how="left_semi")
         # Whatever the history gives without this batch was already written by an earlier one.
-        fresh = _alerts_among(arrived.unionByName(nearby)).join(_alerts_among(nearby), "transaction_id", "left_anti")
+        fresh = _alerts_among(batch.unionByName(earlier)).join(_alerts_among(earlier), "transaction_id", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.path}/alerts/batch_id={batch_id}")
-
-        # In time order, so that later lookups can skip row groups by day.
-        in_order = arrived.withColumn("month", month_start("day")).sortWithinPartitions("month", "batch_id", "day")
-        writer = in_order.write.partitionBy("month", "batch_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/history")
-
-    def _history_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Earlier batches' attempts between the same people, in the hours within reach of a new attempt."""
-        session = arrived.sparkSession
-        if batch_id == 0:
-            return read_existing(session, [], arrived.schema)
-        time, reach = F.col("txn_time"), seconds(RETRY_SECONDS)
-        edges = arrived.withColumn("edge", F.explode(F.array(time - reach, time + reach)))
-        # At most one value per calendar day comes back.
-        days = [row.day for row in edges.select(F.to_date("edge").alias("day")).distinct().collect()]
-        history = f"{self.path}/history"
-        month_folders = sorted({f"{history}/month={day.replace(day=1)}" for day in days})
-        stored = read_existing(session, month_folders, arrived.schema, basePath=history)
-        candidates = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-
-        touched = edges.select("sender_id", "receiver_id", hour_number("edge").alias("hour")).distinct()
-        nearby = candidates.withColumn("hour", hour_number(time)).join(touched, touched.columns, "left_semi")
-        return nearby.select(*arrived.columns)
+        history.append(batch, batch_id)
 
     def read(self) -> DataFrame:
         """All alerts so far, one per successful payment."""

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +54,12 @@ def read_csv_output(folder: Path) -> list[dict[str, str]]:
     return records
 
 
+def largest_task(frame: DataFrame) -> int:
+    """The most rows that any one task of the frame's last stage produces."""
+    rows = frame.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in rows).values())
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

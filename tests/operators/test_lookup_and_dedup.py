@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.dedup import keep_first
 from tallyworks.operators.lookup import hot_key_hashes, lookup
-from tests.helpers import assert_same_rows, plan_of, session_settings, values
+from tests.helpers import assert_same_rows, largest_task, plan_of, session_settings, values
 
 
 @pytest.fixture
@@ -30,9 +30,6 @@ def test_salted_lookup_equals_a_plain_join(facts, dimension, how):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, dimension):
-    def largest_task(joined) -> int:
-        return max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect())
-
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task(facts.join(dimension, "key", "left")) > 1000
         assert largest_task(lookup(facts, dimension, ["key"], spread_by="id")) < 600

@@ -1,4 +1,4 @@
-"""The sliced windows against a plain window and against comparing all pairs."""
+"""The sequence operators against a plain window and against comparing all pairs."""
 
 import random
 from datetime import datetime, timedelta
@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.sequences import with_next, with_recent_trigger
-from tests.helpers import values
+from tests.helpers import largest_task, session_settings, values
 
 
 @pytest.fixture(scope="module")
@@ -28,17 +28,29 @@ def events(spark):
     return spark.createDataFrame(rows, "who string, at timestamp_ntz, id int, alarm boolean")
 
 
-def test_next_event_is_found_across_hours_and_gaps(events):
-    plain = events.withColumn("next", F.lead(F.struct("id")).over(Window.partitionBy("who").orderBy("at", "id")))
-    assert values(with_next(events, "who", "at", "id", ["id"]), "id", "next") == values(plain, "id", "next")
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("rows", [0, 1, 20, 250])
+def test_the_next_event_is_found_across_slices(events, rows):
+    some = events.where(F.col("id") < rows)
+    plain = some.withColumn("next", F.lead(F.struct("id")).over(Window.partitionBy("who").orderBy("at", "id")))
+    assert values(with_next(some, "who", "at", "id", ["id"]), "id", "next") == values(plain, "id", "next")
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_burst_by_one_key_at_one_instant_is_spread_over_tasks(spark):
+    burst = spark.range(4000).withColumns({"who": F.lit("bot"), "at": F.lit("2024-01-01").cast("timestamp_ntz")})
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(with_next(burst, "who", "at", "id", ["id"])) < 2000
+        assert largest_task(with_recent_trigger(burst, ["who"], "at", "id", F.col("id") > 9, 300, "recent")) < 2000
+
+
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("within_seconds", [1, 300, 7200])
 def test_recent_trigger_matches_all_pairs(events, within_seconds):
     rows, reach = events.collect(), timedelta(seconds=within_seconds)
 
     def follows_alarm(row) -> bool:
-        alarms = (other for other in rows if other.alarm and other.who == row.who)
+        alarms = (other for other in rows if other.alarm and row.who and other.who == row.who)
         return any((alarm.at, alarm.id) < (row.at, row.id) and row.at - alarm.at < reach for alarm in alarms)
 
     flagged = with_recent_trigger(events, ["who"], "at", "id", F.col("alarm"), within_seconds, "recent")

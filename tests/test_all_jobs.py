@@ -7,11 +7,13 @@ from tests.helpers import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
-WITH_SALTED_JOINS = [
+WITH_A_PLAN_FOR_HOT_KEYS = [
     "aml_consolidated_view",
     "aml_near_duplicates",
     "aml_orphan_alerts",
     "dq_scorecard",
+    "fraud_retry_patterns",
+    "fraud_rule_screening",
     "hierarchy_flatten",
     "incentive_team_vs_peers",
     "influencer_roi_ranking",
@@ -20,6 +22,7 @@ WITH_SALTED_JOINS = [
     "retail_basket_triples",
     "retail_monthly_report",
     "retail_transaction_summary",
+    "web_traffic_metrics",
 ]
 
 
@@ -41,8 +44,8 @@ def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", WITH_SALTED_JOINS)
-def test_salting_changes_no_result(spark, awkward_dir, name):
+@pytest.mark.parametrize("name", WITH_A_PLAN_FOR_HOT_KEYS)
+def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, name):
     check_against_sql(spark, name, awkward_dir)
 
 
