@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import types
 import typing
 from collections.abc import Mapping, Sequence
@@ -89,6 +90,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(job: Job, options: argparse.Namespace, settings: dict[str, Any]) -> None:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyworks").setLevel(logging.INFO)
     spark = build_session(options.master)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, options.data, output_dir=options.output, **settings)

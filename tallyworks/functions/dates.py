@@ -49,7 +49,7 @@ def parse_month_label(text: ColumnOrName) -> Column:
 def parse_wall_time(text: ColumnOrName) -> Column:
     """A real time written yyyy-MM-dd HH:mm:ss, with or without padding; else null."""
     trimmed = F.trim(text)
-    return F.when(_has_shape(trimmed, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"), trimmed.try_cast("timestamp_ntz"))
+    return F.when(_has_shape(trimmed, r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"), trimmed.try_cast("timestamp_ntz"))
 
 
 def seconds(count: int) -> Column:

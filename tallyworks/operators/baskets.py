@@ -43,7 +43,8 @@ def _baskets_above(lines: DataFrame, size: int) -> DataFrame:
 
 def _count_in_place(lines: DataFrame) -> DataFrame:
     """Count all triples of baskets that are known to be small."""
-    chosen = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
+    # Collecting before the shuffle would cost a sort and shrink nothing.
+    chosen = lines.repartition("basket").groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
     for picked, name in enumerate(TRIPLE):
         chosen = chosen.select(*TRIPLE[:picked], "rest", F.posexplode("rest").alias("position", name))
         chosen = chosen.withColumn("rest", F.slice("rest", F.col("position") + 2, F.array_size("rest")))

@@ -1,29 +1,30 @@
 """Joining facts to a dimension when a few keys hold a large share of the facts."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import decode
+from tallyworks.operators.sizing import fits_broadcast, shuffle_tasks
+
 SAMPLE_FRACTION = 0.01
+MIN_HOT_ROWS = 20_000
 # No key outside the thousand most frequent can hold more than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 50_000
-SALTS = 1024
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+# Pieces meet in tasks at random, so the load is only even if a hot key has several pieces per task.
+ROWS_PER_PIECE = 2000
+MAX_PIECES_PER_TASK = 16
 
 
-def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that have too many rows for one task, estimated from a sample."""
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """From a sample: the hash of each key with too many rows for one task, and the pieces to split it into."""
     sampled = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sampled.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    sizes = sampled.groupBy(F.xxhash64(*keys)).agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
+    hottest = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+    max_pieces = MAX_PIECES_PER_TASK * shuffle_tasks(frame)
+    return {key_hash: min(math.ceil(rows / ROWS_PER_PIECE), max_pieces) for key_hash, rows in hottest}
 
 
 def lookup(
@@ -37,7 +38,7 @@ def lookup(
     """Join facts to a dimension. The result is that of a plain join; only the plan differs.
 
     A dimension within the broadcast limit is left to Spark to broadcast, and the facts do not move.
-    Beyond it, the facts of each hot key are dealt over many tasks by a hash of `spread_by`, a column
+    Beyond it, the facts of each hot key are split into pieces by a hash of `spread_by`, a column
     that varies within a key, and only the hot keys' dimension rows are repeated to meet them. The
     salt is a function of the row, so a retried task sends every row to the same place.
 
@@ -45,12 +46,12 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    hot = [] if fits_broadcast(dimension) else hot_key_hashes(facts if sample_from is None else sample_from, keys)
+    hot = {} if fits_broadcast(dimension) else hot_keys(facts if sample_from is None else sample_from, keys)
     if not hot:
         return facts.join(dimension, list(keys), how)
 
-    is_hot = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys)).isin(hot)
-    salt_count = F.when(is_hot, SALTS).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salt_count))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    pieces = F.when(key_hash.isin(*hot), decode(key_hash, hot)).otherwise(1)
+    split = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import holds
 from tallyworks.functions.dates import seconds, time_slot
-from tallyworks.operators.lookup import fits_broadcast, lookup
+from tallyworks.operators.lookup import lookup
+from tallyworks.operators.sizing import fits_broadcast, shuffle_tasks
 from tallyworks.sources.workspace import checkpoint
 
 MAX_CUTS_PER_TASK = 15
@@ -29,7 +30,7 @@ def with_next(events: DataFrame, key: str, time: str, tie_break: str, columns: S
         return events.withColumn("next", following.over(Window.partitionBy(key).orderBy(time, tie_break)))
 
     position = F.struct(key, time, tie_break)
-    max_cuts = MAX_CUTS_PER_TASK * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_cuts = MAX_CUTS_PER_TASK * shuffle_tasks(events)
     cuts = _sorted_sample(events.select(position.alias("position"), F.struct(*columns).alias("event")), max_cuts)
 
     # A binary search for the number of cuts at or before each event.

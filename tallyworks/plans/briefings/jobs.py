@@ -10,6 +10,7 @@ from tallyworks.plans.briefings import narratives
 from tallyworks.plans.influencers.jobs import influencer_roi_ranking
 from tallyworks.plans.retail.jobs import sales_business_report
 from tallyworks.plans.reviews.jobs import review_sentiment_report
+from tallyworks.sources import files
 from tallyworks.sources.language_model import LanguageModel, configured_model
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.workspace import side_by_side
@@ -24,7 +25,7 @@ def weekly_narrative_reports(
 ) -> DataFrame:
     """Refresh the sales, review and influencer reports, and have a briefing written on each.
 
-    The briefings are filed under the week of `run_date` (today by default); a rerun replaces that week.
+    They are filed, as a table and as Markdown, under the week of `run_date` (today by default).
     Without a model, here or in the session's settings, fixed sentences are filled with the figures.
     """
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
@@ -35,4 +36,6 @@ def weekly_narrative_reports(
     day = run_date or date.today()
     monday = day - timedelta(days=day.weekday())
     filed = folder.write_period("weekly_briefings", briefings.withColumn("week", F.lit(monday)), "week", monday)
+    for topic, narrative in filed.select("topic", "narrative").take(len(sources)):
+        files.write_text(spark, folder.path(f"briefings/{monday}-{topic}.md"), narrative)
     return filed.drop("week")

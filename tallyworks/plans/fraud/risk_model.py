@@ -21,6 +21,7 @@ from tallyworks.sources.workspace import checkpoint
 # The size of the model. Rarer feature values carry no weight of their own, like unseen ones.
 MAX_WEIGHTS = 500
 RIDGE_PENALTY = 0.002
+FITTING_TASKS = 8
 # Rounding removes the noise that the order of a distributed sum leaves in the last digits.
 WEIGHT_DECIMALS = 5
 
@@ -62,6 +63,7 @@ def fit_scorecard(payments: DataFrame) -> Scorecard:
         .groupBy(*named(features))
         .agg(F.count("*").alias("payments"), F.sum("is_fraud").alias("frauds"))
         .select(terms.alias("terms"), "payments", "frauds")
+        .repartition(FITTING_TASKS, "terms")
     )
     total, frauds = cells.agg(or_zero(F.sum("payments")), or_zero(F.sum("frauds"))).first()
     if frauds in (0, total):

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.retail import month_end, purchases, sales_report
+from tallyworks.plans.retail import product_report, purchases, sales_report
 from tallyworks.plans.retail.lines import catalogue, complete_lines, priced_lines
 from tallyworks.plans.subscriptions.lifecycle import join_dates
 from tallyworks.sources.outputs import OutputFolder
@@ -22,17 +22,11 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue(read_table(spark, data_dir, PART))
 
 
-def _sold(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
-    orders = read_table(spark, data_dir, ORDERS)
-    return month_end.products_per_order(_lines(spark, data_dir), orders, _products(spark, data_dir), month)
-
-
-def _report_inputs(sold: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _report_inputs(spark: SparkSession, data_dir: str, order_periods: DataFrame) -> list[DataFrame]:
     """Product totals, segment totals and order quartiles. Each is used several times, so each is staged."""
-    sold = stage(sold)
-    products, orders = stage_all(month_end.product_totals(sold), month_end.order_revenues(sold))
-    segments, quartiles = stage_all(month_end.segment_totals(products), month_end.order_quartiles(orders))
-    return products, segments, quartiles
+    sold = stage(product_report.products_per_order(_lines(spark, data_dir), order_periods, _products(spark, data_dir)))
+    products, orders = stage_all(product_report.product_totals(sold), product_report.order_revenues(sold))
+    return [products, *stage_all(product_report.segment_totals(products), product_report.order_quartiles(orders))]
 
 
 def sales_business_report(
@@ -56,26 +50,28 @@ def retail_monthly_report(
     first_day = month.replace(day=1) if month else None
 
     def store(name: str, frame: DataFrame, small_partitions: bool = True) -> DataFrame:
+        monthly = frame.withColumnRenamed("period", "month_start")
         if first_day:
-            return folder.write_period(name, frame, "month_start", first_day)
-        return folder.write_table(name, frame, "month_start", small_partitions)
+            return folder.write_period(name, monthly, "month_start", first_day)
+        return folder.write_table(name, monthly, "month_start", small_partitions)
 
-    products, segments, quartiles = _report_inputs(_sold(spark, data_dir, first_day))
-    by_product = month_end.product_report(products, segments, quartiles)
+    order_months = product_report.order_months(read_table(spark, data_dir, ORDERS), first_day)
+    products, segments, quartiles = _report_inputs(spark, data_dir, order_months)
+    by_product = product_report.product_figures(products, segments, quartiles)
     report, *_ = side_by_side(
         spark,
         lambda: store("retail_product_report", by_product, small_partitions=False),
-        lambda: store("retail_group_totals", month_end.group_totals(segments)),
-        lambda: store("retail_best_sellers", month_end.best_sellers(products)),
-        lambda: store("retail_transaction_figures", month_end.transaction_figures(quartiles, segments)),
+        lambda: store("retail_group_totals", product_report.group_totals(segments)),
+        lambda: store("retail_best_sellers", product_report.best_sellers(products)),
+        lambda: store("retail_transaction_figures", product_report.transaction_figures(quartiles, segments)),
     )
     return report
 
 
 def retail_product_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product report over the whole history, taken as a single period."""
-    one_period = _sold(spark, data_dir).withColumn("month_start", F.lit("all"))
-    return month_end.product_report(*_report_inputs(one_period)).drop("month_start")
+    one_period = product_report.order_months(read_table(spark, data_dir, ORDERS)).withColumn("period", F.lit("all"))
+    return product_report.product_figures(*_report_inputs(spark, data_dir, one_period)).drop("period")
 
 
 def retail_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

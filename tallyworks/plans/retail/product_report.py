@@ -1,4 +1,4 @@
-"""The month-end product report. Revenue here is before discount, and a line belongs to its order's month."""
+"""The product report for a `period`, such as a month. Revenue here is before discount."""
 
 from datetime import date
 
@@ -12,23 +12,26 @@ from tallyworks.operators.distribution import describe
 from tallyworks.operators.lookup import lookup
 
 AMOUNTS = ("quantity", "revenue", "discount")
-SEGMENT = ("month_start", "category", "segment")
+SEGMENT = ("period", "category", "segment")
 REVENUE_QUARTILES = {"p25_revenue": 0.25, "median_revenue": 0.5, "p75_revenue": 0.75}
 
 
-def products_per_order(lines: DataFrame, orders: DataFrame, products: DataFrame, month: date | None) -> DataFrame:
-    """One row per dated order and known product, for the month that starts on `month` or for all months."""
+def order_months(orders: DataFrame, month: date | None = None) -> DataFrame:
+    """Each dated order with the first day of its month as `period`; only the month starting on `month`, if given."""
     ordered_at = F.col("o_orderdate")
     if month:
         start, end = (F.add_months(F.lit(month), step).cast("timestamp_ntz") for step in (0, 1))
         orders = orders.where((ordered_at >= start) & (ordered_at < end))
-    order_months = orders.where(ordered_at.isNotNull()).select(
-        F.col("o_orderkey").alias("order_id"), month_start(ordered_at).alias("month_start")
-    )
+    dated = orders.where(ordered_at.isNotNull())
+    return dated.select(F.col("o_orderkey").alias("order_id"), month_start(ordered_at).alias("period"))
+
+
+def products_per_order(lines: DataFrame, order_periods: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per known product in each order of `order_periods`, with the order's period."""
     sold = (
-        lookup(lines, order_months, ["order_id"], spread_by="product_id", how="inner")
+        lookup(lines, order_periods, ["order_id"], spread_by="product_id", how="inner")
         .withColumnRenamed("gross", "revenue")
-        .groupBy("month_start", "order_id", "product_id")
+        .groupBy("period", "order_id", "product_id")
         .agg(*sums(*AMOUNTS))
     )
     placement = products.select("product_id", "category", "segment")
@@ -36,38 +39,38 @@ def products_per_order(lines: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def product_totals(sold: DataFrame) -> DataFrame:
-    """Each product's amounts in each month, and the number of `orders` that held it."""
-    keys = ["month_start", "product_id", "category", "segment"]
+    """Each product's amounts in each period, and the number of `orders` that held it."""
+    keys = ["period", "product_id", "category", "segment"]
     return sold.groupBy(*keys).agg(*sums(*AMOUNTS), F.count("*").alias("orders"))
 
 
 def order_revenues(sold: DataFrame) -> DataFrame:
-    """The month and the revenue of each order."""
-    return sold.groupBy("month_start", "order_id").agg(*sums("revenue")).drop("order_id")
+    """The period and the revenue of each order."""
+    return sold.groupBy("period", "order_id").agg(*sums("revenue")).drop("order_id")
 
 
 def order_quartiles(orders: DataFrame) -> DataFrame:
-    """From `order_revenues`: each month's number of orders, as `transactions`, and exact revenue quartiles."""
-    months = describe(orders, ["month_start"], "revenue", REVENUE_QUARTILES)
-    return months.select("month_start", F.col("count").alias("transactions"), *REVENUE_QUARTILES)
+    """From `order_revenues`: each period's number of orders, as `transactions`, and exact revenue quartiles."""
+    months = describe(orders, ["period"], "revenue", REVENUE_QUARTILES)
+    return months.select("period", F.col("count").alias("transactions"), *REVENUE_QUARTILES)
 
 
 def segment_totals(products: DataFrame) -> DataFrame:
-    """`product_totals` added up per month and segment, with the highest quantity of any one product."""
+    """`product_totals` added up per period and segment, with the highest quantity of any one product."""
     return products.groupBy(*SEGMENT).agg(*sums(*AMOUNTS, "orders"), F.max("quantity").alias("best_quantity"))
 
 
 def group_totals(segments: DataFrame) -> DataFrame:
     """The amounts of each segment and of each category; `grain` says which."""
     grain = F.when(F.grouping("segment") == 1, "category").otherwise("segment")
-    groups = segments.groupingSets([SEGMENT, ("month_start", "category")], *SEGMENT)
+    groups = segments.groupingSets([SEGMENT, ("period", "category")], *SEGMENT)
     return groups.agg(grain.alias("grain"), *sums(*AMOUNTS))
 
 
 def transaction_figures(quartiles: DataFrame, segments: DataFrame) -> DataFrame:
     """`order_quartiles` with the mean number of different products and the mean discount per order."""
-    months = segments.groupBy("month_start").agg(*sums("orders", "discount"))
-    return quartiles.join(months, "month_start").select(
+    months = segments.groupBy("period").agg(*sums("orders", "discount"))
+    return quartiles.join(months, "period").select(
         *quartiles.columns,
         ratio("orders", "transactions").alias("avg_distinct_products"),
         ratio("discount", "transactions").alias("avg_discount"),
@@ -75,12 +78,12 @@ def transaction_figures(quartiles: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def best_sellers(products: DataFrame, count: int = 3) -> DataFrame:
-    """Each month's products with the most revenue. Spark drops all but each task's best before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("revenue"), "product_id"))
-    return products.select("month_start", place.alias("place"), "product_id", "revenue").where(F.col("place") <= count)
+    """Each period's products with the most revenue. Spark drops all but each task's best before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("period").orderBy(F.desc("revenue"), "product_id"))
+    return products.select("period", place.alias("place"), "product_id", "revenue").where(F.col("place") <= count)
 
 
-def product_report(products: DataFrame, segments: DataFrame, quartiles: DataFrame) -> DataFrame:
+def product_figures(products: DataFrame, segments: DataFrame, quartiles: DataFrame) -> DataFrame:
     """`product_totals` with revenue shares, penetration and best-seller flags.
 
     A category may hold a large share of the products, so its totals are worked out on one row per
@@ -88,25 +91,25 @@ def product_report(products: DataFrame, segments: DataFrame, quartiles: DataFram
     """
     # As a struct, a segment matches itself even where its name or its category is null.
     shelf = F.struct(*SEGMENT).alias("shelf")
-    category, month = Window.partitionBy("month_start", "category"), Window.partitionBy("month_start")
+    category, period = Window.partitionBy("period", "category"), Window.partitionBy("period")
     context = segments.select(
         shelf,
         F.col("revenue").alias("segment_revenue"),
         F.col("best_quantity").alias("segment_best"),
-        F.sum("revenue").over(month).alias("month_revenue"),
+        F.sum("revenue").over(period).alias("period_revenue"),
         F.sum("revenue").over(category).alias("category_revenue"),
         F.max("best_quantity").over(category).alias("category_best"),
     )
-    counted = lookup(products, quartiles, ["month_start"], spread_by="product_id")
+    counted = lookup(products, quartiles, ["period"], spread_by="product_id")
     return lookup(counted.select("*", shelf), context, ["shelf"], spread_by="product_id").select(
-        "month_start",
+        "period",
         "product_id",
         "category",
         "segment",
         *AMOUNTS,
         percent("revenue", "segment_revenue").alias("product_share_pct"),
         percent("segment_revenue", "category_revenue").alias("segment_share_pct"),
-        percent("category_revenue", "month_revenue").alias("category_share_pct"),
+        percent("category_revenue", "period_revenue").alias("category_share_pct"),
         percent("orders", "transactions").alias("penetration_pct"),
         (F.col("quantity") == F.col("segment_best")).alias("top_in_segment"),
         (F.col("quantity") == F.col("category_best")).alias("top_in_category"),

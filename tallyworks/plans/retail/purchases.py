@@ -8,7 +8,7 @@ from tallyworks.operators.baskets import top_triples
 from tallyworks.operators.distribution import describe
 from tallyworks.operators.lookup import lookup
 from tallyworks.operators.reshape import whole_report, with_blank_row
-from tallyworks.plans.retail.month_end import REVENUE_QUARTILES
+from tallyworks.plans.retail.product_report import REVENUE_QUARTILES
 
 
 def transaction_summary(orders: DataFrame, members: DataFrame) -> DataFrame:

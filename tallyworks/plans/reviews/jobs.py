@@ -10,15 +10,21 @@ from tallyworks.sources.schemas import PRODUCT_REVIEWS
 from tallyworks.sources.workspace import checkpoint, stage
 
 
-def review_reply_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's sentiment and theme, read out of the classifier's free-form replies."""
+def review_reply_tagging(spark: SparkSession, data_dir: str, replies_path: str | None = None) -> DataFrame:
+    """Every review's sentiment and theme, read out of the classifier's free-form replies.
+
+    The replies come with the reviews, unless `replies_path` names those that `review_llm_classification` stored.
+    """
     reviews = read_table(spark, data_dir, PRODUCT_REVIEWS)
-    return tagging.tag_from_replies(reviews, replies=reviews)
+    replies = spark.read.schema(classification.REPLIES_SCHEMA).parquet(replies_path) if replies_path else reviews
+    return tagging.tag_from_replies(reviews, replies)
 
 
-def review_sentiment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_sentiment_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replies_path: str | None = None
+) -> DataFrame:
     """Store and return the figures of the weekly customer voice report."""
-    counts = checkpoint(report.tag_counts(review_reply_tagging(spark, data_dir)))
+    counts = checkpoint(report.tag_counts(review_reply_tagging(spark, data_dir, replies_path)))
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     return folder.write_table("review_sentiment_report", report.report_figures(counts))
 

@@ -1,5 +1,6 @@
 """Writing a job's results. Each output is a named subfolder that a rerun replaces."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from tallyworks.sources.files import short_digest
 from tallyworks.sources.workspace import shared_folder, side_by_side
 
+log = logging.getLogger(__name__)
+
 DATABASE_SETTING = "spark.tallyworks.database"
 
 _CSV_OPTIONS = {
@@ -62,18 +65,20 @@ class OutputFolder:
             writer = frame.write
         elif small_partitions:
             tasks = self.spark.sparkContext.defaultParallelism
-            writer = frame.repartition(tasks, partition_by).write.partitionBy(partition_by)
+            writer = frame.repartition(tasks, F.hash(partition_by)).write.partitionBy(partition_by)
         else:
             writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
+        log.info("wrote %s", self.path(name))
         self._enter_in_catalog(name, frame.schema, partition_by)
         return self.read_table(name, frame.schema)
 
     def write_period(self, name: str, frame: DataFrame, partition_by: str, period: date) -> DataFrame:
         """Replace one period of a partitioned table, leave the others alone, and return its stored rows."""
         in_period = F.col(partition_by) == period
-        rows = frame.where(in_period).drop(partition_by)
-        rows.write.mode("overwrite").parquet(self.path(f"{name}/{partition_by}={period.isoformat()}"))
+        path = self.path(f"{name}/{partition_by}={period.isoformat()}")
+        frame.where(in_period).drop(partition_by).write.mode("overwrite").parquet(path)
+        log.info("wrote %s", path)
         self._enter_in_catalog(name, frame.schema, partition_by)
         return self.read_table(name, frame.schema).where(in_period)
 
@@ -94,6 +99,7 @@ class OutputFolder:
         nested = [column for column, kind in frame.dtypes if kind.startswith(("array", "struct"))]
         flat = frame.withColumns({column: F.to_json(column) for column in nested})
         flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(f"{name}.csv"))
+        log.info("wrote %s.csv", self.path(name))
 
     def publish(
         self, tables: Mapping[str, DataFrame] | None = None, csv: Mapping[str, DataFrame] | None = None

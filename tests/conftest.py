@@ -56,6 +56,6 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(lookup, "MIN_HOT_ROWS", 3)
     monkeypatch.setattr(lookup, "MAX_HOT_KEYS", 10)
-    monkeypatch.setattr(lookup, "SALTS", 64)
+    monkeypatch.setattr(lookup, "ROWS_PER_PIECE", 1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

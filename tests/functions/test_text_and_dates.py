@@ -55,7 +55,8 @@ def test_two_digit_years_lie_in_this_century(spark):
 
 def test_wall_times_ignore_daylight_saving(spark):
     skipped_hour = datetime(2024, 3, 10, 2, 30)
-    cases = {" 2024-03-10 02:30:00 ": skipped_hour, "2024-03-10 24:00:00": None, "2024-03-10T02:30:00": None}
+    unreal = ["2024-03-10 24:00:00", "2024-03-10 10:00:60", "2024-03-10T02:30:00", "0000-01-01 00:00:00"]
+    cases = {" 2024-03-10 02:30:00 ": skipped_hour, **dict.fromkeys(unreal)}
     check(spark, dates.parse_wall_time, "string", cases)
     start = F.lit("2024-03-10 01:00:00").cast("timestamp_ntz")
     waits = {skipped_hour: 90.0, datetime(2024, 3, 10, 4): 180.0, datetime(2024, 3, 10, 0, 59, 30): -0.5}

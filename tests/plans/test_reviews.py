@@ -89,12 +89,13 @@ def test_whole_reviews_are_sent_in_batches_and_a_rerun_asks_only_what_is_open(sp
     assert values(parse_replies(replies), "review_id", "sentiment") == [(number, "negative") for number in range(7)]
 
 
-def test_without_a_model_the_replies_carry_the_keyword_tags(spark, awkward_dir):
-    replies = jobs.review_llm_classification(spark, awkward_dir)
+def test_without_a_model_the_replies_carry_the_keyword_tags(spark, awkward_dir, tmp_path):
+    replies = jobs.review_llm_classification(spark, awkward_dir, str(tmp_path))
     by_keyword = jobs.review_keyword_themes(spark, awkward_dir).select("review_id", F.lower("sentiment"), "theme")
     assert set(values(replies, "model")) == {OFFLINE}
     assert sum(values(replies, "reviews")) == read_table(spark, awkward_dir, PRODUCT_REVIEWS).count()
-    assert_same_rows(parse_replies(replies).collect(), by_keyword.collect())
+    tagged = jobs.review_reply_tagging(spark, awkward_dir, replies_path=str(tmp_path / "review_replies"))
+    assert_same_rows(tagged.select("review_id", "sentiment", "theme").collect(), by_keyword.collect())
 
 
 def test_briefings_quote_the_figures_and_are_filed_by_week(spark, data_root, tmp_path):
@@ -113,4 +114,5 @@ def test_briefings_quote_the_figures_and_are_filed_by_week(spark, data_root, tmp
     written = weekly_narrative_reports(spark, *folders, writer, date(2026, 1, 12)).orderBy("topic").collect()
     assert [(row.author, row.error) for row in written] == [("writer", None), (OFFLINE, "busy"), ("writer", None)]
     assert written[2].facts in written[2].narrative and written[1].narrative == offline[1].narrative
+    assert (tmp_path / "briefings" / "2026-01-05-sales.md").read_text() == offline[2].narrative
     assert values(spark.table("weekly_briefings"), "week") == [date(2026, 1, 5)] * 3 + [date(2026, 1, 12)] * 3
