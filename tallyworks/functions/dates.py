@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column, decode, first_match
 
+_MONTH = "(?i:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+
 # The ways a date may be typed in a feed: Spark date pattern and the exact shape of its text.
 TYPED_DATE_LAYOUTS = {
     "yyyy-M-d": r"\d{4}-\d\d?-\d\d?",
     "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
     "M-d-yyyy": r"\d\d?-\d\d?-\d{4}",
-    "d-MMM-yyyy": r"\d\d?-[A-Za-z]{3}-\d{4}",
-    "MMMM d, yyyy": r"[A-Za-z]{3,9} \d\d?, \d{4}",
-    "d-MMMM-yyyy": r"\d\d?-[A-Za-z]{4,9}-\d{4}",
+    "d-MMM-yyyy": r"\d\d?-" + _SHORT_MONTH + r"-\d{4}",
+    "MMMM d, yyyy": _MONTH + r" \d\d?, \d{4}",
+    "d-MMMM-yyyy": r"\d\d?-" + _MONTH + r"-\d{4}",
 }
 
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")

@@ -41,9 +41,15 @@ class RetryAlerts:
         history, pair = History(f"{self.path}/history", "txn_time"), ["sender_id", "receiver_id"]
         touched = batch.select(*pair).distinct()
         earlier = lookup(history.near(batch, batch_id, days=1), touched, pair, "transaction_id", how="left_semi")
-        # Whatever the history gives without this batch was already written by an earlier one.
-        fresh = _alerts_among(batch.unionByName(earlier)).join(_alerts_among(earlier), "transaction_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.path}/alerts/batch_id={batch_id}")
+        if batch_id > 0:
+            earlier.persist()
+        try:
+            # Whatever the history gives without this batch was already written by an earlier one.
+            known, now = _alerts_among(earlier), _alerts_among(batch.unionByName(earlier))
+            fresh = now.join(known, "transaction_id", "left_anti")
+            fresh.write.mode("overwrite").parquet(f"{self.path}/alerts/batch_id={batch_id}")
+        finally:
+            earlier.unpersist()
         history.append(batch, batch_id)
 
     def read(self) -> DataFrame:

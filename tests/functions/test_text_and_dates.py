@@ -3,11 +3,13 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.functions import dates, text
 from tallyworks.functions.columns import band, decode
 from tallyworks.functions.numeric import is_finite, money_ratio, percent_change
+from tests.helpers import session_settings
 
 
 def check(spark, function, data_type: str, expected: dict) -> None:
@@ -41,11 +43,13 @@ def test_list_order_decides_between_keywords(spark):
     check(spark, lambda given: text.first_keyword(given, ["lotion", "lip", "rose"]), "string", cases)
 
 
-def test_typed_dates(spark):
+@pytest.mark.parametrize("parser_policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
+def test_typed_dates(spark, parser_policy):
     readable = ["2025-07-01", " 2025-7-1 ", "01/07/2025", "07-01-2025", "01-jul-2025", "JULY 1, 2025", "1-July-2025"]
     unreadable = ["2025-02-29", "13-01-2025", "1/7/25", "Jul 1, 2025", "2025-07-01\n", "2025-07-01 10:00", "", None]
     cases = {**dict.fromkeys(readable, date(2025, 7, 1)), **dict.fromkeys(unreadable)}
-    check(spark, dates.parse_typed_date, "string", cases)
+    with session_settings(spark, {"spark.sql.legacy.timeParserPolicy": parser_policy}):
+        check(spark, dates.parse_typed_date, "string", cases)
 
 
 def test_two_digit_years_lie_in_this_century(spark):
