@@ -18,13 +18,16 @@ ORDINARY_SIZE = 64
 PROBED_ITEMS = 32
 
 
-def top_triples(lines: DataFrame, count: int, ordinary_size: int = ORDINARY_SIZE) -> DataFrame:
+def top_triples(
+    lines: DataFrame, count: int, ordinary_size: int = ORDINARY_SIZE, measure_on: DataFrame | None = None
+) -> DataFrame:
     """The `count` triples held by the most baskets: `TRIPLE` in ascending order, `baskets` and `place`.
 
     `lines` has the non-null columns `basket` and `item`; repeats change nothing. Ties go to the lower
     triple. `ordinary_size` only chooses the method for a basket and has no effect on the result.
+    `measure_on` is a cheaper frame with at least as many rows per `basket`, such as the raw lines.
     """
-    oversized = _baskets_above(lines, ordinary_size)
+    oversized = _baskets_above(lines if measure_on is None else measure_on, ordinary_size)
     if not oversized.isEmpty():
         # Removing repeats takes a shuffle, which is only worth it if they may be what makes a basket large.
         lines = stage(lines.distinct())
@@ -44,10 +47,11 @@ def _baskets_above(lines: DataFrame, size: int) -> DataFrame:
 def _count_in_place(lines: DataFrame) -> DataFrame:
     """Count all triples of baskets that are known to be small."""
     # Collecting before the shuffle would cost a sort and shrink nothing.
-    chosen = lines.repartition("basket").groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
-    for picked, name in enumerate(TRIPLE):
-        chosen = chosen.select(*TRIPLE[:picked], "rest", F.posexplode("rest").alias("position", name))
-        chosen = chosen.withColumn("rest", F.slice("rest", F.col("position") + 2, F.array_size("rest")))
+    baskets = lines.repartition("basket").groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    chosen = baskets.withColumn("last", F.lit(-1))
+    for name in TRIPLE:
+        extended = chosen.select("*", F.posexplode("items").alias("position", name))
+        chosen = extended.where(F.col("position") > F.col("last")).drop("last").withColumnRenamed("position", "last")
     return chosen.groupBy(*TRIPLE).agg(F.count("*").alias("baskets"))
 
 

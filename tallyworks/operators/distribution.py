@@ -76,6 +76,8 @@ def describe(
     totals = totals or {}
     weight, number = F.col("_weight"), F.col("_value")
     squared_deviations = F.sum(weight * F.pow(number - F.col("_group_mean"), 2))
+    # A mean is rounded, so equal values would otherwise show a trace of spread.
+    squared_deviations = F.when(F.min(number) == F.max(number), 0.0).otherwise(squared_deviations)
     statistics = {
         "count": F.sum(weight),
         "mean": money_ratio(F.sum(number * weight), F.sum(weight)),

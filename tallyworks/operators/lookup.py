@@ -1,30 +1,12 @@
 """Joining facts to a dimension when a few keys hold a large share of the facts."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import decode
-from tallyworks.operators.sizing import fits_broadcast, shuffle_tasks
-
-SAMPLE_FRACTION = 0.01
-MIN_HOT_ROWS = 20_000
-# No key outside the thousand most frequent can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-# Pieces meet in tasks at random, so the load is only even if a hot key has several pieces per task.
-ROWS_PER_PIECE = 2000
-MAX_PIECES_PER_TASK = 16
-
-
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """From a sample: the hash of each key with too many rows for one task, and the pieces to split it into."""
-    sampled = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    sizes = sampled.groupBy(F.xxhash64(*keys)).agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
-    hottest = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
-    max_pieces = MAX_PIECES_PER_TASK * shuffle_tasks(frame)
-    return {key_hash: min(math.ceil(rows / ROWS_PER_PIECE), max_pieces) for key_hash, rows in hottest}
+from tallyworks.operators.sizing import fits_broadcast, hot_keys, piece_count
 
 
 def lookup(
@@ -51,7 +33,8 @@ def lookup(
         return facts.join(dimension, list(keys), how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    pieces = F.when(key_hash.isin(*hot), decode(key_hash, hot)).otherwise(1)
+    hot_pieces = decode(key_hash, {hot_hash: piece_count(facts, rows) for hot_hash, rows in hot.items()})
+    pieces = F.when(key_hash.isin(*hot), hot_pieces).otherwise(1)
     split = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -12,45 +12,48 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import holds
 from tallyworks.functions.dates import seconds, time_slot
 from tallyworks.operators.lookup import lookup
-from tallyworks.operators.sizing import fits_broadcast, shuffle_tasks
+from tallyworks.operators.sizing import hot_keys, piece_count
 from tallyworks.sources.workspace import checkpoint
 
-MAX_CUTS_PER_TASK = 15
-
 
 def with_next(events: DataFrame, key: str, time: str, tie_break: str, columns: Sequence[str]) -> DataFrame:
     """Add the struct `next` with the `columns` of the key's following event; null for its last.
 
-    A small random sample of the events cuts the histories into slices, so a key gets as many slices as
-    its size calls for. Each slice is linked on its own. The event that follows a slice's last is the
-    sampled one at which the next slice starts, so no second pass is needed.
+    A hot key's history is cut into slices at a random sample of its events, and each slice is linked on
+    its own. What follows a slice's last event is the sampled event that starts the next slice, so no
+    second shuffle is needed.
     """
-    following = F.lead(F.struct(*columns))
-    if fits_broadcast(events):
-        return events.withColumn("next", following.over(Window.partitionBy(key).orderBy(time, tie_break)))
+    event = F.struct(*columns)
+    sliced = _slice_hot_histories(events, key, F.struct(key, time, tie_break), event)
+    # Spark sorts by the first eight bytes of the first column. A hash differs there; text ids often do not.
+    within_slice = Window.partitionBy(F.xxhash64(key, "_slice"), key, "_slice").orderBy(time, tie_break)
+    return sliced.select(*events.columns, F.coalesce(F.lead(event).over(within_slice), "_after_slice").alias("next"))
 
-    position = F.struct(key, time, tie_break)
-    max_cuts = MAX_CUTS_PER_TASK * shuffle_tasks(events)
-    cuts = _sorted_sample(events.select(position.alias("position"), F.struct(*columns).alias("event")), max_cuts)
 
-    # A binary search for the number of cuts at or before each event.
+def _slice_hot_histories(events: DataFrame, key: str, position: Column, event: Column) -> DataFrame:
+    """Add each event's `_slice` and, as `_after_slice`, the `event` with which its key's next slice starts."""
+    hot = hot_keys(events, [key])
     sliced = events.withColumn("_slice", F.lit(0))
+    if not hot:
+        return sliced.withColumn("_after_slice", F.lit(None))
+
+    is_hot, hot_rows = F.xxhash64(key).isin(*hot), sum(hot.values())
+    slice_count = piece_count(events, hot_rows)
+    max_cuts = 2 * slice_count - 1
+    sample = events.where(is_hot).sample(min(slice_count / hot_rows, 1.0), seed=1).limit(max_cuts)
+    cut = F.struct(position.alias("position"), event.alias("event"))
+    # The sample is drawn once, so that a retried task cuts at the same events.
+    cuts = checkpoint(sample.agg(F.sort_array(F.collect_list(cut)))).scalar()
+
+    # A binary search for the number of cuts at or before each event.
+    sliced = sliced.withColumn("_hot", is_hot)
     for power in reversed(range(max_cuts.bit_length())):
         further = F.col("_slice") + 2**power
-        reached = F.get(cuts, further - 1)["position"] <= position
+        reached = F.col("_hot") & (F.get(cuts, further - 1)["position"] <= position)
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-
-    # Spark sorts by the first eight bytes of the first column. A hash differs there; text ids often do not.
-    within_slice = Window.partitionBy(F.xxhash64(key, "_slice"), key, "_slice").orderBy(time, tie_break)
     next_cut = F.get(cuts, "_slice")
-    across_cut = F.when(next_cut["position"][key].eqNullSafe(F.col(key)), next_cut["event"])
-    return sliced.withColumn("next", F.coalesce(following.over(within_slice), across_cut)).drop("_slice")
-
-
-def _sorted_sample(frame: DataFrame, limit: int) -> Column:
-    """About half of `limit` random rows as one sorted array. It is drawn once, so retried tasks see the same."""
-    sample = frame.sample(limit / max(2 * frame.count(), limit), seed=0).limit(limit)
-    return checkpoint(sample.agg(F.sort_array(F.collect_list(F.struct(*frame.columns))))).scalar()
+    same_key = next_cut["position"][key].eqNullSafe(F.col(key))
+    return sliced.withColumn("_after_slice", F.when(same_key, next_cut["event"]))
 
 
 def with_recent_trigger(

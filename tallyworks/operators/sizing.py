@@ -1,6 +1,17 @@
-"""What an operator can learn about the size of its work without running a job."""
+"""What an operator can find out about the size and the skew of its work before it chooses a plan."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE_FRACTION = 0.01
+MIN_HOT_ROWS = 20_000
+# No key outside the thousand most frequent can hold more than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+# Pieces meet in tasks at random, so the load is only even if a hot key has several pieces per task.
+ROWS_PER_PIECE = 2000
+MAX_PIECES_PER_TASK = 8
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -9,6 +20,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def shuffle_tasks(frame: DataFrame) -> int:
-    """The number of tasks over which the frame's session spreads a shuffle."""
-    return frame.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """From a sample: the `xxhash64` of each key with too many rows for one task, and about how many it has."""
+    sampled = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    sizes = sampled.groupBy(F.xxhash64(*keys)).agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
+    return dict(sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+
+
+def piece_count(frame: DataFrame, rows: float) -> int:
+    """Into how many pieces so many of the frame's rows should be split for a shuffle."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(int(rows / ROWS_PER_PIECE) + 1, MAX_PIECES_PER_TASK * tasks)

@@ -38,7 +38,7 @@ def _customer_orders(orders: DataFrame) -> DataFrame:
 
 def _portions(customer_orders: DataFrame) -> DataFrame:
     """One row per named dish, with `portion_no`, `dish` and `price`."""
-    listed = customer_orders.select("*", F.posexplode("bought").alias("position", "portion"))
+    listed = customer_orders.select("*", F.posexplode_outer("bought").alias("position", "portion"))
     portions = listed.select("*", (F.col("position") + 1).alias("portion_no"), "portion.*")
     return portions.where(F.col("dish").isNotNull()).drop("bought", "position", "portion")
 

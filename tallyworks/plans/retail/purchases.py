@@ -50,4 +50,4 @@ def basket_triples(lineitem: DataFrame, products: DataFrame, count: int = 10) ->
     )
     names = products.where(F.col("product").isNotNull()).select("product_id", F.col("product").alias("item"))
     items = lookup(bought, names, ["product_id"], spread_by="basket", how="inner").select("basket", "item")
-    return top_triples(items, count).toDF("product_a", "product_b", "product_c", "baskets", "place")
+    return top_triples(items, count, measure_on=bought).toDF("product_a", "product_b", "product_c", "baskets", "place")

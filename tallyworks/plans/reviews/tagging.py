@@ -12,6 +12,9 @@ SENTIMENTS = ("positive", "negative", "neutral")
 THEMES = ("product_quality", "delivery", "packaging", "pricing", "customer_support", "effectiveness", "other")
 UNTAGGED = {"sentiment": "neutral", "theme": "other"}
 
+# At least three fields, the first with 1 to 18 digits among any other characters.
+_TAG_LINE = r"\A[^|0-9]*(?:[0-9][^|0-9]*){1,18}\|[^|]*\|"
+
 # Words in a product's name and the theme that each suggests. Earlier entries win.
 KEYWORD_THEMES = {
     "protein": "effectiveness",
@@ -41,15 +44,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     lines = replies.where(F.col("classifier_reply").isNotNull()).select(
         F.col("review_id").alias("reply_no"), F.posexplode(F.split("classifier_reply", "\n")).alias("line_no", "line")
     )
+    tags = lines.where(F.col("line").rlike(_TAG_LINE)).withColumn("fields", F.split("line", r"\|"))
     fields = F.col("fields")
-    tags = (
-        lines.withColumn("fields", F.split("line", r"\|"))
-        .withColumn("digits", F.regexp_replace(fields[0], "[^0-9]", ""))
-        .where((F.array_size(fields) >= 3) & F.length("digits").between(1, 18))
-    )
     sentiment, theme = (F.lower(F.btrim(fields[index], F.lit(string.whitespace))) for index in (1, 2))
     last = F.max_by(F.struct(sentiment.alias("sentiment"), theme.alias("theme")), F.struct("reply_no", "line_no"))
-    review_id = F.col("digits").cast("bigint").alias("review_id")
+    review_id = F.regexp_replace(fields[0], "[^0-9]", "").cast("bigint").alias("review_id")
     return tags.groupBy(review_id).agg(last.alias("tag")).select("review_id", "tag.*")
 
 

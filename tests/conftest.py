@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyworks.operators import lookup
+from tallyworks.operators import sizing
 from tallyworks.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.helpers import session_settings, write_tables
@@ -52,10 +52,10 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Make small tables take the paths meant for large ones: no broadcast, and salt for any repeated key."""
-    monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(lookup, "MIN_HOT_ROWS", 3)
-    monkeypatch.setattr(lookup, "MAX_HOT_KEYS", 10)
-    monkeypatch.setattr(lookup, "ROWS_PER_PIECE", 1)
+    """Make small tables take the paths meant for large ones: no broadcast, and the commonest keys are hot."""
+    monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(sizing, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(sizing, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(sizing, "ROWS_PER_PIECE", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.dedup import keep_first
-from tallyworks.operators.lookup import hot_keys, lookup
+from tallyworks.operators.lookup import lookup
+from tallyworks.operators.sizing import hot_keys
 from tests.helpers import assert_same_rows, largest_task, plan_of, session_settings, values
 
 
@@ -43,7 +44,7 @@ def test_a_small_dimension_is_broadcast_without_salt(facts, dimension):
 def test_a_sample_finds_only_the_hot_key(spark):
     keys = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
     hot_hash = keys.where("key = -1").select(F.xxhash64("key")).first()[0]
-    assert hot_keys(keys, ["key"]) == {hot_hash: pytest.approx(100, rel=0.1)}
+    assert hot_keys(keys, ["key"]) == {hot_hash: pytest.approx(200_000, rel=0.1)}
 
 
 def test_joins_that_salting_would_change_are_refused(facts, dimension):

@@ -49,14 +49,15 @@ def test_own_rules_can_be_back_tested(spark):
     assert tuple(tested.first()) == ("round_amount", 2, 1, 50.0, pytest.approx(100 / 3))
 
 
-def test_sketched_percentiles_stay_within_their_rank_error(spark, data_root):
-    data_dir = data_root / "sf0.1"
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_sketched_percentiles_stay_within_their_rank_error(spark, data_root, awkward_dir, tables):
+    data_dir = awkward_dir if tables == "awkward" else str(data_root / "sf0.1")
     amounts = defaultdict(list)
     columns = ["transaction_type", "is_fraud", "amount"]
-    for row in pq.read_table(data_dir / "upi_transactions.parquet", columns=columns).to_pylist():
+    for row in pq.read_table(f"{data_dir}/upi_transactions.parquet", columns=columns).to_pylist():
         amounts[row["transaction_type"], row["is_fraud"] == 1].append(row["amount"])
 
-    estimates = jobs.approx_amount_percentiles(spark, str(data_dir)).collect()
+    estimates = jobs.approx_amount_percentiles(spark, data_dir).collect()
     assert len(estimates) == len(amounts)
     for row in estimates:
         exact = sorted(amounts[row.transaction_type, row.fraud])

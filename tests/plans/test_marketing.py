@@ -1,8 +1,10 @@
 """Web and influencer jobs: their settings, side outputs and sketches."""
 
+from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.plans.influencers import returns
@@ -10,7 +12,7 @@ from tallyworks.plans.influencers.jobs import influencer_roi_ranking
 from tallyworks.plans.web import jobs
 from tallyworks.plans.web.events import CART_ADD, PAGE_VIEW, PURCHASE
 from tallyworks.plans.web.visits import Campaign
-from tests.helpers import read_csv_output, run_sql, values, write_tables
+from tests.helpers import read_csv_output, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -50,13 +52,14 @@ def test_funnel_and_traffic_come_with_their_top_lists(spark, shop):
 
 
 def test_audience_estimates_are_close_to_exact_counts(spark, data_root, awkward_dir):
-    exact_counts = """
-        SELECT date_trunc('month', event_time)::DATE, page_name,
-               count(DISTINCT visit_id), count(DISTINCT cookie_id), count(DISTINCT user_id)
-        FROM web_events WHERE event_type = 1 GROUP BY ALL
-    """
     for data_dir in (str(data_root / "sf0.1"), awkward_dir):
-        exact = {row[:2]: row[2:] for row in run_sql(exact_counts, data_dir)[1]}
+        views = defaultdict(list)
+        for row in pq.read_table(f"{data_dir}/web_events.parquet", filters=[("event_type", "=", 1)]).to_pylist():
+            views[row["event_time"].date().replace(day=1), row["page_name"]].append(row)
+        exact = {
+            page: tuple(len({row[name] for row in rows} - {None}) for name in ("visit_id", "cookie_id", "user_id"))
+            for page, rows in views.items()
+        }
         estimated = {row[:2]: row[2:] for row in jobs.approx_page_audience(spark, data_dir).collect()}
         assert estimated.keys() == exact.keys()
         assert all(estimated[page] == pytest.approx(exact[page], rel=0.03) for page in exact)
