@@ -18,28 +18,33 @@ ORDINARY_SIZE = 64
 PROBED_ITEMS = 32
 
 
-def top_triples(
-    lines: DataFrame, count: int, ordinary_size: int = ORDINARY_SIZE, measure_on: DataFrame | None = None
-) -> DataFrame:
+def top_triples(lines: DataFrame, items: DataFrame, count: int, ordinary_size: int = ORDINARY_SIZE) -> DataFrame:
     """The `count` triples held by the most baskets: `TRIPLE` in ascending order, `baskets` and `place`.
 
-    `lines` has the non-null columns `basket` and `item`; repeats change nothing. Ties go to the lower
-    triple. `ordinary_size` only chooses the method for a basket and has no effect on the result.
-    `measure_on` is a cheaper frame with at least as many rows per `basket`, such as the raw lines.
+    `lines` has the columns `basket` and `item_id`; repeats change nothing. `items` names the `item` of each
+    `item_id`, and several ids may share one. Ties go to the lower triple. `ordinary_size` only chooses
+    the method for a basket and has no effect on the result.
     """
-    oversized = _baskets_above(lines if measure_on is None else measure_on, ordinary_size)
-    if not oversized.isEmpty():
-        # Removing repeats takes a shuffle, which is only worth it if they may be what makes a basket large.
-        lines = stage(lines.distinct())
-        oversized = _baskets_above(lines, ordinary_size)
+    oversized = _baskets_above(lines, ordinary_size)
     if oversized.isEmpty():
-        counted = _count_in_place(lines)
+        contents = _name_items(lines, items)
     else:
-        ordinary, large = (lookup(lines, oversized, ["basket"], "item", how) for how in ("left_anti", "left_semi"))
+        # Removing repeats takes shuffles, which is only worth it if they may be what makes a basket large.
+        contents = stage(_name_items(stage(lines.distinct()), items).distinct())
+        oversized = _baskets_above(contents, ordinary_size)
+
+    if oversized.isEmpty():
+        counted = _count_in_place(contents)
+    else:
+        ordinary, large = (lookup(contents, oversized, ["basket"], "item", how) for how in ("left_anti", "left_semi"))
         counted = _add_large_baskets(*stage_all(_count_in_place(ordinary), large), count)
     return top(counted, count, [F.desc("baskets"), *TRIPLE])
 
 
+def _name_items(lines: DataFrame, items: DataFrame) -> DataFrame:
+    return lookup(lines, items, ["item_id"], spread_by="basket", how="inner").select("basket", "item")
+
+
 def _baskets_above(lines: DataFrame, size: int) -> DataFrame:
     return stage(lines.groupBy("basket").count().where(F.col("count") > size).select("basket"))
 

@@ -28,14 +28,10 @@ def order_months(orders: DataFrame, month: date | None = None) -> DataFrame:
 
 def products_per_order(lines: DataFrame, order_periods: DataFrame, products: DataFrame) -> DataFrame:
     """One row per known product in each order of `order_periods`, with the order's period."""
-    sold = (
-        lookup(lines, order_periods, ["order_id"], spread_by="product_id", how="inner")
-        .withColumnRenamed("gross", "revenue")
-        .groupBy("period", "order_id", "product_id")
-        .agg(*sums(*AMOUNTS))
-    )
+    sold = lines.withColumnRenamed("gross", "revenue").groupBy("order_id", "product_id").agg(*sums(*AMOUNTS))
     placement = products.select("product_id", "category", "segment")
-    return lookup(sold, placement, ["product_id"], spread_by="order_id", how="inner", sample_from=lines)
+    dated = lookup(sold, order_periods, ["order_id"], spread_by="product_id", how="inner", sample_from=lines)
+    return lookup(dated, placement, ["product_id"], spread_by="order_id", how="inner", sample_from=lines)
 
 
 def product_totals(sold: DataFrame) -> DataFrame:

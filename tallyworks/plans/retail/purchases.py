@@ -46,8 +46,7 @@ def transaction_summary(orders: DataFrame, members: DataFrame) -> DataFrame:
 def basket_triples(lineitem: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The three product names that the most orders hold together, with at least one unit of each."""
     bought = lineitem.where(is_finite("l_quantity") & (F.col("l_quantity") >= 1)).select(
-        F.col("l_orderkey").alias("basket"), F.col("l_partkey").alias("product_id")
+        F.col("l_orderkey").alias("basket"), F.col("l_partkey").alias("item_id")
     )
-    names = products.where(F.col("product").isNotNull()).select("product_id", F.col("product").alias("item"))
-    items = lookup(bought, names, ["product_id"], spread_by="basket", how="inner").select("basket", "item")
-    return top_triples(items, count, measure_on=bought).toDF("product_a", "product_b", "product_c", "baskets", "place")
+    names = products.where(F.col("product").isNotNull()).select("product_id", "product").toDF("item_id", "item")
+    return top_triples(bought, names, count).toDF("product_a", "product_b", "product_c", "baskets", "place")

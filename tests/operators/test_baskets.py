@@ -11,7 +11,8 @@ from tallyworks.operators.baskets import top_triples
 
 def ranked_by_spark(spark, baskets: list[list[int]], count: int, **options) -> list[tuple]:
     lines = [(number, item) for number, items in enumerate(baskets) for item in items]
-    best = top_triples(spark.createDataFrame(lines, "basket bigint, item int"), count, **options)
+    items = spark.range(1 + max(map(max, baskets))).selectExpr("id AS item_id", "id AS item")
+    best = top_triples(spark.createDataFrame(lines, "basket bigint, item_id bigint"), items, count, **options)
     return [tuple(row) for row in best.orderBy("place").drop("place").collect()]
 
 
