@@ -1,8 +1,11 @@
 """What must hold for every job: it agrees with its SQL statement on any input, and its plan can scale."""
 
+from functools import partial
+
 import pytest
 
 from tallyworks.catalog import all_jobs, equivalent_sql
+from tallyworks.sources.workspace import side_by_side
 from tests.helpers import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
@@ -34,13 +37,9 @@ def check_against_sql(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_tables(spark, data_root, name):
-    check_against_sql(spark, name, str(data_root / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    check_against_sql(spark, name, awkward_dir)
+def test_matches_sql_on_sample_awkward_and_empty_tables(spark, data_root, awkward_dir, empty_dir, name):
+    data_dirs = (str(data_root / "sf0.01"), awkward_dir, empty_dir)
+    side_by_side(spark, *(partial(check_against_sql, spark, name, data_dir) for data_dir in data_dirs))
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -49,9 +48,6 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, name):
     check_against_sql(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check_against_sql(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
