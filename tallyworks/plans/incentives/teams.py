@@ -87,12 +87,11 @@ def team_vs_peers(results: DataFrame, employees: DataFrame, plan: IncentivePlan
 
     The peers are the month's total minus the team, so teams are never paired with each other.
     """
-    advisor_months = results.distinct()
-    everyone = _program_totals(advisor_months, ["month_year"], plan).withColumnsRenamed(
-        {"advisors": "all_advisors", "points": "all_points"}
+    groups = stage(_program_totals(with_leaders(results.distinct(), employees), ["team_lead_id", "month_year"], plan))
+    teams = groups.where(F.col("team_lead_id").isNotNull())
+    everyone = groups.groupBy("month_year", "program").agg(
+        F.sum("advisors").alias("all_advisors"), F.sum("points").alias("all_points")
     )
-    in_a_team = with_leaders(advisor_months, employees).where(F.col("team_lead_id").isNotNull())
-    teams = _program_totals(in_a_team, ["team_lead_id", "month_year"], plan)
 
     team_pct = ratio("points", "advisors")
     peer_pct = ratio(F.col("all_points") - F.col("points"), F.col("all_advisors") - F.col("advisors"))

@@ -24,18 +24,17 @@ _LISTINGS = (
 
 def sales_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue, units and mean discount per `dimension` ('product', 'category', 'month', 'all') and `label`."""
-    totals = ["net", "quantity", "discount_pct", "lines"]
-
-    def add_up(key: Column) -> DataFrame:
-        return lines.groupBy(key).agg(*sums("net", "quantity", "discount_pct"), F.count("*").alias("lines"))
-
-    by_product = add_up(F.col("product_id")).join(products, "product_id", "left")
-    by_month = add_up(month_start("shipped_at").alias("month"))
-    by_month = by_month.withColumns({"month": month_text("month"), "all": F.lit("all")})
-    labelled = stack(
-        by_product.unpivot(totals, ["product", "category"], "dimension", "label"),
-        by_month.unpivot(totals, ["month", "all"], "dimension", "label"),
+    amounts = [*sums("net", "quantity", "discount_pct"), F.count("*").alias("lines")]
+    totals = (
+        lines.withColumn("month", month_start("shipped_at"))
+        .groupingSets([["product_id"], ["month"]], "product_id", "month")
+        .agg(F.grouping("month").alias("per_product"), *amounts)
+        .join(products, "product_id", "left")
     )
+    product_labels = F.create_map(F.lit("product"), "product", F.lit("category"), "category")
+    month_labels = F.create_map(F.lit("month"), month_text("month"), F.lit("all"), F.lit("all"))
+    labels = F.when(F.col("per_product") == 1, product_labels).otherwise(month_labels)
+    labelled = totals.select("*", F.explode(labels).alias("dimension", "label"))
     return labelled.groupBy("dimension", F.coalesce("label", F.lit(UNKNOWN)).alias("label")).agg(
         F.sum("net").alias("revenue"),
         F.sum("quantity").alias("units"),
