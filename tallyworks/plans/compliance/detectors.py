@@ -30,7 +30,7 @@ class StructuringRule:
 
 def structuring(feed: DataFrame, rule: StructuringRule = StructuringRule()) -> DataFrame:
     """Each customer and day that ends a span in which the rule is met. The window sees daily totals."""
-    # The first report decides whether a transaction qualifies; the many that do not travel as bare ids.
+    # The first report decides whether a transaction qualifies, so the other records must come along, as bare ids.
     marked = feed.withColumn("payment", F.when(rule.qualifies(), F.struct("customer_id", "booked_on", "amount")))
     days = (
         ledger.transactions(marked, "payment")

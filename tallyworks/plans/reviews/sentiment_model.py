@@ -1,8 +1,8 @@
 """A naive Bayes sentiment classifier over phrases of up to three words, cross-fitted in a single pass.
 
 Reviews are dealt into folds by their id, and each is scored by a model that never saw its fold, so no
-review's label influences its own prediction. A naive Bayes model is only counts: the model without a
-fold is the total minus that fold, and all folds are trained by one aggregation.
+review's label influences its own prediction. A naive Bayes model is only counts: the model for a
+fold is the sum of the other folds' counts, so all folds are trained by one aggregation.
 """
 
 from pyspark.sql import Column, DataFrame, Window

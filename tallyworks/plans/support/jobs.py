@@ -73,16 +73,11 @@ def moderation_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderation_scorecards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the scorecards per moderator and per content category, and return them as one table."""
     lines = stage(_log_lines(spark, data_dir))
-    moderators, categories = (
-        OutputFolder.for_data(spark, data_dir, output_dir)
-        .publish(
-            {
-                "moderator_scorecard": moderation.moderator_scorecard(lines),
-                "moderation_category_scorecard": moderation.scorecard(lines, ["category"]),
-            }
-        )
-        .values()
-    )
+    tables = {
+        "moderator_scorecard": moderation.moderator_scorecard(lines),
+        "moderation_category_scorecard": moderation.scorecard(lines, ["category"]),
+    }
+    moderators, categories = OutputFolder.for_data(spark, data_dir, output_dir).publish(tables).values()
     both = stack(moderators.withColumn("grain", F.lit("moderator")), categories.withColumn("grain", F.lit("category")))
     return both.select("grain", "agent_id", *categories.columns, "performance_tier")
 

@@ -57,7 +57,7 @@ def test_intermediate_results_and_default_outputs_lie_in_the_shared_folder(spark
     assert OutputFolder.for_data(spark, "some/data", None).root.startswith(shared)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "k8s://https://head:443"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
