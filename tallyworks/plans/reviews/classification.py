@@ -1,8 +1,9 @@
 """Sending reviews to a language model in batches. `tagging.parse_replies` reads what comes back."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import or_zero
 from tallyworks.operators.reshape import stack
 from tallyworks.plans.reviews.tagging import SENTIMENTS, THEMES, with_keyword_tags
 from tallyworks.sources.language_model import LanguageModel, ask, model_name
@@ -14,9 +15,12 @@ INSTRUCTIONS = (
     f"Themes: {', '.join(THEMES)}.\n\n"
 )
 
+# Long reviews are never cut; a batch is closed early once it holds about this much text.
+BATCH_CHARACTERS = 60_000
+
 # `review_id` is the last review of the batch; `request_digest` identifies the model and the prompt.
 REPLIES_SCHEMA = (
-    "batch_no bigint, review_id bigint, reviews bigint, model string, request_digest string, "
+    "first_review_id bigint, review_id bigint, reviews bigint, model string, request_digest string, "
     "classifier_reply string, error string"
 )
 
@@ -26,13 +30,17 @@ def _lines_in_id_order(line: Column) -> Column:
 
 
 def _batches(reviews: DataFrame, batch_size: int) -> DataFrame:
-    """A batch is a range of ids: it never exceeds `batch_size` reviews, and new reviews leave old batches alone."""
+    """Batches lie within ranges of `batch_size` ids, so that new reviews leave the old batches as they were."""
     as_json = F.to_json(F.struct(F.col("review_id").alias("id"), "product", F.col("review_text").alias("text")))
-    first_id = F.col("review_id") - F.pmod("review_id", F.lit(batch_size))
+    earlier_in_range = Window.partitionBy("id_range").orderBy("review_id").rowsBetween(Window.unboundedPreceding, -1)
+    text_before = or_zero(F.sum(F.length("review_text")).over(earlier_in_range))
     return (
         with_keyword_tags(reviews)
-        .groupBy(F.call_function("div", first_id, F.lit(batch_size)).alias("batch_no"))
+        .withColumn("id_range", F.col("review_id") - F.pmod("review_id", F.lit(batch_size)))
+        .withColumn("part", F.floor(text_before / BATCH_CHARACTERS))
+        .groupBy("id_range", "part")
         .agg(
+            F.min("review_id").alias("first_review_id"),
             F.max("review_id").alias("review_id"),
             F.count("*").alias("reviews"),
             F.concat(F.lit(INSTRUCTIONS), _lines_in_id_order(as_json)).alias("prompt"),
@@ -61,6 +69,5 @@ def classify(
         known = earlier_replies.select("request_digest", F.col("classifier_reply").alias("reply")).dropna()
         unanswered = batches.join(known, "request_digest", "left_anti")
         answered = stack(batches.join(known, "request_digest"), ask(unanswered, model, parallel_requests))
-    return answered.select(
-        "batch_no", "review_id", "reviews", "model", "request_digest", F.col("reply").alias("classifier_reply"), "error"
-    )
+    batch = ["first_review_id", "review_id", "reviews", "model", "request_digest"]
+    return answered.select(*batch, F.col("reply").alias("classifier_reply"), "error")

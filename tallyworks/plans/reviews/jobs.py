@@ -1,9 +1,10 @@
 """Review jobs over the product reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.plans.reviews import classification, report, sentiment_model, tagging
-from tallyworks.sources.language_model import LanguageModel, configured_model
+from tallyworks.sources.language_model import LanguageModel, ModelError, configured_model
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_existing, read_table
 from tallyworks.sources.schemas import PRODUCT_REVIEWS
@@ -55,12 +56,21 @@ def review_llm_classification(
 ) -> DataFrame:
     """Have a language model classify all reviews in batches; store and return its raw replies.
 
-    A rerun sends only batches that are new, changed or failed. Without a model, here or in the session's
-    settings, hand labels and keywords stand in for it.
+    Batches that fail are stored with their error, and the job fails only if all do. A rerun sends just the
+    batches that are new, changed or failed. Without a model, here or in the session's settings, hand
+    labels and keywords stand in for it.
     """
+    model = model or configured_model(spark)
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     earlier = read_existing(spark, [folder.path("review_replies")], classification.REPLIES_SCHEMA)
     reviews = read_table(spark, data_dir, PRODUCT_REVIEWS)
-    replies = classification.classify(reviews, model or configured_model(spark), earlier, batch_size, parallel_requests)
+    replies = classification.classify(reviews, model, earlier, batch_size, parallel_requests)
+    if model is None:
+        return folder.write_table("review_replies", replies)
+
     # Staged first, because the new table is computed from the one that it replaces.
-    return folder.write_table("review_replies", stage(replies))
+    stored = folder.write_table("review_replies", stage(replies))
+    answered, an_error = stored.agg(F.count("classifier_reply"), F.max("error")).first()
+    if an_error and not answered:
+        raise ModelError(f"no batch was answered: {an_error}")
+    return stored

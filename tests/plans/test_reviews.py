@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.briefings.jobs import weekly_narrative_reports
 from tallyworks.plans.reviews import jobs
+from tallyworks.plans.reviews.classification import BATCH_CHARACTERS
 from tallyworks.plans.reviews.report import sample_quotes
 from tallyworks.plans.reviews.sentiment_model import predict_out_of_fold
 from tallyworks.plans.reviews.tagging import SENTIMENTS, parse_replies
@@ -82,13 +83,24 @@ def test_whole_reviews_are_sent_in_batches_and_a_rerun_asks_only_what_is_open(sp
 
     replies, requests = classify("first", refuse=4)
     assert requests == [[0, 1, 2], [3, 4, 5], [6]]
-    assert values(replies, "batch_no", "error") == [(0, None), (1, "busy"), (2, None)]
+    assert values(replies, "first_review_id", "error") == [(0, None), (3, "busy"), (6, None)]
 
     replies, requests = classify("second")
     assert requests == [[3, 4, 5]]
     assert values(parse_replies(replies), "review_id", "sentiment") == [(number, "negative") for number in range(7)]
 
 
+def test_long_reviews_close_a_batch_early_and_a_dead_model_fails_the_job(spark, tmp_path):
+    def dead_model(prompt: str) -> str:
+        raise ModelError("unauthorised")
+
+    rows = [{"review_id": number, "review_text": "x" * (BATCH_CHARACTERS // 2)} for number in range(5)]
+    data_dir = write_tables(tmp_path, {"product_reviews": rows})
+    with pytest.raises(ModelError, match="unauthorised"):
+        jobs.review_llm_classification(spark, data_dir, model=dead_model, parallel_requests=1)
+    assert values(spark.table("review_replies"), "first_review_id", "review_id") == [(0, 1), (2, 3), (4, 4)]
+
+
 def test_without_a_model_the_replies_carry_the_keyword_tags(spark, awkward_dir, tmp_path):
     replies = jobs.review_llm_classification(spark, awkward_dir, str(tmp_path))
     by_keyword = jobs.review_keyword_themes(spark, awkward_dir).select("review_id", F.lower("sentiment"), "theme")

@@ -62,6 +62,18 @@ def test_late_rows_and_a_crash_change_nothing(spark, awkward_rows, tmp_path, mon
     assert_matches_sql(resumed, equivalent_sql(job), str(data_dir))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(jobs.stream_structuring_alerts, BANK_TRANSACTIONS), (jobs.stream_retry_alerts, UPI_TRANSACTIONS)],
+    ids=["structuring", "retries"],
+)
+def test_splitting_hot_keys_in_the_history_changes_nothing(spark, awkward_rows, tmp_path, job, table):
+    for half in (0, 1):
+        arrive(tmp_path, table, awkward_rows[table.name][half::2])
+    assert_matches_sql(job(spark, str(tmp_path), files_per_batch=1), equivalent_sql(job), str(tmp_path))
+
+
 def test_a_failure_that_arrives_later_from_the_month_before_raises_one_alert(spark, tmp_path):
     attempts = [
         ("success", "Success", datetime(2024, 2, 1, 0, 1)),
