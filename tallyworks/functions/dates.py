@@ -29,9 +29,12 @@ def _has_shape(text: ColumnOrName, shape: str) -> Column:
 
 def _parse_date(text: ColumnOrName, layouts: dict[str, str]) -> Column:
     """Pick the pattern by shape, so that each value is parsed once and failed parses stay rare."""
-    return first_match(
-        (_has_shape(text, shape), F.try_to_date(text, pattern)) for pattern, shape in layouts.items()
-    )
+
+    def parse(pattern: str) -> Column:
+        # A cast reads the commonest layout much faster than a pattern does.
+        return as_column(text).try_cast("date") if pattern == "yyyy-M-d" else F.try_to_date(text, pattern)
+
+    return first_match((_has_shape(text, shape), parse(pattern)) for pattern, shape in layouts.items())
 
 
 def parse_typed_date(text: ColumnOrName) -> Column:

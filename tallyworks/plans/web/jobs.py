@@ -38,7 +38,7 @@ def web_campaign_uplift(spark: SparkSession, data_dir: str, campaigns: Sequence[
 def web_traffic_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the site's traffic per month and overall. Also stores the three most viewed pages."""
     events = read_table(spark, data_dir, WEB_EVENTS)
-    totals = stage(visits.visit_totals(events).drop("cart"))
+    totals = stage(visits.visit_totals(events))
     tables = {"web_traffic_metrics": visits.traffic(events, totals), "web_top_pages": visits.top_pages(events)}
     return OutputFolder.for_data(spark, data_dir, output_dir).publish(tables)["web_traffic_metrics"]
 

@@ -42,28 +42,33 @@ def visit_totals(events: DataFrame) -> DataFrame:
     run_no = F.shiftright("sequence_number", 6)
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("sequence_number", F.lit(64)))
     masks = {name: F.bit_or(F.when(is_event(kind), own_bit).otherwise(0)) for name, kind in EVENT_COUNTS.items()}
-    in_cart = is_event(CART_ADD) & F.col("product_id").isNotNull() & F.col("page_name").isNotNull()
     runs = events.groupBy("visit_id", run_no).agg(
         F.min("user_id").alias("user_id"),
         F.min("event_time").alias("visit_start"),
         *(F.bit_count(mask).alias(name) for name, mask in masks.items()),
         F.bool_or(holds(is_event(PAGE_VIEW) & (F.col("page_name") == "Checkout"))).alias("saw_checkout"),
-        F.collect_set(F.when(in_cart, F.struct("sequence_number", "page_name"))).alias("cart"),
     )
     return runs.groupBy("visit_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("visit_start").alias("visit_start"),
         *sums(*EVENT_COUNTS),
         F.bool_or("saw_checkout").alias("saw_checkout"),
-        F.sort_array(F.flatten(F.collect_list("cart"))).alias("cart"),
     )
 
 
+def _carts(events: DataFrame) -> DataFrame:
+    """The names of the products that each visit added, in order. Nothing is collected but that text's parts."""
+    added = events.where(is_event(CART_ADD) & F.col("product_id").isNotNull() & F.col("page_name").isNotNull())
+    in_order = F.sort_array(F.collect_set(F.struct("sequence_number", "page_name")))
+    return added.groupBy("visit_id").agg(F.array_join(in_order["page_name"], ", ").alias("cart_products"))
+
+
 def visit_summary(events: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
     """Each visit with its counts, its cart in order, and the first listed campaign that ran when it started."""
     day = F.to_date("visit_start")
     campaign = first_match((day.between(campaign.start, campaign.end), campaign.name) for campaign in campaigns)
-    return visit_totals(events).select(
+    visits = visit_totals(events).join(_carts(events), "visit_id", "left")
+    return visits.select(
         "visit_id",
         "user_id",
         "visit_start",
@@ -73,7 +78,7 @@ def visit_summary(events: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame
         "ad_clicks",
         (F.col("purchases") > 0).cast("int").alias("purchase"),
         campaign.cast("string").alias("campaign"),
-        F.when(F.array_size("cart") > 0, F.array_join("cart.page_name", ", ")).alias("cart_products"),
+        "cart_products",
     )
 
 
