@@ -45,11 +45,11 @@ def _slice_hot_histories(events: DataFrame, key: str, position: Column, event: C
     # The sample is drawn once, so that a retried task cuts at the same events.
     cuts = checkpoint(sample.agg(F.sort_array(F.collect_list(cut)))).scalar()
 
-    # A binary search for the number of cuts at or before each event.
-    sliced = sliced.withColumn("_hot", is_hot)
+    # A binary search for the number of cuts at or before each event. Other keys stay in slice 0.
+    sliced = sliced.withColumn("_position", F.when(is_hot, position))
     for power in reversed(range(max_cuts.bit_length())):
         further = F.col("_slice") + 2**power
-        reached = F.col("_hot") & (F.get(cuts, further - 1)["position"] <= position)
+        reached = F.col("_position") >= F.get(cuts, further - 1)["position"]
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
     next_cut = F.get(cuts, "_slice")
     same_key = next_cut["position"][key].eqNullSafe(F.col(key))
