@@ -59,7 +59,7 @@ def _phrase_weights(labelled: DataFrame) -> DataFrame:
 
 
 def predict_out_of_fold(reviews: DataFrame) -> DataFrame:
-    """Every review with its `predicted` sentiment and the model's `confidence` in it, from 0 to 1."""
+    """Every review with its `predicted` sentiment and a `confidence` from 0 to 1, which errs on the high side."""
     dealt = reviews.withColumn("fold", F.pmod(F.hash("review_id"), F.lit(FOLDS)))
     labelled = dealt.where(F.col("sentiment_label").isin(*SENTIMENTS))
     # One row per fold.
@@ -74,7 +74,7 @@ def predict_out_of_fold(reviews: DataFrame) -> DataFrame:
         .join(F.broadcast(priors), "fold", "left")
     )
 
-    # Each word is counted once per phrase length; dividing by that keeps the confidence from saturating.
+    # Each word is counted once per phrase length; dividing by that tempers the confidence.
     scores = {name: or_zero(name) / LONGEST_PHRASE + or_zero(f"{name}_prior") for name in SENTIMENTS}
     scored = evidence.withColumns(scores)
     best = F.greatest(*SENTIMENTS)
