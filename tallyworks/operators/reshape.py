@@ -26,8 +26,8 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 def with_blank_row(frame: DataFrame, **labels: object) -> DataFrame:
     """Add a row that is null but for its labels, so that a total appears even if nothing falls under it."""
-    blank = frame.sparkSession.range(0, 1, numPartitions=1).select(*named({k: F.lit(v) for k, v in labels.items()}))
-    return stack(frame, blank)
+    one_row = frame.sparkSession.range(0, 1, numPartitions=1)
+    return stack(frame, one_row.select(*(F.lit(label).alias(name) for name, label in labels.items())))
 
 
 def top(frame: DataFrame, count: int, order: Sequence[ColumnOrName]) -> DataFrame:
