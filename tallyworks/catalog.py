@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,13 @@ def all_jobs() -> dict[str, Job]:
     """Every batch and streaming job by name, subject by subject."""
     packages = [f"{plans.__name__}.{subject.name}" for subject in pkgutil.iter_modules(plans.__path__)]
     modules = [importlib.import_module(f"{package}.jobs") for package in [*packages, "tallyworks.streaming"]]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -29,5 +29,9 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 def piece_count(frame: DataFrame, rows: float) -> int:
     """Into how many pieces so many of the frame's rows should be split for a shuffle."""
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(int(rows / ROWS_PER_PIECE) + 1, MAX_PIECES_PER_TASK * tasks)
+    return min(int(rows / ROWS_PER_PIECE) + 1, MAX_PIECES_PER_TASK * shuffle_tasks(frame))
+
+
+def shuffle_tasks(frame: DataFrame) -> int:
+    """Between how many tasks the frame's session divides a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -35,6 +35,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tallyworks/scratch/{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    path = scratch_folder(spark)
+    files.make_folder(spark, path)
+    files.discard_on_exit(spark, path)
+    return path
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute an aggregate now, so that several outputs can share one pass over the facts."""
     spark = frame.sparkSession
