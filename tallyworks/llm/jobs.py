@@ -5,11 +5,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import language_id, line_dedup, simhash
+from tallyworks.llm import language_id, line_dedup, simhash, toxicity
+from tallyworks.llm.embedding_dedup import MIN_COSINE, PivotIndex, near_duplicate_vectors
 from tallyworks.llm.minhash import MinHash, as_hex
+from tallyworks.llm.ngrams import kneser_ney
 from tallyworks.llm.packing.pieces import SEQUENCE_TOKENS, cut_into_pieces
 from tallyworks.llm.packing.sequences import pack
-from tallyworks.llm.tables import DOCUMENTS, PAGES, in_fold
+from tallyworks.llm.sentence_pieces import codec
+from tallyworks.llm.sentence_pieces.model import PieceModel
+from tallyworks.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, in_fold
 from tallyworks.llm.warc.reader import locate_records, read_records, resolve_revisits
 from tallyworks.llm.warc.records import payload_digest
 from tallyworks.llm.warc.writer import write_archives
@@ -18,6 +22,7 @@ from tallyworks.sources.workspace import temporary_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str) -> str:
@@ -66,11 +71,36 @@ def archived_pages(
     )
 
 
+def embedding_groups(
+    spark: SparkSession, data_dir: str, min_cosine: float = MIN_COSINE, index: PivotIndex = PivotIndex()
+) -> DataFrame:
+    """Every embedding's number of near duplicates and the group that it belongs to."""
+    return near_duplicate_vectors(read_table(spark, data_dir, EMBEDDINGS), min_cosine, index)
+
+
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    toxic_from: float = toxicity.TOXIC_FROM,
+    max_examples: int = toxicity.MAX_EXAMPLES,
+) -> DataFrame:
+    """The chance that each document is toxic, with the words and the examples that say so.
+
+    The labels of a third of the documents are not used; those documents are marked `held_out`.
+    """
+    docs, labels, held_out = read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, LABELS), in_fold(1, 3)
+    model = toxicity.learn_toxicity(docs, labels.where(~held_out), max_examples=max_examples)
+    predicted = (F.col("found.score") >= toxic_from).cast("int").alias("predicted")
+    found = docs.withColumn("found", toxicity.assess(model, "text"))
+    return found.select("doc_id", held_out.alias("held_out"), "found.score", predicted, "found.words", "found.neighbours")
+
+
 def documents_without_boilerplate(
     spark: SparkSession, data_dir: str, min_sites: int = line_dedup.MIN_SITES
 ) -> DataFrame:
     """Every document without the lines that many sources share."""
-    cleaned = line_dedup.remove_boilerplate(read_table(spark, data_dir, DOCUMENTS), min_sites=min_sites)
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    cleaned = line_dedup.remove_boilerplate(docs, min_sites=min_sites, count_as="lines_removed")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -84,3 +114,24 @@ def packed_pieces(
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = cut_into_pieces(read_table(spark, data_dir, DOCUMENTS), tokenizer_path(tokenizer), end_id, capacity)
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_TOKENIZER) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives back its text."""
+    model = PieceModel.from_file(tokenizer_path(tokenizer))
+    encoded = codec.encode(read_table(spark, data_dir, DOCUMENTS), model)
+    round_trip = codec.decode("token_ids", model).eqNullSafe(F.col("text"))
+    n_tokens = F.array_size("token_ids").cast("bigint")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", round_trip.alias("round_trip"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = kneser_ney.ORDER) -> DataFrame:
+    """Every document's log probability and perplexity under an n-gram model of the corpus.
+
+    The model is counted on nine tenths of the documents; the rest are marked `held_out`.
+    """
+    docs = read_table(spark, data_dir, DOCUMENTS).withColumn("held_out", in_fold(0, 10))
+    model = kneser_ney.train(docs.where(~F.col("held_out")), order)
+    scored = docs.withColumn("found", kneser_ney.score(model, "text")).select("doc_id", "held_out", "found.*")
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")

@@ -18,17 +18,21 @@ SAFE_DISTANCE = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
+    count_as: str | None = None,
 ) -> DataFrame:
-    """Take every line that occurs on `min_sites` or more sites out of `text`, and count them in `lines_removed`.
+    """Take every line that occurs on `min_sites` or more sites out of `text`.
 
     Lines end at a line feed and are compared by a 64-bit hash, without the white space around them.
     Blank lines stay, as does a line that one site repeats any number of times. A null site adds nothing
     to a line's spread, but its documents are cleaned too.
 
     Every row is returned, also repeated rows and rows with a null `doc_id`. A null text stays null, and
-    a text of nothing but boilerplate becomes empty. Other columns pass through whatever their names,
-    but for an earlier `lines_removed`, which is replaced. An empty table gives an empty result.
+    a text of nothing but boilerplate becomes empty. Other columns pass through whatever their names, and
+    an empty table gives an empty result. `count_as` names an extra column with the number of lines removed.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key")
     lines = docs.select(key, F.col(site).cast("string").alias("site"), F.posexplode(_lines(F.col("text"))))
@@ -44,7 +48,8 @@ def remove_boilerplate(
     marked = marked.withColumn("lines", F.when(positions.isNotNull(), _lines(text)))
     cleaned = F.coalesce(F.array_join(_without(F.col("lines"), positions), "\n"), text)
     row = F.col("row").withField("text", cleaned)
-    row = row.withField("lines_removed", F.coalesce(F.array_size(positions), F.lit(0)))
+    if count_as:
+        row = row.withField(count_as, F.coalesce(F.array_size(positions), F.lit(0)))
     return marked.select(row.alias("row")).select("row.*")
 
 
