@@ -28,6 +28,7 @@ TALLIED_SUMS = 4
 
 _BUCKET_BITS = 13
 _SHARD_SHIFT = 32 + _BUCKET_BITS
+_SUMMARY_SCHEMA = "entries bigint, totals array<bigint>, by_sum array<array<bigint>>"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -67,11 +68,10 @@ class HashTable:
         spark = blocks.sparkSession
         placeholders = spark.range(self.shards).selectExpr("CAST(id AS int) AS shard")
         dealt = blocks.unionByName(placeholders, allowMissingColumns=True).repartitionById(self.shards, "shard")
-        summaries = dealt.mapInArrow(
-            partial(_write_shard, table=self), "entries bigint, totals array<bigint>, by_sum array<array<bigint>>"
-        )
+        # The shuffle is as large as the table. Spark reads this setting when a query is defined, not when it runs.
         with _settings(spark, {_RELEASE_SHUFFLES: "true"}):
-            entries, totals, by_sum = (np.sum(column, axis=0) for column in zip(*summaries.collect()))
+            summaries = dealt.mapInArrow(partial(_write_shard, table=self), _SUMMARY_SCHEMA).collect()
+        entries, totals, by_sum = (np.sum(column, axis=0) for column in zip(*summaries))
         return TableSummary(int(entries), totals, by_sum)
 
     def get(self, hashes: np.ndarray, columns: slice = slice(None)) -> np.ndarray:
