@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.packing.pieces import SEQUENCE_TOKENS
 from tallyworks.llm.packing.plan import GROUPS, SMALL_SHARE, Placement, plan_packing
+from tallyworks.operators.reshape import stack
 from tallyworks.operators.sizing import shuffle_tasks
 from tallyworks.sources.workspace import stage
 
@@ -25,7 +26,7 @@ def pack(
     null or outside 1 to `capacity` is an error.
     """
     length = F.col("length").cast("bigint").alias("length")
-    part = F.pmod(F.xxhash64("doc_id", "piece"), shuffle_tasks(pieces)).alias("part")
+    part = F.pmod(F.xxhash64("doc_id", "piece"), shuffle_tasks(pieces)).cast("int").alias("part")
     rows = stage(pieces.select(length, part, F.struct("*").alias("row")))
     counts = stage(rows.groupBy("length", "part").count())
 
@@ -45,8 +46,11 @@ def _rank_within_length(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. A length is sorted in parts, so a common one fills no task."""
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     earlier = counts.select("length", "part", (up_to_here - F.col("count")).alias("earlier"))
-    in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("row.doc_id", "row.piece"))
-    return rows.join(earlier, ["length", "part"]).select("length", "row", (F.col("earlier") + in_part - 1).alias("rank"))
+    # A row with the number of pieces in earlier parts leads each part, and starts the count there.
+    dealt = stack(rows, earlier).repartitionById(shuffle_tasks(rows), "part")
+    in_part = Window.partitionBy("length", "part").orderBy(F.asc_nulls_last("earlier"), "row.doc_id", "row.piece")
+    rank = F.sum(F.coalesce("earlier", F.lit(1))).over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    return dealt.select("length", "row", rank.alias("rank")).where(F.col("row").isNotNull())
 
 
 def assemble(packed: DataFrame) -> DataFrame:
