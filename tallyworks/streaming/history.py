@@ -6,36 +6,39 @@ Keeping such rows as executor state would let it grow for ever. Here a batch rea
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_start
 from tallyworks.sources.readers import read_existing
+from tallyworks.streaming.append_log import AppendLog
+
+
+def _by_month_and_day(rows: DataFrame) -> DataFrameWriter:
+    return rows.sortWithinPartitions("month", "day").write.partitionBy("month")
 
 
 @dataclass(frozen=True)
 class History:
-    """Rows filed by the month of their `time` column and by batch. A replayed batch rewrites its own files."""
+    """Rows filed by the month of their `time` column, and sorted by day so that readers can skip row groups."""
 
     path: str
     time: str
 
-    def _filed(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        day = F.to_date(self.time)
-        return batch.withColumns({"month": month_start(day), "batch_id": F.lit(batch_id).cast("bigint"), "day": day})
+    def _log(self, batch: DataFrame) -> AppendLog:
+        return AppendLog(batch.sparkSession, self.path, _by_month_and_day)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch, sorted by day so that readers can skip row groups."""
-        in_order = self._filed(batch, batch_id).sortWithinPartitions("month", "batch_id", "day")
-        writer = in_order.write.partitionBy("month", "batch_id").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def near(self, batch: DataFrame, batch_id: int, days: int) -> DataFrame:
-        """The rows of earlier batches that lie at most `days` days from some row of this one."""
-        filed = self._filed(batch, batch_id)
+        """Store a batch. Do this last, so that a batch that is stopped and replayed does not meet itself."""
+        day = F.to_date(self.time)
+        self._log(batch).append(batch.withColumns({"day": day, "month": month_start(day)}), batch_id)
+
+    def near(self, batch: DataFrame, days: int) -> DataFrame:
+        """The stored rows that lie at most `days` days from some row of the batch."""
+        dated, folders = batch.withColumn("day", F.to_date(self.time)), self._log(batch).folders()
         # At most one value per calendar day comes back.
-        own_days = [row.day for row in filed.select("day").distinct().collect()] if batch_id else []
+        own_days = [row.day for row in dated.select("day").distinct().collect()] if folders else []
         wanted = sorted({day + timedelta(days=offset) for day in own_days for offset in range(-days, days + 1)})
-        month_folders = sorted({f"{self.path}/month={day.replace(day=1)}" for day in wanted})
-        stored = read_existing(batch.sparkSession, month_folders, filed.schema, basePath=self.path)
-        return stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(wanted)).select(*batch.columns)
+        months = sorted({f"{folder}/month={day.replace(day=1)}" for folder in folders for day in wanted})
+        stored = read_existing(batch.sparkSession, months, dated.schema)
+        return stored.where(F.col("day").isin(wanted)).select(*batch.columns)

@@ -17,8 +17,23 @@ from tallyworks.sources.schemas import BANK_TRANSACTIONS, SUBSCRIPTIONS, UPI_TRA
 from tallyworks.sources.workspace import scratch_folder
 from tallyworks.streaming import monitors, retry_alerts, structuring_alerts
 
+Sink = Callable[[DataFrame, int], None]
 
-def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], table_path: str, poll_seconds: int | None) -> None:
+
+def _reading_once(sink: Sink) -> Sink:
+    """For a sink that uses its batch several times."""
+
+    def with_cached_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return with_cached_batch
+
+
+def _run(rows: DataFrame, sink: Sink, table_path: str, poll_seconds: int | None) -> None:
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
     writer.option("checkpointLocation", f"{table_path}/_progress").start().awaitTermination()
@@ -65,7 +80,7 @@ def stream_structuring_alerts(
     table = monitors.structuring_table(spark, output_dir or scratch_folder(spark))
     feed = read_stream(spark, data_dir, BANK_TRANSACTIONS, files_per_batch)
     payments = structuring_alerts.suspicious_payments(feed, rule)
-    _run(payments, partial(structuring_alerts.add_batch, table, rule), table.path, poll_seconds)
+    _run(payments, _reading_once(partial(structuring_alerts.add_batch, table, rule)), table.path, poll_seconds)
     return table.read()
 
 
@@ -79,5 +94,5 @@ def stream_retry_alerts(
     """Write one alert for each success that quickly follows a failure to the same receiver."""
     alerts = retry_alerts.RetryAlerts(spark, output_dir or scratch_folder(spark))
     payments = read_stream(spark, data_dir, UPI_TRANSACTIONS, files_per_batch)
-    _run(retry_alerts.attempts(payments), alerts.add_batch, alerts.path, poll_seconds)
+    _run(retry_alerts.attempts(payments), _reading_once(alerts.add_batch), alerts.path, poll_seconds)
     return alerts.read()

@@ -9,6 +9,7 @@ from tallyworks.operators.lookup import lookup
 from tallyworks.plans.fraud.rules import with_quick_retry
 from tallyworks.sources.readers import read_existing
 from tallyworks.sources.schemas import UPI_TRANSACTIONS
+from tallyworks.streaming.append_log import AppendLog
 from tallyworks.streaming.history import History
 
 ALERT_COLUMNS = ("transaction_id", "sender_id", "receiver_id", "txn_time", "amount")
@@ -26,7 +27,7 @@ def _alerts_among(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RetryAlerts:
-    """The alerts and the history of attempts in a job's output folder. A replayed batch rewrites its own part."""
+    """The alerts and the history of attempts in a job's output folder. A replayed batch changes nothing."""
 
     spark: SparkSession
     output_dir: str
@@ -36,18 +37,22 @@ class RetryAlerts:
         """The monitor's own folder."""
         return f"{self.output_dir}/retry_alerts"
 
+    @property
+    def _alerts(self) -> AppendLog:
+        return AppendLog(self.spark, f"{self.path}/alerts")
+
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write the alerts that a batch of `attempts` completes, and remember it. Fits `foreachBatch`."""
         history, pair = History(f"{self.path}/history", "txn_time"), ["sender_id", "receiver_id"]
         touched = batch.select(*pair).distinct()
-        earlier = lookup(history.near(batch, batch_id, days=1), touched, pair, "transaction_id", how="left_semi")
+        earlier = lookup(history.near(batch, days=1), touched, pair, "transaction_id", how="left_semi")
         if batch_id > 0:
             earlier.persist()
         try:
             # Whatever the history gives without this batch was already written by an earlier one.
             known, now = _alerts_among(earlier), _alerts_among(batch.unionByName(earlier))
             fresh = now.join(known, "transaction_id", "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{self.path}/alerts/batch_id={batch_id}")
+            self._alerts.append(fresh, batch_id)
         finally:
             earlier.unpersist()
         history.append(batch, batch_id)
@@ -55,4 +60,4 @@ class RetryAlerts:
     def read(self) -> DataFrame:
         """All alerts so far, one per successful payment."""
         schema = ", ".join(f"{name} {UPI_TRANSACTIONS.columns[name]}" for name in ALERT_COLUMNS)
-        return read_existing(self.spark, [f"{self.path}/alerts"], schema)
+        return read_existing(self.spark, self._alerts.folders(), schema)

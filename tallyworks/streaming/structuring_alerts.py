@@ -20,7 +20,7 @@ def add_batch(alerts: UpsertTable, rule: StructuringRule, batch: DataFrame, batc
     Spans further out are seen only in part. Their counts are too low, which the table's merge ignores.
     """
     history, payments = History(f"{alerts.path}/history", "booked_on"), batch.distinct()
-    nearby = history.near(batch, batch_id, days=rule.days - 1)
+    nearby = history.near(batch, days=rule.days - 1)
     earlier = lookup(nearby, batch.select("customer_id").distinct(), ["customer_id"], "transaction_id", "left_semi")
     span_ends = F.array(*(F.date_add("booked_on", days) for days in range(rule.days)))
     spans = (

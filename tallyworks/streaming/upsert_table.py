@@ -5,19 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources import files
 from tallyworks.sources.readers import read_existing
-
-_COMPLETE = "_COMPLETE"
+from tallyworks.streaming.pointer import Commit, Pointer
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch adds a folder with the rows that it changed; every so often one holds the whole table.
 
-    `merge` reduces any versions of a key's row to the current one. A folder counts once it is marked
-    complete, and a batch writes only its own. A stop therefore never shows half a batch, and a replay
-    writes the same folder again. Folders before the latest whole one are no longer read.
+    `merge` reduces any versions of a key's row to the current one. A folder counts once the pointer names
+    it, so a stop never shows half a batch. Two sets of folder names are used in turn: the table never takes
+    more than two copies and their changes, and a running reader has a whole round before its files change.
     """
 
     spark: SparkSession
@@ -27,26 +25,24 @@ class UpsertTable:
     compact_after: int = 16
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch of new and changed rows. Fits `foreachBatch`."""
-        earlier = self._live_folders(before_batch=batch_id)
-        whole = not earlier or len(earlier) >= self.compact_after
-        if whole:
-            changes = changes.unionByName(read_existing(changes.sparkSession, earlier, self.schema))
-        folder = f"{self.path}/{batch_id:012d}-{'whole' if whole else 'changes'}"
-        self.merge(changes).write.mode("overwrite").parquet(folder)
-        files.write_text(self.spark, f"{folder}/{_COMPLETE}", "")
+        """Apply one batch of new and changed rows. A replayed batch changes nothing. Fits `foreachBatch`."""
+        pointer = Pointer(self.spark, self.path)
+        if (last := pointer.before(batch_id)) is None:
+            # A stream with state brings it up to date only when the batch is read.
+            changes.write.format("noop").mode("append").save()
+            return
+        generation, place = divmod(batch_id, self.compact_after)
+        if place == 0 and last.folders:
+            changes = changes.unionByName(self._versions(changes.sparkSession, last))
+        folder = f"{generation % 2}-changes-{place}" if place else f"{generation % 2}-whole"
+        self.merge(changes).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        pointer.write(Commit(batch_id, (*last.folders[:place], folder)))
 
     def read(self) -> DataFrame:
         """The current row of every key. Safe to call while the stream runs."""
-        folders = self._live_folders()
-        versions = read_existing(self.spark, folders, self.schema)
-        return self.merge(versions) if len(folders) > 1 else versions
-
-    def _live_folders(self, before_batch: float = float("inf")) -> list[str]:
-        live: list[str] = []
-        for marker in sorted(files.matching(self.spark, f"{self.path}/*/{_COMPLETE}")):
-            folder = marker.rpartition("/")[0]
-            batch_id, kind = folder.rpartition("/")[2].split("-")
-            if int(batch_id) < before_batch:
-                live = [folder] if kind == "whole" else [*live, folder]
-        return live
+        last = Pointer(self.spark, self.path).read()
+        versions = self._versions(self.spark, last)
+        return self.merge(versions) if len(last.folders) > 1 else versions
+
+    def _versions(self, spark: SparkSession, commit: Commit) -> DataFrame:
+        return read_existing(spark, [f"{self.path}/{name}" for name in commit.folders], self.schema)

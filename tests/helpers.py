@@ -67,6 +67,22 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def record_plans(spark: SparkSession, monkeypatch) -> list[str]:
+    """A list that receives the plan of every frame that is written or checkpointed from now on."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def recording(action):
+        def record(frame, *arguments):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    return plans
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change SQL settings for the length of a block."""

@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.catalog import equivalent_sql
 from tallyworks.sources.schemas import BANK_TRANSACTIONS, SUBSCRIPTIONS, UPI_TRANSACTIONS, Table
+from tallyworks.sources.workspace import side_by_side
 from tallyworks.streaming import jobs, monitors
+from tallyworks.streaming.append_log import AppendLog
 from tallyworks.streaming.retry_alerts import RetryAlerts
 from tallyworks.streaming.upsert_table import UpsertTable
-from tests.helpers import arrow_table, assert_matches_sql, values
+from tests.helpers import arrow_table, assert_matches_sql, record_plans, values
 
 MONITORS = [
     pytest.param(jobs.stream_daily_fraud_rate, UPI_TRANSACTIONS, UpsertTable, "upsert", id="daily fraud rate"),
@@ -129,7 +132,29 @@ def test_an_upsert_table_compacts_and_ignores_unfinished_batches(spark, tmp_path
     assert table.read().isEmpty()
     for batch_id, key in [(0, "a"), (1, "b"), (2, "a"), (2, "a")]:
         table.upsert(rows((key, batch_id)), batch_id)
-    rows(("a", 99)).write.parquet(str(tmp_path / "000000000003-changes"))
+    rows(("a", 99)).write.parquet(str(tmp_path / "1-changes-1"))
+    (tmp_path / "_pointer-1").write_text("[3, [")
 
     assert values(table.read(), "key", "version") == [("a", 2), ("b", 1)]
-    assert all("2-whole" in path for path in table.read().inputFiles())
+    assert all("1-whole" in path for path in table.read().inputFiles())
+
+
+def test_folders_stay_few_over_many_batches(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path / "log"), fan_in=2)
+    table = UpsertTable(spark, str(tmp_path / "table"), "id bigint", lambda rows: rows.distinct(), compact_after=3)
+    for batch_id in [*range(14), 13]:
+        rows = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        side_by_side(spark, partial(log.append, rows, batch_id), partial(table.upsert, rows, batch_id))
+        assert len(log.folders()) == (batch_id + 1).bit_count()
+    assert values(spark.read.parquet(*log.folders()), "id") == values(table.read(), "id") == list(range(14))
+    assert [len(list((tmp_path / name).glob("*/_SUCCESS"))) for name in ("log", "table")] == [7, 6]
+    with pytest.raises(RuntimeError, match="ends at batch 13"):
+        log.append(rows, 0)
+
+
+@pytest.mark.parametrize(("job", "table", "sink", "write"), MONITORS[2:])
+def test_alert_monitors_read_each_batch_once(spark, awkward_rows, tmp_path, monkeypatch, job, table, sink, write):
+    plans = record_plans(spark, monkeypatch)
+    arrive(tmp_path, table, awkward_rows[table.name])
+    job(spark, str(tmp_path))
+    assert len(plans) >= 2 and all("InMemoryTableScan" in plan for plan in plans)
