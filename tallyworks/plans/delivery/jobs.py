@@ -1,6 +1,7 @@
 """Delivery jobs over the food orders of all platforms."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,8 @@ def platform_comparison(
     the delivery orders are read, which already name their platform.
     """
     if feeds:
-        sources = {name: read_path(spark, f"{data_dir}/{path}", DELIVERY_ORDERS) for name, path in feeds.items()}
+        any_columns = replace(DELIVERY_ORDERS, required=())
+        sources = {name: read_path(spark, f"{data_dir}/{path}", any_columns) for name, path in feeds.items()}
         orders = combine_feeds(sources, tag="platform")
     else:
         orders = read_table(spark, data_dir, DELIVERY_ORDERS)

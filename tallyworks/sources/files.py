@@ -5,9 +5,12 @@ They go through Hadoop, so they work on whatever storage the session can read.
 
 import hashlib
 from contextlib import closing
+from functools import lru_cache
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,12 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, hadoop_pattern = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or []]
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address of a path, with the scheme of the storage on which Spark would look for it."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -69,9 +66,32 @@ def discard_on_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of a file's or folder's place, age, size and file count. It changes when data arrives."""
-    file_system, hadoop_path = _resolve(spark, path)
-    status, content = file_system.getFileStatus(hadoop_path), file_system.getContentSummary(hadoop_path)
-    place, age = status.getPath().toString(), status.getModificationTime()
-    return short_digest(f"{place} {age} {content.getLength()} {content.getFileCount()}")
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> frozenset[str]:
+    """The lower-case names of the columns in one Parquet file, from its footer."""
+    file_system, hadoop_path = _resolve(spark, unquote(uri))
+    status = file_system.getFileStatus(hadoop_path)
+    return _footer_columns(spark, unquote(uri), (status.getLen(), status.getModificationTime()))
+
+
+@lru_cache(maxsize=256)
+def _footer_columns(spark: SparkSession, path: str, version: tuple[int, int]) -> frozenset[str]:
+    """`version` is only part of the cache's key, so that a changed file is read again."""
+    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    source = opener.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        return frozenset(field.getName().lower() for field in reader.getFileMetaData().getSchema().getFields().toArray())
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the path, size and modification time of every data file at or below the paths."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return short_digest(str(tuple(listing.agg(F.count("*"), digest).first())))

@@ -1,21 +1,24 @@
-"""Writing a job's results. Each output is a named subfolder that a rerun replaces."""
+"""Writing a job's results. Each output is a named subfolder that a successful rerun replaces."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.sources.files import short_digest
+from tallyworks.sources import files
 from tallyworks.sources.workspace import shared_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
 DATABASE_SETTING = "spark.tallyworks.database"
+# Replaced outputs are kept in this subfolder. How long is left to the retention rules of the storage.
+EARLIER_VERSIONS = "_replaced"
 
 _CSV_OPTIONS = {
     "header": True,
@@ -40,7 +43,7 @@ class OutputFolder:
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "OutputFolder":
         """`output_dir`, or else a fixed place in the shared folder for the results of this data folder."""
-        default_name = f"tallyworks/outputs/{short_digest(str(data_dir))}"
+        default_name = f"tallyworks/outputs/{files.short_digest(str(data_dir))}"
         return cls(spark, str(output_dir or f"{shared_folder(spark)}/{default_name}"))
 
     def path(self, name: str) -> str:
@@ -68,20 +71,32 @@ class OutputFolder:
             writer = frame.repartition(tasks, F.hash(partition_by)).write.partitionBy(partition_by)
         else:
             writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
-        log.info("wrote %s", self.path(name))
+        self._replace(name, writer.parquet)
         self._enter_in_catalog(name, frame.schema, partition_by)
         return self.read_table(name, frame.schema)
 
     def write_period(self, name: str, frame: DataFrame, partition_by: str, period: date) -> DataFrame:
         """Replace one period of a partitioned table, leave the others alone, and return its stored rows."""
         in_period = F.col(partition_by) == period
-        path = self.path(f"{name}/{partition_by}={period.isoformat()}")
-        frame.where(in_period).drop(partition_by).write.mode("overwrite").parquet(path)
-        log.info("wrote %s", path)
+        writer = frame.where(in_period).drop(partition_by).write
+        self._replace(f"{name}/{partition_by}={period.isoformat()}", writer.parquet)
         self._enter_in_catalog(name, frame.schema, partition_by)
         return self.read_table(name, frame.schema).where(in_period)
 
+    def _replace(self, name: str, write: Callable[[str], None]) -> None:
+        """Write beside the output and switch over only when that has succeeded."""
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        target, draft = self.path(name), self.path(f"_draft-{version}")
+        try:
+            write(draft)
+        except Exception:
+            files.discard_on_exit(self.spark, draft)
+            raise
+        if files.exists(self.spark, target):
+            files.rename(self.spark, target, self.path(f"{EARLIER_VERSIONS}/{version}/{name}"))
+        files.rename(self.spark, draft, target)
+        log.info("wrote %s", target)
+
     def _enter_in_catalog(self, name: str, schema: StructType, partition_by: str | None) -> None:
         database = self.spark.conf.get(DATABASE_SETTING, None)
         if not database:
@@ -98,8 +113,7 @@ class OutputFolder:
         """Replace the folder `<name>.csv`. Its files have a header and keep the frame's row order."""
         nested = [column for column, kind in frame.dtypes if kind.startswith(("array", "struct"))]
         flat = frame.withColumns({column: F.to_json(column) for column in nested})
-        flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(f"{name}.csv"))
-        log.info("wrote %s.csv", self.path(name))
+        self._replace(f"{name}.csv", flat.write.options(**_CSV_OPTIONS).csv)
 
     def publish(
         self, tables: Mapping[str, DataFrame] | None = None, csv: Mapping[str, DataFrame] | None = None

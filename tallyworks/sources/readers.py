@@ -3,7 +3,8 @@
 A data folder holds each table as `<name>.parquet` or `<name>.csv`, either one file or a folder of files.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tallyworks.sources.schemas import Table
 # A stream works off a backlog in batches of this size, so that results appear and progress is kept on the way.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# Opening this many files one after the other is quicker than a Spark job over them.
+FEW_FILES = 8
+
 # Standard CSV with doubled quotes. The unusable null marker keeps "" (empty text) apart from no value.
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "nullValue": "\0"}
 
@@ -37,13 +41,19 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read CSV (a path ending in .csv) or Parquet with a table's declared schema.
 
-    Columns are matched by name: absent ones are null and undeclared ones are ignored. In CSV, lists
-    and records are JSON text, and a value that does not fit its type becomes null.
+    Columns are matched by name, and undeclared ones are ignored. A file that lacks a required column is
+    an error; any other absent column is null. In CSV, lists and records are JSON text, and a value that
+    does not fit its type becomes null.
     """
     if not path.endswith(".csv"):
-        return spark.read.schema(table.ddl).parquet(path)
+        rows = spark.read.schema(table.ddl).parquet(path)
+        for file in _files_to_inspect(rows, table):
+            _require_columns(table, files.parquet_columns(spark, file), file)
+        return rows
     text = spark.read.options(multiLine=table.multiline, **_CSV_OPTIONS).csv(path)
     present = {name.lower() for name in text.columns}
+    if present:
+        _require_columns(table, present, path)
     return text.select(
         *(
             _from_text(F.col(name) if name in present else F.lit(None).cast("string"), data_type).alias(name)
@@ -52,6 +62,21 @@ def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
 
 
+def _files_to_inspect(rows: DataFrame, table: Table) -> list[str]:
+    """Of many files, only those with a null in a required column. Parquet's statistics rule out the rest unread."""
+    if not table.required:
+        return []
+    if len(rows._jdf.inputFiles()) <= FEW_FILES:
+        return rows.inputFiles()
+    incomplete = rows.where(reduce(operator.or_, map(F.isnull, table.required)))
+    return [row.file_path for row in incomplete.select("_metadata.file_path").distinct().collect()]
+
+
+def _require_columns(table: Table, present: Collection[str], path: str) -> None:
+    if absent := [name for name in table.required if name not in present]:
+        raise ValueError(f"{path} lacks columns that {table.name} requires: {', '.join(absent)}")
+
+
 def _from_text(text: Column, data_type: str) -> Column:
     if data_type.startswith(("array", "struct")):
         return F.from_json(text, data_type)
@@ -71,8 +96,12 @@ def read_existing(spark: SparkSession, paths: Sequence[str], schema: StructType
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as they arrive. CSV files must have the declared columns in order."""
-    folder, _, name = locate(spark, data_dir, table).rpartition("/")
+    """Read a table's files as they arrive. CSV files must have the declared columns in order.
+
+    Parquet files are checked for the required columns when the stream starts.
+    """
+    path = locate(spark, data_dir, table)
+    folder, _, name = path.rpartition("/")
     # By default Spark skips files that are a week older than the newest; here late files always count.
     reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
@@ -83,6 +112,7 @@ def read_stream(
     pattern = f"{folder}/{{{name}}}"
     if name.endswith(".csv"):
         return reader.options(multiLine=table.multiline, **_CSV_OPTIONS).csv(pattern)
+    read_path(spark, path, table)
     return reader.parquet(pattern)
 
 

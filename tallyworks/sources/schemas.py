@@ -8,12 +8,14 @@ from dataclasses import dataclass
 class Table:
     """An input table: its name in the data folder and the Spark type of each column.
 
+    `required` names the columns that are never null; a file without one of them is refused.
     `multiline` marks tables with hand-typed text, which may hold line breaks. Their CSV files cannot
     be split between tasks, so large feeds should arrive as many files.
     """
 
     name: str
     columns: Mapping[str, str]
+    required: tuple[str, ...] = ()
     multiline: bool = False
 
     @property
@@ -36,6 +38,17 @@ AB_EVENTS = Table(
         "converted": "int",
         "revenue": "double",
     },
+    required=(
+        "user_id",
+        "experiment_id",
+        "experiment_name",
+        "variant",
+        "channel",
+        "exposure_month",
+        "clicked",
+        "converted",
+        "revenue",
+    ),
 )
 
 # One payment attempt in a wallet app.
@@ -60,6 +73,7 @@ UPI_TRANSACTIONS = Table(
         "feature_used": "string",
         "session_minutes": "double",
     },
+    required=("transaction_id", "txn_time", "sender_id", "amount", "transaction_status"),
 )
 
 # One record of a bank's reporting feed. A transaction may be sent again under a new line number.
@@ -80,6 +94,7 @@ BANK_TRANSACTIONS = Table(
         "reference_id": "string",
         "memo": "string",
     },
+    required=("line_no", "transaction_id", "booked_on"),
     multiline=True,
 )
 
@@ -95,6 +110,7 @@ RISK_PROFILES = Table(
         "bank_region": "string",
         "node_stays": "array<struct<node_no:int,start_date:date,end_date:date>>",
     },
+    required=("customer_id",),
 )
 
 # One alert of a money-laundering monitor.
@@ -108,6 +124,7 @@ AML_ALERTS = Table(
         "alert_status": "string",
         "resolution_days": "int",
     },
+    required=("alert_id", "alert_date"),
 )
 
 # One event of a shop visit. Rows with the same visit and sequence number are copies.
@@ -127,6 +144,7 @@ WEB_EVENTS = Table(
         "cost_usd": "decimal(12,2)",
         "revenue_usd": "decimal(12,2)",
     },
+    required=("visit_id", "sequence_number", "cookie_id", "event_time", "event_type"),
 )
 
 # One start of a subscription plan.
@@ -137,6 +155,7 @@ SUBSCRIPTIONS = Table(
         "plan_code": "int",
         "start_date": "date",
     },
+    required=("customer_id", "plan_code", "start_date"),
 )
 
 # One food order with its hand-typed delivery record and one list element per portion.
@@ -162,6 +181,7 @@ DELIVERY_ORDERS = Table(
         "cancellation": "string",
         "dishes": "array<struct<dish:string,price:int,recipe:string,exclusions:string,extras:string>>",
     },
+    required=("order_id", "order_time", "platform"),
     multiline=True,
 )
 
@@ -188,6 +208,7 @@ EMPLOYEES = Table(
         "hire_date": "date",
         "term_date": "date",
     },
+    required=("employee_id", "hire_date"),
 )
 
 # One advisor's targets and results for a month. Rows with the same advisor and month are copies.
@@ -207,6 +228,7 @@ ADVISOR_PERFORMANCE = Table(
         "referral_target": "int",
         "referral_achieved": "int",
     },
+    required=("advisor_id", "month_year"),
 )
 
 # One case of the support desk or one review of the moderation desk.
@@ -225,6 +247,7 @@ SUPPORT_TICKETS = Table(
         "csat_score": "int",
         "qa_result": "string",
     },
+    required=("ticket_id", "opened_on", "desk"),
 )
 
 # One customer review. The last review of a batch carries a classifier's raw reply for the batch.
@@ -237,6 +260,7 @@ PRODUCT_REVIEWS = Table(
         "review_text": "string",
         "classifier_reply": "string",
     },
+    required=("review_id",),
     multiline=True,
 )
 
@@ -256,6 +280,7 @@ LINEITEM = Table(
         "l_linestatus": "string",
         "l_shipdate": "timestamp_ntz",
     },
+    required=("l_orderkey",),
 )
 
 # One retail order.
@@ -269,6 +294,7 @@ ORDERS = Table(
         "o_orderdate": "timestamp_ntz",
         "o_orderpriority": "string",
     },
+    required=("o_orderkey",),
 )
 
 # One retail product.
@@ -282,4 +308,5 @@ PART = Table(
         "p_size": "int",
         "p_retailprice": "double",
     },
+    required=("p_partkey",),
 )

@@ -4,10 +4,11 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.sources.outputs import DATABASE_SETTING, OutputFolder
 from tallyworks.sources.workspace import shared_folder, side_by_side, stage
-from tests.helpers import session_settings, values
+from tests.helpers import read_csv_output, session_settings, values
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
 
@@ -27,6 +28,21 @@ def test_a_rerun_replaces_a_table_and_nothing_beside_it(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_failed_rerun_leaves_every_kind_of_output_readable(spark, tmp_path):
+    folder, good = OutputFolder(spark, str(tmp_path)), monthly(spark, (JANUARY, 1)).coalesce(1)
+    writes = [
+        lambda rows: folder.write_table("plain", rows),
+        lambda rows: folder.write_period("by_month", rows, "month", JANUARY),
+        lambda rows: folder.write_csv("text", rows),
+    ]
+    for write in writes:
+        write(good)
+        with pytest.raises(Exception, match="broken for the test"):
+            write(good.withColumn("amount", F.raise_error("broken for the test").cast("int")))
+    assert [values(spark.read.parquet(folder.path(name)), "amount") for name in ("plain", "by_month")] == [[1], [1]]
+    assert read_csv_output(tmp_path / "text.csv") == [{"month": "2026-01-01", "amount": "1"}]
+
+
 def test_a_period_is_replaced_alone_even_by_nothing(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     folder.write_table("totals", monthly(spark, (JANUARY, 1), (FEBRUARY, 2)), partition_by="month")

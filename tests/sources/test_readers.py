@@ -2,12 +2,13 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.sources.outputs import OutputFolder
-from tallyworks.sources.readers import combine_feeds, read_table
-from tallyworks.sources.schemas import SUBSCRIPTIONS
-from tests.helpers import ALL_TABLES, values
+from tallyworks.sources.readers import FEW_FILES, combine_feeds, read_stream, read_table
+from tallyworks.sources.schemas import AML_ALERTS, SUBSCRIPTIONS
+from tests.helpers import ALL_TABLES, arrow_table, values
 
 
 @pytest.mark.parametrize("table", ALL_TABLES, ids=lambda table: table.name)
@@ -21,9 +22,31 @@ def test_every_table_survives_a_round_trip_through_csv(spark, awkward_dir, tmp_p
 
 def test_csv_columns_are_matched_by_name_and_bad_values_become_null(spark, tmp_path):
     # The unreadable values are made up for the test.
-    (tmp_path / "subscriptions.csv").write_text("Start_Date,note,customer_id\n2020-03-01,x,7\nsoon,y,many\n")
-    rows = read_table(spark, str(tmp_path), SUBSCRIPTIONS)
-    assert values(rows, *SUBSCRIPTIONS.columns) == [(None, None, None), (7, None, date(2020, 3, 1))]
+    (tmp_path / "aml_alerts.csv").write_text("Alert_Date,note,alert_id,resolution_days\n2020-03-01,x,a,7\nsoon,y,b,many\n")
+    rows = values(read_table(spark, str(tmp_path), AML_ALERTS), "alert_id", "alert_date", "resolution_days", "alert_type")
+    assert rows == [("a", date(2020, 3, 1), 7, None), ("b", None, None, None)]
+
+
+@pytest.mark.parametrize("good_files", [0, 2, FEW_FILES + 1])
+def test_a_parquet_file_without_a_required_column_is_refused_by_name(spark, tmp_path, good_files):
+    folder = tmp_path / "odd name 100%" / "subscriptions.parquet"
+    folder.mkdir(parents=True)
+    rows = arrow_table(SUBSCRIPTIONS, [{"customer_id": 1, "plan_code": 0, "start_date": date(2020, 1, 1)}])
+    for number in range(good_files):
+        pq.write_table(rows, folder / f"{number}.parquet")
+    pq.write_table(rows.rename_columns(["customer", "plan_code", "start_date"]), folder / "renamed.parquet")
+    for read in (read_table, read_stream):
+        with pytest.raises(ValueError, match="renamed.parquet lacks .*: customer_id"):
+            read(spark, str(folder.parent), SUBSCRIPTIONS)
+
+    pq.write_table(rows.rename_columns(["Customer_ID", "plan_code", "start_date"]), folder / "renamed.parquet")
+    assert values(read_table(spark, str(folder.parent), SUBSCRIPTIONS), "customer_id") == [1] * (good_files + 1)
+
+
+def test_a_csv_file_without_a_required_column_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "subscriptions.csv").write_text("customer_id,start_date\n7,2020-03-01\n")
+    with pytest.raises(ValueError, match="requires: plan_code"):
+        read_table(spark, str(tmp_path), SUBSCRIPTIONS)
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
