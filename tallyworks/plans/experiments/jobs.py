@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.experiments import effect_model, significance, warehouse
 from tallyworks.plans.experiments.significance import ALPHA
-from tallyworks.plans.experiments.warehouse import Warehouse
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import locate, read_table
 from tallyworks.sources.schemas import AB_EVENTS
@@ -29,16 +28,18 @@ VERDICT_COLUMNS = (
 )
 
 
-def _write_results(stored: Warehouse, folder: OutputFolder, alpha: float, prefix: str = "experiment") -> DataFrame:
-    tested = significance.compare_arms(stored.events, ["experiment_id"], alpha)
-    results = checkpoint(warehouse.current_names(stored.summary).join(tested, "experiment_id"))
+def _write_results(
+    moments: DataFrame, summary: DataFrame, folder: OutputFolder, alpha: float, prefix: str = "experiment"
+) -> DataFrame:
+    tested = significance.compare_moments(moments, ["experiment_id"], alpha)
+    results = checkpoint(warehouse.current_names(summary).join(tested, "experiment_id"))
     evidence = significance.evidence_matrix(results)
     folder.publish(csv={f"{prefix}_results": results.orderBy("experiment_id"), f"{prefix}_evidence": evidence})
     return results
 
 
-def _write_readout(stored: Warehouse, folder: OutputFolder, alpha: float) -> DataFrame:
-    readout = checkpoint(significance.monthly_readout(stored.events, alpha))
+def _write_readout(moments: DataFrame, folder: OutputFolder, alpha: float) -> DataFrame:
+    readout = checkpoint(significance.monthly_readout(moments, alpha))
     folder.write_csv("experiment_monthly_readout", readout.orderBy("exposure_month"))
     return readout
 
@@ -63,11 +64,12 @@ def ab_significance_results(
     """
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     stored = warehouse.open_or_load(locate(spark, data_dir, AB_EVENTS), folder)
+    moments = significance.arm_moments(stored.events)
     if experiment_id is None:
-        return _write_results(stored, folder, alpha).select(*VERDICT_COLUMNS)
+        return _write_results(moments, stored.summary, folder, alpha).select(*VERDICT_COLUMNS)
     chosen = F.col("experiment_id") == experiment_id
-    selection = Warehouse(stored.events.where(chosen), stored.summary.where(chosen))
-    return _write_results(selection, folder, alpha, prefix="selected_experiment").select(*VERDICT_COLUMNS)
+    results = _write_results(moments.where(chosen), stored.summary.where(chosen), folder, alpha, "selected_experiment")
+    return results.select(*VERDICT_COLUMNS)
 
 
 def ab_monthly_readout(
@@ -75,15 +77,19 @@ def ab_monthly_readout(
 ) -> DataFrame:
     """How many experiments won, lost or showed nothing in each month."""
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
-    return _write_readout(warehouse.open_or_load(locate(spark, data_dir, AB_EVENTS), folder), folder, alpha)
+    stored = warehouse.open_or_load(locate(spark, data_dir, AB_EVENTS), folder)
+    return _write_readout(significance.arm_moments(stored.events), folder, alpha)
 
 
 def ab_full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, alpha: float = ALPHA) -> DataFrame:
     """Load the warehouse, write the results and the monthly readout, and return the executive summary."""
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     stored = warehouse.load(locate(spark, data_dir, AB_EVENTS), folder)
+    moments = checkpoint(significance.arm_moments(stored.events))
     results, _ = side_by_side(
-        spark, lambda: _write_results(stored, folder, alpha), lambda: _write_readout(stored, folder, alpha)
+        spark,
+        lambda: _write_results(moments, stored.summary, folder, alpha),
+        lambda: _write_readout(moments, folder, alpha),
     )
     return significance.executive_summary(results)
 

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import decode, first_match, holds, named
-from tallyworks.functions.numeric import or_zero, percent, percent_change
+from tallyworks.functions.columns import ColumnOrName, as_column, decode, first_match, holds, named
+from tallyworks.functions.numeric import or_zero, percent, percent_change, ratio
 from tallyworks.functions.stats import Sample, chi_square_2x2, chi_square_p, student_p, welch_t
 
 ALPHA = 0.05
 NEGLIGIBLE_LIFT_PP = 0.05
 MIN_MONTHLY_ROWS = 500
+MONTHLY_KEYS = ("exposure_month", "experiment_id")
 
 # The verdicts and the action that each calls for.
 WIN = "Significant lift"
@@ -30,23 +31,39 @@ ACTIONS = {
 P_VALUES = ("p_conv", "p_ctr", "p_revenue")
 
 
+def arm_moments(events: DataFrame, keys: Sequence[str] = MONTHLY_KEYS) -> DataFrame:
+    """All that the tests need to know of each group and variant. These rows can be merged into coarser groups."""
+    return events.groupBy(*keys, "variant").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.col("converted") == 1).alias("conversions"),
+        F.count_if(F.col("clicked") == 1).alias("clicks"),
+        F.avg("revenue").alias("mean"),
+        F.var_pop("revenue").alias("spread"),
+        F.min("revenue").alias("lowest"),
+        F.max("revenue").alias("highest"),
+    )
+
+
 def _arm(variant: str) -> Column:
-    """Aggregate: everything the tests need to know of one variant."""
-    in_arm = F.col("variant") == variant
-    revenue = F.when(in_arm, F.col("revenue"))
+    """Aggregate over `arm_moments` with their `arm_mean`: one variant's counts, mean and variance."""
+
+    def own(value: ColumnOrName) -> Column:
+        return F.when(F.col("variant") == variant, as_column(value))
+
+    counts = {name: or_zero(F.sum(own(name))) for name in ("size", "conversions", "clicks")}
+    squares = F.sum(own(F.col("size") * (F.col("spread") + (F.col("mean") - F.col("arm_mean")) ** 2)))
     # Merging partial variances can leave a trace of rounding noise where there is no spread at all.
-    variance = F.when(F.min(revenue) == F.max(revenue), 0.0).otherwise(F.var_samp(revenue))
-    return F.struct(
-        F.count_if(in_arm).alias("size"),
-        F.count_if(in_arm & (F.col("converted") == 1)).alias("conversions"),
-        F.count_if(in_arm & (F.col("clicked") == 1)).alias("clicks"),
-        F.avg(revenue).alias("mean"),
-        variance.alias("variance"),
-    ).alias(variant)
+    variance = F.when(F.min(own("lowest")) == F.max(own("highest")), 0.0).otherwise(ratio(squares, counts["size"] - 1))
+    return F.struct(*named({**counts, "mean": F.max(own("arm_mean")), "variance": variance})).alias(variant)
 
 
 def compare_arms(events: DataFrame, keys: Sequence[str], alpha: float = ALPHA) -> DataFrame:
-    """Treatment against control within each group: rates, lifts, tests, verdict and action.
+    """`compare_moments` straight from the exposures."""
+    return compare_moments(arm_moments(events, keys), keys, alpha)
+
+
+def compare_moments(moments: DataFrame, keys: Sequence[str], alpha: float = ALPHA) -> DataFrame:
+    """Treatment against control within each group of `arm_moments`: rates, lifts, tests, verdict and action.
 
     Conversions and clicks get a chi-square test, revenue Welch's test. A test without enough data
     is null and counts as not significant. Other variants only add to `n_rows`.
@@ -82,7 +99,10 @@ def compare_arms(events: DataFrame, keys: Sequence[str], alpha: float = ALPHA) -
         "t_revenue": t_revenue,
         "df_revenue": df_revenue,
     }
-    arms = events.groupBy(*keys).agg(F.count("*").alias("n_rows"), _arm("control"), _arm("treatment"))
+    whole_arm = Window.partitionBy(*keys, "variant")
+    arm_mean = F.sum(F.col("size") * F.col("mean")).over(whole_arm) / F.sum("size").over(whole_arm)
+    groups = moments.repartition(*keys).withColumn("arm_mean", arm_mean).groupBy(*keys)
+    arms = groups.agg(F.sum("size").alias("n_rows"), _arm("control"), _arm("treatment"))
     tested = arms.select(*keys, "n_rows", *named(measures)).withColumns(
         {
             "conv_relative_lift_pct": percent_change("treatment_conv_pct", "control_conv_pct"),
@@ -120,8 +140,8 @@ def evidence_matrix(results: DataFrame) -> DataFrame:
     return results.select("experiment_id", *named({f"neg_log10_{p}": F.abs(F.log10(p)) for p in P_VALUES}))
 
 
-def monthly_readout(events: DataFrame, alpha: float = ALPHA, min_rows: int = MIN_MONTHLY_ROWS) -> DataFrame:
-    """Wins, losses and the win rate when every experiment is tested within each month alone."""
+def monthly_readout(moments: DataFrame, alpha: float = ALPHA, min_rows: int = MIN_MONTHLY_ROWS) -> DataFrame:
+    """From `arm_moments`: wins, losses and the win rate when every experiment is tested within each month alone."""
     tested = F.col("n_rows") >= min_rows
     significant = tested & F.col("significant")
     converts_better = holds(F.col("conv_lift_pp") > 0)
@@ -133,7 +153,7 @@ def monthly_readout(events: DataFrame, alpha: float = ALPHA, min_rows: int = MIN
         "n_no_effect": tested & ~significant,
     }
     return (
-        compare_arms(events, ["exposure_month", "experiment_id"], alpha)
+        compare_moments(moments, MONTHLY_KEYS, alpha)
         .groupBy("exposure_month")
         .agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
         .withColumn("win_rate_pct", or_zero(percent("n_positive_lift", "n_experiments")))

@@ -68,15 +68,16 @@ def load(source: str, folder: OutputFolder) -> Warehouse:
         folder.write_table(SUMMARY_TABLE, monthly_summary(events), "experiment_id", small_partitions=True),
     )
 
-    _, loaded, read_back = side_by_side(
+    _, loaded, read_back, manifest = side_by_side(
         folder.spark,
         lambda: folder.write_table(CHECK_TABLE, arm_totals(summary)),
         exposures.count,
         lambda: summary.agg(or_zero(F.sum("n_users"))).first()[0],
+        lambda: _describe_load(source, folder),
     )
     if read_back != loaded:
         raise RuntimeError(f"{source} has {loaded} exposures, but {read_back} were read back from {folder.root}")
-    files.write_text(folder.spark, folder.path(MANIFEST), _describe_load(source, folder))
+    files.write_text(folder.spark, folder.path(MANIFEST), manifest)
     return Warehouse(events, summary)
 
 
@@ -100,8 +101,7 @@ def is_current(source: str, folder: OutputFolder) -> bool:
 
 
 def _describe_load(source: str, folder: OutputFolder) -> str:
-    paths = (source, folder.path(EVENTS_TABLE), folder.path(SUMMARY_TABLE))
-    return "".join(f"{files.fingerprint(folder.spark, path)} {path}\n" for path in paths)
+    return files.fingerprint(folder.spark, source, folder.path(EVENTS_TABLE), folder.path(SUMMARY_TABLE))
 
 
 def _publish(name: str, stored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Significance tests, the effect model and the warehouse."""
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from tallyworks.plans.experiments import jobs, significance, warehouse
 from tallyworks.plans.experiments.effect_model import treatment_effects
 from tallyworks.sources.schemas import AB_EVENTS
-from tests.helpers import frame_of, plan_of, read_csv_output, values, write_tables
+from tests.helpers import frame_of, plan_of, read_csv_output, record_plans, values, write_tables
 from tests.statistics_by_hand import logistic_fit, proportions_p, welch_p
 
 
@@ -186,6 +187,20 @@ class TestWarehouse:
         write_tables(tmp_path / "data", {"ab_events": self.ROWS[:-3]})
         assert control_sizes() == [7, 300]
 
+    def test_a_correction_of_the_same_size_inside_a_folder_flips_the_verdict(self, spark, tmp_path):
+        source = tmp_path / "ab_events.csv" / "part.csv"
+        source.parent.mkdir()
+        for conversions, verdict in [((30, 60), significance.WIN), ((60, 30), significance.LOSS)]:
+            rows = arm("a", "control", 300, conversions[0]) + arm("a", "treatment", 300, conversions[1])
+            source.write_text("\n".join(",".join(map(str, line)) for line in [rows[0], *(r.values() for r in rows)]))
+            assert values(jobs.ab_significance_results(spark, str(tmp_path)), "verdict") == [verdict]
+
+    def test_results_and_readout_share_one_pass_over_the_stored_events(self, spark, folders, monkeypatch):
+        plans = record_plans(spark, monkeypatch)
+        jobs.ab_full_run(spark, folders[0], str(folders[1]))
+        # The other two are the load and the monthly summary.
+        assert len(re.findall(r"FileScan parquet \[[^]]*\bconverted#", "".join(plans))) == 3
+
     def test_nulls_are_refused_and_the_last_load_is_kept(self, spark, folders, tmp_path):
         data_dir, output = folders
         jobs.ab_warehouse_load(spark, data_dir, str(output))
