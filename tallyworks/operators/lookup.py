@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import decode
-from tallyworks.operators.sizing import fits_broadcast, hot_keys, piece_count
+from tallyworks.operators.sizing import SharedSample, fits_broadcast, hot_keys, piece_count
+
+# The key filter has at most this many 64-bit words, so it can be broadcast whatever the dimension's size.
+FILTER_WORDS = 2**21
 
 
 def lookup(
@@ -15,7 +18,7 @@ def lookup(
     keys: Sequence[str],
     spread_by: str,
     how: str = "left",
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | SharedSample | None = None,
 ) -> DataFrame:
     """Join facts to a dimension. The result is that of a plain join; only the plan differs.
 
@@ -38,3 +41,20 @@ def lookup(
     split = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrow_to(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Drop facts that cannot match a selective dimension, before a join shuffles them. All that match stay.
+
+    The range of the dimension's keys is pushed to the scan. If the dimension is too large to broadcast,
+    a bitmap of its keys' hashes is broadcast in its place. Stage the dimension first.
+    """
+    lowest, highest = dimension.agg(F.min(key), F.max(key)).first()
+    in_range = facts.where(F.col(key).between(lowest, highest))
+    if fits_broadcast(dimension):
+        return in_range
+    key_hash = F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType))
+    word, bit = F.pmod(F.shiftright(key_hash, 6), FILTER_WORDS), key_hash.bitwiseAND(63).cast("int")
+    single_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = dimension.groupBy(word.alias("_word")).agg(F.bit_or(single_bit).alias("_bits"))
+    return in_range.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")

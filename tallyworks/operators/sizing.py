@@ -1,14 +1,18 @@
 """What an operator can find out about the size and the skew of its work before it chooses a plan."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.sources.workspace import stage
+
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
-# No key outside the thousand most frequent can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# No key outside that many of the most frequent can hold more than half of an average task's rows.
+HOT_KEYS_PER_TASK = 2
 # Pieces meet in tasks at random, so the load is only even if a hot key has several pieces per task.
 ROWS_PER_PIECE = 2000
 MAX_PIECES_PER_TASK = 8
@@ -20,11 +24,28 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+@dataclass
+class SharedSample:
+    """A sample of a frame's key columns for several joins. It is drawn at most once, when first needed."""
+
+    keys: DataFrame
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The stored sample."""
+        return stage(_sample(self.keys))
+
+
+def _sample(frame: DataFrame) -> DataFrame:
+    return frame.sample(SAMPLE_FRACTION, seed=0)
+
+
+def hot_keys(frame: DataFrame | SharedSample, keys: Sequence[str]) -> dict[int, float]:
     """From a sample: the `xxhash64` of each key with too many rows for one task, and about how many it has."""
-    sampled = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    sampled = frame.rows if isinstance(frame, SharedSample) else _sample(frame.select(*keys))
     sizes = sampled.groupBy(F.xxhash64(*keys)).agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
-    return dict(sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+    largest_first = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
+    return dict(largest_first.take(HOT_KEYS_PER_TASK * shuffle_tasks(sampled)))
 
 
 def piece_count(frame: DataFrame, rows: float) -> int:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.lookup import narrow_to
 from tallyworks.plans.retail import product_report, purchases, sales_report
 from tallyworks.plans.retail.lines import catalogue, complete_lines, priced_lines
 from tallyworks.plans.subscriptions.lifecycle import join_dates
@@ -22,9 +23,9 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue(read_table(spark, data_dir, PART))
 
 
-def _report_inputs(spark: SparkSession, data_dir: str, order_periods: DataFrame) -> list[DataFrame]:
+def _report_inputs(lines: DataFrame, order_periods: DataFrame, known_products: DataFrame) -> list[DataFrame]:
     """Product totals, segment totals and order quartiles. Each is used several times, so each is staged."""
-    sold = stage(product_report.products_per_order(_lines(spark, data_dir), order_periods, _products(spark, data_dir)))
+    sold = stage(product_report.products_per_order(lines, order_periods, known_products))
     products, orders = stage_all(product_report.product_totals(sold), product_report.order_revenues(sold))
     return [products, *stage_all(product_report.segment_totals(products), product_report.order_quartiles(orders))]
 
@@ -56,7 +57,11 @@ def retail_monthly_report(
         return folder.write_table(name, monthly, "month_start", small_partitions)
 
     order_months = product_report.order_months(read_table(spark, data_dir, ORDERS), first_day)
-    products, segments, quartiles = _report_inputs(spark, data_dir, order_months)
+    lines = _lines(spark, data_dir)
+    if first_day:
+        order_months = stage(order_months)
+        lines = narrow_to(lines, order_months, "order_id")
+    products, segments, quartiles = _report_inputs(lines, order_months, _products(spark, data_dir))
     by_product = product_report.product_figures(products, segments, quartiles)
     report, *_ = side_by_side(
         spark,
@@ -71,7 +76,8 @@ def retail_monthly_report(
 def retail_product_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product report over the whole history, taken as a single period."""
     one_period = product_report.order_months(read_table(spark, data_dir, ORDERS)).withColumn("period", F.lit("all"))
-    return product_report.product_figures(*_report_inputs(spark, data_dir, one_period)).drop("period")
+    inputs = _report_inputs(_lines(spark, data_dir), one_period, _products(spark, data_dir))
+    return product_report.product_figures(*inputs).drop("period")
 
 
 def retail_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +95,8 @@ def discount_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFram
     """Whether deeper discounts go with more revenue, category by category."""
     lines = priced_lines(read_table(spark, data_dir, LINEITEM))
     return sales_report.discount_correlation(lines, _products(spark, data_dir))
+
+
+def product_discount_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's mean discount and net revenue, as the points of a scatter chart."""
+    return sales_report.discount_points(priced_lines(read_table(spark, data_dir, LINEITEM)), _products(spark, data_dir))

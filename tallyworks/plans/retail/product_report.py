@@ -10,6 +10,7 @@ from tallyworks.functions.dates import month_start
 from tallyworks.functions.numeric import percent, ratio
 from tallyworks.operators.distribution import describe
 from tallyworks.operators.lookup import lookup
+from tallyworks.operators.sizing import SharedSample
 
 AMOUNTS = ("quantity", "revenue", "discount")
 SEGMENT = ("period", "category", "segment")
@@ -27,11 +28,16 @@ def order_months(orders: DataFrame, month: date | None = None) -> DataFrame:
 
 
 def products_per_order(lines: DataFrame, order_periods: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per known product in each order of `order_periods`, with the order's period."""
-    sold = lines.withColumnRenamed("gross", "revenue").groupBy("order_id", "product_id").agg(*sums(*AMOUNTS))
+    """One row per known product in each order of `order_periods`, with the order's period.
+
+    Lines meet their orders before they are added up, so those of other periods are not carried along.
+    """
+    sample = SharedSample(lines.select("order_id", "product_id"))
     placement = products.select("product_id", "category", "segment")
-    dated = lookup(sold, order_periods, ["order_id"], spread_by="product_id", how="inner", sample_from=lines)
-    return lookup(dated, placement, ["product_id"], spread_by="order_id", how="inner", sample_from=lines)
+    whole_lines = lines.withColumnRenamed("gross", "revenue").withColumn("line", F.hash("product_id", *AMOUNTS))
+    dated = lookup(whole_lines, order_periods, ["order_id"], spread_by="line", how="inner", sample_from=sample)
+    sold = dated.groupBy("order_id", "product_id", "period").agg(*sums(*AMOUNTS))
+    return lookup(sold, placement, ["product_id"], spread_by="order_id", how="inner", sample_from=sample)
 
 
 def product_totals(sold: DataFrame) -> DataFrame:

@@ -66,16 +66,19 @@ def report_figures(totals: DataFrame, top_count: int = 5) -> DataFrame:
     )
 
 
+def discount_points(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold product with its category, the plain mean of its discounts and its net revenue."""
+    sold = lines.groupBy("product_id").agg(
+        F.avg("discount_pct").alias("avg_discount_pct"), F.sum("net").alias("total_revenue")
+    )
+    return products.select("product_id", "product", "category").join(sold, "product_id")
+
+
 def discount_correlation(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: how its products' mean discounts correlate with their net revenues."""
-    sold = lines.groupBy("product_id").agg(F.avg("discount_pct").alias("discount_pct"), *sums("net"))
-    return (
-        sold.join(products, "product_id")
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("products"),
-            F.avg("discount_pct").alias("avg_discount_pct"),
-            F.sum("net").alias("total_revenue"),
-            correlation("discount_pct", "net").alias("correlation"),
-        )
+    return discount_points(lines, products).groupBy("category").agg(
+        F.count("*").alias("products"),
+        F.avg("avg_discount_pct").alias("avg_discount_pct"),
+        F.sum("total_revenue").alias("total_revenue"),
+        correlation("avg_discount_pct", "total_revenue").alias("correlation"),
     )

@@ -55,7 +55,7 @@ def as_if_huge(spark, monkeypatch):
     """Make small tables take the paths meant for large ones: no broadcast, and the commonest keys are hot."""
     monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(sizing, "MIN_HOT_ROWS", 3)
-    monkeypatch.setattr(sizing, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(sizing, "HOT_KEYS_PER_TASK", 1)
     monkeypatch.setattr(sizing, "ROWS_PER_PIECE", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
