@@ -1,21 +1,28 @@
 """The most frequent combinations of three items, exact for baskets of any size.
 
 An ordinary basket is expanded into its triples inside one task and counted before the shuffle. A
-basket with very many items would make that cubic, so such baskets are set aside. They are asked only
-about triples that could still reach the top, which is decided by bounds that never lose a winner.
+basket with very many items would make that cubic, so such baskets are set aside. Each item gets a
+bitmap of the large baskets that hold it, and combinations are counted by intersecting bitmaps. Only
+those are followed up that could still reach the top, by a bar that rises as counts come in.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import or_zero
 from tallyworks.operators.lookup import lookup
 from tallyworks.operators.reshape import top
+from tallyworks.operators.sizing import shuffle_tasks
 from tallyworks.sources.workspace import stage, stage_all
 
 TRIPLE = ("item_a", "item_b", "item_c")
 ORDINARY_SIZE = 64
 PROBED_ITEMS = 32
+PROBED_PAIRS = 512
+BASKETS_PER_WORD = 64
 
 
 def top_triples(lines: DataFrame, items: DataFrame, count: int, ordinary_size: int = ORDINARY_SIZE) -> DataFrame:
@@ -36,8 +43,9 @@ def top_triples(lines: DataFrame, items: DataFrame, count: int, ordinary_size: i
     if oversized.isEmpty():
         counted = _count_in_place(contents)
     else:
-        ordinary, large = (lookup(contents, oversized, ["basket"], "item", how) for how in ("left_anti", "left_semi"))
-        counted = _add_large_baskets(*stage_all(_count_in_place(ordinary), large), count)
+        numbered = stage(oversized.hint("rebalance").withColumn("number", F.monotonically_increasing_id()))
+        ordinary, large = (lookup(contents, numbered, ["basket"], "item", how) for how in ("left_anti", "inner"))
+        counted = _add_large_baskets(*stage_all(_count_in_place(ordinary), _bitmaps(large)), count)
     return top(counted, count, [F.desc("baskets"), *TRIPLE])
 
 
@@ -46,70 +54,121 @@ def _name_items(lines: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _baskets_above(lines: DataFrame, size: int) -> DataFrame:
-    return stage(lines.groupBy("basket").count().where(F.col("count") > size).select("basket"))
+    large = lines.groupBy("basket").count().where(F.col("count") > size)
+    return stage(large.select("basket"))
 
 
 def _count_in_place(lines: DataFrame) -> DataFrame:
     """Count all triples of baskets that are known to be small."""
     # Collecting before the shuffle would cost a sort and shrink nothing.
     baskets = lines.repartition("basket").groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    chosen = baskets.withColumn("last", F.lit(-1))
-    for name in TRIPLE:
-        extended = chosen.select("*", F.posexplode("items").alias("position", name))
-        chosen = extended.where(F.col("position") > F.col("last")).drop("last").withColumnRenamed("position", "last")
-    return chosen.groupBy(*TRIPLE).agg(F.count("*").alias("baskets"))
+    for name in TRIPLE[:2]:
+        chosen = baskets.select("*", F.posexplode("items").alias("position", name))
+        baskets = chosen.withColumn("items", F.slice("items", F.col("position") + 2, F.size("items"))).drop("position")
+    return baskets.withColumn(TRIPLE[2], F.explode("items")).groupBy(*TRIPLE).agg(F.count("*").alias("baskets"))
 
 
-def _add_large_baskets(ordinary: DataFrame, large: DataFrame, count: int) -> DataFrame:
-    """Counts over all baskets that are exact for every triple that can be among the best `count`."""
-    support = stage(large.groupBy("item").agg(F.count("*").alias("support")))
-    # Counts over a part of the data are lower bounds, so either part's last place is a bar that winners reach.
-    commonest = support.orderBy(F.desc("support"), "item").limit(PROBED_ITEMS)
-    probe = _count_in_place(large.join(F.broadcast(commonest), "item", "left_semi"))
-    bar = max(_last_place(ordinary, count), _last_place(probe, count))
-    candidates = _recount_contenders(ordinary, large, support, bar).unionByName(
-        _count_large_only(large, support.where(F.col("support") >= bar), bar, count)
-    )
-    return candidates.groupBy(*TRIPLE).agg(F.max("baskets").alias("baskets"))
+def _bitmaps(lines: DataFrame) -> DataFrame:
+    """The numbered baskets of each `item`, as one row of `bits` per `word` of 64 baskets."""
+    word, bit = F.expr(f"number DIV {BASKETS_PER_WORD}"), F.expr(f"shiftleft(1L, int(number % {BASKETS_PER_WORD}))")
+    return lines.groupBy("item", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+@dataclass(frozen=True)
+class _Bar:
+    """The last place among the best triples known so far. Partial counts are too low, so winners reach it."""
 
+    baskets: int = 1
+    item_a: object = None
 
-def _last_place(counted: DataFrame, count: int) -> int:
-    leaders = counted.orderBy(F.desc("baskets")).select("baskets").take(count)
-    return leaders[-1].baskets if len(leaders) == count else 1
+    def raised_by(self, counted: DataFrame, count: int) -> "_Bar":
+        leaders = counted.orderBy(F.desc("baskets"), "item_a").select("baskets", "item_a").take(count)
+        if len(leaders) < count or leaders[-1].baskets < self.baskets:
+            return self
+        last = _Bar(*leaders[-1])
+        return last if self.item_a is None or last.baskets > self.baskets or last.item_a < self.item_a else self
+
+    def needed(self) -> Column:
+        """The baskets that a combination needs. One that would lose the tie needs one more."""
+        return F.when(F.col("item_a") > F.lit(self.item_a), self.baskets + 1).otherwise(self.baskets)
+
+
+def _add_large_baskets(ordinary: DataFrame, bitmaps: DataFrame, count: int) -> DataFrame:
+    """Counts over all baskets that are exact for every triple that can be among the best `count`."""
+    # A set of baskets is identified by two independent 64-bit digests.
+    basket_set = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")) for seed in (1, 2)))
+    items = stage(bitmaps.groupBy("item").agg(F.sum(F.bit_count("bits")).alias("support"), basket_set.alias("set")))
+    large_only, bar = _count_large_only(bitmaps, items, _Bar().raised_by(ordinary, count), count)
+    candidates = _recount_contenders(ordinary, bitmaps, items.drop("set"), bar).unionByName(large_only)
+    return candidates.groupBy(*TRIPLE).agg(F.max("baskets").alias("baskets"))
 
 
-def _recount_contenders(ordinary: DataFrame, large: DataFrame, support: DataFrame, bar: int) -> DataFrame:
+def _recount_contenders(ordinary: DataFrame, bitmaps: DataFrame, support: DataFrame, bar: _Bar) -> DataFrame:
     """Full counts of triples from ordinary baskets. A triple gains at most its rarest item's large baskets."""
-    bounded = ordinary
-    for name, other in zip(TRIPLE, (*TRIPLE[1:], TRIPLE[0])):
+    bounded, with_another = ordinary, list(zip(TRIPLE, (*TRIPLE[1:], TRIPLE[0])))
+    for name, other in with_another:
         bounded = lookup(bounded, support.toDF(name, f"{name}_support"), [name], other, sample_from=ordinary)
     most_to_gain = F.least(*(or_zero(f"{name}_support") for name in TRIPLE))
-    contenders = stage(bounded.where(F.col("baskets") + most_to_gain >= bar).select(*TRIPLE, "baskets"))
+    held = contenders = stage(bounded.where(F.col("baskets") + most_to_gain >= bar.needed()).select(*TRIPLE, "baskets"))
 
-    held = contenders.join(large.withColumnRenamed("item", "item_a"), "item_a")
-    for name in TRIPLE[1:]:
-        held = held.join(large.withColumnRenamed("item", name), ["basket", name], "left_semi")
-    gains = held.select(*TRIPLE, F.lit(1).alias("baskets"))
+    for name, other in with_another:
+        keys = [name, "word"] if "word" in held.columns else [name]
+        held = lookup(held, bitmaps.toDF(name, "word", f"{name}_bits"), keys, spread_by=other, how="inner")
+    gains = held.select(*TRIPLE, F.expr("bit_count(item_a_bits & item_b_bits & item_c_bits)").alias("baskets"))
     return contenders.unionByName(gains).groupBy(*TRIPLE).agg(F.sum("baskets").alias("baskets"))
 
 
-def _count_large_only(large: DataFrame, frequent: DataFrame, bar: int, count: int) -> DataFrame:
-    """Triples that could reach the bar on large baskets alone, grown from frequent items and frequent pairs.
+def _count_large_only(bitmaps: DataFrame, items: DataFrame, bar: _Bar, count: int) -> tuple[DataFrame, _Bar]:
+    """The best triples by large baskets alone, if they reach the bar, and the bar that they raise.
 
     Items that lie in exactly the same large baskets can stand in for each other, and ties go to the
     lower one. So only the lowest `count` + 2 of them can be part of a winner, however large the baskets.
     """
-    items = large.join(frequent, "item", "left_semi")
-    # A set of baskets is identified by its size and two independent 64-bit digests.
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
-    signed = items.groupBy("item").agg(F.struct(F.count("*"), *digests).alias("basket_set"))
-    among_equals = F.row_number().over(Window.partitionBy("basket_set").orderBy("item"))
-    lowest = signed.withColumn("among_equals", among_equals).where(F.col("among_equals") <= count + 2)
-    items = stage(items.join(lowest, "item", "left_semi"))
-
-    first, second = (items.withColumnRenamed("item", name) for name in TRIPLE[:2])
-    pairs = first.join(second, "basket").where(F.col("item_a") < F.col("item_b"))
-    frequent_pairs = pairs.groupBy("item_a", "item_b").count().where(F.col("count") >= bar)
-    pairs = stage(pairs.join(frequent_pairs, ["item_a", "item_b"], "left_semi"))
-    triples = pairs.join(pairs.withColumnRenamed("item_b", "item_c"), ["basket", "item_a"])
-    return triples.where(F.col("item_b") < F.col("item_c")).groupBy(*TRIPLE).agg(F.count("*").alias("baskets"))
+    among_equals = F.row_number().over(Window.partitionBy("set").orderBy("item"))
+    lowest = stage(items.withColumn("place", among_equals).where(F.col("place") <= count + 2).select("item", "support"))
+    singles = stage(lookup(bitmaps, lowest, ["item"], spread_by="word", how="inner"))
+
+    def best_triples(pairs: DataFrame, thirds: DataFrame, bar: _Bar) -> DataFrame:
+        counted = _extend(pairs, thirds, bar).groupBy(*TRIPLE).agg(F.sum(F.bit_count("bits")).alias("baskets"))
+        return stage(counted.where(F.col("baskets") >= bar.needed()).orderBy(F.desc("baskets"), *TRIPLE).limit(count))
+
+    commonest = F.broadcast(lowest.orderBy(F.desc("support"), "item").limit(PROBED_ITEMS))
+    probed = singles.join(commonest, "item", "left_semi")
+    probed_pairs = _extend(probed.withColumnRenamed("item", "item_a"), probed, bar)
+    bar = bar.raised_by(best_triples(probed_pairs, probed, bar), count)
+
+    pair = list(TRIPLE[:2])
+    words = stage(_extend(singles.withColumnRenamed("item", "item_a"), singles, bar).drop("support"))
+    counted = words.groupBy(*pair).agg(F.sum(F.bit_count("bits")).alias("support"))
+    pairs = stage(counted.where(F.col("support") >= bar.needed()))
+    if pairs.count() > PROBED_PAIRS:
+        strongest = F.broadcast(pairs.orderBy(F.desc("support"), *pair).limit(PROBED_PAIRS))
+        bar = bar.raised_by(best_triples(words.join(strongest, pair), singles, bar), count)
+
+    best = best_triples(lookup(words, pairs, pair, spread_by="word", how="inner"), singles, bar)
+    return best, bar.raised_by(best, count)
+
+
+def _extend(combinations: DataFrame, singles: DataFrame, bar: _Bar) -> DataFrame:
+    """Add a higher item to each combination and keep, word by word, the baskets that hold both.
+
+    Both sides are cut into blocks, and each pair of blocks is a key of its own, so the items of a word
+    are spread over all tasks. A combination that loses too many baskets in one word is dropped at once.
+    """
+    known = [name for name in TRIPLE if name in combinations.columns]
+    tasks, added, tile = shuffle_tasks(singles), TRIPLE[len(known)], ["word", "row_block", "column_block"]
+    blocks = 2 * math.isqrt(tasks)
+
+    def tiled(frame: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+        in_block = frame.withColumn(own, F.pmod(F.hash(*keys), blocks))
+        return in_block.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(tasks, *tile)
+
+    rows = tiled(combinations.where(F.col("support") >= bar.needed()), known, "row_block", "column_block")
+    frequent = singles.where(F.col("support") >= bar.baskets).select("item", "word", "bits", "support")
+    columns = tiled(frequent.toDF(added, "word", "added_bits", "added_support"), [added], "column_block", "row_block")
+
+    common = F.col("bits").bitwiseAND(F.col("added_bits"))
+    elsewhere = F.least(F.col("support") - F.bit_count("bits"), F.col("added_support") - F.bit_count("added_bits"))
+    joined = rows.join(columns, tile).where(F.col(known[-1]) < F.col(added))
+    extended = joined.select(*known, added, "word", common.alias("bits"), (elsewhere + F.bit_count(common)).alias("support"))
+    return extended.where((F.col("bits") != 0) & (F.col("support") >= bar.needed()))

@@ -28,6 +28,7 @@ def ranked_by_hand(baskets: list[list[int]], count: int) -> list[tuple]:
         pytest.param(400, 2, 10, id="large baskets only tip the order"),
         pytest.param(15, 3, 60, id="winners from both kinds"),
         pytest.param(0, 25, 30, id="only large baskets"),
+        pytest.param(30, 150, 45, id="bitmaps of several words"),
     ],
 )
 def test_top_triples_match_enumeration(spark, small_baskets, large_baskets, items):
