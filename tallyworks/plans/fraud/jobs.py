@@ -103,4 +103,4 @@ def fraud_risk_model(spark: SparkSession, data_dir: str, score_from: date = date
     payments = _payments(spark, data_dir)
     is_history = F.col("txn_time") < F.lit(score_from).cast("timestamp_ntz")
     scorecard = risk_model.fit_scorecard(payments.where(is_history))
-    return payments.where(~is_history).select("transaction_id", scorecard.risk().alias("risk_score"), "is_fraud")
+    return scorecard.score(payments.where(~is_history)).select("transaction_id", "risk_score", "is_fraud")

@@ -1,27 +1,29 @@
-"""A fraud scorecard: logistic regression on banded payment features.
+"""A fraud scorecard: a weight of evidence for every feature value, combined by logistic regression.
 
-Payments that agree in every feature are counted first, so the iterative fit reads a small table of
-cells and the history is scanned once. Scoring is a plain column expression.
+Payments that agree in every feature are counted first, so the history is scanned once. The weights stay
+in a table, with a row for each value however many there are. Only one coefficient per feature, which
+allows for what the features have in common, is fitted and brought back.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import decode, named
+from tallyworks.functions.columns import named, sums
 from tallyworks.functions.numeric import or_zero
+from tallyworks.operators.lookup import lookup
+from tallyworks.operators.sizing import SharedSample
 from tallyworks.plans.fraud.features import amount_band, time_of_day
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.sources.workspace import stage
 
-# The size of the model. Rarer feature values carry no weight of their own, like unseen ones.
-MAX_WEIGHTS = 500
+# Every value starts with as many ordinary payments as hold this many frauds, so a rare one needs evidence.
+PRIOR_FRAUDS = 5.0
 RIDGE_PENALTY = 0.002
-FITTING_TASKS = 8
 # Rounding removes the noise that the order of a distributed sum leaves in the last digits.
 WEIGHT_DECIMALS = 5
 
@@ -37,53 +39,52 @@ def _features() -> dict[str, Column]:
         "device": F.col("device_type"),
         "new_receiver": F.col("is_new_receiver"),
     }
-    return {name: feature.cast("string") for name, feature in features.items()}
+    return {f"_{name}": feature.cast("string") for name, feature in features.items()}
+
+
+def _as_evidence(rows: DataFrame, weights: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the value in each feature column by its weight. Null and unseen values weigh nothing."""
+    sample = SharedSample(rows.select(*_features()))
+    for name in _features():
+        own = weights.where(F.col("feature") == name).select(F.col("value").alias(name), "_weight")
+        weighed = lookup(rows, own, [name], spread_by, sample_from=sample)
+        rows = weighed.withColumn(name, or_zero("_weight")).drop("_weight")
+    return rows
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log odds of fraud: a base value plus a weight for each known value of each feature."""
+    """Log odds of fraud: a base value plus, for each feature, its coefficient times its value's weight."""
 
     base: float
-    weights: Mapping[str, Mapping[str, float]]
+    coefficients: Mapping[str, float]
+    weights: DataFrame
 
-    def risk(self) -> Column:
-        """The chance that a payment is a fraud. Null and unseen feature values add nothing."""
-        features = _features()
-        points = (decode(features[name], weights, 0.0) for name, weights in self.weights.items())
-        return 1 / (1 + F.exp(-sum(points, F.lit(self.base))))
+    def score(self, payments: DataFrame) -> DataFrame:
+        """Add `risk_score`, the chance that a payment is a fraud."""
+        weighed = _as_evidence(payments.withColumns(_features()), self.weights, spread_by="transaction_id")
+        points = (coefficient * F.col(name) for name, coefficient in self.coefficients.items())
+        return weighed.select(*payments.columns, (1 / (1 + F.exp(-sum(points, F.lit(self.base))))).alias("risk_score"))
 
 
 def fit_scorecard(payments: DataFrame) -> Scorecard:
     """Learn from the payments labelled 0 or 1. Without both labels, every payment gets the base rate."""
-    features = _features()
-    terms = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in features)))
-    cells = checkpoint(
-        payments.where(F.col("is_fraud").isin(0, 1))
-        .groupBy(*named(features))
-        .agg(F.count("*").alias("payments"), F.sum("is_fraud").alias("frauds"))
-        .select(terms.alias("terms"), "payments", "frauds")
-        .repartition(FITTING_TASKS, "terms")
-    )
+    names = list(_features())
+    labelled = payments.where(F.col("is_fraud").isin(0, 1)).groupBy(*named(_features()))
+    cells = stage(labelled.agg(F.count("*").alias("payments"), F.sum("is_fraud").alias("frauds")))
     total, frauds = cells.agg(or_zero(F.sum("payments")), or_zero(F.sum("frauds"))).first()
+    odds = (frauds + 1) / (total - frauds + 1)
+
+    by_value = cells.unpivot(["payments", "frauds"], names, "feature", "value").groupBy("feature", "value")
+    expected_frauds = (F.col("payments") - F.col("frauds")) * odds
+    weight = F.log((F.col("frauds") + PRIOR_FRAUDS) / (expected_frauds + PRIOR_FRAUDS))
+    weights = stage(by_value.agg(*sums("payments", "frauds")).select("feature", "value", weight.alias("_weight")))
     if frauds in (0, total):
-        return Scorecard(math.log((frauds + 1) / (total - frauds + 1)), {})
-
-    vocabulary = _commonest_terms(cells)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="payments", regParam=RIDGE_PENALTY, tol=1e-3
-    )
-    model = regression.fit(encoder.transform(cells).withColumn("label", F.col("frauds") / F.col("payments")))
-
-    weights: dict[str, dict[str, float]] = {}
-    for term, coefficient in zip(vocabulary, model.coefficients):
-        name, _, value = term.partition("=")
-        weights.setdefault(name, {})[value] = round(float(coefficient), WEIGHT_DECIMALS)
-    return Scorecard(round(model.intercept, WEIGHT_DECIMALS), weights)
-
-
-def _commonest_terms(cells: DataFrame) -> list[str]:
-    usage = cells.select(F.explode("terms").alias("term"), "payments")
-    counted = usage.groupBy("term").agg(F.sum("payments").alias("payments"))
-    return [row.term for row in counted.orderBy(F.desc("payments"), "term").take(MAX_WEIGHTS)]
+        return Scorecard(math.log(odds), {}, weights)
+
+    evidence = stage(_as_evidence(cells.withColumn("cell", F.hash(*names)), weights, spread_by="cell"))
+    examples = VectorAssembler(inputCols=names, outputCol="features").transform(evidence)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="payments", regParam=RIDGE_PENALTY, tol=1e-3)
+    model = regression.fit(examples.withColumn("label", F.col("frauds") / F.col("payments")))
+    coefficients = {name: round(float(value), WEIGHT_DECIMALS) for name, value in zip(names, model.coefficients)}
+    return Scorecard(round(model.intercept, WEIGHT_DECIMALS), coefficients, weights)

@@ -2,20 +2,20 @@
 
 Reviews are dealt into folds by their id, and each is scored by a model that never saw its fold, so no
 review's label influences its own prediction. A naive Bayes model is only counts: the model for a
-fold is the sum of the other folds' counts, so all folds are trained by one aggregation.
+fold is the sum of the other folds' counts, so all folds are trained by one aggregation. The
+model is a table with a row per fold and 64-bit phrase hash, and may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import count_labels, named, sums
 from tallyworks.functions.numeric import or_zero
+from tallyworks.operators.lookup import lookup
 from tallyworks.plans.reviews.tagging import SENTIMENTS
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.sources.workspace import stage
 
 FOLDS = 5
-# Phrases are hashed, so the broadcast model never has more than FOLDS * PHRASE_BUCKETS rows (1.3 million).
-PHRASE_BUCKETS = 2**18
 LONGEST_PHRASE = 3
 SMOOTHING = 1.0
 
@@ -29,7 +29,7 @@ def _phrases(reviews: DataFrame) -> DataFrame:
     tokens = F.regexp_extract_all(F.lower(F.upper("review_text")), F.lit(_TOKEN), 0)
     words = [f"word_{offset}" for offset in range(LONGEST_PHRASE)]
     shifted = {word: F.slice("tokens", offset + 1, F.array_size("tokens")) for offset, word in enumerate(words)}
-    hashes = [F.pmod(F.hash(F.lit(size), *words[:size]), F.lit(PHRASE_BUCKETS)) for size in range(1, len(words) + 1)]
+    hashes = [F.xxhash64(F.lit(size), *words[:size]) for size in range(1, len(words) + 1)]
     identity = ["review_id", "sentiment_label", "fold"]
     return (
         reviews.select(*identity, tokens.alias("tokens"))
@@ -48,34 +48,35 @@ def _outside_each_fold(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.withColumn("fold", F.explode(other_folds)).groupBy("fold", *keys).agg(*sums(*SENTIMENTS))
 
 
-def _phrase_weights(labelled: DataFrame) -> DataFrame:
-    """Per fold and known phrase: the log probability of the phrase under each sentiment."""
+def _phrase_counts(labelled: DataFrame) -> DataFrame:
+    """Per fold and known phrase: its smoothed count under each sentiment."""
     counts = _outside_each_fold(
         _phrases(labelled).where(F.col("phrase").isNotNull()).groupBy("fold", "phrase").agg(*_label_counts()), "phrase"
     )
-    smoothed = {sentiment: F.col(sentiment) + SMOOTHING for sentiment in SENTIMENTS}
-    fold = Window.partitionBy("fold")
-    return counts.withColumns({name: F.log(count / F.sum(count).over(fold)) for name, count in smoothed.items()})
+    return counts.withColumns({sentiment: F.col(sentiment) + SMOOTHING for sentiment in SENTIMENTS})
 
 
 def predict_out_of_fold(reviews: DataFrame) -> DataFrame:
     """Every review with its `predicted` sentiment and a `confidence` from 0 to 1, which errs on the high side."""
     dealt = reviews.withColumn("fold", F.pmod(F.hash("review_id"), F.lit(FOLDS)))
     labelled = dealt.where(F.col("sentiment_label").isin(*SENTIMENTS))
-    # One row per fold.
+    counts = stage(_phrase_counts(labelled))
+    # These two have one row per fold.
+    totals = counts.groupBy("fold").agg(*(F.log(F.sum(name)).alias(f"{name}_total") for name in SENTIMENTS))
     priors = _outside_each_fold(labelled.groupBy("fold").agg(*_label_counts())).select(
         "fold", *(F.log1p(sentiment).alias(f"{sentiment}_prior") for sentiment in SENTIMENTS)
     )
     evidence = (
-        _phrases(dealt)
-        .join(F.broadcast(checkpoint(_phrase_weights(labelled))), ["fold", "phrase"], "left")
+        lookup(_phrases(dealt), counts, ["fold", "phrase"], spread_by="review_id")
         .groupBy("review_id", "sentiment_label", "fold")
-        .agg(*sums(*SENTIMENTS))
+        .agg(F.count(SENTIMENTS[0]).alias("known_phrases"), *(F.sum(F.log(name)).alias(name) for name in SENTIMENTS))
+        .join(F.broadcast(totals), "fold", "left")
         .join(F.broadcast(priors), "fold", "left")
     )
 
+    likelihoods = {name: or_zero(F.col(name) - F.col("known_phrases") * F.col(f"{name}_total")) for name in SENTIMENTS}
     # Each word is counted once per phrase length; dividing by that tempers the confidence.
-    scores = {name: or_zero(name) / LONGEST_PHRASE + or_zero(f"{name}_prior") for name in SENTIMENTS}
+    scores = {name: likelihoods[name] / LONGEST_PHRASE + or_zero(f"{name}_prior") for name in SENTIMENTS}
     scored = evidence.withColumns(scores)
     best = F.greatest(*SENTIMENTS)
     predicted = F.coalesce(*(F.when(F.col(sentiment) == best, sentiment) for sentiment in reversed(SENTIMENTS)))

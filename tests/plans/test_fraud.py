@@ -96,5 +96,15 @@ def test_later_labels_and_fraud_types_never_reach_the_model(spark, awkward_dir,
 @pytest.mark.parametrize("labels", [[0, 0, 0], [1], [0, 0, 0, 1]], ids=["no fraud", "only fraud", "all alike"])
 def test_a_history_without_contrast_gives_a_usable_base_rate(spark, labels):
     history = frame_of(spark, UPI_TRANSACTIONS, [{"is_fraud": n} for n in labels], txn_time=START, amount=Decimal(5))
-    (risk,) = {row[0] for row in history.select(fit_scorecard(history).risk()).collect()}
+    (risk,) = set(values(fit_scorecard(history).score(history), "risk_score"))
     assert 0 < risk < 1 and (risk > 0.5) == (labels == [1])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_rarest_of_hundreds_of_apps_gets_its_own_weight(spark):
+    rows = [{"upi_app": f"app {app}", "is_fraud": int(n == 0)} for app in range(700) for n in range(10)]
+    rows += [{"upi_app": "rare", "is_fraud": 1}] * 6
+    history = frame_of(spark, UPI_TRANSACTIONS, rows, txn_time=START, amount=Decimal(5))
+    later = frame_of(spark, UPI_TRANSACTIONS, [{"upi_app": app} for app in ("app 699", "rare", "unseen")])
+    ordinary, rare, unseen = (risk for _, risk in values(fit_scorecard(history).score(later), "upi_app", "risk_score"))
+    assert rare > 2 * ordinary and unseen == pytest.approx(ordinary, rel=0.05)
