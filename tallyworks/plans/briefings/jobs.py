@@ -25,7 +25,8 @@ def weekly_narrative_reports(
 ) -> DataFrame:
     """Refresh the sales, review and influencer reports, and have a briefing written on each.
 
-    They are filed, as a table and as Markdown, under the week of `run_date` (today by default).
+    The figures are totals over all the data, as reviews carry no date, and the briefings say so. They
+    are filed, as a table and as Markdown, under the week of `run_date` (today by default).
     Without a model, here or in the session's settings, fixed sentences are filled with the figures.
     """
     folder = OutputFolder.for_data(spark, data_dir, output_dir)

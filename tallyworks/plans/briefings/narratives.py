@@ -10,9 +10,10 @@ from tallyworks.operators.reshape import stack
 from tallyworks.plans.influencers.returns import recommendation_counts, shortlist
 from tallyworks.sources.language_model import OFFLINE, LanguageModel, ask, model_name
 
+SCOPE = "All figures are totals over the whole history so far, not over one week."
 INSTRUCTIONS = (
-    "Write this week's %s briefing for the management team, in Markdown. Start with a summary of at most "
-    "150 words, then give three recommendations. Use only the figures below and quote those you rely on.\n\n%s"
+    "Write the %s briefing for the management team, in Markdown. Start with a summary of at most 150 words, "
+    f"then give three recommendations. Use only the figures below and quote those you rely on. {SCOPE}\n\n%s"
 )
 
 
@@ -66,7 +67,8 @@ def write_briefings(figures: DataFrame, model: LanguageModel | None) -> DataFram
     """
     amount = F.regexp_replace(F.format_number("value", 1), r"\.0$", "")
     figure = F.when(F.col("label") == "all", amount).otherwise(F.format_string("%s (%s)", "label", amount))
-    entry = F.struct(-F.abs("value"), "label", figure.alias("figure"))
+    most_notable_first = F.when(F.col("section") == "worst", F.col("value")).otherwise(-F.col("value"))
+    entry = F.struct(most_notable_first, "label", figure.alias("figure"))
     heading = decode("section", {name: section.heading for name, section in SECTIONS.items()})
     advice = decode("section", {name: section.advice for name, section in SECTIONS.items() if section.advice})
     topics = (
@@ -88,7 +90,7 @@ def write_briefings(figures: DataFrame, model: LanguageModel | None) -> DataFram
     else:
         prompts = topics.withColumn("prompt", F.format_string(INSTRUCTIONS, "topic", "facts"))
         written = ask(prompts, model, parallel_requests=1)
-    fixed_text = F.format_string("## Summary\n\n%s\n\n## Recommendations\n\n%s", "facts", "advice")
+    fixed_text = F.format_string(f"## Summary\n\n{SCOPE}\n\n%s\n\n## Recommendations\n\n%s", "facts", "advice")
     return written.select(
         "topic",
         "facts",

@@ -1,31 +1,46 @@
 """Review jobs over the product reviews."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.reviews import classification, report, sentiment_model, tagging
 from tallyworks.sources.language_model import LanguageModel, ModelError, configured_model
 from tallyworks.sources.outputs import OutputFolder
-from tallyworks.sources.readers import read_existing, read_table
+from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import PRODUCT_REVIEWS
 from tallyworks.sources.workspace import checkpoint, stage
 
+log = logging.getLogger(__name__)
+
 
-def review_reply_tagging(spark: SparkSession, data_dir: str, replies_path: str | None = None) -> DataFrame:
+def review_reply_tagging(
+    spark: SparkSession, data_dir: str, replies_path: str | None = None, max_unanswered: int = 0
+) -> DataFrame:
     """Every review's sentiment and theme, read out of the classifier's free-form replies.
 
     The replies come with the reviews, unless `replies_path` names those that `review_llm_classification` stored.
+    Reviews without a reply count as neutral, so more than `max_unanswered` failed batches there are an error.
     """
     reviews = read_table(spark, data_dir, PRODUCT_REVIEWS)
-    replies = spark.read.schema(classification.REPLIES_SCHEMA).parquet(replies_path) if replies_path else reviews
+    if not replies_path:
+        return tagging.tag_from_replies(reviews, reviews)
+    replies = spark.read.schema(classification.REPLIES_SCHEMA).parquet(replies_path)
+    if (unanswered := replies.where(F.col("classifier_reply").isNull()).count()) > max_unanswered:
+        raise ValueError(f"{unanswered} batches in {replies_path} are unanswered; classify again or raise max_unanswered")
     return tagging.tag_from_replies(reviews, replies)
 
 
 def review_sentiment_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, replies_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replies_path: str | None = None,
+    max_unanswered: int = 0,
 ) -> DataFrame:
     """Store and return the figures of the weekly customer voice report."""
-    counts = checkpoint(report.tag_counts(review_reply_tagging(spark, data_dir, replies_path)))
+    counts = checkpoint(report.tag_counts(review_reply_tagging(spark, data_dir, replies_path, max_unanswered)))
     folder = OutputFolder.for_data(spark, data_dir, output_dir)
     return folder.write_table("review_sentiment_report", report.report_figures(counts))
 
@@ -56,21 +71,22 @@ def review_llm_classification(
 ) -> DataFrame:
     """Have a language model classify all reviews in batches; store and return its raw replies.
 
-    Batches that fail are stored with their error, and the job fails only if all do. A rerun sends just the
-    batches that are new, changed or failed. Without a model, here or in the session's settings, hand
-    labels and keywords stand in for it.
+    Every reply is kept for good in `review_reply_log`, so a rerun sends just the batches that are new,
+    changed or failed. `review_replies` has the latest run's batches, and is left alone if none was answered.
+    Failed batches are listed in `review_unanswered_batches`. Without a model, here or in the session's
+    settings, hand labels and keywords stand in for it, in the table `review_offline_replies`.
     """
     model = model or configured_model(spark)
-    folder = OutputFolder.for_data(spark, data_dir, output_dir)
-    earlier = read_existing(spark, [folder.path("review_replies")], classification.REPLIES_SCHEMA)
-    reviews = read_table(spark, data_dir, PRODUCT_REVIEWS)
-    replies = classification.classify(reviews, model, earlier, batch_size, parallel_requests)
+    folder, reviews = OutputFolder.for_data(spark, data_dir, output_dir), read_table(spark, data_dir, PRODUCT_REVIEWS)
     if model is None:
-        return folder.write_table("review_replies", replies)
+        return folder.write_table("review_offline_replies", classification.offline_replies(reviews, batch_size))
 
-    # Staged first, because the new table is computed from the one that it replaces.
-    stored = folder.write_table("review_replies", stage(replies))
-    answered, an_error = stored.agg(F.count("classifier_reply"), F.max("error")).first()
-    if an_error and not answered:
+    log_path = folder.path("review_reply_log")
+    replies = stage(classification.classify(reviews, model, log_path, batch_size, parallel_requests))
+    answered, failed, an_error = replies.agg(F.count("classifier_reply"), F.count("error"), F.max("error")).first()
+    folder.write_table("review_unanswered_batches", replies.dropna(subset="error").drop("classifier_reply"))
+    if failed and not answered:
         raise ModelError(f"no batch was answered: {an_error}")
-    return stored
+    if failed:
+        log.warning("%d of %d batches were not answered, for example: %s", failed, answered + failed, an_error)
+    return folder.write_table("review_replies", replies)

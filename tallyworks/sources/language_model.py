@@ -1,11 +1,13 @@
 """Asking a language model from Spark tasks. A model is any picklable function from a prompt to a reply."""
 
 import json
+import math
 import os
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPException
@@ -19,6 +21,7 @@ LanguageModel = Callable[[str], str]
 URL_SETTING = "spark.tallyworks.model.url"
 NAME_SETTING = "spark.tallyworks.model.name"
 KEY_VARIABLE = "TALLYWORKS_MODEL_KEY"
+REQUESTS_PER_TASK = 4
 
 # What the outputs name as their model when built-in rules stood in for one.
 OFFLINE = "offline-rules"
@@ -83,19 +86,23 @@ def model_name(model: LanguageModel | None) -> str:
 def ask(prompts: DataFrame, model: LanguageModel, parallel_requests: int) -> DataFrame:
     """Add the model's `reply` to each row's `prompt`, or the `error` that kept it from replying.
 
-    Each of `parallel_requests` tasks has one request open at a time. Store the result before using
-    it: every evaluation asks again.
+    At most `parallel_requests` requests are open at a time, a few in each task. Store the result before
+    using it: every evaluation asks again.
     """
+    tasks = math.ceil(parallel_requests / REQUESTS_PER_TASK)
+    open_requests = parallel_requests // tasks
+
+    def outcome(prompt: str) -> tuple[str | None, str | None]:
+        try:
+            reply = model(prompt)
+        except ModelError as error:
+            return None, str(error)
+        return (reply, None) if reply else (None, "the reply is empty")
 
     @F.pandas_udf("reply string, error string")
     def answer(batch: pd.Series) -> pd.DataFrame:
-        outcomes = []
-        for prompt in batch:
-            try:
-                outcomes.append((model(prompt), None))
-            except ModelError as error:
-                outcomes.append((None, str(error)))
-        return pd.DataFrame(outcomes, columns=["reply", "error"])
+        with ThreadPoolExecutor(open_requests) as pool:
+            return pd.DataFrame(pool.map(outcome, batch), columns=["reply", "error"])
 
-    spread = prompts.repartition(parallel_requests, "prompt")
+    spread = prompts.repartition(tasks, "prompt")
     return spread.withColumn("_answer", answer.asNondeterministic()("prompt")).select(*prompts.columns, "_answer.*")

@@ -6,13 +6,15 @@ The review texts and the models' replies are made up for the tests.
 import json
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.plans.briefings.jobs import weekly_narrative_reports
-from tallyworks.plans.reviews import jobs
+from tallyworks.plans.briefings.narratives import write_briefings
+from tallyworks.plans.reviews import classification, jobs
 from tallyworks.plans.reviews.classification import BATCH_CHARACTERS
 from tallyworks.plans.reviews.report import sample_quotes
 from tallyworks.plans.reviews.sentiment_model import predict_out_of_fold
@@ -98,7 +100,53 @@ def test_long_reviews_close_a_batch_early_and_a_dead_model_fails_the_job(spark,
     data_dir = write_tables(tmp_path, {"product_reviews": rows})
     with pytest.raises(ModelError, match="unauthorised"):
         jobs.review_llm_classification(spark, data_dir, model=dead_model, parallel_requests=1)
-    assert values(spark.table("review_replies"), "first_review_id", "review_id") == [(0, 1), (2, 3), (4, 4)]
+    unanswered = spark.table("review_unanswered_batches")
+    assert values(unanswered, "first_review_id", "review_id") == [(0, 1), (2, 3), (4, 4)]
+
+
+def test_stored_replies_survive_an_offline_run_and_a_failing_model(spark, tmp_path):
+    def dead_model(prompt: str) -> str:
+        raise ModelError("unauthorised")
+
+    rows = [{"review_id": number, "review_text": "negative"} for number in range(4)]
+    data_dir, replies_path = write_tables(tmp_path / "data", {"product_reviews": rows}), str(tmp_path / "review_replies")
+    classify = partial(jobs.review_llm_classification, spark, data_dir, str(tmp_path), batch_size=2)
+    classify(model=recording_classifier(tmp_path / "requests", refuse=3))
+    classify()
+    with pytest.raises(ModelError, match="unauthorised"):
+        classify(model=dead_model)
+
+    with pytest.raises(ValueError, match="1 batches .* are unanswered"):
+        jobs.review_sentiment_report(spark, data_dir, replies_path=replies_path)
+    tagged = jobs.review_reply_tagging(spark, data_dir, replies_path, max_unanswered=1)
+    assert values(tagged, "sentiment") == ["negative", "negative", "neutral", "neutral"]
+
+
+def test_a_service_that_dies_in_mid_run_is_left_early_and_only_open_batches_are_sent_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classification, "ROUNDS_PER_WAVE", 10)
+    rows = [{"review_id": number, "review_text": "negative"} for number in range(40)]
+    data_dir, first_log = write_tables(tmp_path / "data", {"product_reviews": rows}), tmp_path / "first"
+    classify = partial(jobs.review_llm_classification, spark, data_dir, batch_size=1, parallel_requests=1)
+    working = recording_classifier(first_log)
+
+    def classifier(prompt: str) -> str:
+        reply = working(prompt)
+        if len(first_log.read_text().splitlines()) > 5:
+            raise ModelError("gone")
+        return reply
+
+    with pytest.raises(ModelError, match="gone"):
+        classify(model=classifier)
+    replies = classify(model=recording_classifier(tmp_path / "second"))
+    first, second = (log.read_text().splitlines() for log in (first_log, tmp_path / "second"))
+    assert len(first) < 40 and sorted(first[:5] + second) == sorted(f"[{number}]" for number in range(40))
+    assert values(replies, "error") == [None] * 40
+
+
+def test_briefings_list_the_worst_returns_first_and_say_what_the_figures_cover(spark):
+    rows = [("influencers", "worst", label, roi) for label, roi in [("a", 9.0), ("b", -5.0), ("c", -40.0)]]
+    briefing = write_briefings(spark.createDataFrame(rows, ["topic", "section", "label", "value"]), None).first()
+    assert briefing.facts.endswith("c (-40); b (-5); a (9)") and "whole history" in briefing.narrative
 
 
 def test_without_a_model_the_replies_carry_the_keyword_tags(spark, awkward_dir, tmp_path):
@@ -106,7 +154,7 @@ def test_without_a_model_the_replies_carry_the_keyword_tags(spark, awkward_dir,
     by_keyword = jobs.review_keyword_themes(spark, awkward_dir).select("review_id", F.lower("sentiment"), "theme")
     assert set(values(replies, "model")) == {OFFLINE}
     assert sum(values(replies, "reviews")) == read_table(spark, awkward_dir, PRODUCT_REVIEWS).count()
-    tagged = jobs.review_reply_tagging(spark, awkward_dir, replies_path=str(tmp_path / "review_replies"))
+    tagged = jobs.review_reply_tagging(spark, awkward_dir, replies_path=str(tmp_path / "review_offline_replies"))
     assert_same_rows(tagged.select("review_id", "sentiment", "theme").collect(), by_keyword.collect())
 
 
