@@ -1,6 +1,6 @@
 """Building blocks for column lists and labelling rules."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -43,6 +43,11 @@ def decode(code: ColumnOrName, labels: Mapping[Any, Any], otherwise: Any = None)
     return F.coalesce(F.try_element_at(table, as_column(code)), F.lit(otherwise))
 
 
+def position_in(label: ColumnOrName, order: Sequence[str]) -> Column:
+    """A sort key that puts labels in the given order, and all others, null too, after them."""
+    return first_match(((as_column(label) == listed, place) for place, listed in enumerate(order)), len(order))
+
+
 def band(value: ColumnOrName, lowest: Any, starting_at: Mapping[float, Any]) -> Column:
     """Label a number by half-open bands, so that no value falls between two of them.
 

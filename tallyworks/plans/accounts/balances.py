@@ -1,6 +1,6 @@
 """Balances and activity per customer and month. Windows only ever see a customer's monthly totals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import first_match, named
@@ -14,14 +14,18 @@ CREDITS = ("deposit",)
 DEBITS = ("purchase", "withdrawal")
 
 
+def flow() -> Column:
+    """What a transaction adds to its customer's balance; null if it is neither a credit nor a debit."""
+    kind, amount = F.col("txn_type"), F.col("amount")
+    return first_match([(kind.isin(*CREDITS), amount), (kind.isin(*DEBITS), -amount)])
+
+
 def monthly_flows(feed: DataFrame) -> DataFrame:
     """Transactions and net change per customer and `month` number, for months with activity."""
-    kind, amount = F.col("txn_type"), F.col("amount")
-    flow = first_match([(kind.isin(*CREDITS), amount), (kind.isin(*DEBITS), -amount)])
     return (
         ledger.customer_transactions(feed, "booked_on", "txn_type", "amount")
         .groupBy("customer_id", month_number("booked_on").alias("month"))
-        .agg(F.count("*").alias("transactions"), money_total(flow).alias("monthly_change"))
+        .agg(F.count("*").alias("transactions"), money_total(flow()).alias("monthly_change"))
     )
 
 

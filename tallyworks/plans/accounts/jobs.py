@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.accounts import balances, nodes
+from tallyworks.plans.accounts import balances, nodes, storage
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import BANK_TRANSACTIONS, RISK_PROFILES
@@ -35,3 +35,10 @@ def account_overall_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_reallocation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers and storage nodes each region has, and how long accounts stay on a node."""
     return nodes.reallocation_stats(read_table(spark, data_dir, RISK_PROFILES))
+
+
+def account_storage_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return, day by day, the data storage that each region owes to customers in credit."""
+    feed, profiles = read_table(spark, data_dir, BANK_TRANSACTIONS), read_table(spark, data_dir, RISK_PROFILES)
+    folder = OutputFolder.for_data(spark, data_dir, output_dir)
+    return folder.write_table("account_storage_demand", storage.daily_demand(feed, profiles))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import MONEY_TOTAL
@@ -27,6 +27,10 @@ class StructuringRule:
         under_limit = (F.col("amount") >= self.lowest_amount) & (F.col("amount") < self.reporting_limit)
         return under_limit & canonical_label("channel", self.channels).isNotNull() & has_text("customer_id")
 
+    def span(self) -> WindowSpec:
+        """Over daily totals: a customer's `days` days that end with the current one."""
+        return Window.partitionBy("customer_id").orderBy(F.unix_date("booked_on")).rangeBetween(1 - self.days, 0)
+
 
 def structuring(feed: DataFrame, rule: StructuringRule = StructuringRule()) -> DataFrame:
     """Each customer and day that ends a span in which the rule is met. The window sees daily totals."""
@@ -39,7 +43,7 @@ def structuring(feed: DataFrame, rule: StructuringRule = StructuringRule()) -> D
         .groupBy("customer_id", "booked_on")
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
     )
-    span = Window.partitionBy("customer_id").orderBy(F.unix_date("booked_on")).rangeBetween(1 - rule.days, 0)
+    span = rule.span()
     spans = days.select(
         "customer_id",
         F.col("booked_on").alias("span_end"),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.compliance import detectors, monitoring, reports
+from tallyworks.plans.compliance import detectors, monitoring, reports, review_queue
 from tallyworks.plans.compliance.detectors import StructuringRule
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
@@ -80,3 +80,17 @@ def aml_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def aml_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that nobody can investigate, because their transaction is missing."""
     return detectors.orphan_alerts(_alerts(spark, data_dir), _feed(spark, data_dir))
+
+
+def aml_customer_review_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: StructuringRule = StructuringRule()
+) -> DataFrame:
+    """Store and return the customers who need a report, a profile or a new identity check.
+
+    Also stores the number of customers and transactions per action.
+    """
+    folder, profiles = OutputFolder.for_data(spark, data_dir, output_dir), read_table(spark, data_dir, RISK_PROFILES)
+    worklist = review_queue.worklist(_feed(spark, data_dir), profiles, _alerts(spark, data_dir), rule)
+    queue = folder.write_table("aml_customer_review_queue", worklist)
+    folder.write_table("aml_review_action_counts", review_queue.action_counts(queue))
+    return queue

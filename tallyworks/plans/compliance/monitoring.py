@@ -12,6 +12,7 @@ from tallyworks.plans.accounts import ledger
 # The data quality flag for a transaction without a profile, and for each know-your-customer problem.
 NO_PROFILE_FLAG = "CRITICAL: No Risk Profile"
 KYC_FLAGS = {"Missing": "WARN: Missing KYC", "Expired": "WARN: KYC Expired", "Pending": "INFO: KYC Pending"}
+UNRESOLVED = ("Open", "Escalated")
 
 
 def consolidated_view(feed: DataFrame, profiles: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def headline_counts(transactions: DataFrame, profiles: DataFrame, alerts: DataFr
         transactions.agg(F.count("*").alias("transactions")),
         alerts.agg(
             F.count("*").alias("alerts"),
-            F.count_if(F.col("alert_status").isin("Open", "Escalated")).alias("unresolved_alerts"),
+            F.count_if(F.col("alert_status").isin(*UNRESOLVED)).alias("unresolved_alerts"),
             F.count_if(F.col("alert_type") == "Structuring").alias("structuring_alerts"),
         ),
         profiles.agg(F.count_if(F.col("risk_rating") == "High").alias("high_risk_customers")),

@@ -7,6 +7,7 @@ from tallyworks.plans.incentives.payouts import IncentivePlan
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import ADVISOR_PERFORMANCE, EMPLOYEES
+from tallyworks.sources.workspace import stage
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,22 @@ def incentive_program_trend(spark: SparkSession, data_dir: str, plan: IncentiveP
 def incentive_area_summary(spark: SparkSession, data_dir: str, plan: IncentivePlan = IncentivePlan()) -> DataFrame:
     """What each area manager's advisors scored and earned over the whole period."""
     return teams.area_summary(_scored(spark, data_dir, plan), plan)
+
+
+def incentive_team_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    plan: IncentivePlan = IncentivePlan(),
+    team_lead_id: int | None = None,
+) -> DataFrame:
+    """Store and return each team's monthly payout and capped score against all other advisors.
+
+    Also stores each team's figures over all months and, if `team_lead_id` is given, that team's advisors.
+    """
+    scored = _scored(spark, data_dir, plan)
+    totals = stage(teams.team_totals(scored))
+    tables = {"incentive_team_scorecard": teams.team_scorecard(totals), "incentive_team_totals": teams.team_overall(totals)}
+    if team_lead_id is not None:
+        tables["incentive_team_advisors"] = teams.team_advisors(scored, totals, team_lead_id)
+    return OutputFolder.for_data(spark, data_dir, output_dir).publish(tables)["incentive_team_scorecard"]

@@ -1,15 +1,19 @@
 """Achievement rolled up from advisors to team leads, area managers and the company."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import sums
+from tallyworks.functions.columns import named, sums
 from tallyworks.functions.dates import month_number
 from tallyworks.functions.numeric import percent, percent_change, ratio
 from tallyworks.operators.lookup import lookup
 from tallyworks.plans.incentives.payouts import IncentivePlan, achievement, with_month_start
 from tallyworks.sources.workspace import stage
 
+TEAM_TOTALS = ("advisors", "points", "total_paid")
+
 
 def with_leaders(facts: DataFrame, employees: DataFrame) -> DataFrame:
     """Add each advisor's `team_lead_id` and `area_manager_id`; null where the chain ends or is unknown."""
@@ -122,3 +126,48 @@ def area_summary(scored: DataFrame, plan: IncentivePlan = IncentivePlan()) -> Da
         percent(F.sum("top_months"), F.sum("months")).alias("top_slab_month_pct"),
         percent(F.count_if(F.col("top_months") > 0), F.count("*")).alias("top_slab_advisor_pct"),
     )
+
+
+def team_totals(scored: DataFrame) -> DataFrame:
+    """The `advisors`, their summed `points` and their `total_paid` per team and month; a null team too."""
+    return scored.groupBy("team_lead_id", "month_year").agg(
+        F.count("*").alias("advisors"),
+        F.sum(F.col("score").cast("decimal(18,1)")).alias("points"),
+        F.sum("incentive_amount").alias("total_paid"),
+    )
+
+
+def _against_peers(own_score: Column, peers: Mapping[str, Column]) -> list[Column]:
+    peer_score = ratio(peers["points"], peers["advisors"])
+    peer_paid = ratio(peers["total_paid"], peers["advisors"])
+    return named({"peer_score": peer_score, "peer_avg_paid": peer_paid, "score_gap": own_score - peer_score})
+
+
+def team_scorecard(totals: DataFrame) -> DataFrame:
+    """From `team_totals`: each team's monthly score and payout against those of all other advisors."""
+    everyone = stage(totals.groupBy("month_year").agg(F.struct(*sums(*TEAM_TOTALS)).alias("everyone")))
+    teams, avg_score = totals.where(F.col("team_lead_id").isNotNull()), ratio("points", "advisors")
+    peers = {name: F.col("everyone")[name] - F.col(name) for name in TEAM_TOTALS}
+    return lookup(teams, everyone, ["month_year"], spread_by="team_lead_id").select(
+        "team_lead_id",
+        "month_year",
+        "advisors",
+        avg_score.alias("avg_score"),
+        "total_paid",
+        *_against_peers(avg_score, peers),
+    )
+
+
+def team_overall(totals: DataFrame) -> DataFrame:
+    """From `team_totals`: each team's mean score and total payout over all months."""
+    teams = totals.where(F.col("team_lead_id").isNotNull()).groupBy("team_lead_id")
+    return teams.agg(ratio(F.sum("points"), F.sum("advisors")).alias("avg_score"), *sums("total_paid"))
+
+
+def team_advisors(scored: DataFrame, totals: DataFrame, team_lead_id: int) -> DataFrame:
+    """One team's advisors with their mean monthly score and payout, against everyone outside the team."""
+    in_team = F.col("team_lead_id").eqNullSafe(team_lead_id)
+    advisors = scored.where(in_team).groupBy("team_lead_id", "advisor_id")
+    means = advisors.agg(F.avg("score").alias("avg_score"), F.avg("incentive_amount").alias("avg_paid"))
+    others = totals.where(~in_team).agg(F.struct(*sums(*TEAM_TOTALS))).scalar()
+    return means.select("*", *_against_peers(F.col("avg_score"), {name: others[name] for name in TEAM_TOTALS}))

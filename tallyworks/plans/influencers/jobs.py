@@ -1,5 +1,7 @@
 """Influencer jobs over the click events of visits that an influencer's ad brought."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,5 +39,10 @@ def influencer_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def influencer_engagement_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a high click rate predicts a high conversion rate, platform by platform."""
+    """Whether a high click rate goes with more purchases per person reached, platform by platform."""
     return returns.engagement_link(returns.with_ratios(_totals(spark, data_dir)))
+
+
+def influencer_roi_spread(spark: SparkSession, data_dir: str, tiers: Sequence[str] = returns.TIERS) -> DataFrame:
+    """How returns spread within each platform and tier. The tiers come in the order given."""
+    return returns.roi_spread(returns.with_ratios(_totals(spark, data_dir)), tiers)

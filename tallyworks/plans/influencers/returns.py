@@ -1,17 +1,22 @@
 """Marketing ratios per influencer, a ranking with recommendations, and portfolio totals."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import band, named
+from tallyworks.functions.columns import band, named, position_in
 from tallyworks.functions.numeric import money_percent, money_ratio, money_total, percent
 from tallyworks.functions.stats import correlation
-from tallyworks.operators.distribution import with_overall_rank
+from tallyworks.operators.distribution import describe, with_overall_rank
 from tallyworks.operators.reshape import stack, top, with_blank_row
 from tallyworks.plans.web.events import AD_CLICK, AD_IMPRESSION, EVENT_KEY, PURCHASE, is_event
 
 # The lowest return, in percent, that earns each recommendation. Anything below is 'DROP'.
 RECOMMENDATIONS = {80: "SCALE", 10: "MONITOR", -20: "OPTIMIZE"}
+# The tiers from the smallest audience up.
+TIERS = ("Small", "Medium", "Large", "Star")
+ROI_QUARTILES = {"p25_roi": 0.25, "median_roi": 0.5, "p75_roi": 0.75}
 
 
 def _roi_pct() -> Column:
@@ -95,11 +100,36 @@ def portfolio(totals: DataFrame) -> DataFrame:
 
 
 def engagement_link(metrics: DataFrame) -> DataFrame:
-    """Per platform: whether influencers whose audience clicks more also convert more of those clicks."""
-    clicked = metrics.where(F.col("ad_clicks") > 0)
-    return clicked.groupBy("platform").agg(
+    """Per platform: whether influencers whose audience clicks more also have an audience that buys more.
+
+    Both rates are per person reached. Purchases per click would fall with the click rate by arithmetic alone.
+    """
+    return metrics.withColumn("purchase_pct", percent("conversions", "reach")).groupBy("platform").agg(
         F.count("*").alias("influencers"),
         F.avg("ctr_pct").alias("avg_ctr_pct"),
-        F.avg("conv_rate_pct").alias("avg_conv_rate_pct"),
-        correlation("ctr_pct", "conv_rate_pct").alias("correlation"),
+        F.avg("purchase_pct").alias("avg_purchase_pct"),
+        correlation("ctr_pct", "purchase_pct").alias("correlation"),
+    )
+
+
+def roi_spread(metrics: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
+    """The five numbers of a box plot of returns per platform and per tier, with each box's `place`.
+
+    Platforms go by falling median. The given tiers always appear and go in that order, before any others.
+    """
+    labelled = metrics.where(F.col("roi_pct").isNotNull()).unpivot("roi_pct", ["platform", "tier"], "dimension", "label")
+    listed = metrics.sparkSession.range(1).select(
+        F.lit("tier").alias("dimension"), F.explode(F.lit(list(tiers)).cast("array<string>")).alias("label")
+    )
+    # A median of tenths is a whole number of twentieths, so equal medians tie exactly.
+    by_median = -F.round(F.col("median_roi") * 20)
+    order = F.when(F.col("dimension") == "platform", by_median).otherwise(position_in("label", tiers))
+    return describe(stack(labelled, listed), ["dimension", "label"], "roi_pct", ROI_QUARTILES).select(
+        "dimension",
+        "label",
+        F.row_number().over(Window.partitionBy("dimension").orderBy(order, F.asc_nulls_last("label"))).alias("place"),
+        F.col("count").alias("influencers"),
+        F.col("min").alias("min_roi"),
+        *ROI_QUARTILES,
+        F.col("max").alias("max_roi"),
     )

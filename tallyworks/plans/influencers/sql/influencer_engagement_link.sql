@@ -15,8 +15,7 @@ WITH influencers AS (
 SELECT platform,
        count(*) AS influencers,
        avg(100 * ad_clicks / reach) AS avg_ctr_pct,
-       avg(100 * conversions / ad_clicks) AS avg_conv_rate_pct,
-       nullif(corr(ad_clicks / reach, conversions / ad_clicks), 'nan') AS correlation
+       avg(100 * conversions / reach) AS avg_purchase_pct,
+       nullif(corr(ad_clicks / reach, conversions / reach), 'nan') AS correlation
 FROM influencers
-WHERE ad_clicks > 0
 GROUP BY platform

@@ -49,6 +49,14 @@ def box_plot(staff: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pay_distribution(staff, keys, QUARTILES).select(*keys, "headcount", "min_pay", *QUARTILES, "max_pay")
 
 
+def ranked_box_plot(staff: DataFrame, key: str) -> DataFrame:
+    """`box_plot` with each group's `place` by falling median; ties go by the label, with null last."""
+    boxes = box_plot(staff, [key])
+    # A median of two-decimal amounts is a whole number of half cents, so equal medians tie exactly.
+    place = F.row_number().over(whole_report().orderBy(-F.round(F.col("median_pay") * 200), F.asc_nulls_last(key)))
+    return boxes.select(key, place.alias("place"), *boxes.columns[1:])
+
+
 def experience_curve(staff: DataFrame) -> DataFrame:
     """Salary, bonus and pay per experience band and role."""
     experience_band = F.coalesce(band("experience_years", None, EXPERIENCE_BANDS), F.lit("unknown"))

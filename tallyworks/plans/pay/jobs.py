@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.pay import benchmarks, gender_gap
+from tallyworks.plans.pay import benchmarks, equity, gender_gap
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import EMPLOYEES
@@ -68,3 +68,13 @@ def pay_industry_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_fresher_top_roles(spark: SparkSession, data_dir: str, min_headcount: int = 10, count: int = 20) -> DataFrame:
     """Where people with at most two years of experience earn most."""
     return benchmarks.best_entry_roles(_staff(spark, data_dir), min_headcount=min_headcount, count=count)
+
+
+def pay_education_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest pay, quartiles and highest pay at each level of education, highest median first."""
+    return benchmarks.ranked_box_plot(_staff(spark, data_dir), "education")
+
+
+def pay_equity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender pay gap before and after controlling for role, experience, education, city and employer."""
+    return equity.equity_audit(_staff(spark, data_dir))

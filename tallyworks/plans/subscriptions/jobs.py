@@ -1,10 +1,11 @@
 """Subscription jobs over the history of plan starts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.subscriptions import lifecycle
+from tallyworks.plans.subscriptions import billing, lifecycle
 from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import SUBSCRIPTIONS
@@ -48,3 +49,17 @@ def subscription_snapshot(spark: SparkSession, data_dir: str, as_of: date = date
 def subscription_upgrade_lag(spark: SparkSession, data_dir: str, bucket_days: int = 30) -> DataFrame:
     """How long customers take from the trial to the annual plan."""
     return lifecycle.upgrade_lag(read_table(spark, data_dir, SUBSCRIPTIONS), bucket_days)
+
+
+def subscription_billing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_day: date = date(2021, 4, 30),
+    tariffs: Sequence[billing.Tariff] = billing.TARIFFS,
+) -> DataFrame:
+    """Store and return the ledger of all payments due. Also stores the revenue per month and plan."""
+    folder, subscriptions = OutputFolder.for_data(spark, data_dir, output_dir), read_table(spark, data_dir, SUBSCRIPTIONS)
+    ledger = folder.write_table("subscription_billing", billing.charges(subscriptions, last_day, tariffs))
+    folder.write_table("subscription_monthly_revenue", billing.monthly_revenue(ledger))
+    return ledger

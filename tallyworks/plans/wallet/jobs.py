@@ -1,8 +1,12 @@
 """User analytics jobs over the wallet's payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.wallet import journeys
+from tallyworks.plans.wallet.nudges import NUDGES, Nudge, winback_nudges
+from tallyworks.sources.outputs import OutputFolder
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.schemas import UPI_TRANSACTIONS
 
@@ -32,3 +36,11 @@ def feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How younger and older users differ in the way they pay."""
     return journeys.age_cohorts(read_table(spark, data_dir, UPI_TRANSACTIONS))
+
+
+def wallet_winback_nudges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, nudges: Sequence[Nudge] = NUDGES
+) -> DataFrame:
+    """Store and return the hints and offers for users who stay away after a failed first payment."""
+    due = winback_nudges(read_table(spark, data_dir, UPI_TRANSACTIONS), nudges)
+    return OutputFolder.for_data(spark, data_dir, output_dir).write_table("wallet_winback_nudges", due)

@@ -6,10 +6,11 @@ import pytest
 
 from tallyworks.catalog import all_jobs, equivalent_sql
 from tallyworks.sources.workspace import side_by_side
-from tests.helpers import assert_matches_sql, plan_of
+from tests.helpers import assert_matches_sql, plan_of, record_plans
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
+WITH_FIXED_ROWS = ["pay_equity_audit"]
 WITH_A_PLAN_FOR_HOT_KEYS = [
     "aml_consolidated_view",
     "aml_near_duplicates",
@@ -18,6 +19,7 @@ WITH_A_PLAN_FOR_HOT_KEYS = [
     "fraud_retry_patterns",
     "fraud_rule_screening",
     "hierarchy_flatten",
+    "incentive_team_scorecard",
     "incentive_team_vs_peers",
     "influencer_roi_ranking",
     "loyalty_member_ranking",
@@ -25,14 +27,25 @@ WITH_A_PLAN_FOR_HOT_KEYS = [
     "retail_basket_triples",
     "retail_monthly_report",
     "retail_transaction_summary",
+    "wallet_winback_nudges",
     "web_traffic_metrics",
 ]
 
 
+def assert_can_scale(plan: str) -> None:
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
+@pytest.fixture(autouse=True)
+def stored_results_have_scalable_plans(spark, monkeypatch):
+    plans = record_plans(spark, monkeypatch)
+    yield
+    assert_can_scale("".join(plans))
+
+
 def check_against_sql(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert_can_scale(plan_of(result))
     assert_matches_sql(result, equivalent_sql(JOBS[name]), data_dir)
 
 
@@ -48,6 +61,6 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, name):
     check_against_sql(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*WITH_SQL, *WITH_FIXED_ROWS)])
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
