@@ -1,7 +1,7 @@
 """Scoring texts for toxicity by the labelled examples that are nearest to them.
 
 Texts are TF-IDF vectors. A few abusive words decide the label but hardly move a cosine over all words,
-so a word has its own dimension only if a G-test finds it significantly often in toxic examples. All
+so a word has its own dimension only if a G-test finds it much more often in toxic examples. All
 other words share one dimension, which lets the cosine see how dense the telling words are. The nearest
 examples are found exactly, vote by their similarity, and the vote is calibrated into a probability.
 """
@@ -30,6 +30,8 @@ MAX_EXAMPLES = 200_000
 MAX_POSTINGS = 3_000_000
 # The G statistic that a word without any bearing on the label reaches once in ten thousand times.
 MIN_ASSOCIATION = 15.1
+# With enough examples the faintest association is significant, so a word must also multiply the odds by this.
+MIN_ODDS_RATIO = 4
 # The weight of an unseen clean voter, so that a few distant examples cannot condemn a text.
 DOUBT = 0.5
 CALIBRATION_EXAMPLES = 10_000
@@ -114,7 +116,7 @@ def assess(model: ToxicityModel, text: ColumnOrName) -> Column:
 
 
 def _telling_words(examples: DataFrame, min_association: float) -> DataFrame:
-    """Each `word` that is significantly frequent in toxic examples, and in how many `docs` it occurs."""
+    """Each `word` that is much and significantly more frequent in toxic examples, and in how many `docs` it occurs."""
     tallies = examples.select("toxic", "text").mapInArrow(_tally_words, "word string, docs bigint, toxic bigint")
     spread = stage(tallies.groupBy("word").agg(*sums("docs", "toxic")))
     docs, toxic = F.col("docs"), F.col("toxic")
@@ -125,7 +127,8 @@ def _telling_words(examples: DataFrame, min_association: float) -> DataFrame:
         return F.when(observed > 0, 2 * observed * F.log(F.try_divide(observed, docs * share))).otherwise(0)
 
     association = deviance(toxic, expected) + deviance(docs - toxic, 1 - expected)
-    return spread.where((toxic > docs * expected) & (association >= min_association))
+    strong = toxic * (1 - expected) > MIN_ODDS_RATIO * (docs - toxic) * expected
+    return spread.where(strong & (association >= min_association))
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
