@@ -96,10 +96,12 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 def covering_masks(bits: Column, radius: int) -> Column:
     """An array of masks over the set `bits`, such that any `radius` of those bits lie outside one mask."""
     vectors = 2 ** (radius + 1) - 1
+    # The unit vectors come first, so that no mask is empty if there are more than `radius` bits.
+    labels = F.lit(sorted(range(1, vectors + 1), key=int.bit_count))
     single_bits = F.filter(F.expr("transform(sequence(0, 63), i -> shiftleft(1L, i))"), lambda bit: _has(bits, bit))
 
     def mask(vector: Column) -> Column:
-        chosen = F.filter(single_bits, lambda _, place: F.bit_count(vector.bitwiseAND(place % vectors + 1)) % 2 == 1)
+        chosen = F.filter(single_bits, lambda _, at: F.bit_count(vector.bitwiseAND(labels[at % vectors])) % 2 == 1)
         return F.aggregate(chosen, F.lit(0).cast("bigint"), lambda so_far, bit: so_far.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(1), F.lit(vectors)), mask)
