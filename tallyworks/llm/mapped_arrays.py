@@ -20,6 +20,7 @@ class MappedFolder:
     """A folder of files that each hold a few named arrays. Rewriting a file, as a retried task does, is safe."""
 
     address: str
+    copied: bool = False
     _open: dict[str, dict[str, np.ndarray]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
@@ -37,15 +38,17 @@ class MappedFolder:
         with create_file(f"{self.address}/{name}") as stream, pa.ipc.new_file(stream, row.schema) as writer:
             writer.write_batch(row)
 
-    def offer_to_workers(self, spark: SparkSession) -> None:
-        """Call this when all is written. A mounted folder is mapped in place; any other is copied to each executor."""
-        if not mounted_path(self.address):
+    def for_workers(self, spark: SparkSession) -> "MappedFolder":
+        """The finished folder as tasks read it: in place if it is mounted, or else as a copy on each executor."""
+        copied = not mounted_path(self.address)
+        if copied:
             spark.sparkContext.addFile(self.address, recursive=True)
+        return MappedFolder(self.address, copied)
 
     def read(self, name: str) -> dict[str, np.ndarray]:
         """The arrays of a file, as read-only views of its mapping."""
         if name not in self._open:
-            folder = mounted_path(self.address) or SparkFiles.get(self.address.rpartition("/")[2])
+            folder = SparkFiles.get(self.address.rpartition("/")[2]) if self.copied else mounted_path(self.address)
             with pa.memory_map(f"{folder}/{name}") as mapping:
                 row = pa.ipc.open_file(mapping).get_batch(0)
             self._open[name] = {key: row[key].values.to_numpy() for key in row.schema.names}

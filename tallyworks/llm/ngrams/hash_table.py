@@ -11,7 +11,7 @@ With two million entries per shard, one lookup in 17 million finds another hash'
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -46,7 +46,6 @@ class HashTable:
     """A stored table with `width` whole numbers per hash."""
 
     folder: MappedFolder
-    name: str
     shards: int
     width: int
 
@@ -74,12 +73,16 @@ class HashTable:
         entries, totals, by_sum = (np.sum(column, axis=0) for column in zip(*summaries))
         return TableSummary(int(entries), totals, by_sum)
 
+    def for_workers(self, spark: SparkSession) -> "HashTable":
+        """The built table, ready for `get`."""
+        return replace(self, folder=self.folder.for_workers(spark))
+
     def get(self, hashes: np.ndarray, columns: slice = slice(None)) -> np.ndarray:
         """In a task: some or all columns (rows of the result) for each hash; zeros for a hash that is absent."""
         keys, positions = self._distinct_keys(hashes)
         found = np.zeros((len(range(self.width)[columns]), len(keys)))
         for shard, part in self._by_shard(keys):
-            stored = self.folder.read(f"{self.name}-{shard}")
+            stored = self.folder.read(f"shard-{shard}")
             if len(stored["remainders"]):
                 places, present = _search(stored["buckets"], stored["remainders"], keys[part])
                 values = stored["values"].reshape(self.width, -1)[columns]
@@ -118,7 +121,7 @@ def _decompress(block: bytes, kind: type) -> np.ndarray:
 
 def _write_shard(batches: Iterator[pa.RecordBatch], table: HashTable) -> Iterator[pa.RecordBatch]:
     blocks = [block for batch in batches for block in batch.to_pylist()]
-    name, blocks = f"{table.name}-{blocks[0]['shard']}", [block for block in blocks if block["keys"]]
+    name, blocks = f"shard-{blocks[0]['shard']}", [block for block in blocks if block["keys"]]
     block_keys = [np.cumsum(_decompress(block["keys"], np.int64)) for block in blocks]
     keys, positions = np.unique(np.concatenate([np.empty(0, np.int64), *block_keys]), return_inverse=True)
     sums = np.zeros((table.width, len(keys)))

@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +49,9 @@ _RESULT_TYPE = "struct<n_tokens: bigint, n_known: bigint, base_score: double, sc
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Where the tables lie, and the few numbers that go with them. `discounts` has a row per n-gram length."""
+    """Where the table of each n-gram length lies, its discounts, and the few other numbers of the model."""
 
-    address: str
+    addresses: list[str]
     shards: int
     discounts: list[list[float]]
     tokens: int
@@ -63,11 +63,6 @@ class KneserNeyModel:
         """The model that was last trained into a folder."""
         return cls(**json.loads(files.read_text(spark, f"{folder}/model.json")))
 
-    @cached_property
-    def tables(self) -> list[HashTable]:
-        """The tables of unigrams, bigrams and so on."""
-        return _tables(MappedFolder(self.address), self.shards, len(self.discounts))
-
 
 def train(docs: DataFrame, order: int = ORDER, folder: str | None = None) -> KneserNeyModel:
     """Count all n-grams of every whole `text`. A null text is empty, and repeated rows all count.
@@ -82,18 +77,20 @@ def train(docs: DataFrame, order: int = ORDER, folder: str | None = None) -> Kne
     ship_library(spark)
     folder = folder or temporary_folder(spark)
     text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-    arrays, shards = MappedFolder.create_in(spark, folder), math.ceil(text_bytes / TEXT_BYTES_PER_SHARD)
+    shards = math.ceil(text_bytes / TEXT_BYTES_PER_SHARD)
+    addresses = [MappedFolder.create_in(spark, folder).address for _ in range(order)]
 
     longer, discounts = None, []
-    for length, table in reversed(list(enumerate(_tables(arrays, shards, order), start=1))):
-        summary = table.build(texts.mapInArrow(partial(_count, length=length, table=table, longer=longer), BLOCK_SCHEMA))
+    for length, table in reversed(list(enumerate(_tables(addresses, shards), start=1))):
+        blocks = texts.mapInArrow(partial(_count, length=length, table=table, longer=longer), BLOCK_SCHEMA)
+        summary = table.build(blocks)
         discounts.insert(0, _discounts(summary.entries_by_sum[_COUNTS][-1]))
-        longer = table
+        longer = table.for_workers(spark)
 
     unused, once, twice = summary.entries_by_sum[1, :3].tolist()
     vocabulary, (tokens, continuations) = summary.entries - unused, summary.totals[_COUNTS].tolist()
     empty_context = [continuations, once, twice, vocabulary - once - twice]
-    model = KneserNeyModel(arrays.address, shards, discounts, tokens, vocabulary, empty_context)
+    model = KneserNeyModel(addresses, shards, discounts, tokens, vocabulary, empty_context)
     files.write_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
@@ -105,12 +102,14 @@ def score(model: KneserNeyModel, text: ColumnOrName) -> Column:
     additive smoothing, for comparison. All unknown words are one more token of the vocabulary. A null or
     blank text is just the end token. The result depends on no other row or column.
     """
-    MappedFolder(model.address).offer_to_workers(SparkSession.active())
-    return map_texts(partial(_score, model), text, _RESULT_TYPE)
+    tables = [table.for_workers(SparkSession.active()) for table in _tables(model.addresses, model.shards)]
+    return map_texts(partial(_score, model, tables), text, _RESULT_TYPE)
 
 
-def _tables(arrays: MappedFolder, shards: int, order: int) -> list[HashTable]:
-    return [HashTable(arrays, f"{n}-grams", shards, _SHORTER_WIDTH if n < order else 1) for n in range(1, order + 1)]
+def _tables(addresses: list[str], shards: int) -> list[HashTable]:
+    """The tables of unigrams, bigrams and so on."""
+    *shorter, longest = map(MappedFolder, addresses)
+    return [*(HashTable(folder, shards, _SHORTER_WIDTH) for folder in shorter), HashTable(longest, shards, 1)]
 
 
 def _discounts(entries_by_count: np.ndarray) -> list[float]:
@@ -183,7 +182,7 @@ def _count(
         yield table.blocks(hashes, predicted[ends], continuations[ends], *as_context[:, ends])
 
 
-def _score(model: KneserNeyModel, texts: pa.Array) -> pa.StructArray:
+def _score(model: KneserNeyModel, tables: list[HashTable], texts: pa.Array) -> pa.StructArray:
     tokens = _Tokens.of(texts)
     probabilities = np.full(len(tokens.hashes), 1 / (model.vocabulary + 1))
     total, *extensions = model.empty_context
@@ -191,7 +190,7 @@ def _score(model: KneserNeyModel, texts: pa.Array) -> pa.StructArray:
     totals = np.full(len(probabilities) + 1, float(total))
     reserves = np.full(len(probabilities) + 1, np.dot(model.discounts[0], extensions))
 
-    for length, (table, discounts) in enumerate(zip(model.tables, model.discounts), start=1):
+    for length, (table, discounts) in enumerate(zip(tables, model.discounts), start=1):
         ends, hashes = tokens.ngrams(length)
         found = table.get(hashes)
         adjusted, seen = found[_COUNTS][-1], totals[ends] > 0
@@ -200,7 +199,7 @@ def _score(model: KneserNeyModel, texts: pa.Array) -> pa.StructArray:
         probabilities[ends[seen]] = interpolated[seen]
         if length == 1:
             counts = found[0].copy()
-        if length < len(model.tables):
+        if length < len(tables):
             totals[ends + 1], reserves[ends + 1] = found[2], np.dot(model.discounts[length], found[3:])
 
     def per_text(values: np.ndarray | int) -> np.ndarray:

@@ -111,10 +111,10 @@ class _Lexicon:
         spark = words.sparkSession
         shards = max(math.ceil(words.count() / WORDS_PER_SHARD), spark.sparkContext.defaultParallelism)
         lexicon = cls(MappedFolder.create_in(spark, temporary_folder(spark)), shards)
-        dealt = words.withColumn("shard", F.pmod(F.xxhash64("word"), shards).cast("int")).repartitionById(shards, "shard")
+        shard = F.pmod(F.xxhash64("word"), shards).cast("int")
+        dealt = words.withColumn("shard", shard).repartitionById(shards, "shard")
         segment_words(dealt, model).mapInArrow(lexicon._write_shard, "shard int").collect()
-        lexicon.folder.offer_to_workers(spark)
-        return lexicon
+        return cls(lexicon.folder.for_workers(spark), shards)
 
     def _write_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):

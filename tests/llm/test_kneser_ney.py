@@ -1,10 +1,13 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
+from tallyworks.llm import mapped_arrays
 from tallyworks.llm.jobs import language_model_scores
 from tallyworks.llm.ngrams import kneser_ney
 from tallyworks.llm.tables import DOCUMENTS
@@ -66,7 +69,7 @@ class TextbookModel:
 
 def scored(spark, model, texts: list) -> list:
     frame = with_clashing_columns(documents(spark, texts))
-    return [row.found for row in sorted(frame.select("doc_id", kneser_ney.score(model, "text").alias("found")).collect())]
+    return [found for _, found in sorted(frame.select("doc_id", kneser_ney.score(model, "text")).collect())]
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
@@ -82,7 +85,7 @@ def test_scores_equal_the_textbook_model(spark, monkeypatch, order):
 
 
 def test_a_stored_model_gives_the_first_word_a_distribution(spark, tmp_path):
-    # With bigrams, P(w | start) is the probability of the text "w" over P(end | w), which "w w" and "w" yield.
+    # With bigrams, P(w | start) is the probability of the text "w" over P(end | w).
     training = ["a b", "a c a", "b", "c c b a", "a b"]
     kneser_ney.train(documents(spark, training), order=2, folder=str(tmp_path))
     model, textbook = kneser_ney.KneserNeyModel.load(spark, str(tmp_path)), TextbookModel(training, 2)
@@ -92,6 +95,14 @@ def test_a_stored_model_gives_the_first_word_a_distribution(spark, tmp_path):
     assert empty + sum(first_words) == pytest.approx(1)
 
 
+def test_tables_on_storage_that_is_not_mounted_are_copied_to_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(mapped_arrays, "mounted_path", lambda address: None)
+    training = [prose(seed, 30) for seed in range(5)]
+    model = kneser_ney.train(documents(spark, training))
+    assert all(Path(SparkFiles.get(Path(address).name)).is_dir() for address in model.addresses)
+    assert scored(spark, model, ["ka lo"])[0][:4] == pytest.approx(TextbookModel(training, 3).scores("ka lo"))
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     model = kneser_ney.train(documents(spark, []))
     assert scored(spark, model, ["a b", None]) == [(3, 0, 0.0, 0.0, 1.0), (1, 0, 0.0, 0.0, 1.0)]
@@ -106,7 +117,8 @@ def test_the_job_learns_only_from_its_training_part(spark, data_root):
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, expected.tokens)
-        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(expected.scores(texts[row.doc_id]))
+        found = (row.n_tokens, row.n_known, row.base_score, row.score)
+        assert found == pytest.approx(expected.scores(texts[row.doc_id]))
 
 
 def test_the_model_beats_the_unigram_baseline_on_held_out_documents(spark, data_root):
