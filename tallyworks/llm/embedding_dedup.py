@@ -140,7 +140,8 @@ def _verified_links(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> D
     described = stage(nodes.select("node", "copies", "embedding", describe("embedding").alias("nearest")))
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.lists_per_vector)))
     list_blocks = postings.groupBy("pivot").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
-    in_blocks = postings.join(F.broadcast(list_blocks), "pivot").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    sized = postings.join(F.broadcast(list_blocks), "pivot")
+    in_blocks = sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     paired = in_blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     tile = {"width": F.size("embedding"), "low": F.least("block", "partner"), "high": F.greatest("block", "partner")}

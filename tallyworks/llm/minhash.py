@@ -66,7 +66,8 @@ class MinHash:
 
     def _sorted_shingle_hashes(self, words: Column) -> Column:
         starts = _up_to(F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-        return F.sort_array(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, self.shingle_words))))
+        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, self.shingle_words)))
+        return F.sort_array(hashes)
 
     def _bin_of(self, shingle_hash: Column) -> Column:
         return F.shiftright(shingle_hash, 65 - self.bins.bit_length()).cast("int") + self.bins // 2

@@ -62,8 +62,8 @@ def plan_packing(
     if not all(length is not None and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must be from 1 to {capacity}")
     plan = _Plan(capacity)
-    grouped = _linear_groups({size: count for size, count in histogram.items() if size > small_share * capacity}, groups)
-    if grouped:
+    large = {length: count for length, count in histogram.items() if length > small_share * capacity}
+    if grouped := _linear_groups(large, groups):
         lengths = np.array([group[0][0] for group in grouped])
         demand = np.array([sum(count for _, count in group) for group in grouped])
         for configuration, sequences in _choose_configurations(lengths, demand, capacity):

@@ -7,17 +7,21 @@ from tallyworks.sources.schemas import Table
 
 # One text, with the language that it is marked with and the site that it came from.
 DOCUMENTS = Table(
-    "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+    "documents",
+    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    required=("doc_id",),
 )
 
 # The hand labels of one document, each 0 or 1.
-LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
+LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"}, required=("doc_id",))
 
 # One embedding vector.
-EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"})
+EMBEDDINGS = Table(
+    "embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"}, required=("vec_id",)
+)
 
 # One web page as it was fetched.
-PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"}, required=("page_id",))
 
 
 def in_fold(fold: int, folds: int) -> Column:

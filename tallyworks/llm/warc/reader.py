@@ -138,9 +138,10 @@ def _location(line: bytes, archives: dict[str, tuple[int, int]]) -> dict[str, ob
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for request in (request for batch in batches for request in batch.to_pylist()):
-        start, end = request["ranges"][0][0], max(map(sum, request["ranges"]))
+        ranges = request["ranges"]
+        start, end = ranges[0][0], max(map(sum, ranges))
         with _opened(request["path"]) as file:
             span = file.read_at(end - start, start)
-            records = [unpack_record(span[offset - start : offset - start + size]) for offset, size in request["ranges"]]
+            records = [unpack_record(span[offset - start : offset - start + size]) for offset, size in ranges]
         columns = [[headers.get(header) for headers, _ in records] for header in _HEADERS.values()]
         yield pa.record_batch([*columns, [payload for _, payload in records]], _RECORDS)

@@ -27,6 +27,7 @@ from tallyworks.sources.workspace import stage
 RECORDS_PER_PACKAGE = 100_000
 
 _WARC_NAME = "data.warc.gz"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNSAFE_IN_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 _URL_PARTS = re.compile(r"[a-z][a-z0-9+.-]*://(?:www\.)?([^/:?#]*)(:\d+)?/?([^#]*)")
 
@@ -115,7 +116,7 @@ def _records(pages: Iterable[dict], captured_at: datetime, index: list[bytes]) -
 
 def _record(page: dict, date: str) -> bytes:
     payload, digest, original = page["payload"], page["digest"], page["original"]
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, digest, date),

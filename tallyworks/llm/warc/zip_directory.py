@@ -58,8 +58,8 @@ def read_directory(file: pa.NativeFile) -> dict[str, Member]:
 
 def data_offset(file: pa.NativeFile, member: Member) -> int:
     """Where a member's bytes begin. Only its local header knows, as that has a length of its own."""
-    header_size = _LOCAL_HEADER[1].size
-    return member.header_offset + header_size + sum(_parse(_LOCAL_HEADER, file.read_at(header_size, member.header_offset)))
+    header = file.read_at(_LOCAL_HEADER[1].size, member.header_offset)
+    return member.header_offset + len(header) + sum(_parse(_LOCAL_HEADER, header))
 
 
 def open_member(file: pa.NativeFile, member: Member) -> io.BufferedReader:

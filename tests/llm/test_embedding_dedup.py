@@ -51,9 +51,10 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(sp
 
 
 def test_odd_vectors_have_their_documented_results(spark):
-    loners = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 0.0]]
+    loners = [None, [], [0, 0], [0, 0], [1, None], [1, None], [math.nan, 1], [math.inf, 1], [1, 1, 0]]
+    parallel = [(20, 3e38), (21, 1e-44), (22, 1), (22, 1), (None, 2)]
     rows = [{"vec_id": number, "embedding": vector} for number, vector in enumerate(loners)]
-    rows += [{"vec_id": key, "embedding": [size, size]} for key, size in [(20, 3e38), (21, 1e-44), (22, 1), (22, 1), (None, 2)]]
+    rows += [{"vec_id": key, "embedding": [size, size]} for key, size in parallel]
     found = values(near_duplicate_vectors(with_clashing_columns(frame_of(spark, EMBEDDINGS, rows))), *COLUMNS)
     alone = [(number, 0, number, True) for number in range(len(loners))]
     assert found == [(None, 4, 20, False), *alone, *((key, 4, 20, key == 20) for key in (20, 21, 22, 22))]

@@ -3,8 +3,10 @@ from collections import defaultdict
 
 import pytest
 
+from tallyworks.catalog import equivalent_sql
+from tallyworks.llm.jobs import documents_without_boilerplate
 from tallyworks.llm.line_dedup import remove_boilerplate, widespread_lines
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_matches_sql, assert_same_rows, values
 from tests.llm.corpus import ODD_TEXTS, documents, has_clashing_columns, with_clashing_columns
 
 SPACE = " \t\v\f\r"
@@ -49,3 +51,8 @@ def test_exact_counts_correct_a_coarse_sketch_near_the_threshold(spark):
     # Line n is on n sites, and a sketch of 16 registers is off by a quarter on average.
     sightings = spark.range(150, 250).selectExpr("id AS line", "explode(sequence(id * 1000, id * 1001 - 1)) AS site")
     assert values(widespread_lines(sightings, min_sites=200, sketch_bits=4), "line") == list(range(200, 250))
+
+
+def test_the_job_matches_its_sql(spark, data_root):
+    data_dir, job = str(data_root / "sf0.01"), documents_without_boilerplate
+    assert_matches_sql(job(spark, data_dir), equivalent_sql(job), data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.jobs import document_fingerprints
 from tallyworks.llm.minhash import MinHash, as_hex
-from tests.helpers import plan_of, values
+from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
@@ -31,13 +31,14 @@ def test_likeness_is_an_unbiased_estimate_even_if_most_bins_are_empty(spark, min
 
 def test_unrelated_texts_are_near_zero_and_the_whole_text_counts(spark):
     start, long = prose(1, 40_000), prose(2, 80_000)
-    pairs = [(prose(3, 500), prose(4, 500)), (None, "some words"), (start, f"{start} {prose(5, 40_000)}"), (long, edited(long, 1))]
+    pairs = [(prose(3, 500), prose(4, 500)), (None, "some words")]
+    pairs += [(start, f"{start} {prose(5, 40_000)}"), (long, edited(long, 1))]
     assert likenesses(spark, MinHash(), pairs) == pytest.approx([0, 0, 0.5, 1], abs=0.09)
 
 
 def test_fingerprints_depend_only_on_the_words(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *ODD_TEXTS, "two\nwords "]))
-    prints = [text for _, text in values(docs.withColumn("hex", as_hex(MinHash().fingerprint("text"))), "doc_id", "hex")]
+    prints = [text for _, text in sorted(docs.select("doc_id", as_hex(MinHash().fingerprint("text"))).collect())]
     count = len(ODD_TEXTS)
     assert prints[:count] == prints[count:-1] and {len(text) for text in prints} == {256}
     assert len(set(prints[:3])) == 1 and len(set(prints)) == count - 2 and prints[-1] == prints[4]

@@ -30,8 +30,8 @@ def planned_sequences(histogram: dict[int, int], capacity: int, **settings) -> i
     places, ranks = [], defaultdict(list)
     for run in plan_packing(histogram, capacity, **settings):
         ranks[run.length] += range(run.first_rank, run.first_rank + run.pieces)
-        slots = (divmod(place, run.per_sequence) for place in range(run.pieces))
-        places += [(run.first_sequence + step, run.first_offset + slot * run.length, run.length) for step, slot in slots]
+        for step, slot in (divmod(place, run.per_sequence) for place in range(run.pieces)):
+            places.append((run.first_sequence + step, run.first_offset + slot * run.length, run.length))
     assert ranks == {length: list(range(count)) for length, count in histogram.items()}
     return count_sequences(places, capacity)
 
@@ -57,7 +57,8 @@ def test_any_histogram_gets_a_valid_plan(seed):
 
 def test_the_configurations_beat_best_fit_decreasing_on_its_worst_case():
     # Best fit decreasing needs 11,000 sequences for these.
-    assert planned_sequences({51: 6000, 27: 6000, 26: 6000, 23: 12_000}, capacity=100, small_share=0.2, groups=5) == 9000
+    histogram = {51: 6000, 27: 6000, 26: 6000, 23: 12_000}
+    assert planned_sequences(histogram, capacity=100, small_share=0.2, groups=5) == 9000
 
 
 def test_realistic_lengths_waste_under_half_a_percent():
@@ -72,7 +73,8 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 
 
 def test_the_job_places_the_tokenizers_own_ids(spark, tmp_path):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a " * 4095, "a " * 4096, prose(0, 30_000), *(prose(n, 9 * n, "bb") for n in range(60))]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "a " * 4095, "a " * 4096, prose(0, 30_000)]
+    texts += [prose(seed, 9 * seed, "bb") for seed in range(60)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = packed_pieces(spark, str(tmp_path)).collect()
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(PACKING_TOKENIZER, texts, 4096)]

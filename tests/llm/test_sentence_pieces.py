@@ -50,7 +50,8 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, model):
 
 def test_a_unigram_model_gets_the_path_with_the_highest_score(spark):
     draw = random.Random(1)
-    pieces = {"▁", *"abc", *("▁" * draw.randint(0, 1) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60))}
+    stems = ("".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60))
+    pieces = {"▁", *"abc", *("▁" * draw.randint(0, 1) + stem for stem in stems)}
     scores = {piece: -draw.randint(64, 512) / 64 for piece in sorted(pieces)}
     unigram = PieceModel(unigram_file(scores, {"<unk>": 2}))
     texts = ["".join(draw.choices("aaabbbccc  xé", k=30)) for _ in range(300)]
@@ -84,5 +85,6 @@ def test_the_job_matches_the_library_on_the_sample_corpus(spark, data_root, mode
     data_dir = str(data_root / "sf0.001")
     texts = dict(values(read_table(spark, data_dir, DOCUMENTS), "doc_id", "text"))
     rows = sentence_piece_ids(spark, data_dir).collect()
-    assert {row.doc_id: row.token_ids for row in rows} == {key: model.processor.encode(text) for key, text in texts.items()}
+    expected = {doc_id: model.processor.encode(text) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.token_ids for row in rows} == expected
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)

@@ -95,8 +95,8 @@ def test_the_directory_is_found_behind_a_misleading_comment(tmp_path, monkeypatc
 def test_foreign_packages_are_read_by_range(spark, tmp_path):
     revisits = [foreign_record("revisit", 3 + n, b"", f"WARC-Refers-To: <urn:test:{n}>\r\n") for n in (1, 99)]
     # The damaged record is made up for the test. It is never touched, because it is filtered out by its url.
-    archives = {"a.warc.gz": [b"damaged", gzip.compress(foreign_record("response", 1, b"\xff\x00"))], "b.warc": revisits}
-    write_foreign_package(tmp_path / "crawl.wacz", archives)
+    responses = [b"damaged", gzip.compress(foreign_record("response", 1, b"\xff\x00"))]
+    write_foreign_package(tmp_path / "crawl.wacz", {"a.warc.gz": responses, "b.warc": revisits})
     locations = locate_records(list_packages(spark, str(tmp_path)))
     records = resolve_revisits(read_records(locations.where("url != 'a.warc.gz/0'")), "payload")
     assert values(records, "record_id", "payload") == [
@@ -109,7 +109,8 @@ def test_foreign_packages_are_read_by_range(spark, tmp_path):
 
 
 def test_an_archive_that_would_need_extracting_is_refused_by_name(spark, tmp_path):
-    write_foreign_package(tmp_path / "packed.zip", {"a.warc": [foreign_record("response", 1, b"")]}, zipfile.ZIP_DEFLATED)
+    archives = {"a.warc": [foreign_record("response", 1, b"")]}
+    write_foreign_package(tmp_path / "packed.zip", archives, zipfile.ZIP_DEFLATED)
     with pytest.raises(PythonException, match="packed.zip: the archive a.warc"):
         locate_records(list_packages(spark, str(tmp_path))).collect()
 
