@@ -4,6 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
+
+from tallyworks.functions.columns import named
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
 def keep_first(
@@ -15,10 +20,13 @@ def keep_first(
     before the shuffle. Select the columns you need first. `count_as` names an extra column with the
     number of rows that the kept one stands for.
     """
-    carried = F.struct(*(name for name in frame.columns if name not in keys))
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    groups = frame.groupBy(*keys).agg(F.min_by(carried, position).alias("_first"), F.count("*").alias("_rows"))
-    columns = [F.col(name) if name in keys else F.col("_first")[name].alias(name) for name in frame.columns]
-    if count_as:
-        columns.append(F.col("_rows").alias(count_as))
-    return groups.select(*columns)
+    carried = [field for field in frame.schema if field.name not in keys]
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in carried):
+        # Without a struct around them, Spark can aggregate these by hashing instead of sorting.
+        first = {field.name: F.min_by(field.name, position) for field in carried}
+    else:
+        row = F.min_by(F.struct(*(field.name for field in carried)), position)
+        first = {field.name: row[field.name] for field in carried}
+    groups = frame.groupBy(*keys).agg(*named(first), F.count("*").alias("_rows"))
+    return groups.select(*frame.columns, *([F.col("_rows").alias(count_as)] if count_as else []))
