@@ -170,5 +170,6 @@ def _extend(combinations: DataFrame, singles: DataFrame, bar: _Bar) -> DataFrame
     common = F.col("bits").bitwiseAND(F.col("added_bits"))
     elsewhere = F.least(F.col("support") - F.bit_count("bits"), F.col("added_support") - F.bit_count("added_bits"))
     joined = rows.join(columns, tile).where(F.col(known[-1]) < F.col(added))
-    extended = joined.select(*known, added, "word", common.alias("bits"), (elsewhere + F.bit_count(common)).alias("support"))
+    at_most = elsewhere + F.bit_count(common)
+    extended = joined.select(*known, added, "word", common.alias("bits"), at_most.alias("support"))
     return extended.where((F.col("bits") != 0) & (F.col("support") >= bar.needed()))

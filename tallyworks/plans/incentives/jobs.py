@@ -74,7 +74,10 @@ def incentive_team_scorecard(
     """
     scored = _scored(spark, data_dir, plan)
     totals = stage(teams.team_totals(scored))
-    tables = {"incentive_team_scorecard": teams.team_scorecard(totals), "incentive_team_totals": teams.team_overall(totals)}
+    tables = {
+        "incentive_team_scorecard": teams.team_scorecard(totals),
+        "incentive_team_totals": teams.team_overall(totals),
+    }
     if team_lead_id is not None:
         tables["incentive_team_advisors"] = teams.team_advisors(scored, totals, team_lead_id)
     return OutputFolder.for_data(spark, data_dir, output_dir).publish(tables)["incentive_team_scorecard"]

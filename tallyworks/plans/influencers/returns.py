@@ -117,7 +117,7 @@ def roi_spread(metrics: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
 
     Platforms go by falling median. The given tiers always appear and go in that order, before any others.
     """
-    labelled = metrics.where(F.col("roi_pct").isNotNull()).unpivot("roi_pct", ["platform", "tier"], "dimension", "label")
+    labelled = metrics.dropna(subset="roi_pct").unpivot("roi_pct", ["platform", "tier"], "dimension", "label")
     listed = metrics.sparkSession.range(1).select(
         F.lit("tier").alias("dimension"), F.explode(F.lit(list(tiers)).cast("array<string>")).alias("label")
     )

@@ -28,7 +28,7 @@ def review_reply_tagging(
         return tagging.tag_from_replies(reviews, reviews)
     replies = spark.read.schema(classification.REPLIES_SCHEMA).parquet(replies_path)
     if (unanswered := replies.where(F.col("classifier_reply").isNull()).count()) > max_unanswered:
-        raise ValueError(f"{unanswered} batches in {replies_path} are unanswered; classify again or raise max_unanswered")
+        raise ValueError(f"{unanswered} batches in {replies_path} are unanswered; classify them again")
     return tagging.tag_from_replies(reviews, replies)
 
 

@@ -87,7 +87,8 @@ def _footer_columns(spark: SparkSession, path: str, version: tuple[int, int]) ->
     opener = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
     source = opener.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
     with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
-        return frozenset(field.getName().lower() for field in reader.getFileMetaData().getSchema().getFields().toArray())
+        fields = reader.getFileMetaData().getSchema().getFields().toArray()
+    return frozenset(field.getName().lower() for field in fields)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

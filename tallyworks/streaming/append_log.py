@@ -33,7 +33,8 @@ class AppendLog:
         while number % self.fan_in == 0:
             level, number = level + 1, number // self.fan_in
         staying = len(last.folders) - level * (self.fan_in - 1)
-        merged = [read_existing(rows.sparkSession, [f"{self.path}/{name}"], rows.schema) for name in last.folders[staying:]]
+        carried = (f"{self.path}/{name}" for name in last.folders[staying:])
+        merged = [read_existing(rows.sparkSession, [path], rows.schema) for path in carried]
 
         folder = f"level-{level}-{number % (2 * self.fan_in)}"
         writer = self.layout(stack(rows, *merged).hint("rebalance") if merged else rows).mode("overwrite")

@@ -29,7 +29,7 @@ def test_the_audit_matches_least_squares_on_all_rows(spark, data_root, awkward_d
     staff = pq.read_table(f"{data_dir}/employees.parquet").to_pandas()
     staff["pay"] = staff.base_salary.astype(float) + staff.bonus.astype(float).fillna(0)
     staff = staff[staff.gender.isin(["Male", "Female"]) & (staff.pay > 0)]
-    expected = {name: pytest.approx(regression_by_hand(staff, controls), rel=1e-8) for name, controls in CONTROL_SETS.items()}
+    expected = {name: pytest.approx(regression_by_hand(staff, CONTROL_SETS[name]), rel=1e-8) for name in CONTROL_SETS}
     assert {row.controls: row[1:] for row in pay_equity_audit(spark, data_dir).collect()} == expected
 
 

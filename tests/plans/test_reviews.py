@@ -109,7 +109,8 @@ def test_stored_replies_survive_an_offline_run_and_a_failing_model(spark, tmp_pa
         raise ModelError("unauthorised")
 
     rows = [{"review_id": number, "review_text": "negative"} for number in range(4)]
-    data_dir, replies_path = write_tables(tmp_path / "data", {"product_reviews": rows}), str(tmp_path / "review_replies")
+    data_dir = write_tables(tmp_path / "data", {"product_reviews": rows})
+    replies_path = str(tmp_path / "review_replies")
     classify = partial(jobs.review_llm_classification, spark, data_dir, str(tmp_path), batch_size=2)
     classify(model=recording_classifier(tmp_path / "requests", refuse=3))
     classify()
@@ -122,7 +123,7 @@ def test_stored_replies_survive_an_offline_run_and_a_failing_model(spark, tmp_pa
     assert values(tagged, "sentiment") == ["negative", "negative", "neutral", "neutral"]
 
 
-def test_a_service_that_dies_in_mid_run_is_left_early_and_only_open_batches_are_sent_again(spark, tmp_path, monkeypatch):
+def test_a_run_stops_when_the_service_dies_and_resumes_with_the_open_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(classification, "ROUNDS_PER_WAVE", 10)
     rows = [{"review_id": number, "review_text": "negative"} for number in range(40)]
     data_dir, first_log = write_tables(tmp_path / "data", {"product_reviews": rows}), tmp_path / "first"

@@ -22,8 +22,10 @@ def test_every_table_survives_a_round_trip_through_csv(spark, awkward_dir, tmp_p
 
 def test_csv_columns_are_matched_by_name_and_bad_values_become_null(spark, tmp_path):
     # The unreadable values are made up for the test.
-    (tmp_path / "aml_alerts.csv").write_text("Alert_Date,note,alert_id,resolution_days\n2020-03-01,x,a,7\nsoon,y,b,many\n")
-    rows = values(read_table(spark, str(tmp_path), AML_ALERTS), "alert_id", "alert_date", "resolution_days", "alert_type")
+    text = "Alert_Date,note,alert_id,resolution_days\n2020-03-01,x,a,7\nsoon,y,b,many\n"
+    (tmp_path / "aml_alerts.csv").write_text(text)
+    alerts = read_table(spark, str(tmp_path), AML_ALERTS)
+    rows = values(alerts, "alert_id", "alert_date", "resolution_days", "alert_type")
     assert rows == [("a", date(2020, 3, 1), 7, None), ("b", None, None, None)]
 
 
