@@ -28,8 +28,8 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: ColumnOrName, resu
     """A column that `function` computes from one chunk of texts after the other."""
     ship_library(SparkSession.active())
 
-    def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(chunk) for texts in batches for chunk in chunks(texts))
 
     return F.arrow_udf(by_chunk, result_type)(text)
 

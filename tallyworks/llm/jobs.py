@@ -119,10 +119,9 @@ def packed_pieces(
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_TOKENIZER) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives back its text."""
     model = PieceModel.from_file(tokenizer_path(tokenizer))
-    encoded = codec.encode(read_table(spark, data_dir, DOCUMENTS), model)
-    round_trip = codec.decode("token_ids", model).eqNullSafe(F.col("text"))
+    encoded = codec.encode(read_table(spark, data_dir, DOCUMENTS), model, verify_as="round_trip")
     n_tokens = F.array_size("token_ids").cast("bigint")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", round_trip.alias("round_trip"))
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", "round_trip")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = kneser_ney.ORDER) -> DataFrame:

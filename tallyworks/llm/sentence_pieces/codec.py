@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +32,35 @@ LONGEST_LATTICE_WORD_BYTES = 96
 WORDS_PER_SHARD = 40_000
 
 _SPARK_HASH_SEED = 42
+_CONTINUATION_BYTE = 0b10
 _KEY_TYPE = np.dtype("S16")
 _ROWS_PER_DECODE = 256
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, verify_as: str | None = None) -> DataFrame:
     """Add `token_ids`, the ids that the model's own library gives each whole `text`, without start or end id.
 
     A null text gets null and an empty one no ids. Every row is returned, repeated ones too. Other
     columns pass through whatever their names, but for an earlier `token_ids`, which is replaced. An empty
     table gives an empty result. `docs` is read twice and must not change in between.
+
+    `verify_as` names an extra column that says whether the ids decode to the text. That is cheaper than
+    comparing with `decode`, which would send every id to a second worker.
     """
     spark = docs.sparkSession
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
     words = docs.select("text").mapInArrow(partial(_lattice_words, model=shared), "word string")
     lexicon = _Lexicon.build(stage(words.distinct()), model)
-    ids = map_texts(lambda texts: _encode(texts, shared.value, lexicon), "text", "array<int>")
-    return docs.withColumn("token_ids", F.when(F.col("text").isNotNull(), ids))
+
+    def encode_chunk(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, shared.value, lexicon)
+        verified = pc.equal(_decode(ids, shared.value), texts) if verify_as else pa.nulls(len(texts), pa.bool_())
+        return pa.StructArray.from_arrays([ids, verified], ["ids", "verified"])
+
+    encoded, no_text = map_texts(encode_chunk, "text", "struct<ids: array<int>, verified: boolean>"), F.isnull("text")
+    verdict = {verify_as: no_text | encoded["verified"]} if verify_as else {}
+    return docs.withColumns({"token_ids": F.when(~no_text, encoded["ids"]), **verdict})
 
 
 def decode(token_ids: ColumnOrName, model: PieceModel) -> Column:
@@ -71,13 +83,14 @@ def decode(token_ids: ColumnOrName, model: PieceModel) -> Column:
 
 
 def _words(texts: pa.Array, model: PieceModel) -> Words:
-    normalized = [model.processor.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
-    text_offsets, data = offsets_of([len(text) for text in normalized]), np.frombuffer(b"".join(normalized), np.uint8)
-    is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~model.inseparable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    normalized = [model.processor.normalize(text) for text in texts.to_pylist()]
+    joined, text_offsets = "".join(normalized), offsets_of([len(text) for text in normalized])
+    is_cut = np.ones(len(joined) + 1, bool)
+    is_cut[1:-1] = model.separable(joined)
     is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    cuts, data = np.flatnonzero(is_cut), np.frombuffer(joined.encode() + b" ", np.uint8)
+    byte_cuts = np.flatnonzero(data >> 6 != _CONTINUATION_BYTE)[cuts].astype(np.int32)
+    coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_cuts), pa.py_buffer(data)).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
 
 
@@ -86,8 +99,8 @@ def _fits_lattice(words: pa.Array) -> np.ndarray:
 
 
 def _lattice_words(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    for texts in (texts for batch in batches for texts in chunks(batch["text"])):
-        distinct = _words(texts, model.value).distinct
+    for batch in batches:
+        distinct = pa.chunked_array(_words(texts, model.value).distinct for texts in chunks(batch["text"])).unique()
         yield pa.record_batch({"word": distinct.filter(_fits_lattice(distinct))})
 
 
@@ -121,13 +134,13 @@ class _Lexicon:
             entries = pa.concat_batches(held)
             keys = _keys(_as_bytes(entries["word"]))
             order = np.argsort(keys)
-            ids = entries["ids"].take(order)
-            arrays = {"keys": keys[order].view(np.uint8), "offsets": ids.offsets.to_numpy(), "ids": ids.values.to_numpy()}
-            self.folder.write(f"words-{entries['shard'][0]}", **arrays)
+            keys, ids = keys[order].view(np.uint8), entries["ids"].take(order)
+            name = f"words-{entries['shard'][0]}"
+            self.folder.write(name, keys=keys, offsets=ids.offsets.to_numpy(), ids=ids.values.to_numpy())
             yield entries.select(["shard"])[:1]
 
     def get(self, words: np.ndarray) -> pa.ListArray:
-        hashes = np.fromiter((xxh64_intdigest(word, _SPARK_HASH_SEED) for word in words), np.uint64, len(words))
+        hashes = np.fromiter(map(xxh64_intdigest, words, repeat(_SPARK_HASH_SEED)), np.uint64, len(words))
         shards = hashes.view(np.int64) % self.shards
         order = np.argsort(shards)
         keys, found = _keys(words[order]), [pa.array([], pa.list_(pa.int32()))]

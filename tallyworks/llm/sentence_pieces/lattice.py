@@ -15,19 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import or_zero
 from tallyworks.llm.sentence_pieces.model import PieceModel
 
-_PATHS_TYPE = "array<struct<score: double, ids: array<int>, suffixes: array<float>>>"
-
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add `ids` to distinct rows with a non-empty, normalized `word`.
 
-    The work per word grows with the square of its length. There is no shuffle if `words` is partitioned
-    by any of its columns.
+    The work per word grows with the square of its length. Partition `words` by any of its columns
+    first; the edges are then never shuffled.
     """
-    edge = F.struct("end", "start", "id", "score", "joint", "prefixes", "suffixes")
-    lattices = _edges(words, model).groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # Grouping by a running number first means that the rows reach the aggregation's sort already in order.
+    numbered = words.withColumn("word_no", F.monotonically_increasing_id())
+    # The struct is built by generated code here; inside the aggregate it would be copied field by field.
+    edge = F.explode(F.array(F.struct("end", "start", "id", "score", "joint", "prefixes", "suffixes")))
+    by_word = _edges(numbered, model).select("word_no", *words.columns, edge.alias("edge"))
+    lattices = by_word.groupBy("word_no", *words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     return lattices.select(*words.columns, _best_path(F.col("edges"), F.col("word"), model).alias("ids"))
 
 
@@ -35,10 +38,9 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """The pieces in each word, from `start` to `end`. A character that is no piece is an edge without `id`."""
     table, start, end = model.piece_table(), F.col("start"), F.col("end")
     longest_piece = pc.max(pc.utf8_length(table["piece"])).as_py()
-    starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-    starts = starts.withColumn("ahead", F.substring("word", start + 1, longest_piece))
-    spans = starts.withColumn("end", F.explode(F.sequence(start + 1, start + F.length("ahead"))))
-    substrings = spans.withColumn("piece", F.substring("ahead", 1, end - start))
+    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    spans = ends.withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 1)))
+    substrings = spans.withColumn("piece", F.substring("word", start + 1, end - start))
 
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     matches = substrings.join(F.broadcast(words.sparkSession.createDataFrame(table)), "piece", "left")
@@ -53,28 +55,61 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def _best_path(edges: Column, word: Column, model: PieceModel) -> Column:
-    """The fold keeps the best path to each position so far. The edges come in the order of their ends."""
+def _edge_numbers(edges: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(edges) - 1)
+
+
+def _likeliest_last_edges(edges: Column) -> Column:
+    """For each character of a word, the number of the edge that ends the best path up to there."""
+
+    def relax(best: Column, number: Column) -> Column:
+        edge = F.get(edges, number)
+        score = or_zero(F.get(best, edge["start"] - 1)["score"]) + edge["score"]
+        step = F.struct(number.alias("edge"), score.alias("score"))
+        improved = F.array_append(F.slice(best, 1, edge["end"] - 1), step)
+        return F.when(score <= F.get(best, edge["end"] - 1)["score"], best).otherwise(improved)
+
+    return F.aggregate(_edge_numbers(edges), F.array().cast("array<struct<edge: int, score: double>>"), relax)["edge"]
+
 
-    def relax(paths: Column, edge: Column) -> Column:
+def _uncrossed_last_edges(edges: Column) -> Column:
+    """The same for BPE. Exactly one edge fits at each end, so the last to be tried, one character, needs no test."""
+
+    def relax(last: Column, number: Column) -> Column:
+        edge = F.get(edges, number)
         start, end = edge["start"], edge["end"]
-        before = F.get(paths, start)
-        score = before["score"] if model.is_bpe else before["score"] + edge["score"]
+        previous = F.element_at(last, start)
 
         def crosses(merge: Column) -> Column:
             """The merge comes before those that would swallow its halves. Of equal scores, the leftmost is first."""
-            beats_left = merge["score"] > F.get(before["suffixes"], start - merge["start"] - 1)
+            beats_left = merge["score"] > F.get(F.get(edges, previous)["suffixes"], start - merge["start"] - 1)
             beats_right = merge["score"] >= F.get(edge["prefixes"], merge["end"] - start - 1)
             return (merge["joint"] == start) & beats_left & beats_right
 
-        ids = F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(_unknown_ids(F.substring(word, end, 1), model))
-        extended = F.struct(score.alias("score"), F.concat(before["ids"], ids).alias("ids"), edge["suffixes"].alias("suffixes"))
-        no_better = score <= F.get(paths, end)["score"]
-        rejected = no_better | F.exists(edges, crosses) if model.is_bpe else no_better
-        return F.when(rejected, paths).otherwise(F.concat(F.slice(paths, 1, end), F.array(extended)))
+        # A merge across the border ends inside this edge, so it lies between the two edges in their order.
+        crossed = F.exists(F.slice(edges, previous + 2, number - previous - 1), crosses)
+        rejected = (F.size(last) == end) | ((start > 0) & (edge["joint"] > 0) & crossed)
+        return F.when(rejected, last).otherwise(F.array_append(last, number))
+
+    return F.aggregate(_edge_numbers(edges), F.array().cast("array<int>"), relax)
+
+
+def _best_path(edges: Column, word: Column, model: PieceModel) -> Column:
+    """Fold over the edges in the order of their ends, then follow the last edges back from the word's end."""
+
+    def step_back(path: Column, number: Column) -> Column:
+        leads_elsewhere = F.get(edges, number)["end"] != F.get(edges, F.try_element_at(path, F.lit(-1)))["start"]
+        return F.when(leads_elsewhere, path).otherwise(F.array_append(path, number))
+
+    def ids_of(number: Column) -> Column:
+        edge = F.get(edges, number)
+        return F.when(edge["id"].isNull(), _unknown_ids(F.substring(word, edge["end"], 1), model)).otherwise(
+            F.array(edge["id"])
+        )
 
-    empty_path = F.array(F.struct(F.lit(0.0), F.array(), F.array())).cast(_PATHS_TYPE)
-    return F.aggregate(edges, empty_path, relax, lambda paths: F.element_at(paths, -1)["ids"])
+    last_edges = _uncrossed_last_edges(edges) if model.is_bpe else _likeliest_last_edges(edges)
+    backwards = F.aggregate(F.reverse(last_edges), F.array().cast("array<int>"), step_back)
+    return F.flatten(F.transform(F.reverse(backwards), ids_of))
 
 
 def _unknown_ids(character: Column, model: PieceModel) -> Column:

@@ -26,6 +26,8 @@ _UNIGRAM, _BPE = 1, 2
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # How far below the rarest piece an unknown character scores, and what it is decoded as.
 _UNKNOWN_PENALTY, _UNKNOWN_SURFACE = 10, " ⁇ "
+# Pairs of characters are hashed into so many slots. A collision only makes a word longer than it need be.
+_PAIR_SLOTS = 2**20
 
 _PIECE_TABLE = pa.schema(
     {
@@ -111,13 +113,16 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self.serialized + _NO_NORMALIZATION)
 
     @cached_property
-    def inseparable(self) -> np.ndarray:
-        """For each pair of bytes, as a 16-bit number: whether a piece or a character may span the two."""
-        pairs = np.zeros((256, 256), bool)
-        pairs[:, 0x80:0xC0] = True
-        for pair in {pair for piece in self.pieces if piece.kind == _NORMAL for pair in pairwise(piece.text.encode())}:
-            pairs[pair] = True
-        return pairs.ravel()
+    def _pairs_in_pieces(self) -> np.ndarray:
+        present = np.zeros(_PAIR_SLOTS, bool)
+        for piece in self.pieces:
+            if piece.kind == _NORMAL:
+                present[_pair_slots(piece.text)] = True
+        return present
+
+    def separable(self, text: str) -> np.ndarray:
+        """For each two neighbouring characters: true only if no piece has them side by side."""
+        return ~self._pairs_in_pieces.take(_pair_slots(text))
 
     @cached_property
     def surfaces(self) -> pa.BinaryArray:
@@ -139,6 +144,11 @@ class PieceModel:
         return pa.Table.from_pylist(rows, _PIECE_TABLE)
 
 
+def _pair_slots(text: str) -> np.ndarray:
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return (characters[:-1] * 40_503 + characters[1:]) & (_PAIR_SLOTS - 1)
+
+
 def _merge_history(piece: str, scores: Mapping[str, float]) -> dict[str, object] | None:
     """How BPE builds a piece from its characters; None if it never does.
 
