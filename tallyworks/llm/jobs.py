@@ -1,7 +1,5 @@
 """The corpus jobs: each applies one operator to a whole table of a data folder."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +12,13 @@ from tallyworks.llm.packing.sequences import pack
 from tallyworks.llm.sentence_pieces import codec
 from tallyworks.llm.sentence_pieces.model import PieceModel
 from tallyworks.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, in_fold
+from tallyworks.llm.tokenizer_files import END_OF_DOCUMENT, PACKING_TOKENIZER, PIECE_TOKENIZER, tokenizer_path
 from tallyworks.llm.warc.reader import locate_records, read_records, resolve_revisits
 from tallyworks.llm.warc.records import payload_digest
 from tallyworks.llm.warc.writer import write_archives
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.workspace import temporary_folder
 
-PACKING_TOKENIZER = "word_bpe_49k.json"
-END_OF_DOCUMENT = 1
-PIECE_TOKENIZER = "piece_bpe_32k.model"
-
-
-def tokenizer_path(name: str) -> str:
-    """A tokenizer file: an absolute path, or a name in the folder that `TOKENIZER_DIR` gives."""
-    return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
-
 
 def document_languages(spark: SparkSession, data_dir: str, penalty: float = language_id.PENALTY) -> DataFrame:
     """The main language and the language mixture of every document.
@@ -91,8 +81,8 @@ def toxicity_scores(
     docs, labels, held_out = read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, LABELS), in_fold(1, 3)
     model = toxicity.learn_toxicity(docs, labels.where(~held_out), max_examples=max_examples)
     predicted = (F.col("found.score") >= toxic_from).cast("int").alias("predicted")
-    found = docs.withColumn("found", toxicity.assess(model, "text"))
-    return found.select("doc_id", held_out.alias("held_out"), "found.score", predicted, "found.words", "found.neighbours")
+    found = docs.withColumns({"held_out": held_out, "found": toxicity.assess(model, "text")})
+    return found.select("doc_id", "held_out", "found.score", predicted, "found.words", "found.neighbours")
 
 
 def documents_without_boilerplate(

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyworks.llm.jobs import PACKING_TOKENIZER, packed_pieces, tokenizer_path
+from tallyworks.llm.jobs import packed_pieces
 from tallyworks.llm.packing.pieces import cut_into_pieces
 from tallyworks.llm.packing.plan import plan_packing
 from tallyworks.llm.packing.sequences import assemble, pack
+from tallyworks.llm.tokenizer_files import PACKING_TOKENIZER, tokenizer_path
 from tests.helpers import assert_same_rows, largest_task, session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, has_clashing_columns, prose, with_clashing_columns
 

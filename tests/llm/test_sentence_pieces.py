@@ -4,11 +4,12 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm.jobs import PIECE_TOKENIZER, sentence_piece_ids, tokenizer_path
+from tallyworks.llm.jobs import sentence_piece_ids
 from tallyworks.llm.sentence_pieces.codec import decode, encode
 from tallyworks.llm.sentence_pieces.lattice import segment_words
 from tallyworks.llm.sentence_pieces.model import PieceModel
 from tallyworks.llm.tables import DOCUMENTS
+from tallyworks.llm.tokenizer_files import PIECE_TOKENIZER, tokenizer_path
 from tallyworks.sources.readers import read_table
 from tests.helpers import plan_of, values
 from tests.llm.corpus import ODD_TEXTS, documents, has_clashing_columns, prose, with_clashing_columns
