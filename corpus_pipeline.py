@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import language_id, line_dedup, simhash, toxicity
-from tallyworks.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, tokenizer_path
 from tallyworks.llm.packing.pieces import cut_into_pieces
 from tallyworks.llm.packing.sequences import pack
 from tallyworks.llm.tables import DOCUMENTS, LABELS
+from tallyworks.llm.tokenizer_files import END_OF_DOCUMENT, PACKING_TOKENIZER, tokenizer_path
 from tallyworks.sources.readers import read_table
 from tallyworks.sources.workspace import stage
 
