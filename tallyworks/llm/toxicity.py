@@ -80,7 +80,7 @@ def learn_toxicity(
     """Index the `text` of those `docs` that `labels` marks, by `doc_id`, with `toxic` 0 or 1.
 
     The model goes to every executor, so the examples are a uniform sample of at most `max_examples`
-    labels, halved until their telling words fit in `max_postings`. Document frequencies are counted over
+    rows, halved until their telling words fit in `max_postings`. Document frequencies are counted over
     all of `docs`. Null ids, other labels and labels without a document teach nothing; an id that is
     labelled both ways counts as toxic. Without any toxic example every score is 0.
     """
@@ -90,10 +90,11 @@ def learn_toxicity(
     share = min(max_examples / max(known.count(), 1), 1)
     while True:
         sample = stage(known.where(F.pmod(F.xxhash64("doc_id"), 2**40) < share * 2**40))
-        if sample.count() > max_examples:
-            share *= 0.99
-            continue
         examples = docs.join(F.broadcast(sample), "doc_id")
+        # Chance or repeated ids can make a sample larger than planned.
+        if (size := sample.count()) > max_examples or (size := examples.count()) > max_examples:
+            share *= 0.99 * max_examples / size
+            continue
         telling = _telling_words(examples, min_association)
         if (telling.agg(F.sum("docs")).first()[0] or 0) <= max_postings:
             break
