@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import or_zero
-from tallyworks.operators.reshape import stack
 from tallyworks.plans.reviews.tagging import SENTIMENTS, THEMES, with_keyword_tags
 from tallyworks.sources.language_model import LanguageModel, ModelError, ask, model_name
 from tallyworks.sources.readers import read_existing
@@ -20,7 +19,7 @@ INSTRUCTIONS = (
 # Long reviews are never cut; a batch is closed early once it holds about this much text.
 BATCH_CHARACTERS = 60_000
 # A wave holds this many times the requests that are open at once. A stop loses at most one wave.
-ROUNDS_PER_WAVE = 32
+TURNS_PER_WAVE = 32
 
 # `review_id` is the last review of the batch; `request_digest` identifies the model and the prompt.
 REPLIES_SCHEMA = (
@@ -80,7 +79,7 @@ def classify(
     # Requests that have failed before go last, so that hopeless ones cannot hold up the rest.
     failed_before = F.col("error").isNotNull()
     for pending in stage_all(unanswered.where(~failed_before), unanswered.where(failed_before)):
-        wave_size, count = parallel_requests * ROUNDS_PER_WAVE, pending.count()
+        wave_size, count = parallel_requests * TURNS_PER_WAVE, pending.count()
         if not count:
             continue
         waves, queue = max(count // wave_size, 1), f"{temporary_folder(spark)}/waves"

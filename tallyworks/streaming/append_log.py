@@ -15,8 +15,8 @@ class AppendLog:
     """Folders are merged as digits carry when counting: `fan_in` folders of one level make one of the next.
 
     After `n` batches, each row has been rewritten about log(n) times and fewer than `fan_in` folders per
-    level count. A level reuses its folder names every second round, so merged folders do not pile up, and
-    a running reader has a whole round before its files change.
+    level count. A level reuses its folder names every second cycle, so merged folders do not pile up, and
+    a running reader has a whole cycle before its files change.
     """
 
     spark: SparkSession

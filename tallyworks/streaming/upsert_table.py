@@ -15,7 +15,7 @@ class UpsertTable:
 
     `merge` reduces any versions of a key's row to the current one. A folder counts once the pointer names
     it, so a stop never shows half a batch. Two sets of folder names are used in turn: the table never takes
-    more than two copies and their changes, and a running reader has a whole round before its files change.
+    more than two copies and their changes, and a running reader has a whole cycle before its files change.
     """
 
     spark: SparkSession

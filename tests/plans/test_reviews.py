@@ -124,7 +124,7 @@ def test_stored_replies_survive_an_offline_run_and_a_failing_model(spark, tmp_pa
 
 
 def test_a_run_stops_when_the_service_dies_and_resumes_with_the_open_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(classification, "ROUNDS_PER_WAVE", 10)
+    monkeypatch.setattr(classification, "TURNS_PER_WAVE", 10)
     rows = [{"review_id": number, "review_text": "negative"} for number in range(40)]
     data_dir, first_log = write_tables(tmp_path / "data", {"product_reviews": rows}), tmp_path / "first"
     classify = partial(jobs.review_llm_classification, spark, data_dir, batch_size=1, parallel_requests=1)
