@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tallyworks.functions.columns import ColumnOrName
+from tallyworks.functions.columns import ColumnOrName, named
+from tallyworks.functions.numeric import or_zero
 from tallyworks.llm.batches import map_texts
 from tallyworks.llm.components import spanning_links, with_component_ids
 from tallyworks.llm.workers import ship_library
@@ -78,21 +79,24 @@ def drop_near_duplicates(
     The row with the smallest `doc_id` stays. If several have that id, a hash of the text decides,
     and of repeated rows one stays.
     """
-    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
-    prints = stage(docs.select("doc_id", key, fingerprint("text", shingle_words).alias("fingerprint")))
-    winners = group_fingerprints(prints, max_distance).groupBy("component_id").agg(F.min("key").alias("key"))
-    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(winners, "key", "left_semi").select("row.*")
+    key = {"unnamed": F.isnull("doc_id"), "id": or_zero("doc_id"), "text": F.xxhash64("text")}
+    prints = docs.select(F.struct(*named(key)).alias("doc_id"), fingerprint("text", shingle_words).alias("fingerprint"))
+    winners = _fingerprint_groups(stage(prints), max_distance).where(F.col("first_id") == F.col("component_id"))
+    rows = docs.select(*named(key), F.struct("*").alias("row")).dropDuplicates(list(key))
+    return rows.join(winners.select("first_id.*"), list(key), "left_semi").select("row.*")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add `component_id` to a stored table of `doc_id` and bigint `fingerprint`."""
-    nodes = stage(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
-    groups = with_component_ids(nodes, _links(nodes.select("node"), max_distance))
-    groups = stage(groups.select(F.col("node").alias("fingerprint"), "component_id"))
+    groups = _fingerprint_groups(prints, max_distance).select(F.col("node").alias("fingerprint"), "component_id")
     return lookup(prints, groups, ["fingerprint"], spread_by="doc_id", how="inner")
 
 
+def _fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    nodes = stage(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
+    return stage(with_component_ids(nodes, _links(nodes.select("node"), max_distance)))
+
+
 def covering_masks(bits: Column, radius: int) -> Column:
     """An array of masks over the set `bits`, such that any `radius` of those bits lie outside one mask."""
     vectors = 2 ** (radius + 1) - 1

@@ -31,7 +31,8 @@ def plain_simhash(text: str | None) -> int:
 
 
 def all_pairs_groups(prints: list[int], radius: int) -> list[int]:
-    close = [(a, b) for a, b in combinations(range(len(prints)), 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= radius]
+    pairs = combinations(range(len(prints)), 2)
+    close = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= radius]
     return list(smallest_reachable(range(len(prints)), close).values())
 
 
@@ -66,8 +67,9 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch):
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, other, unnamed = prose(1, 3000), prose(2, 50), prose(3, 50)
     rows = [(5, long), (3, edited(long, 1)), (None, long), (7, other), (7, other), (8, None), (9, " "), (None, unnamed)]
+    rows.append((None, f"zz {prose(4, 50)}"))
     docs = with_clashing_columns(documents(spark, [{"doc_id": key, "text": text} for key, text in rows]))
     kept = simhash.drop_near_duplicates(docs)
-    survivors = kept.orderBy("doc_id").collect()
+    survivors = kept.orderBy("doc_id", "text").collect()
     assert kept.columns == docs.columns and all(map(has_clashing_columns, survivors))
-    assert [(row.doc_id, row.text) for row in survivors] == [rows[7], rows[1], rows[3], rows[5]]
+    assert [(row.doc_id, row.text) for row in survivors] == [rows[7], rows[8], rows[1], rows[3], rows[5]]
