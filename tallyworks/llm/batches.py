@@ -17,11 +17,14 @@ from tallyworks.llm.workers import ship_library
 CHUNK_BYTES = 4 * 2**20
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `CHUNK_BYTES`. Texts are never cut, and null texts become empty."""
-    chunk_numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about `size` bytes. Texts are never cut, and null texts become empty."""
+    chunk_numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // size
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1), len(texts)]):
         yield texts[start:end].fill_null("")
+    # Workers are reused, and would otherwise keep the peak memory of every operator that they have run.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: ColumnOrName, result_type: str) -> Column:

@@ -21,6 +21,7 @@ ID_TYPE = np.dtype("<u4")
 # How many words each worker remembers the ids of. Common words come early, so they are among them.
 REMEMBERED_WORDS = 600_000
 
+_CHUNK_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 1000
 _SPACING_PROBE = " It's  a\tfirst line.\n\nThen 42 more, (naïve) words \r\n"
 
@@ -47,7 +48,7 @@ def _pieces(
     end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in chunks(batch["text"]):
+        for texts in chunks(batch["text"], _CHUNK_BYTES):
             documents = zip((ids + end for ids in encoder.value.encode(texts)), doc_ids)
             rows = [
                 (doc_id, first // piece_bytes, ids[first : first + piece_bytes])
