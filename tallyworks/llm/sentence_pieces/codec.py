@@ -83,7 +83,7 @@ def decode(token_ids: ColumnOrName, model: PieceModel) -> Column:
 
 
 def _words(texts: pa.Array, model: PieceModel) -> Words:
-    normalized = [model.processor.normalize(text) for text in texts.to_pylist()]
+    normalized = [model.normalize(text) for text in texts.to_pylist()]
     joined, text_offsets = "".join(normalized), offsets_of([len(text) for text in normalized])
     is_cut = np.ones(len(joined) + 1, bool)
     is_cut[1:-1] = model.separable(joined)
@@ -99,8 +99,8 @@ def _fits_lattice(words: pa.Array) -> np.ndarray:
 
 
 def _lattice_words(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = pa.chunked_array(_words(texts, model.value).distinct for texts in chunks(batch["text"])).unique()
+    for texts in (texts for batch in batches for texts in chunks(batch["text"])):
+        distinct = _words(texts, model.value).distinct
         yield pa.record_batch({"word": distinct.filter(_fits_lattice(distinct))})
 
 

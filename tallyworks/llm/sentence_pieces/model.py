@@ -19,7 +19,7 @@ SPACE = "▁"
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _SPACE_AS_SUFFIX = 3, 24
-_DUMMY_PREFIX, _TRIM_SPACES = 3, 4
+_CHARACTER_MAP, _DUMMY_PREFIX, _TRIM_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 # Appended to a model file, this switches off its character map, its dummy prefix and its trimming of spaces.
@@ -104,7 +104,7 @@ class PieceModel:
 
     @cached_property
     def processor(self) -> SentencePieceProcessor:
-        """The model as its own library runs it, which is used to normalize texts."""
+        """The model as its own library runs it."""
         return SentencePieceProcessor(model_proto=self.serialized)
 
     @cached_property
@@ -112,6 +112,18 @@ class PieceModel:
         """The same for parts of a text that is already normalized."""
         return SentencePieceProcessor(model_proto=self.serialized + _NO_NORMALIZATION)
 
+    @cached_property
+    def _only_marks_spaces(self) -> bool:
+        normalizer = self._settings(_NORMALIZER)
+        switches = [normalizer.get(field, True) for field in (_DUMMY_PREFIX, _TRIM_SPACES, _MARK_SPACES)]
+        return switches == [True, False, True] and not normalizer.get(_CHARACTER_MAP)
+
+    def normalize(self, text: str) -> str:
+        """The text as the pieces spell it."""
+        if self._only_marks_spaces:
+            return text and SPACE + text.replace(" ", SPACE)
+        return self.processor.normalize(text)
+
     @cached_property
     def _pairs_in_pieces(self) -> np.ndarray:
         present = np.zeros(_PAIR_SLOTS, bool)
