@@ -90,7 +90,8 @@ class HashTable:
         return found.take(positions, axis=1)
 
     def _distinct_keys(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique((hashes % np.uint64(self.shards << _SHARD_SHIFT)).view(np.int64), return_inverse=True)
+        key_space = np.uint64(self.shards << _SHARD_SHIFT)
+        return _distinct((hashes - hashes // key_space * key_space).view(np.int64))
 
     def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
         edges = np.searchsorted(keys, np.arange(self.shards + 1) << _SHARD_SHIFT).tolist()
@@ -109,9 +110,29 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the position of each given key among them.
+
+    Sorting values is several times faster than sorting positions, so each key's leading bits carry its position.
+    """
+    position_bits, above_lowest = len(keys).bit_length(), keys - keys.min(initial=2**62)
+    dropped_bits = max(int(above_lowest.max(initial=0)).bit_length() + position_bits - 63, 0)
+    order = above_lowest >> dropped_bits << position_bits | np.arange(len(keys))
+    order.sort()
+    order &= 2**position_bits - 1
+    in_order = keys.take(order)
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order.take(in_order.argsort(kind="stable"))
+        in_order = keys.take(order)
+    is_new, positions = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    is_new[1:] = in_order[1:] != in_order[:-1]
+    positions[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return in_order.compress(is_new), positions.astype(np.intp)
+
+
 def _compress(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, so that the many zero bytes lie together."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), level=1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.copy().ravel(), level=1)
 
 
 def _decompress(block: bytes, kind: type) -> np.ndarray:
@@ -123,7 +144,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], table: HashTable) -> Iterato
     blocks = [block for batch in batches for block in batch.to_pylist()]
     name, blocks = f"shard-{blocks[0]['shard']}", [block for block in blocks if block["keys"]]
     block_keys = [np.cumsum(_decompress(block["keys"], np.int64)) for block in blocks]
-    keys, positions = np.unique(np.concatenate([np.empty(0, np.int64), *block_keys]), return_inverse=True)
+    keys, positions = _distinct(np.concatenate([np.empty(0, np.int64), *block_keys]))
     sums = np.zeros((table.width, len(keys)))
     for block, places in zip(blocks, np.split(positions, np.cumsum([len(part) for part in block_keys], dtype=int))):
         sums[:, places] += _decompress(block["sums"], np.float32).reshape(table.width, -1)

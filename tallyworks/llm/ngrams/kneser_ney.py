@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.llm.batches import Words, chunks, map_texts, offsets_of, ranges
+from tallyworks.llm.batches import chunks, map_texts, offsets_of, ranges
 from tallyworks.llm.mapped_arrays import MappedFolder
 from tallyworks.llm.ngrams.hash_table import BLOCK_SCHEMA, HashTable
 from tallyworks.llm.workers import ship_library
@@ -44,6 +44,7 @@ _START, _END = (np.uint64(xxh3_64_intdigest(marker)) for marker in (b"start of t
 # the Kneser-Ney counts of their extensions, and how many extensions have such a count of 1, 2 and more.
 _SHORTER_WIDTH = 6
 _COUNTS = slice(0, 2)
+_LONG_WORD_BYTES = 32
 _RESULT_TYPE = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double, perplexity: double>"
 
 
@@ -134,30 +135,48 @@ class _Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tokens":
-        words = Words.between_spaces(pc.ascii_lower(texts))
-        distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        lengths = np.diff(words.offsets)
+        text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+        word_starts, word_hashes = _hash_words(b" ".join(texts.cast(pa.binary()).to_pylist()).lower())
+        lengths = np.diff(np.searchsorted(word_starts, text_starts))
         offsets = offsets_of(lengths + 2)
         hashes = np.full(offsets[-1], _END)
         hashes[offsets[:-1]] = _START
-        hashes[ranges(offsets[:-1] + 1, lengths)] = word_hashes[words.codes]
+        hashes[ranges(offsets[:-1] + 1, lengths)] = word_hashes
         return cls(hashes, ranges(np.zeros_like(lengths), lengths + 2))
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which an n-gram ends, and the hashes of those n-grams."""
         ends = np.flatnonzero(self.places >= length - 1)
-        hashes = self.hashes[ends - length + 1]
-        for back in reversed(range(length - 1)):
-            hashes = _scramble(hashes) + self.hashes[ends - back]
-        return ends, hashes
+        hashes = self.hashes
+        for skipped in range(1, length):
+            hashes = _scramble(hashes[:-1]) + self.hashes[skipped:]
+        return ends, hashes.take(ends - length + 1)
+
+
+def _hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash. All words are hashed together, eight bytes at a time."""
+    padded = b" " + text + b" " * 8
+    data = np.frombuffer(padded, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T.copy()
+    eight_bytes, lengths = np.ndarray(len(text), "<u8", padded, offset=1, strides=1), ends - starts
+
+    hashes, unfinished = _scramble(lengths.view(np.uint64)), slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        beyond_the_end = 8 * np.maximum(done + 8 - lengths[unfinished], 0).view(np.uint64)
+        hashes[unfinished] = _scramble(hashes[unfinished] ^ eight_bytes[starts[unfinished] + done] << beyond_the_end)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    hashes[unfinished] = [xxh3_64_intdigest(text[starts[word] : ends[word]]) for word in unfinished]
+    return starts, hashes
 
 
 def _scramble(hashes: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64, which makes the order of the words matter."""
-    hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
-    hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
-    return hashes ^ hashes >> 31
+    mixed = hashes ^ hashes >> 30
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        mixed *= factor
+        mixed ^= mixed >> shift
+    return mixed
 
 
 def _count(

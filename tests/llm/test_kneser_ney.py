@@ -76,6 +76,7 @@ def scored(spark, model, texts: list) -> list:
 def test_scores_equal_the_textbook_model(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_SHARD", 60_000)
     training = [*ODD_TEXTS, *(prose(seed % 50, 80) for seed in range(60)), "ka lo " * 20_000]
+    training.append(" ".join("x" * length + last for length in range(50) for last in "ab\0"))
     queries = [*training, prose(99, 300), prose(98, 30, "bb"), "KA Lo"]
     model = kneser_ney.train(with_clashing_columns(documents(spark, training)), order)
     expected = TextbookModel(training, order)
