@@ -23,7 +23,9 @@ REMEMBERED_WORDS = 600_000
 
 _CHUNK_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 1000
-_SPACING_PROBE = " It's  a\tfirst line.\n\nThen 42 more, (naïve) words \r\n"
+_PROBE = " It's  a\tfirst line.\n\nThen 42 more, (naïve) Words, Größe$$ Éclat?! \r\n"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = "!#$%&*,.:;?"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -67,7 +69,7 @@ def _pieces(
 
 
 class TextEncoder:
-    """A tokenizer inside a worker. If it drops white space, each distinct word is tokenized only once."""
+    """A tokenizer inside a worker. If it drops white space and case, each distinct word is tokenized only once."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -81,26 +83,36 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_spaces(self) -> bool:
-        return self._encode_text(_SPACING_PROBE) == b"".join(self._encode_words(_SPACING_PROBE.split()))
+    def _goes_by_word(self) -> bool:
+        return [self._encode_text(_PROBE)] == self._encode_by_word(pa.array([_PROBE]))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text, without special tokens."""
-        if not self._drops_spaces:
-            return [self._encode_text(text) for text in texts.to_pylist()]
-        words = Words.between_spaces(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.fromiter(self._encode_words(distinct[new].tolist()), object, len(new))
-        self._remembered.update(islice(zip(distinct[new], ids[new]), REMEMBERED_WORDS - len(self._remembered)))
-        in_order = pa.array(ids, pa.binary()).take(words.codes)
-        return pc.binary_join(lists_of(np.diff(words.offsets), in_order), b"").to_pylist()
+        return self._encode_by_word(texts) if self._goes_by_word else list(map(self._encode_text, texts.to_pylist()))
 
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        """A word with capitals, or with marks after it, shares the ids of the plain word."""
+        words = Words.between_spaces(texts)
+        letters = pc.ascii_rtrim(words.distinct, _MARKS)
+        plain = pc.match_substring_regex(letters, f"^[{_LATIN_LETTERS}]+$")
+        heads = pc.if_else(plain, pc.utf8_lower(letters), words.distinct)
+        tails = pc.if_else(plain, pc.utf8_ltrim(words.distinct, _LATIN_LETTERS), "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        ids = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False)).take(parts.indices)
+        in_order = pc.binary_join_element_wise(ids[: len(heads)], ids[len(heads) :], b"").take(words.codes)
+        return pc.binary_join(lists_of(np.diff(words.offsets), in_order), b"").to_pylist()
+
+    def _ids_of(self, words: np.ndarray) -> pa.BinaryArray:
+        ids = np.fromiter(map(self._remembered.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(ids, None))
+        ids[new] = np.fromiter(self._tokenize_each(words[new].tolist()), object, len(new))
+        self._remembered.update(islice(zip(words[new], ids[new]), REMEMBERED_WORDS - len(self._remembered)))
+        return pa.array(ids, pa.binary())
+
+    def _tokenize_each(self, words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)

@@ -4,12 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyworks.llm.jobs import packed_pieces
-from tallyworks.llm.packing.pieces import cut_into_pieces
+from tallyworks.llm.packing.pieces import TextEncoder, cut_into_pieces
 from tallyworks.llm.packing.plan import plan_packing
 from tallyworks.llm.packing.sequences import assemble, pack
 from tallyworks.llm.tokenizer_files import PACKING_TOKENIZER, tokenizer_path
@@ -73,6 +74,14 @@ def test_the_plan_stays_small_for_billions_of_pieces():
     assert len(plan) < 50_000 and sum(run.pieces for run in plan) == sum(histogram.values())
 
 
+def test_tokenizing_word_by_word_changes_no_id():
+    draw, symbols = random.Random(0), [*"aAJzéÉßÿÞİ'stdm  .,!?$*#-1\n\u030c\u00a0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(symbols, k=40)) for _ in range(5000)]
+    encoder = TextEncoder(Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)).to_str())
+    assert encoder.encode(pa.array(texts)) == [ids[:-4] for *_, ids in expected_pieces(PACKING_TOKENIZER, texts, 4096)]
+    assert encoder.encode(pa.array(["", " "])) == [b"", b""]
+
+
 def test_the_job_places_the_tokenizers_own_ids(spark, tmp_path):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a " * 4095, "a " * 4096, prose(0, 30_000)]
     texts += [prose(seed, 9 * seed, "bb") for seed in range(60)]
