@@ -35,7 +35,9 @@ def remove_boilerplate(
     an empty table gives an empty result. `count_as` names an extra column with the number of lines removed.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key")
-    lines = docs.select(key, F.col(site).cast("string").alias("site"), F.posexplode(_lines(F.col("text"))))
+    # In one select with the lines, the whole text would be hashed again for each of them.
+    keyed = docs.select(key, F.col(site).cast("string").alias("site"), "text")
+    lines = keyed.select("key", "site", F.posexplode(_lines(F.col("text"))))
     content = F.btrim("col", F.lit(" \t\v\f\r"))
     sightings = stage(lines.where(content != "").select("key", "site", "pos", F.xxhash64(content).alias("line")))
 
