@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lookup import lookup
+from tallyworks.operators.sizing import fits_broadcast
 from tallyworks.sources.workspace import stage
 
 MIN_SITES = 10
@@ -45,6 +46,8 @@ def remove_boilerplate(
     hits = lookup(sightings.drop("site"), boilerplate, ["line"], spread_by="key", how="left_semi")
     removals = stage(hits.groupBy("key").agg(F.sort_array(F.collect_set("pos")).alias("positions")))
 
+    # Removals that are too many to broadcast are hashed by partition, so the texts are never sorted.
+    removals = removals if fits_broadcast(removals) else removals.hint("shuffle_hash")
     marked = docs.select(key, F.struct("*").alias("row")).join(removals, "key", "left")
     text, positions = F.col("row.text"), F.col("positions")
     marked = marked.withColumn("lines", F.when(positions.isNotNull(), _lines(text)))
