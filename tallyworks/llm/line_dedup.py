@@ -24,6 +24,7 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
     count_as: str | None = None,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take every line that occurs on `min_sites` or more sites out of `text`.
 
@@ -31,19 +32,26 @@ def remove_boilerplate(
     Blank lines stay, as does a line that one site repeats any number of times. A null site adds nothing
     to a line's spread, but its documents are cleaned too.
 
+    By that rule an article that many sites copy vanishes from all of them. With `spare_copies`, a text
+    that has over half of its bytes in widespread lines is taken for such a copy and adds nothing to a
+    line's spread. It still loses the lines that enough sites put around texts of their own.
+
     Every row is returned, also repeated rows and rows with a null `doc_id`. A null text stays null, and
     a text of nothing but boilerplate becomes empty. Other columns pass through whatever their names, and
     an empty table gives an empty result. `count_as` names an extra column with the number of lines removed.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"), F.octet_length("text").alias("bytes")).alias("key")
     # In one select with the lines, the whole text would be hashed again for each of them.
     keyed = docs.select(key, F.col(site).cast("string").alias("site"), "text")
     lines = keyed.select("key", "site", F.posexplode(_lines(F.col("text"))))
     content = F.btrim("col", F.lit(" \t\v\f\r"))
-    sightings = stage(lines.where(content != "").select("key", "site", "pos", F.xxhash64(content).alias("line")))
+    digest = {"line": F.xxhash64(content), "bytes": F.octet_length("col")}
+    sightings = stage(lines.where(content != "").withColumns(digest).drop("col"))
 
-    boilerplate = stage(widespread_lines(sightings, min_sites, sketch_bits))
-    hits = lookup(sightings.drop("site"), boilerplate, ["line"], spread_by="key", how="left_semi")
+    hits = _sightings_of(widespread_lines(sightings, min_sites, sketch_bits), sightings)
+    if spare_copies:
+        hits = stage(hits)
+        hits = _sightings_of(widespread_lines(_outside_copies(hits), min_sites, sketch_bits), hits)
     removals = stage(hits.groupBy("key").agg(F.sort_array(F.collect_set("pos")).alias("positions")))
 
     # Removals that are too many to broadcast are hashed by partition, so the texts are never sorted.
@@ -72,6 +80,17 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = SK
     return candidates.where(certain).unionByName(confirmed).select("line")
 
 
+def _sightings_of(lines: DataFrame, sightings: DataFrame) -> DataFrame:
+    return lookup(sightings, stage(lines), ["line"], spread_by="key", how="left_semi")
+
+
+def _outside_copies(hits: DataFrame) -> DataFrame:
+    """Of the sightings of widespread lines, those in texts that such lines fill at most half of."""
+    shared = hits.select("key", "pos", "bytes").distinct().groupBy("key").agg(F.sum("bytes").alias("bytes"))
+    copies = stage(shared.where(2 * F.col("bytes") > F.col("key.bytes")).select("key"))
+    return lookup(hits, copies, ["key"], spread_by="pos", how="left_anti")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 

@@ -12,12 +12,22 @@ from tests.llm.corpus import ODD_TEXTS, documents, has_clashing_columns, with_cl
 SPACE = " \t\v\f\r"
 
 
-def cleaned_by_hand(rows: list[dict], min_sites: int) -> list[tuple]:
+def common_lines(rows: list[dict], min_sites: int) -> set[str]:
     sites = defaultdict(set)
     for row in rows:
         for line in (row["text"] or "").split("\n"):
             sites[line.strip(SPACE)].add(row["source"])
-    common = {line for line, seen in sites.items() if line and len(seen - {None}) >= min_sites}
+    return {line for line, seen in sites.items() if line and len(seen - {None}) >= min_sites}
+
+
+def is_copy(text: str, common: set[str]) -> bool:
+    return 2 * sum(len(line.encode()) for line in text.split("\n") if line.strip(SPACE) in common) > len(text.encode())
+
+
+def cleaned_by_hand(rows: list[dict], min_sites: int, spare_copies: bool) -> list[tuple]:
+    common = common_lines(rows, min_sites)
+    if spare_copies:
+        common = common_lines([row for row in rows if not is_copy(row["text"] or "", common)], min_sites)
     results = []
     for row in rows:
         lines = (row["text"] or "").split("\n")
@@ -27,7 +37,8 @@ def cleaned_by_hand(rows: list[dict], min_sites: int) -> list[tuple]:
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_cleaning_equals_exact_counting(spark):
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_cleaning_equals_exact_counting(spark, spare_copies):
     draw = random.Random(0)
     rows = [
         {"source": f"site{draw.randrange(6)}", "text": "\n".join(f"line {draw.randrange(90)}" for _ in range(6))}
@@ -41,10 +52,18 @@ def test_cleaning_equals_exact_counting(spark):
     rows += [rows[50], {**rows[51], "doc_id": 50}, {**rows[52], "doc_id": None}]
 
     docs = with_clashing_columns(documents(spark, rows))
-    cleaned = remove_boilerplate(docs, min_sites=3, count_as="removed")
+    cleaned = remove_boilerplate(docs, min_sites=3, count_as="removed", spare_copies=spare_copies)
     found = cleaned.collect()
     assert cleaned.columns == [*docs.columns, "removed"] and all(map(has_clashing_columns, found))
-    assert_same_rows([(row.doc_id, row.text, row.removed) for row in found], cleaned_by_hand(rows, 3))
+    assert_same_rows([(row.doc_id, row.text, row.removed) for row in found], cleaned_by_hand(rows, 3, spare_copies))
+
+
+def test_a_spared_copy_keeps_its_article_and_loses_its_footer(spark):
+    article, footer = "The first paragraph of a story.\nIts second paragraph.", "Accept cookies"
+    bodies = [article] * 3 + [f"A story that only site {number} tells." for number in range(3)]
+    rows = [{"source": f"site{number % 3}", "text": f"{body}\n{footer}"} for number, body in enumerate(bodies)]
+    cleaned = remove_boilerplate(documents(spark, [*rows, footer]), min_sites=3, spare_copies=True)
+    assert values(cleaned, "doc_id", "text") == list(enumerate([*bodies, ""]))
 
 
 def test_exact_counts_correct_a_coarse_sketch_near_the_threshold(spark):
