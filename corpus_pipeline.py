@@ -42,9 +42,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring `n_chars` up to date.
 
+    An article that many sources copy is not boilerplate: the next stage keeps one copy of it.
     Every row stays, even if its text is null or nothing of it is left.
     """
-    cleaned = line_dedup.remove_boilerplate(docs)
+    cleaned = line_dedup.remove_boilerplate(docs, spare_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

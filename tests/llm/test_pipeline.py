@@ -24,7 +24,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # "blorg" is an insult that is made up for the test.
     toxic = {key: f"{prose(key, 60)} blorg blorg" for key in range(100, 120)}
     no_language = {200: None, 201: "", 202: "12345 !!!", 203: "漢字 かな"}
-    copies = {300: clean[0], 301: edited(clean[80], 1)}
+    on_every_site = dict.fromkeys(range(400, 412), clean[2])
+    copies = {300: clean[0], 301: edited(clean[80], 1)} | on_every_site
     texts = {key: f"{text}\n{FOOTER}" for key, text in clean.items()} | toxic | no_language | copies
     rows = [{"doc_id": key, "text": text, "source": f"site{key % 12}"} for key, text in texts.items()]
     rows = [{**row, "lang": "aa" if row["doc_id"] < 50 else None} for row in [*rows, rows[1]]]
