@@ -1,8 +1,9 @@
 """Exact percentiles and ranks without sorting a whole group in one task.
 
 Spark's exact `percentile` keeps all of a group's values in one task's memory, and `rank` sorts them
-there. Here equal values are first counted, then cut into narrow slices of the number line. Each
-slice is ordered on its own, and only one total per slice is accumulated across the group.
+there. Here equal values are first counted, then cut into slices with about equally many of them, however
+close together they lie. Each slice is ordered on its own, and only one total per slice is accumulated
+across the group.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,25 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import named, sums
-from tallyworks.functions.numeric import money_ratio, or_zero, ratio
+from tallyworks.functions.numeric import money_ratio, ratio
 from tallyworks.operators.lookup import lookup
+from tallyworks.operators.sizing import fits_broadcast, shuffle_tasks
+from tallyworks.sources.workspace import stage
 
-# A slice spans a hundredth of its values' magnitude: all amounts up to ten billion fit in 2,300.
-_SLICES_PER_LOG_UNIT = 100
+
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `_slice`, which rises with `order`, and give each slice its own task. A small frame is one slice."""
+    if fits_broadcast(rows):
+        return rows.repartition(1).withColumn("_slice", F.spark_partition_id())
+    tasks = shuffle_tasks(rows)
+    # The cuts come from a sample, so the slices are stored to be the same for every reader.
+    sliced = stage(rows.repartitionByRange(tasks, *order).withColumn("_slice", F.spark_partition_id()))
+    return sliced.repartitionById(tasks, "_slice")
 
 
 def _value_steps(frame: DataFrame, keys: Sequence[str], value: str, totals: Mapping[str, Column]) -> DataFrame:
     """One row per group and distinct value, which `_weight` rows hold and `_below` rows lie under."""
     number = F.col("_value").cast("double")
-    slice_no = or_zero(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_LOG_UNIT))
+    counted = frame.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(value).alias("_weight"), *named(totals))
     # As a struct, a group matches itself in the join even where its keys are null.
-    slice_key = {"_slice": slice_no, "_group": F.struct(*keys)}
-    steps = (
-        frame.groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count(value).alias("_weight"), *named(totals))
-        .withColumns(slice_key)
-        .repartition(*slice_key)
-    )
+    steps = in_slices(counted, [*keys, "_value"]).withColumn("_group", F.struct(*keys))
+    slice_key = ["_slice", "_group"]
 
     group = Window.partitionBy("_group")
     slices = (
@@ -43,7 +48,7 @@ def _value_steps(frame: DataFrame, keys: Sequence[str], value: str, totals: Mapp
         )
     )
     running = F.sum("_weight").over(Window.partitionBy(*slice_key).orderBy("_value"))
-    return steps.join(slices, list(slice_key)).withColumn("_below", F.col("_offset") + running - F.col("_weight"))
+    return steps.join(slices, slice_key).withColumn("_below", F.col("_offset") + running - F.col("_weight"))
 
 
 def _percentile(fraction: float) -> Column:
@@ -68,7 +73,7 @@ def describe(
 
     Returns the keys; `count`, `mean`, `stddev` (of the sample), `min` and `max`; one linearly
     interpolated percentile per entry of `percentiles`; and the `totals`, which are further counts or
-    sums over all of the group's rows. With totals, the frame is read twice.
+    sums over all of the group's rows. With totals, a small frame is read twice.
 
     The value becomes a shuffle key. Stage the frame first if a retried task could compute it
     differently, as with a sum of doubles.

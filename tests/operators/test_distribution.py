@@ -6,11 +6,27 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.distribution import describe, with_overall_rank
+from tallyworks.operators.distribution import describe, in_slices, with_overall_rank
+from tests.helpers import largest_task, values
 
 FRACTIONS = {"lowest": 0, "p10": 0.1, "median": 0.5, "p95": 0.95, "highest": 1}
 
 
+@pytest.fixture(params=["one slice", "many slices"])
+def at_either_size(request):
+    if request.param == "many slices":
+        request.getfixturevalue("as_if_huge")
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_group_of_close_values_is_spread_over_all_tasks(spark):
+    close = spark.range(8000).select(F.lit("all").alias("kind"), (1e9 + F.col("id") / 1000).alias("x"))
+    sliced = in_slices(close, ["kind", "x"])
+    assert largest_task(sliced) < 2000
+    assert [number for _, number in values(sliced, "x", "_slice")] == values(sliced, "_slice")
+
+
+@pytest.mark.usefixtures("at_either_size")
 def test_describe_matches_numpy(spark):
     rng = random.Random(5)
     groups = {
@@ -33,12 +49,14 @@ def test_describe_matches_numpy(spark):
         assert [row[name] for name in FRACTIONS] == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.usefixtures("at_either_size")
 def test_groups_with_one_value_or_none(spark):
     frame = spark.createDataFrame([("one", 7), ("none", None)], "kind string, x int")
     described = describe(frame, ["kind"], "x", {"median": 0.5}).select("kind", "count", "mean", "stddev", "median")
     assert sorted(map(tuple, described.collect())) == [("none", 0, None, None, None), ("one", 1, 7.0, None, 7.0)]
 
 
+@pytest.mark.usefixtures("at_either_size")
 def test_overall_rank_matches_counting(spark):
     rng = random.Random(6)
     scores = [rng.choice([-100.0, None, round(rng.gauss(0, 50), 1)]) for _ in range(400)]
