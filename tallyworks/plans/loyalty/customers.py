@@ -45,15 +45,16 @@ def _portions(customer_orders: DataFrame) -> DataFrame:
 
 def profiles(orders: DataFrame, scheme: PointsScheme = PointsScheme()) -> DataFrame:
     """Per customer: spend, visit days, the first day's dishes, the favourite dishes (all ties) and points."""
-    portions = _portions(_customer_orders(orders))
-    visits = portions.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
-    dishes = portions.groupBy("customer_id", "dish").agg(
-        F.count("*").alias("portions"),
-        or_zero(F.sum("price")).alias("total_spend"),
+    portions = _portions(_customer_orders(orders)).withColumn("visit_day", F.col("order_date"))
+    per_dish, per_day = ["customer_id", "dish"], ["customer_id", "visit_day"]
+    is_dish = F.col("dish").isNotNull()
+    dishes_and_days = portions.groupingSets([per_dish, per_day], *per_dish, "visit_day").agg(
+        F.when(is_dish, F.count("*")).alias("portions"),
+        or_zero(F.when(is_dish, F.sum("price"))).alias("total_spend"),
         F.min("order_date").alias("first_ordered"),
     )
     customer = Window.partitionBy("customer_id")
-    marked = dishes.withColumns(
+    marked = dishes_and_days.withColumns(
         {
             "first_dish": F.when(F.col("first_ordered") == F.min("first_ordered").over(customer), F.col("dish")),
             "favourite": F.when(F.col("portions") == F.max("portions").over(customer), F.col("dish")),
@@ -62,11 +63,12 @@ def profiles(orders: DataFrame, scheme: PointsScheme = PointsScheme()) -> DataFr
     )
     tastes = marked.groupBy("customer_id").agg(
         *sums("total_spend", "points"),
+        F.count("visit_day").alias("visit_days"),
         sorted_list(F.collect_list("first_dish")).alias("first_dishes"),
         sorted_list(F.collect_list("favourite")).alias("favourite_dishes"),
         F.max("portions").alias("favourite_count"),
     )
-    return tastes.join(visits, "customer_id").select(
+    return tastes.select(
         "customer_id", "total_spend", "visit_days", "first_dishes", "favourite_dishes", "favourite_count", "points"
     )
 

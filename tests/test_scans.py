@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tallyworks.catalog import all_jobs
+from tallyworks.plans.loyalty.customers import profiles
+from tallyworks.sources.readers import read_table
+from tallyworks.sources.schemas import DELIVERY_ORDERS
 from tests.helpers import plan_of
 
 JOBS = all_jobs()
@@ -30,6 +33,10 @@ def test_unused_columns_are_not_read(spark, awkward_dir, name, columns):
     assert set(re.findall(r"(\w+):", scan_details(spark, awkward_dir, name, "ReadSchema"))) == columns
 
 
+def test_customer_profiles_read_the_orders_once(spark, awkward_dir):
+    assert plan_of(profiles(read_table(spark, awkward_dir, DELIVERY_ORDERS))).count("ReadSchema") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
