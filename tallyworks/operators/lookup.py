@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import decode
-from tallyworks.operators.sizing import SharedSample, fits_broadcast, hot_keys, piece_count
+from tallyworks.operators.sizing import KnownSizes, SharedSample, fits_broadcast, hot_keys, piece_count
 
 # The key filter has at most this many 64-bit words, so it can be broadcast whatever the dimension's size.
 FILTER_WORDS = 2**21
@@ -18,7 +18,7 @@ def lookup(
     keys: Sequence[str],
     spread_by: str,
     how: str = "left",
-    sample_from: DataFrame | SharedSample | None = None,
+    sample_from: DataFrame | SharedSample | KnownSizes | None = None,
 ) -> DataFrame:
     """Join facts to a dimension. The result is that of a plain join; only the plan differs.
 
@@ -27,7 +27,8 @@ def lookup(
     that varies within a key, and only the hot keys' dimension rows are repeated to meet them. The
     salt is a function of the row, so a retried task sends every row to the same place.
 
-    `sample_from` is a cheaper frame with the same spread of keys, such as the raw table behind `facts`.
+    `sample_from` is a cheaper frame with the same spread of keys, such as the raw table behind `facts`,
+    or the sizes of the keys if they have been counted already.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")

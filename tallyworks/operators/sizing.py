@@ -36,16 +36,28 @@ class SharedSample:
         return stage(_sample(self.keys))
 
 
+@dataclass(frozen=True)
+class KnownSizes:
+    """A frame's totals by key, whose column `count` says how many rows each stands for. They replace a sample."""
+
+    totals: DataFrame
+    count: str
+
+
 def _sample(frame: DataFrame) -> DataFrame:
     return frame.sample(SAMPLE_FRACTION, seed=0)
 
 
-def hot_keys(frame: DataFrame | SharedSample, keys: Sequence[str]) -> dict[int, float]:
-    """From a sample: the `xxhash64` of each key with too many rows for one task, and about how many it has."""
-    sampled = frame.rows if isinstance(frame, SharedSample) else _sample(frame.select(*keys))
-    sizes = sampled.groupBy(F.xxhash64(*keys)).agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
+def hot_keys(frame: DataFrame | SharedSample | KnownSizes, keys: Sequence[str]) -> dict[int, float]:
+    """The `xxhash64` of each key with too many rows for one task, and about how many it has."""
+    if isinstance(frame, KnownSizes):
+        counted, rows = frame.totals, F.sum(frame.count)
+    else:
+        counted = frame.rows if isinstance(frame, SharedSample) else _sample(frame.select(*keys))
+        rows = F.count("*") / SAMPLE_FRACTION
+    sizes = counted.groupBy(F.xxhash64(*keys)).agg(rows.alias("rows"))
     largest_first = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
-    return dict(largest_first.take(HOT_KEYS_PER_TASK * shuffle_tasks(sampled)))
+    return dict(largest_first.take(HOT_KEYS_PER_TASK * shuffle_tasks(counted)))
 
 
 def piece_count(frame: DataFrame, rows: float) -> int:

@@ -10,7 +10,7 @@ from tallyworks.functions.dates import month_start
 from tallyworks.functions.numeric import percent, ratio
 from tallyworks.operators.distribution import describe
 from tallyworks.operators.lookup import lookup
-from tallyworks.operators.sizing import SharedSample
+from tallyworks.operators.sizing import KnownSizes, SharedSample
 
 AMOUNTS = ("quantity", "revenue", "discount")
 SEGMENT = ("period", "category", "segment")
@@ -58,8 +58,10 @@ def order_quartiles(orders: DataFrame) -> DataFrame:
 
 
 def segment_totals(products: DataFrame) -> DataFrame:
-    """`product_totals` added up per period and segment, with the highest quantity of any one product."""
-    return products.groupBy(*SEGMENT).agg(*sums(*AMOUNTS, "orders"), F.max("quantity").alias("best_quantity"))
+    """`product_totals` added up and counted per period and segment, with the highest quantity of any one product."""
+    return products.groupBy(*SEGMENT).agg(
+        *sums(*AMOUNTS, "orders"), F.count("*").alias("products"), F.max("quantity").alias("best_quantity")
+    )
 
 
 def group_totals(segments: DataFrame) -> DataFrame:
@@ -102,8 +104,9 @@ def product_figures(products: DataFrame, segments: DataFrame, quartiles: DataFra
         F.sum("revenue").over(category).alias("category_revenue"),
         F.max("best_quantity").over(category).alias("category_best"),
     )
-    counted = lookup(products, quartiles, ["period"], spread_by="product_id")
-    return lookup(counted.select("*", shelf), context, ["shelf"], spread_by="product_id").select(
+    sizes = KnownSizes(segments.select("period", shelf, "products"), count="products")
+    counted = lookup(products, quartiles, ["period"], spread_by="product_id", sample_from=sizes)
+    return lookup(counted.select("*", shelf), context, ["shelf"], spread_by="product_id", sample_from=sizes).select(
         "period",
         "product_id",
         "category",

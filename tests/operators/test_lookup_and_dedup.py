@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.dedup import keep_first
 from tallyworks.operators.lookup import lookup
-from tallyworks.operators.sizing import hot_keys
+from tallyworks.operators.sizing import MIN_HOT_ROWS, KnownSizes, hot_keys
 from tests.helpers import assert_same_rows, largest_task, plan_of, session_settings, values
 
 
@@ -47,6 +47,13 @@ def test_a_sample_finds_only_the_hot_key(spark):
     assert hot_keys(keys, ["key"]) == {hot_hash: pytest.approx(200_000, rel=0.1)}
 
 
+def test_known_sizes_are_added_up_to_find_the_hot_key(spark):
+    totals = spark.createDataFrame([(None, MIN_HOT_ROWS - 1), (None, 1), (7, MIN_HOT_ROWS - 1)], "key int, rows int")
+    hot_hash = totals.where("key IS NULL").select(F.xxhash64("key")).first()[0]
+    assert hot_keys(KnownSizes(totals, "rows"), ["key"]) == {hot_hash: MIN_HOT_ROWS}
+    assert hot_keys(KnownSizes(totals.limit(0), "rows"), ["key"]) == {}
+
+
 def test_joins_that_salting_would_change_are_refused(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, ["key"], spread_by="id", how="full")

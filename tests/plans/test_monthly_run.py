@@ -1,15 +1,16 @@
-"""Running one month of the retail report moves only that month's lines."""
+"""The retail report moves only the lines of the month that is run, and samples nothing but the lines."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.catalog import equivalent_sql
+from tallyworks.operators import sizing
 from tallyworks.operators.lookup import narrow_to
 from tallyworks.plans.retail.jobs import retail_monthly_report
-from tests.helpers import assert_matches_sql, record_plans, values
+from tests.helpers import assert_matches_sql, record_plans, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -30,3 +31,36 @@ def test_narrowing_keeps_every_match_and_hardly_anything_else(spark):
     facts, dimension = spark.range(100_000), spark.range(500, 90_000, 1000).select(F.col("id").cast("int"))
     assert values(narrow_to(facts, dimension, "id"), "id") == list(range(500, 90_000, 1000))
     assert narrow_to(facts, dimension.limit(0), "id").isEmpty()
+
+
+def test_product_totals_are_not_read_again_to_find_large_segments(spark, awkward_dir, tmp_path, monkeypatch):
+    sampled, draw = [], sizing._sample
+
+    def record(frame):
+        sampled.append(frame.columns)
+        return draw(frame)
+
+    monkeypatch.setattr(sizing, "_sample", record)
+    plans = record_plans(spark, monkeypatch)
+    retail_monthly_report(spark, awkward_dir, str(tmp_path))
+    assert sampled == [["order_id", "product_id"]]
+    assert any(re.search(r"Join \[shelf#\d+, _salt", plan) for plan in plans)
+
+
+def test_a_large_segment_without_a_name_keeps_its_shares_beside_null_and_repeated_keys(spark, tmp_path):
+    amounts = {"l_quantity": 1.0, "l_extendedprice": 10.0, "l_discount": 0.0}
+    sold = [(1, 1), (1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 5), (2, 5), (1, None), (1, 99), (None, 1), (3, 1)]
+    dated = [{"o_orderkey": key, "o_orderdate": datetime(2021, 1, 5)} for key in (1, 2, 2)]
+    tables = {
+        "lineitem": [{"l_orderkey": order, "l_partkey": part, **amounts} for order, part in sold],
+        "orders": [*dated, {"o_orderkey": 3}],
+        "part": [*({"p_partkey": key} for key in (1, 2, 3, 4)), {"p_partkey": 5, "p_brand": ""}],
+    }
+    report = retail_monthly_report(spark, write_tables(tmp_path / "data", tables), str(tmp_path / "out"))
+    assert values(report, "product_id", "product_share_pct", "segment_share_pct", "penetration_pct") == [
+        (1, 40, 50, 50),
+        (2, 20, 50, 50),
+        (3, 20, 50, 50),
+        (4, 20, 50, 50),
+        (5, 100, 50, 100),
+    ]
