Shuffle the ledger by posting only once in aml_near_duplicates

Symptom: aml_near_duplicates wrote 54 MB and read 75 MB of shuffle for a feed of 15 MB.
Evidence: The ledger was built twice from one shuffle and then shuffled whole for the groups (17 MB) and again for the join (15 MB), although only 14,247 of its 673,676 transactions have a twin.
Fix: Drop transactions that are alone in their posting in one shuffle, and group and join only the rest. Hot postings are spread over tasks and pass uncounted. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 245 -> 221 s, shuffle 0.58 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 638 -> 500 s, shuffle 3.57 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.90 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 261 -> 218 s, shuffle 0.57 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -1,12 +1,13 @@
-"""Keeping one row per key."""
+"""Keeping one row per key, and finding the keys that have several."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from tallyworks.functions.columns import named
+from tallyworks.operators.sizing import hot_keys
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
@@ -30,3 +31,14 @@ def keep_first(
         first = {field.name: row[field.name] for field in carried}
     groups = frame.groupBy(*keys).agg(*named(first), F.count("*").alias("_rows"))
     return groups.select(*frame.columns, *([F.col("_rows").alias(count_as)] if count_as else []))
+
+
+def possible_repeats(frame: DataFrame, keys: Sequence[str], spread_by: str, sample_from: DataFrame) -> DataFrame:
+    """Drop rows that are alone with their keys (nulls equal), in one shuffle. All that share theirs stay.
+
+    Keys that are hot in `sample_from`, a cheaper frame with the same spread of keys, stay without being
+    counted. Their rows are dealt out by `spread_by`, so that no task has to hold them all.
+    """
+    is_hot = F.xxhash64(*keys).isin(*hot_keys(sample_from, keys))
+    same_keys = Window.partitionBy(*keys, F.when(is_hot, F.hash(spread_by)))
+    return frame.withColumn("_stays", is_hot | (F.count("*").over(same_keys) > 1)).where("_stays").drop("_stays")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import MONEY_TOTAL
 from tallyworks.functions.text import canonical_label, has_text
+from tallyworks.operators.dedup import possible_repeats
 from tallyworks.operators.lookup import lookup
 from tallyworks.plans.accounts import ledger
+from tallyworks.sources.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,14 @@ def double_postings(feed: DataFrame) -> DataFrame:
     """Transactions that share customer, day and amount with another; all but the lowest id are surplus."""
     posting = ["amount", "booked_on", "customer_id"]
     booked = ledger.customer_transactions(feed, "booked_on", "amount").where(F.col("amount").isNotNull())
+    # Both sides of the join would shuffle the whole ledger, though few transactions have a twin.
+    suspects = stage(possible_repeats(booked, posting, spread_by="transaction_id", sample_from=feed))
     groups = (
-        booked.groupBy(*posting)
+        suspects.groupBy(*posting)
         .agg(F.count("*").alias("group_size"), F.min("transaction_id").alias("kept_transaction_id"))
         .where(F.col("group_size") > 1)
     )
-    members = lookup(booked, groups, posting, spread_by="transaction_id", how="inner", sample_from=feed)
+    members = lookup(suspects, groups, posting, spread_by="transaction_id", how="inner")
     return members.select(*booked.columns, "group_size", "kept_transaction_id").withColumn(
         "is_surplus", F.col("transaction_id") != F.col("kept_transaction_id")
     )

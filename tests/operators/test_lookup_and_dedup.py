@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.dedup import keep_first
+from tallyworks.operators.dedup import keep_first, possible_repeats
 from tallyworks.operators.lookup import lookup
 from tallyworks.operators.sizing import MIN_HOT_ROWS, KnownSizes, hot_keys
 from tests.helpers import assert_same_rows, largest_task, plan_of, session_settings, values
@@ -64,3 +64,15 @@ def test_keep_first_treats_nulls_as_equal_and_keeps_rows_whole(spark):
     kept = keep_first(spark.createDataFrame(rows, "key string, line int, note string"), ["key"], ["line"], "copies")
     assert values(kept, *kept.columns) == [(None, 3, "first", 2), ("a", 1, None, 2), ("b", 5, "only", 1)]
     assert "partial_min_by" in plan_of(kept)
+
+
+def test_possible_repeats_drops_rows_with_a_key_of_their_own(facts):
+    assert set(values(possible_repeats(facts, ["key"], spread_by="id", sample_from=facts), "key")) == {None, 7}
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_possible_repeats_spreads_hot_keys_over_tasks(spark, facts):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        repeats = possible_repeats(facts, ["key"], spread_by="id", sample_from=facts)
+        assert largest_task(repeats) < 600
+        assert values(repeats, "id") == values(facts.where("key IS NULL OR key = 7"), "id")

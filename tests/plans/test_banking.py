@@ -11,7 +11,7 @@ from tallyworks.plans.compliance import jobs as compliance_jobs
 from tallyworks.plans.quality import jobs as quality_jobs
 from tallyworks.plans.quality.validation import FLAGS
 from tallyworks.sources.schemas import BANK_TRANSACTIONS
-from tests.helpers import frame_of, read_csv_output, values, write_tables
+from tests.helpers import frame_of, read_csv_output, record_plans, values, write_tables
 
 NEW_YEAR = date(2026, 1, 1)
 
@@ -118,3 +118,27 @@ def test_the_peak_week_follows_the_first_day(spark, monitored_bank):
     assert tuple(spark.table("aml_peak_structuring_week").first()) == (2, date(2026, 1, 8), 2)
     compliance_jobs.aml_weekly_report(spark, monitored_bank, first_day=date(2026, 1, 9))
     assert tuple(spark.table("aml_peak_structuring_week").first()) == (-1, date(2025, 12, 26), 1)
+
+
+def test_only_transactions_with_a_twin_are_grouped_and_joined(spark, tmp_path, monkeypatch):
+    rows = feed_rows({}, {}, *({"amount": Decimal(amount)} for amount in range(50)))
+    plans = record_plans(spark, monkeypatch)
+    doubles = compliance_jobs.aml_near_duplicates(spark, write_tables(tmp_path, {"bank_transactions": rows}))
+    assert [plan.count("Exchange") for plan in plans] == [2]
+    assert values(spark.read.parquet(*doubles.inputFiles()), "transaction_id") == ["t0", "t1"]
+
+
+@pytest.mark.parametrize("with_hot_keys", [False, True])
+def test_double_postings_leave_out_resent_and_incomplete_records(spark, request, with_hot_keys):
+    if with_hot_keys:
+        request.getfixturevalue("as_if_huge")
+    resent = [{"transaction_id": "resent", "amount": Decimal(1)}] * 3
+    corrected = [{"transaction_id": "corrected", "amount": None}, {"transaction_id": "corrected"}]
+    incomplete = [*({"customer_id": blank} for blank in (None, "", " ")), {"amount": None}, {"booked_on": None}]
+    rows = feed_rows({}, {}, {"transaction_id": None}, {"customer_id": "k "}, *resent, *corrected, *incomplete * 2)
+    doubles = detectors.double_postings(frame_of(spark, BANK_TRANSACTIONS, rows))
+    assert values(doubles, "transaction_id", "group_size", "kept_transaction_id", "is_surplus") == [
+        (None, 3, "t0", None),
+        ("t0", 3, "t0", False),
+        ("t1", 3, "t0", True),
+    ]
