@@ -4,12 +4,12 @@ A window over the key would sort that history in one task. In both operators, `t
 are never null and together put a key's events in a strict order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import holds
+from tallyworks.functions.columns import holds, named
 from tallyworks.functions.dates import seconds, time_slot
 from tallyworks.operators.lookup import lookup
 from tallyworks.operators.sizing import hot_keys, piece_count
@@ -64,23 +64,29 @@ def with_recent_trigger(
     trigger: Column,
     within_seconds: int,
     name: str,
+    among: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add a flag: did a `trigger` event with the same non-null keys come less than `within_seconds` earlier?
 
     Time is cut into slots of that length. An event then needs to know only two triggers, the first of
     its own slot and the last of the slot before, so triggers are aggregated and never paired with events.
+
+    Each entry of `among` adds a further flag in the same pass, for which only triggers that meet its condition count.
     """
+    flags = {name: F.lit(True), **(among or {})}
     position, slot = F.struct(time, tie_break), time_slot(time, within_seconds)
     in_own_slot = F.col("_slots_later") == 0
+    nearest, recent = {}, {}
+    for flag, counts in flags.items():
+        first, last = f"_{flag}_first_in_slot", f"_{flag}_last_before_slot"
+        nearest[first] = F.min(F.when(counts & in_own_slot, position))
+        nearest[last] = F.max(F.when(counts & ~in_own_slot, F.col(time)))
+        recent[flag] = holds((F.col(first) < position) | (F.col(time) - F.col(last) < seconds(within_seconds)))
     triggers = (
         events.where(trigger)
-        .select(*keys, time, tie_break, F.posexplode(F.array(slot, slot + 1)).alias("_slots_later", "_slot"))
+        .select("*", F.posexplode(F.array(slot, slot + 1)).alias("_slots_later", "_slot"))
         .groupBy("_slot", *keys)
-        .agg(
-            F.min(F.when(in_own_slot, position)).alias("_first_in_slot"),
-            F.max(F.when(~in_own_slot, F.col(time))).alias("_last_before_slot"),
-        )
+        .agg(*named(nearest))
     )
-    recent = (F.col("_first_in_slot") < position) | (F.col(time) - F.col("_last_before_slot") < seconds(within_seconds))
     joined = lookup(events.withColumn("_slot", slot), triggers, ["_slot", *keys], spread_by=tie_break)
-    return joined.select(*events.columns, holds(recent).alias(name))
+    return joined.select(*events.columns, *named(recent))

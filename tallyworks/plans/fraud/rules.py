@@ -28,8 +28,13 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def with_quick_retry(payments: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFrame:
-    """Add `quick_retry`: a success soon after a failure between the same sender and receiver."""
+def with_quick_retry(
+    payments: DataFrame, within_seconds: int = RETRY_SECONDS, among: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add `quick_retry`: a success soon after a failure between the same sender and receiver.
+
+    Each entry of `among` adds a flag that says whether one of those failures meets its condition.
+    """
     status = F.col("transaction_status")
     flagged = with_recent_trigger(
         payments,
@@ -39,6 +44,7 @@ def with_quick_retry(payments: DataFrame, within_seconds: int = RETRY_SECONDS) -
         trigger=status == "Failed",
         within_seconds=within_seconds,
         name="quick_retry",
+        among=among,
     )
     return flagged.withColumn("quick_retry", F.col("quick_retry") & holds(status == "Success"))
 

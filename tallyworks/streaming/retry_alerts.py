@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lookup import lookup
@@ -25,6 +25,17 @@ def _alerts_among(rows: DataFrame) -> DataFrame:
     return with_quick_retry(rows).where("quick_retry").select(*ALERT_COLUMNS)
 
 
+def _alerts_added_by(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The alerts among all these attempts, less those that the `earlier` ones gave on their own."""
+    stored, transaction = F.col("stored"), F.col("transaction_id")
+    rows = batch.withColumn("stored", F.lit(False)).unionByName(earlier.withColumn("stored", F.lit(True)))
+    alerts = with_quick_retry(rows, among={"after_stored_failure": stored}).where("quick_retry")
+    # A stored success after a stored failure was written by an earlier batch, which covers copies of it too.
+    known = stored & F.col("after_stored_failure") & transaction.isNotNull()
+    written = F.bool_or(known).over(Window.partitionBy(transaction))
+    return alerts.withColumn("written", written).where(~F.col("written")).select(*ALERT_COLUMNS)
+
+
 @dataclass(frozen=True)
 class RetryAlerts:
     """The alerts and the history of attempts in a job's output folder. A replayed batch changes nothing."""
@@ -49,9 +60,7 @@ class RetryAlerts:
         if batch_id > 0:
             earlier.persist()
         try:
-            # Whatever the history gives without this batch was already written by an earlier one.
-            known, now = _alerts_among(earlier), _alerts_among(batch.unionByName(earlier))
-            fresh = now.join(known, "transaction_id", "left_anti")
+            fresh = _alerts_added_by(batch, earlier) if batch_id > 0 else _alerts_among(batch)
             self._alerts.append(fresh, batch_id)
         finally:
             earlier.unpersist()

@@ -55,3 +55,12 @@ def test_recent_trigger_matches_all_pairs(events, within_seconds):
 
     flagged = with_recent_trigger(events, ["who"], "at", "id", F.col("alarm"), within_seconds, "recent")
     assert values(flagged, "id", "recent") == sorted((row.id, follows_alarm(row)) for row in rows)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_flag_among_some_triggers_equals_a_pass_of_its_own(events):
+    alarm, even = F.col("alarm"), F.hash("id") % 2 == 0
+    together = with_recent_trigger(events, ["who"], "at", "id", alarm, 300, "any", among={"even": even})
+    for name, trigger in {"any": alarm, "even": alarm & even}.items():
+        alone = with_recent_trigger(events, ["who"], "at", "id", trigger, 300, name)
+        assert values(together, "id", name) == values(alone, "id", name)

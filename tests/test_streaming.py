@@ -91,6 +91,36 @@ def test_a_failure_that_arrives_later_from_the_month_before_raises_one_alert(spa
         assert values(alerts, "transaction_id") == ([] if name == "success" else ["success"])
 
 
+def attempt(name: str | None, status: str, minute: int, **changes) -> dict:
+    row = {"transaction_id": name, "transaction_status": status, "txn_time": datetime(2024, 2, 1, 0, minute)}
+    return {**row, "sender_id": "s", "receiver_id": "r", **changes}
+
+
+def test_a_later_batch_looks_for_retries_once(spark, tmp_path, monkeypatch):
+    plans = record_plans(spark, monkeypatch)
+    arrive(tmp_path, UPI_TRANSACTIONS, [attempt("success", "Success", 2)])
+    arrive(tmp_path, UPI_TRANSACTIONS, [attempt("failure", "Failed", 1)])
+    assert values(jobs.stream_retry_alerts(spark, str(tmp_path), files_per_batch=1), "transaction_id") == ["success"]
+    assert [plan.count("posexplode") for plan in plans if "posexplode" in plan] == [1, 1]
+
+
+def test_retry_alerts_across_batches_with_null_keys_and_repeated_ids(spark, tmp_path):
+    def alerts_after(*rows: dict) -> list:
+        arrive(tmp_path, UPI_TRANSACTIONS, list(rows))
+        return values(jobs.stream_retry_alerts(spark, str(tmp_path), str(tmp_path / "out")), "transaction_id")
+
+    resent, waiting = attempt("resent", "Success", 6), attempt("waiting", "Success", 20)
+    anonymous = [attempt("x", "Failed", 1, sender_id=None), attempt("y", "Success", 2, sender_id=None)]
+    first = [attempt("failure", "Failed", 4), resent, waiting, attempt(None, "Success", 5), *anonymous]
+    assert alerts_after(*first) == [None, "resent"]
+
+    # Only an id tells that an alert was written before, and copies that meet in one batch each count.
+    second = [resent, waiting, attempt("new", "Success", 7), attempt("late failure", "Failed", 19), *anonymous]
+    expected = [None, None, "new", "resent", "waiting", "waiting"]
+    assert alerts_after(*second, attempt("resent", "Success", 21)) == expected
+    assert alerts_after() == expected
+
+
 def test_a_polling_job_updates_its_table_while_it_runs(spark, tmp_path):
     table = monitors.current_plan_table(spark, str(tmp_path / "out"))
 
